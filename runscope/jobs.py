@@ -498,3 +498,90 @@ def status_regressions(spark, base_dir):
 
 def status_transitions(spark, base_dir):
     return CL.status_transitions(_t(spark, base_dir, "run_updates"))
+
+
+# --- stored state and streams -------------------------------------------------------------------
+
+def merge_run_updates(spark, base_dir, state_root=None):
+    """Fold the daily update batches into a stored run state table (restartable)."""
+    from runscope.plans.state import fold_update_batches
+    root = state_root or S.fresh_dir(spark, "merge_run_updates")
+    table = fold_update_batches(spark, _t(spark, base_dir, "run_updates"), root)
+    return table.read().select("run_id", "pipeline_name", "status", "run_start", "run_end", "duration_ms",
+                               "last_updated", "seq", "is_active")
+
+
+def _stream_tables(spark, name, root=None):
+    from runscope.streaming.jobs import StreamTables
+    return StreamTables(root or S.fresh_dir(spark, name))
+
+
+def _updates_stream(spark, base_dir):
+    from runscope.sources.tables import read_table_stream
+    S.prepare(spark)
+    return read_table_stream(spark, base_dir, "run_updates")
+
+
+def stream_run_state(spark, base_dir, root=None):
+    """Keep each run's current status from the change log read as a stream."""
+    from runscope.streaming import jobs as SJ
+    tables = _stream_tables(spark, "stream_run_state", root)
+    SJ.start_run_state(_updates_stream(spark, base_dir), tables).awaitTermination()
+    return tables.table(spark, "state").read().select("run_id", "pipeline_name", "status", "last_updated", "seq",
+                                                      "is_active")
+
+
+def stream_active_runs(spark, base_dir, root=None):
+    """Keep the set of queued, running and cancelling runs from the change log read as a stream."""
+    from runscope.streaming import jobs as SJ
+    tables = _stream_tables(spark, "stream_active_runs", root)
+    SJ.start_run_state(_updates_stream(spark, base_dir), tables).awaitTermination()
+    return tables.table(spark, "active").read().select("run_id", "pipeline_name", "status", "run_start",
+                                                       "last_updated")
+
+
+def stream_stuck_runs(spark, base_dir, root=None, hours=6):
+    """Flag runs active without any update for more than ``hours`` of event time, from the stream."""
+    from runscope.streaming import jobs as SJ
+    tables = _stream_tables(spark, "stream_stuck_runs", root)
+    SJ.start_run_state(_updates_stream(spark, base_dir), tables, stuck_hours=hours).awaitTermination()
+    return tables.table(spark, "stuck").read()
+
+
+def stream_failure_alerts(spark, base_dir, root=None):
+    """One alert per failed run, appended exactly once, from the change log read as a stream."""
+    from runscope.streaming import jobs as SJ
+    tables = _stream_tables(spark, "stream_failure_alerts", root)
+    SJ.start_failure_alerts(_updates_stream(spark, base_dir), tables).awaitTermination()
+    return SJ.read_alerts(spark, tables)
+
+
+def stream_run_metrics(spark, base_dir, root=None):
+    """Daily tumbling-window measures of finished runs from the change log read as a stream."""
+    from runscope.streaming import jobs as SJ
+    tables = _stream_tables(spark, "stream_run_metrics", root)
+    SJ.start_run_metrics(_updates_stream(spark, base_dir), tables).awaitTermination()
+    return SJ.read_run_metrics(spark, tables)
+
+
+def stream_catalog_changes(spark, base_dir, root=None):
+    """Apply catalog change batches read as a stream to the stored catalog."""
+    from runscope.sources.tables import read_table_stream
+    from runscope.streaming import jobs as SJ
+    S.prepare(spark)
+    tables = _stream_tables(spark, "stream_catalog_changes", root)
+    changes = read_table_stream(spark, base_dir, "artifact_changes")
+    SJ.start_catalog_changes(changes, _t(spark, base_dir, "artifacts"), tables).awaitTermination()
+    return SJ.read_catalog(spark, tables).select("kind", "name", "properties", "etag")
+
+
+# --- plans ---------------------------------------------------------------------------------------
+
+def run_critical_path(spark, base_dir):
+    from runscope.plans.critical_path import run_critical_path as critical_path
+    return critical_path(_t(spark, base_dir, "activity_runs"), _t(spark, base_dir, "artifacts"))
+
+
+def nightly_monitoring_refresh(spark, base_dir, out_root=None):
+    from runscope.plans.refresh import nightly_monitoring_refresh as refresh
+    return refresh(spark, base_dir, out_root, as_of=AS_OF)

@@ -21,6 +21,8 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_by = partition_by or []
+        self._head = None  # last commit seen or made by this process
+        self._schema = None  # schema of the versions this process wrote
 
     def _commits_path(self) -> str:
         return f"{self.root}/_commits"
@@ -30,6 +32,8 @@ class VersionedTable:
 
     def latest(self) -> tuple[int, dict] | None:
         """The newest committed version and its progress record, or None before the first commit."""
+        if self._head is not None:
+            return self._head
         try:
             commits = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits_path())
         except Exception as exc:  # no commit folder yet
@@ -39,7 +43,8 @@ class VersionedTable:
         row = commits.orderBy(F.col("version").desc()).limit(1).collect()
         if not row:
             return None
-        return int(row[0]["version"]), json.loads(row[0]["progress"] or "{}")
+        self._head = (int(row[0]["version"]), json.loads(row[0]["progress"] or "{}"))
+        return self._head
 
     def read(self, version: int | None = None) -> DataFrame | None:
         if version is None:
@@ -47,7 +52,10 @@ class VersionedTable:
             if head is None:
                 return None
             version = head[0]
-        return self.spark.read.parquet(self._version_path(version))
+        reader = self.spark.read
+        if self._schema is not None:
+            reader = reader.schema(self._schema)
+        return reader.parquet(self._version_path(version))
 
     def commit(self, df: DataFrame, progress: dict) -> int:
         """Write ``df`` as the next version and record ``progress`` with it."""
@@ -57,6 +65,9 @@ class VersionedTable:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self._version_path(version))
-        record = self.spark.createDataFrame([(version, json.dumps(progress))], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._commits_path())
+        self._schema = df.schema
+        record = self.spark.range(1).select(F.lit(version).cast("long").alias("version"),
+                                            F.lit(json.dumps(progress)).alias("progress"))
+        record.write.mode("append").json(self._commits_path())
+        self._head = (version, dict(progress))
         return version
