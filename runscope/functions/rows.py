@@ -39,14 +39,20 @@ def number_rows(df: DataFrame, order: list[Column], position: str = "position",
     row's place is its partition's offset plus its index inside the partition. The
     offsets come from a per-partition count: one row per partition, a proven small size
     that is broadcast. ``order`` must be total (end it with a unique key).
+
+    Range bounds are sampled from the data, so the sorted partitions are checkpointed once
+    (to the session's checkpoint folder) and both the counts and the numbering read them.
     """
+    from runscope.session import work_root
     spark = df.sparkSession
+    work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     mid = F.monotonically_increasing_id()
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_mid", mid)
               .withColumn("_pid", F.shiftright("_mid", 33))
-              .withColumn("_local", F.col("_mid") - F.shiftleft("_pid", 33) + 1))
+              .withColumn("_local", F.col("_mid") - F.shiftleft("_pid", 33) + 1)
+              .checkpoint())
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
