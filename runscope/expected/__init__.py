@@ -16,7 +16,8 @@ CURRENT_RUNS = """cur AS (
     SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY last_updated DESC NULLS LAST,
         (status IN ('Succeeded', 'Failed', 'Cancelled')) DESC, duration_ms DESC NULLS LAST,
         status ASC NULLS LAST, run_end DESC NULLS LAST, run_start DESC NULLS LAST,
-        message ASC NULLS LAST, parameters ASC NULLS LAST, run_group_id ASC NULLS LAST) AS rn
+        message ASC NULLS LAST, parameters ASC NULLS LAST, run_group_id ASC NULLS LAST,
+        pipeline_name ASC NULLS LAST) AS rn
     FROM pipeline_runs) t
   WHERE rn = 1)"""
 

@@ -37,8 +37,9 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def _current(spark, base_dir) -> DataFrame:
-    return R.current_runs(_t(spark, base_dir, "pipeline_runs"))
+def _current(spark, base_dir, *columns) -> DataFrame:
+    """Current runs, narrowed to ``columns`` (plus the keys of the choice) when given."""
+    return R.current_runs(R.for_current(_t(spark, base_dir, "pipeline_runs"), *columns))
 
 
 # --- catalog --------------------------------------------------------------------------------
@@ -128,7 +129,7 @@ def retryable_error_rate(spark, base_dir):
 
 def validate_required(spark, base_dir, required=Q.REQUIRED_PARAMETERS):
     """Check required run parameters and write valid and rejected runs to separate tables."""
-    checked = Q.validate_required(_current(spark, base_dir), required)
+    checked = Q.validate_required(_current(spark, base_dir, "parameters"), required)
     out = S.fresh_dir(spark, "validate_required")
     X.write_table(checked.where("is_valid"), f"{out}/valid")
     X.write_table(checked.where("NOT is_valid"), f"{out}/rejected")
@@ -145,11 +146,11 @@ def validate_run_records(spark, base_dir, required=Q.REQUIRED_RUN_FIELDS):
 
 
 def truncate_messages(spark, base_dir, limit=1000):
-    return Q.truncate_messages(_current(spark, base_dir), limit)
+    return Q.truncate_messages(_current(spark, base_dir, "message"), limit)
 
 
 def mask_parameters(spark, base_dir, secret_keys=Q.SECRET_KEYS):
-    return Q.mask_parameters(_current(spark, base_dir), secret_keys)
+    return Q.mask_parameters(_current(spark, base_dir, "parameters"), secret_keys)
 
 
 def share_run_history(spark, base_dir, secret_keys=Q.SECRET_KEYS):
@@ -178,15 +179,15 @@ def failure_drilldown(spark, base_dir, as_of=AS_OF, hours=24):
 
 
 def failure_streaks(spark, base_dir):
-    return M.failure_streaks(_current(spark, base_dir))
+    return M.failure_streaks(_current(spark, base_dir, "pipeline_name", "run_start"))
 
 
 def rerun_outcomes(spark, base_dir):
-    return M.rerun_outcomes(_current(spark, base_dir))
+    return M.rerun_outcomes(_current(spark, base_dir, "pipeline_name", "run_group_id", "run_start"))
 
 
 def stuck_runs(spark, base_dir, as_of=AS_OF, hours=6):
-    return R.stuck_runs(_current(spark, base_dir), as_of, hours) \
+    return R.stuck_runs(_current(spark, base_dir, "pipeline_name"), as_of, hours) \
         .select("run_id", "pipeline_name", "status", "last_updated", "idle_hours")
 
 
@@ -195,11 +196,13 @@ def orphan_activity_runs(spark, base_dir):
 
 
 def runs_without_activities(spark, base_dir):
-    return D.runs_without_activities(_current(spark, base_dir), _t(spark, base_dir, "activity_runs"))
+    return D.runs_without_activities(_current(spark, base_dir, "pipeline_name", "run_start"),
+                                     _t(spark, base_dir, "activity_runs"))
 
 
 def trigger_run_reconciliation(spark, base_dir):
-    return D.trigger_run_reconciliation(_t(spark, base_dir, "trigger_runs"), _current(spark, base_dir))
+    return D.trigger_run_reconciliation(_t(spark, base_dir, "trigger_runs"),
+                                        _current(spark, base_dir, "pipeline_name", "run_start"))
 
 
 def activity_error_codes(spark, base_dir):
@@ -211,7 +214,7 @@ def skipped_after_failure(spark, base_dir):
 
 
 def duration_anomalies(spark, base_dir):
-    return M.duration_anomalies(_current(spark, base_dir)) \
+    return M.duration_anomalies(_current(spark, base_dir, "pipeline_name")) \
         .select("run_id", "pipeline_name", "duration_ms", "median_ms", "deviation_ms", "ratio")
 
 
@@ -335,11 +338,11 @@ def run_metrics_by_name(spark, base_dir, as_of=AS_OF, days=7):
 
 
 def daily_run_metrics(spark, base_dir):
-    return M.daily_run_metrics(_current(spark, base_dir))
+    return M.daily_run_metrics(_current(spark, base_dir, "pipeline_name"))
 
 
 def rolling_run_metrics(spark, base_dir, first_day=HISTORY_FIRST_DAY, last_day=HISTORY_LAST_DAY):
-    return M.rolling_run_metrics(_current(spark, base_dir), first_day, last_day)
+    return M.rolling_run_metrics(_current(spark, base_dir, "pipeline_name"), first_day, last_day)
 
 
 def activity_metrics_by_type(spark, base_dir):
@@ -356,11 +359,11 @@ def linked_service_failure_rates(spark, base_dir):
 
 
 def hourly_run_volume(spark, base_dir):
-    return M.hourly_run_volume(_current(spark, base_dir))
+    return M.hourly_run_volume(_current(spark, base_dir, "run_start"))
 
 
 def duration_percentiles(spark, base_dir):
-    return M.duration_percentiles(_current(spark, base_dir)) \
+    return M.duration_percentiles(_current(spark, base_dir, "pipeline_name")) \
         .select("pipeline_name", "runs", "p50_ms", "p90_ms", "p99_ms")
 
 
@@ -377,16 +380,16 @@ def approx_top_error_texts(spark, base_dir, k=20):
 
 
 def sla_breaches(spark, base_dir, default_limit_ms=3_600_000):
-    return M.sla_breaches(_current(spark, base_dir), None, default_limit_ms) \
+    return M.sla_breaches(_current(spark, base_dir, "pipeline_name"), None, default_limit_ms) \
         .select("run_id", "pipeline_name", "status", "duration_ms", "limit_ms", "over_ms")
 
 
 def run_concurrency_peak(spark, base_dir, as_of=AS_OF):
-    return M.run_concurrency_peak(_current(spark, base_dir), as_of)
+    return M.run_concurrency_peak(_current(spark, base_dir, "pipeline_name", "run_start", "run_end"), as_of)
 
 
 def trigger_start_latency(spark, base_dir):
-    return M.trigger_start_latency(_t(spark, base_dir, "trigger_runs"), _current(spark, base_dir))
+    return M.trigger_start_latency(_t(spark, base_dir, "trigger_runs"), _current(spark, base_dir, "run_start"))
 
 
 # --- run lookups ---------------------------------------------------------------------------------
@@ -405,7 +408,7 @@ EXAMPLE_FILTERS = (("pipeline_name", "In", ["sync_ledger_hourly"]), ("status", "
 
 
 def filter_runs(spark, base_dir, filters=EXAMPLE_FILTERS):
-    return R.filter_runs(_current(spark, base_dir), filters) \
+    return R.filter_runs(_current(spark, base_dir, *{f[0] for f in filters}, "pipeline_name", "run_start"), filters) \
         .select("run_id", "pipeline_name", "status", "run_start", "duration_ms", "last_updated")
 
 
@@ -418,7 +421,7 @@ EXAMPLE_ORDER = (("status", "ASC"), ("run_start", "DESC"))
 
 
 def order_runs(spark, base_dir, keys=EXAMPLE_ORDER):
-    return R.order_runs(_current(spark, base_dir), keys) \
+    return R.order_runs(_current(spark, base_dir, *[k for k, _ in keys], "pipeline_name", "run_start"), keys) \
         .select("position", "run_id", "pipeline_name", "status", "run_start", "last_updated")
 
 
@@ -446,17 +449,17 @@ def query_runs(spark, base_dir, query=EXAMPLE_QUERY):
 
 
 def active_runs(spark, base_dir):
-    return R.active_runs(_current(spark, base_dir)) \
+    return R.active_runs(_current(spark, base_dir, "pipeline_name", "run_start")) \
         .select("run_id", "pipeline_name", "status", "run_start", "last_updated")
 
 
 def latest_runs(spark, base_dir, pipeline_name="sync_ledger_hourly", limit=10):
-    return R.latest_runs(_current(spark, base_dir), pipeline_name, limit) \
+    return R.latest_runs(_current(spark, base_dir, "pipeline_name", "run_start"), pipeline_name, limit) \
         .select("position", "run_id", "status", "run_start", "duration_ms")
 
 
 def latest_runs_all(spark, base_dir, limit=10):
-    return R.latest_runs_all(_current(spark, base_dir), limit) \
+    return R.latest_runs_all(_current(spark, base_dir, "pipeline_name", "run_start"), limit) \
         .select("pipeline_name", "position", "run_id", "status", "run_start")
 
 
@@ -474,7 +477,7 @@ def run_activities(spark, base_dir, start="2026-04-01 00:00:00", end="2026-04-30
 
 
 def trigger_history(spark, base_dir, names=None, statuses=None, after=None, before=None):
-    return R.trigger_history(_t(spark, base_dir, "trigger_runs"), _current(spark, base_dir),
+    return R.trigger_history(_t(spark, base_dir, "trigger_runs"), _current(spark, base_dir, "pipeline_name"),
                              names, statuses, after, before) \
         .select("trigger_run_id", "trigger_name", "trigger_type", "trigger_run_timestamp", "status",
                 "pipeline_name", "run_id", "run_status")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runscope.functions import json as J
 from runscope.functions import time as TM
 from runscope.functions.rows import distinct_rows
-from runscope.operators.runs import current_runs_since, trigger_links
+from runscope.operators.runs import current_runs_since, for_current, trigger_links
 
 
 def failure_drilldown(pipeline_runs: DataFrame, activity_runs: DataFrame, as_of, hours: float = 24) -> DataFrame:
@@ -17,15 +17,18 @@ def failure_drilldown(pipeline_runs: DataFrame, activity_runs: DataFrame, as_of,
     A failed run without a failed activity keeps one row with NULL activity fields; the
     message then falls back to the run's own message.
     """
-    failed = (current_runs_since(pipeline_runs, TM.hours_back(as_of, hours))
+    runs = for_current(pipeline_runs, "pipeline_name", "message")
+    failed = (current_runs_since(runs, TM.hours_back(as_of, hours))
               .where(F.col("status") == "Failed")
               .select("run_id", "pipeline_name", "last_updated", F.col("message").alias("_run_message")))
-    acts = distinct_rows(activity_runs.where(F.col("status") == "Failed"),
-                         ["pipeline_run_id", "activity_run_id", "activity_name", "activity_type", "error"])
+    # only activities of the recent failed runs are read further; repeats collapse on the output columns
+    wanted = failed.select(F.col("run_id").alias("pipeline_run_id"))
     v = J.parse("error")
-    acts = acts.select(F.col("pipeline_run_id").alias("run_id"), "activity_run_id", "activity_name", "activity_type",
-                       J.nonempty_string_at(v, "$.errorCode").alias("error_code"),
-                       J.nonempty_string_at(v, "$.message").alias("_act_message"))
+    acts = (activity_runs.where(F.col("status") == "Failed").join(wanted, "pipeline_run_id", "left_semi")
+            .select(F.col("pipeline_run_id").alias("run_id"), "activity_run_id", "activity_name", "activity_type",
+                    J.nonempty_string_at(v, "$.errorCode").alias("error_code"),
+                    J.nonempty_string_at(v, "$.message").alias("_act_message"))
+            .distinct())
     joined = failed.join(acts, "run_id", "left")
     return joined.select("run_id", "pipeline_name", "last_updated", "activity_run_id", "activity_name",
                          "activity_type", "error_code",

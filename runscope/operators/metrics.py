@@ -14,7 +14,7 @@ from runscope.functions import json as J
 from runscope.functions import time as TM
 from runscope.functions.quantiles import exact_percentiles
 from runscope.functions.rows import distinct_rows, number_small
-from runscope.operators.runs import FINAL_STATUSES, current_runs, current_runs_since
+from runscope.operators.runs import FINAL_STATUSES, current_runs, current_runs_since, for_current
 
 
 def _pct(part: Column, whole: Column) -> Column:
@@ -35,14 +35,14 @@ def run_measures() -> list[Column]:
 
 def run_metrics(pipeline_runs: DataFrame, as_of, days: float = 7, pipeline_name: str | None = None) -> DataFrame:
     """One row of run measures over runs updated within ``days`` before ``as_of`` (no upper bound)."""
-    cur = current_runs_since(pipeline_runs, TM.days_back(as_of, days))
+    cur = current_runs_since(for_current(pipeline_runs, "pipeline_name"), TM.days_back(as_of, days))
     if pipeline_name:
         cur = cur.where(F.col("pipeline_name") == pipeline_name)
     return cur.agg(*run_measures())
 
 
 def run_metrics_by_name(pipeline_runs: DataFrame, as_of, days: float = 7) -> DataFrame:
-    cur = current_runs_since(pipeline_runs, TM.days_back(as_of, days))
+    cur = current_runs_since(for_current(pipeline_runs, "pipeline_name"), TM.days_back(as_of, days))
     return cur.groupBy("pipeline_name").agg(*run_measures())
 
 

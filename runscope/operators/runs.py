@@ -19,20 +19,35 @@ ACTIVE_STATUSES = ("InProgress", "Queued", "Cancelling")
 RUN_STATUSES = ("InProgress", "Succeeded", "Failed", "Cancelled", "Queued", "Cancelling")
 
 
-def current_order() -> list[Column]:
+# Columns the choice of a run's current record reads; the rest only break ties.
+CURRENT_KEYS = ["run_id", "last_updated", "status", "duration_ms"]
+TIE_BREAKERS = [("status", False), ("run_end", True), ("run_start", True), ("message", False),
+                ("parameters", False), ("run_group_id", False), ("pipeline_name", False)]
+
+
+def current_order(columns=None) -> list[Column]:
     """Which export of a run is current: newest update, then a final status, then the longest duration.
 
-    The remaining keys only make ties between different rows deterministic.
+    The remaining keys only make ties between different rows deterministic; only those
+    present in ``columns`` are used, so a caller that projects first keeps long text
+    columns out of the scan.
     """
-    return [F.col("last_updated").desc_nulls_last(),
-            F.col("status").isin(*FINAL_STATUSES).desc_nulls_last(),
-            F.col("duration_ms").desc_nulls_last(),
-            F.col("status").asc_nulls_last(),
-            F.col("run_end").desc_nulls_last(),
-            F.col("run_start").desc_nulls_last(),
-            F.col("message").asc_nulls_last(),
-            F.col("parameters").asc_nulls_last(),
-            F.col("run_group_id").asc_nulls_last()]
+    present = set(columns) if columns is not None else {c for c, _ in TIE_BREAKERS}
+    order = [F.col("last_updated").desc_nulls_last(),
+             F.col("status").isin(*FINAL_STATUSES).desc_nulls_last(),
+             F.col("duration_ms").desc_nulls_last()]
+    for col, desc in TIE_BREAKERS:
+        if col in present:
+            order.append(F.col(col).desc_nulls_last() if desc else F.col(col).asc_nulls_last())
+    return order
+
+
+def for_current(pipeline_runs: DataFrame, *columns: str) -> DataFrame:
+    """Narrow exports to ``columns`` plus what choosing the current record needs."""
+    if not columns:
+        return pipeline_runs
+    keep = list(dict.fromkeys([*CURRENT_KEYS, *columns]))
+    return pipeline_runs.select(*keep)
 
 
 def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -47,7 +62,7 @@ def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame
 
 def current_runs(pipeline_runs: DataFrame) -> DataFrame:
     """One row per run_id: its current record (exact repeats do not matter)."""
-    return keep_first(pipeline_runs, ["run_id"], current_order())
+    return keep_first(pipeline_runs, ["run_id"], current_order(pipeline_runs.columns))
 
 
 def current_runs_since(pipeline_runs: DataFrame, since: Column) -> DataFrame:
@@ -232,7 +247,8 @@ def latest_runs_all(current: DataFrame, limit: int = 10) -> DataFrame:
 def recent_failed_runs(pipeline_runs: DataFrame, as_of, hours: float = 24) -> DataFrame:
     """Runs that failed and were last updated within ``hours`` before ``as_of``, newest update first."""
     cutoff = TM.hours_back(as_of, hours)
-    failed = current_runs_since(pipeline_runs, cutoff).where(F.col("status") == "Failed")
+    runs = for_current(pipeline_runs, "pipeline_name", "message")
+    failed = current_runs_since(runs, cutoff).where(F.col("status") == "Failed")
     return number_rows(failed, [F.col("last_updated").desc_nulls_last(), F.col("run_id").asc_nulls_last()])
 
 
