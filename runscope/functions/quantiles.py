@@ -1,10 +1,15 @@
 """Exact nearest-rank percentiles that stay parallel on skewed groups.
 
 The p-th percentile of n values is the smallest value v with at least ceil(p * n)
-values <= v. Values are first counted per (group, value) with map-side partial
-aggregation, so a group holding a third of all rows shrinks to its distinct values
-before any shuffle; running counts over those distinct values locate each rank.
-Ranks use exact integer arithmetic, never floating point.
+values <= v (ranks use exact integer arithmetic, never floating point).
+
+The answer is found by a distributed radix select. Each pass splits the value range
+still open for every (group, percentile) target into ``buckets`` equal slices, counts
+the values per slice with map-side partial aggregation, and keeps the slice that holds
+the target rank. Only per-slice counts (at most ``buckets`` rows per target) are ever
+ordered, so a group holding a third of all rows never lands in one task; about four
+passes settle millisecond durations. Targets are one row per (group, percentile), joined
+by adaptive execution (broadcast when small at run time).
 """
 
 from __future__ import annotations
@@ -15,22 +20,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _fraction(p) -> Fraction:
+    return p if isinstance(p, Fraction) else Fraction(str(p)).limit_denominator(1_000_000)
+
+
 def exact_percentiles(df: DataFrame, groups: list[str], value: str,
-                      percentiles: dict[str, float | Fraction], count_col: str | None = None) -> DataFrame:
+                      percentiles: dict[str, float | Fraction], count_col: str | None = None,
+                      buckets: int = 4096, max_passes: int = 16) -> DataFrame:
     """One row per group: the group's count (as ``count_col`` when given) and each named percentile.
 
-    ``df`` holds one row per value occurrence; NULL values are ignored.
+    ``df`` holds one row per value occurrence of an integral column; NULL values are ignored.
     """
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("c")))
-    run = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*groups)
-    cum = (counts.withColumn("cum", F.sum("c").over(run))
-           .withColumn("n", F.sum("c").over(whole)))
-    aggs = [F.first("n").alias(count_col or "_n")]
-    for name, p in percentiles.items():
-        frac = Fraction(p).limit_denominator(1_000_000) if not isinstance(p, Fraction) else p
-        rank = F.expr(f"greatest((n * {frac.numerator} + {frac.denominator - 1}) div {frac.denominator}, 1)")
-        aggs.append(F.min(F.when(F.col("cum") >= rank, F.col(value))).alias(name))
-    out = cum.groupBy(*groups).agg(*aggs)
-    return out if count_col else out.drop("_n")
+    from runscope.session import work_root
+    work_root(df.sparkSession)
+    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("long").alias("_v"))
+    stats = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
+                                      F.max("_v").alias("_hi"))
+    names = list(percentiles)
+    pcts = [F.struct(F.lit(name).alias("_name"),
+                     F.expr(f"greatest((_n * {_fraction(p).numerator} + {_fraction(p).denominator - 1})"
+                            f" div {_fraction(p).denominator}, 1)").alias("_k"))
+            for name, p in percentiles.items()]
+    targets = (stats.select(*groups, "_n", "_lo", "_hi", F.explode(F.array(*pcts)).alias("_t"))
+               .select(*groups, "_n", F.col("_t._name").alias("_name"), F.col("_t._k").alias("_k"), "_lo", "_hi")
+               .checkpoint())
+    for _ in range(max_passes):
+        open_t = targets.where(F.col("_lo") < F.col("_hi"))
+        if open_t.isEmpty():
+            break
+        width = F.expr(f"(_hi - _lo) div {buckets} + 1")
+        sliced = (vals.join(open_t.select(*groups, "_name", "_lo", "_hi", width.alias("_w")), groups)
+                  .where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+                  .groupBy(*groups, "_name", ((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("long").alias("_b"))
+                  .agg(F.count(F.lit(1)).alias("_c")))
+        run = Window.partitionBy(*groups, "_name").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+        below = (sliced.withColumn("_cum", F.sum("_c").over(run))
+                 .join(open_t.select(*groups, "_name", "_k", "_lo", "_hi", width.alias("_w")), [*groups, "_name"])
+                 .where(F.col("_cum") >= F.col("_k"))
+                 .groupBy(*groups, "_name")
+                 .agg(F.min_by(F.struct("_b", (F.col("_cum") - F.col("_c")).alias("_before")), "_b").alias("_s"),
+                      F.first("_k").alias("_k0"), F.first("_lo").alias("_lo0"), F.first("_hi").alias("_hi0"),
+                      F.first("_w").alias("_w0")))
+        narrowed = below.select(
+            *groups, "_name",
+            (F.col("_k0") - F.col("_s._before")).alias("_k"),
+            (F.col("_lo0") + F.col("_s._b") * F.col("_w0")).alias("_lo"),
+            F.least(F.col("_hi0"), F.col("_lo0") + (F.col("_s._b") + 1) * F.col("_w0") - 1).alias("_hi"))
+        # the count of values below the slice is folded into the rank, so ranks stay relative to the range
+        settled = targets.where(F.col("_lo") >= F.col("_hi"))
+        n = targets.select(*groups, "_name", "_n")
+        targets = settled.unionByName(narrowed.join(n, [*groups, "_name"]).select(*settled.columns)).checkpoint()
+    wide = targets.groupBy(*groups).agg(F.first("_n").alias("_n"),
+                                        *[F.max(F.when(F.col("_name") == nm, F.col("_lo"))).alias(nm) for nm in names])
+    wide = wide.withColumnRenamed("_n", count_col) if count_col else wide.drop("_n")
+    return wide

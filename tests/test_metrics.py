@@ -182,3 +182,16 @@ def test_top_error_texts_within_bounds(spark, sample_dir):
     for m, c in counts.items():
         if c > kth + 0.002 * n:
             assert m in shown
+
+
+def test_exact_percentiles_over_wide_ranges(spark):
+    rnd = random.Random(11)
+    rows = [("hot", rnd.choice([rnd.randrange(0, 10**12), rnd.randrange(0, 100), 777]))
+            for _ in range(3000)] + [("cold", 5), ("cold", 10**12)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", {"a": 0.5, "b": 0.9, "c": 0.99}, "n",
+                                                buckets=16).collect()}
+    for g in ("hot", "cold"):
+        vals = [v for k, v in rows if k == g]
+        for col, p in (("a", 0.5), ("b", 0.9), ("c", 0.99)):
+            assert got[g][col] == nearest_rank(vals, p), (g, col)
