@@ -7,9 +7,10 @@ The answer is found by a distributed radix select. Each pass splits the value ra
 still open for every (group, percentile) target into ``buckets`` equal slices, counts
 the values per slice with map-side partial aggregation, and keeps the slice that holds
 the target rank. Only per-slice counts (at most ``buckets`` rows per target) are ever
-ordered, so a group holding a third of all rows never lands in one task; about four
-passes settle millisecond durations. Targets are one row per (group, percentile), joined
-by adaptive execution (broadcast when small at run time).
+ordered, so a group holding a third of all rows never lands in one task; about two
+passes settle millisecond durations of up to several days. Targets are one row per (group, percentile), joined
+by adaptive execution (broadcast when small at run time). The (group, value) input is
+checkpointed once so that passes do not recompute the plan that produced it.
 """
 
 from __future__ import annotations
@@ -26,14 +27,15 @@ def _fraction(p) -> Fraction:
 
 def exact_percentiles(df: DataFrame, groups: list[str], value: str,
                       percentiles: dict[str, float | Fraction], count_col: str | None = None,
-                      buckets: int = 4096, max_passes: int = 16) -> DataFrame:
+                      buckets: int = 65536, max_passes: int = 16) -> DataFrame:
     """One row per group: the group's count (as ``count_col`` when given) and each named percentile.
 
     ``df`` holds one row per value occurrence of an integral column; NULL values are ignored.
     """
     from runscope.session import work_root
     work_root(df.sparkSession)
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("long").alias("_v"))
+    # every pass reads the (group, value) pairs, so they are materialised once
+    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("long").alias("_v")).checkpoint()
     stats = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
                                       F.max("_v").alias("_hi"))
     names = list(percentiles)
