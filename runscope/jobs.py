@@ -470,7 +470,7 @@ def recent_failed_runs(spark, base_dir, as_of=AS_OF, hours=24):
 
 def run_activities(spark, base_dir, start="2026-04-01 00:00:00", end="2026-04-30 23:59:59"):
     """Activities of every failed run that started within the range."""
-    failed = _current(spark, base_dir).where(F.col("status") == "Failed").select("run_id")
+    failed = _current(spark, base_dir, "status").where(F.col("status") == "Failed").select("run_id")
     return R.run_activities(_t(spark, base_dir, "activity_runs"), failed, start, end) \
         .select("activity_run_id", "pipeline_run_id", "activity_name", "activity_type", "status",
                 "activity_run_start", "duration_ms")

@@ -122,13 +122,18 @@ def filter_runs(current: DataFrame, filters) -> DataFrame:
 
 
 def window_predicate(after=None, before=None, column: str = "last_updated") -> Column:
-    """Inclusive bounds on a timestamp column; an omitted bound does not limit."""
-    pred = F.lit(True)
+    """Inclusive bounds on a timestamp column for ``where``; an omitted bound does not limit.
+
+    A NULL timestamp makes a bound NULL, which ``where`` drops; plain comparisons keep the
+    predicate pushable to the Parquet scan.
+    """
+    pred = None
     if after is not None:
-        pred = pred & (F.col(column) >= TM.ts_literal(after))
+        pred = F.col(column) >= TM.ts_literal(after)
     if before is not None:
-        pred = pred & (F.col(column) <= TM.ts_literal(before))
-    return F.coalesce(pred, F.lit(False))
+        upper = F.col(column) <= TM.ts_literal(before)
+        pred = upper if pred is None else pred & upper
+    return F.lit(True) if pred is None else pred
 
 
 def runs_in_window(pipeline_runs: DataFrame, after=None, before=None) -> DataFrame:
