@@ -6,7 +6,7 @@ DataFrames; writers put them in new folders (Parquet tables cannot be updated in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runscope.functions import json as J
@@ -129,7 +129,7 @@ def idle_definitions(artifacts: DataFrame, pipeline_runs: DataFrame, since) -> D
             .select("name", "last_update"))
 
 
-def case_matches(artifacts: DataFrame, kind_col: str | None = None, kind: str | None = None) -> DataFrame:
+def case_matches(artifacts: DataFrame, kind: str | None = None) -> DataFrame:
     """Least exact name per (kind, lower-cased name), for finding targets that differ only in case."""
     a = artifacts if kind is None else artifacts.where(F.col("kind") == kind)
     return a.groupBy("kind", F.lower("name").alias("lname")).agg(F.min("name").alias("case_match"))

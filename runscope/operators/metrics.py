@@ -14,7 +14,7 @@ from runscope.functions import json as J
 from runscope.functions import time as TM
 from runscope.functions.quantiles import exact_percentiles
 from runscope.functions.rows import distinct_rows, number_small
-from runscope.operators.runs import FINAL_STATUSES, current_runs, current_runs_since, for_current
+from runscope.operators.runs import FINAL_STATUSES, current_runs_since, for_current
 
 
 def _pct(part: Column, whole: Column) -> Column:

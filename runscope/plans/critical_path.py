@@ -17,7 +17,9 @@ from runscope.operators.graph import dependency_edges, pipeline_activities
 from runscope.operators.runs import keep_first
 from runscope.session import work_root
 
-LAST_FINISH = [F.col("activity_run_end").desc_nulls_last(), F.col("activity_run_id").asc()]
+def last_finish():
+    """Latest end first; ties by activity run id."""
+    return [F.col("activity_run_end").desc_nulls_last(), F.col("activity_run_id").asc()]
 
 
 def run_critical_path(activity_runs: DataFrame, artifacts: DataFrame, max_steps: int | None = None) -> DataFrame:
@@ -30,10 +32,10 @@ def run_critical_path(activity_runs: DataFrame, artifacts: DataFrame, max_steps:
     execs = distinct_rows(activity_runs.where(F.col("activity_run_end").isNotNull()),
                           ["pipeline_name", "pipeline_run_id", "activity_name", "activity_run_id",
                            "activity_run_start", "activity_run_end", "duration_ms", "status"])
-    execs = keep_first(execs, ["pipeline_run_id", "activity_name"], LAST_FINISH).checkpoint()
+    execs = keep_first(execs, ["pipeline_run_id", "activity_name"], last_finish()).checkpoint()
     edges = dependency_edges(pipeline_activities(artifacts)).select(
         "pipeline_name", F.col("src").alias("activity_name"), F.col("dst").alias("prereq"))
-    tail = keep_first(execs, ["pipeline_run_id"], LAST_FINISH).withColumn("step", F.lit(1).cast("long"))
+    tail = keep_first(execs, ["pipeline_run_id"], last_finish()).withColumn("step", F.lit(1).cast("long"))
     path = tail.checkpoint()
     tail = path
     step = 1
@@ -46,7 +48,7 @@ def run_critical_path(activity_runs: DataFrame, artifacts: DataFrame, max_steps:
         nxt = (cand.join(execs, ["pipeline_run_id", "activity_name"])
                .where(F.col("activity_run_end") <= F.col("_next_start"))
                .drop("_next_start"))
-        nxt = keep_first(nxt, ["pipeline_run_id"], LAST_FINISH).withColumn("step", F.lit(step).cast("long"))
+        nxt = keep_first(nxt, ["pipeline_run_id"], last_finish()).withColumn("step", F.lit(step).cast("long"))
         nxt = nxt.join(path.select("pipeline_run_id", "activity_name"), ["pipeline_run_id", "activity_name"],
                        "left_anti").checkpoint()
         if nxt.isEmpty():

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runscope.functions.rows import number_rows, number_small
+from runscope.functions.rows import number_rows
 from runscope.operators import runs as R
 
 

@@ -65,3 +65,93 @@ def parse_run_pages(list_pages: DataFrame, entity: str = "pipelineRuns") -> tupl
                .select("page_id", "run_id", F.array_join("problems", "; ").alias("reason")))
     runs = typed.where(F.size("problems") == 0).select(*[dst for _, dst, _ in RUN_RECORD_FIELDS]).distinct()
     return runs, broken, invalid
+
+
+def read_page_files(spark, path: str, entity: str) -> DataFrame:
+    """Saved list responses, one JSON document per file, as list page rows of ``entity``.
+
+    ``page_id`` is a hash of the file path and ``fetched_at`` the file's modification time,
+    so re-reading the same folder yields the same pages.
+    """
+    files = spark.read.option("wholetext", "true").text(path).select(
+        F.col("value").alias("body"), F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"))
+    return files.select(F.xxhash64("_path").alias("page_id"), F.lit(entity).alias("entity"),
+                        F.lit(None).cast("int").alias("page_no"), "fetched_at", "body")
+
+
+def _records_as_text(list_pages: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
+    """(one row per record of every good page with the record's JSON text, broken pages with reasons)."""
+    pages = list_pages.where(F.col("entity") == entity).select(
+        "page_id", F.from_json("body", "struct<value: array<string>>").alias("p"), J.parse("body").alias("v"))
+    good = J.array_at("v", "$.value").isNotNull()
+    broken = pages.where(~F.coalesce(good, F.lit(False))).select(
+        "page_id", F.when(F.col("v").isNull(), "body is not valid JSON").otherwise("no value array").alias("reason"))
+    recs = pages.where(good).select("page_id", F.explode("p.value").alias("record"))
+    return recs, broken
+
+
+# Declared record schema of an artifact list entry; properties stay JSON text in their original order.
+ARTIFACT_RECORD = "struct<id: string, name: string, type: string, properties: string, etag: string>"
+
+
+def parse_artifact_pages(list_pages: DataFrame, kind: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(artifacts of ``kind``, broken pages, invalid records) from list responses of that kind.
+
+    A record is valid when id and name are non-empty strings and properties is a JSON object.
+    """
+    recs, broken = _records_as_text(list_pages, kind)
+    typed = recs.select("page_id", F.from_json("record", ARTIFACT_RECORD).alias("a"), J.parse("record").alias("r"))
+    checks = F.array_compact(F.array(
+        F.when(F.coalesce(J.string_at("r", "$.id"), F.lit("")) == "", F.lit("missing id")),
+        F.when(F.coalesce(J.string_at("r", "$.name"), F.lit("")) == "", F.lit("missing name")),
+        F.when(~J.is_object(J.at("r", "$.properties")), F.lit("properties are not a JSON object"))))
+    typed = typed.withColumn("problems", checks)
+    invalid = typed.where(F.size("problems") > 0).select(
+        "page_id", F.col("a.id").alias("id"), F.array_join("problems", "; ").alias("reason"))
+    artifacts = (typed.where(F.size("problems") == 0)
+                 .select(F.col("a.id").alias("id"), F.lit(kind).alias("kind"), F.col("a.name").alias("name"),
+                         F.col("a.type").alias("type"), F.col("a.properties").alias("properties"),
+                         F.col("a.etag").alias("etag"))
+                 .dropDuplicates(["id"]))
+    return artifacts, broken, invalid
+
+
+# Declared record schema of an activity run list entry: camelCase field, output column, type.
+ACTIVITY_RECORD_FIELDS = (
+    ("pipelineName", "pipeline_name", "string"),
+    ("pipelineRunId", "pipeline_run_id", "string"),
+    ("activityName", "activity_name", "string"),
+    ("activityType", "activity_type", "string"),
+    ("activityRunId", "activity_run_id", "string"),
+    ("linkedServiceName", "linked_service_name", "string"),
+    ("status", "status", "string"),
+    ("activityRunStart", "activity_run_start", "timestamp"),
+    ("activityRunEnd", "activity_run_end", "timestamp"),
+    ("durationInMs", "duration_ms", "bigint"),
+    ("input", "input", "json"),
+    ("output", "output", "json"),
+    ("error", "error", "json"),
+)
+
+ACTIVITY_REQUIRED = ("pipelineRunId", "activityName", "activityType", "activityRunId", "status")
+
+
+def parse_activity_pages(list_pages: DataFrame, entity: str = "activityRuns") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(typed activity runs, broken pages, invalid records); input, output and error stay JSON text."""
+    recs, broken = _records_as_text(list_pages, entity)
+    text_fields = [f for f, _, t in ACTIVITY_RECORD_FIELDS if t == "json"]
+    raw = F.from_json("record", "struct<" + ", ".join(f"{f}: string" for f in text_fields) + ">")
+    typed = recs.select("page_id", J.parse("record").alias("r"), raw.alias("raw"))
+    cols = [(F.col(f"raw.{src}") if t == "json" else _field(F.col("r"), src, t)).alias(dst)
+            for src, dst, t in ACTIVITY_RECORD_FIELDS]
+    dur = J.at("r", "$.durationInMs")
+    checks = [F.when(F.coalesce(J.string_at("r", f"$.{f}"), F.lit("")) == "", F.lit(f"missing {f}"))
+              for f in ACTIVITY_REQUIRED]
+    checks.append(F.when(~(dur.isNull() | F.is_variant_null(dur) | (F.schema_of_variant(dur) == "BIGINT")),
+                         F.lit("durationInMs is not an integer")))
+    typed = typed.select("page_id", *cols, F.array_compact(F.array(*checks)).alias("problems"))
+    invalid = typed.where(F.size("problems") > 0).select("page_id", "activity_run_id",
+                                                         F.array_join("problems", "; ").alias("reason"))
+    acts = typed.where(F.size("problems") == 0).select(*[dst for _, dst, _ in ACTIVITY_RECORD_FIELDS]).distinct()
+    return acts, broken, invalid
