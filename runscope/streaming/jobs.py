@@ -120,7 +120,8 @@ def start_run_metrics(updates: DataFrame, tables: StreamTables, available_now: b
 
     Final updates more than ``lateness`` behind the newest event time seen are dropped;
     duplicates of a run inside that horizon are dropped too. Windows are upserted into the
-    ``windows`` table each trigger and are final once the watermark passes their end.
+    ``windows`` table each trigger; windows that can no longer change are appended once to
+    the ``closed_windows`` table.
     """
     spark = updates.sparkSession
     windows_t = tables.table(spark, "windows")
@@ -134,6 +135,8 @@ def start_run_metrics(updates: DataFrame, tables: StreamTables, available_now: b
         F.count_if(F.col("status") == "Failed").alias("failed_runs"),
         F.sum(duration).alias("dur_sum"), F.count(duration).alias("dur_n"))
 
+    closed_path = f"{tables.root}/closed_windows"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _already_applied(windows_t, batch_id):
             return
@@ -143,12 +146,23 @@ def start_run_metrics(updates: DataFrame, tables: StreamTables, available_now: b
         merged = fresh if prev is None else prev.join(fresh.select("window_start"), "window_start",
                                                       "left_anti").unionByName(fresh)
         windows_t.commit(merged, {"batch_id": batch_id})
+        # a window is final once its end is ``lateness`` behind the newest window started so far
+        current = windows_t.read()
+        newest = current.agg(F.max("window_start")).scalar()
+        closed = current.where(F.col("window_end") <= newest - F.expr(f"INTERVAL {lateness}"))
+        try:
+            earlier = spark.read.parquet(closed_path).where(F.col("batch_id") < batch_id).select("window_start")
+            closed = closed.join(earlier, "window_start", "left_anti")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+        (closed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(closed_path))
 
     return _start(agg, tables, handle, available_now, output_mode="update")
 
 
-def read_run_metrics(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    w = tables.table(spark, "windows").read()
+def _measures(w: DataFrame) -> DataFrame:
     return w.select("window_start", "window_end", "total_runs", "successful_runs", "failed_runs",
                     F.coalesce(F.try_divide(F.col("dur_sum").cast("double"), F.col("dur_n")), F.lit(0.0))
                     .alias("average_duration_ms"),
@@ -156,6 +170,16 @@ def read_run_metrics(spark: SparkSession, tables: StreamTables) -> DataFrame:
                                F.lit(0.0)).alias("success_rate"))
 
 
+def read_run_metrics(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """Every window seen so far, with its current measures."""
+    return _measures(tables.table(spark, "windows").read())
+
+
+def read_closed_windows(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """Windows appended as final, each exactly once."""
+    return _measures(spark.read.parquet(f"{tables.root}/closed_windows"))
+
+
 # --- catalog -----------------------------------------------------------------------------------
 
 CATALOG_COLUMNS = ["kind", "name", "id", "type", "properties", "etag", "change_seq", "deleted"]

@@ -141,3 +141,19 @@ def test_catalog_stream_equals_batch(spark, sample_dir):
     want, _ = C.apply_artifact_changes(snapshot, read_table(spark, sample_dir, "artifact_changes"))
     cols = ["kind", "name", "properties", "etag"]
     assert rows_of(got, cols) == rows_of(want, cols)
+
+
+def test_closed_windows_are_appended_once(spark, sample_dir):
+    feed = tempfile.mkdtemp(prefix="feed-")
+    files = split_table(sample_dir, "run_updates", "seq", 6, feed)
+    tables = SJ.StreamTables(tempfile.mkdtemp(prefix="windows-"))
+    deliver(files[:3])
+    SJ.start_run_metrics(read_table_stream(spark, feed, "run_updates", 1), tables).awaitTermination()
+    deliver(files[3:])
+    SJ.start_run_metrics(read_table_stream(spark, feed, "run_updates", 1), tables).awaitTermination()
+    closed = SJ.read_closed_windows(spark, tables).collect()
+    every = {r["window_start"]: tuple(r) for r in SJ.read_run_metrics(spark, tables).collect()}
+    starts = [r["window_start"] for r in closed]
+    assert len(starts) == len(set(starts)) and len(starts) > 0
+    for r in closed:
+        assert tuple(r) == every[r["window_start"]]
