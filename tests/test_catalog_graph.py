@@ -145,7 +145,9 @@ def test_lookups_listing_search_counts(spark, artifacts):
         C.list_artifacts(artifacts, "datasets", -1, 0)
     with pytest.raises(ValueError, match="Unsupported artifact type: pipelines"):
         C.artifacts_by_type(artifacts, "pipelines")
-    names = lambda df: sorted(r["name"] for r in df.collect())
+
+    def names(df):
+        return sorted(r["name"] for r in df.collect())
     assert names(C.search_artifacts(artifacts, "LEDGER")) == ["SQ_LEDGER_2", "sq_ledger"]
     assert names(C.search_artifacts(artifacts, "ülk")) == ["Nb_Ülk"]
     assert names(C.search_artifacts(artifacts, "ledger$")) == ["sq_ledger"]

@@ -11,6 +11,8 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from runscope.operators import catalog as C
@@ -64,7 +66,9 @@ def test_fold_with_restart_equals_current_state(spark, updates):
 
 def test_late_and_regressions_by_hand(spark):
     import datetime as dt
-    t = lambda h: dt.datetime(2026, 4, 1, h, tzinfo=dt.timezone.utc)
+
+    def t(h):
+        return dt.datetime(2026, 4, 1, h, tzinfo=dt.timezone.utc)
     rows = [(1, "r", None, "p", "Queued", None, None, None, None, t(1), None, t(1)),
             (2, "r", None, "p", "Succeeded", None, None, None, None, t(3), None, t(3)),
             (2, "r", None, "p", "Succeeded", None, None, None, None, t(3), None, t(3)),
@@ -157,3 +161,16 @@ def test_closed_windows_are_appended_once(spark, sample_dir):
     assert len(starts) == len(set(starts)) and len(starts) > 0
     for r in closed:
         assert tuple(r) == every[r["window_start"]]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seed=st.integers(0, 10_000), batches=st.integers(1, 5))
+def test_state_is_independent_of_arrival_order(spark, updates, seed, batches):
+    """Folding updates in any order and any batch split gives the batch current state."""
+    shuffled = updates.withColumn("_slot", F.pmod(F.xxhash64("seq", F.lit(seed)), F.lit(batches)))
+    state = None
+    for b in range(batches):
+        state = CL.merge_state(state, shuffled.where(F.col("_slot") == b),
+                               ["run_id", "pipeline_name", "status", "last_updated", "seq"]).checkpoint()
+    want = CL.current_run_state(updates)
+    assert rows_of(state, STATE_COLS) == rows_of(want, STATE_COLS)
