@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 FINGERPRINT = "_row_fp"
 
 
+def hashable_columns(df: DataFrame) -> list[Column]:
+    """Every column in a form Spark can hash: maps become their entries in key order."""
+    from pyspark.sql.types import MapType
+    return [F.array_sort(F.map_entries(F.col(f.name))) if isinstance(f.dataType, MapType) else F.col(f.name)
+            for f in df.schema.fields]
+
+
 def row_fingerprint(df: DataFrame) -> Column:
     """A 96-bit fingerprint of every column of a row.
 
@@ -15,7 +22,7 @@ def row_fingerprint(df: DataFrame) -> Column:
     a job drop exact repeats while shuffling only the columns it needs instead of every
     long JSON payload.
     """
-    cols = [F.col(c) for c in df.columns]
+    cols = hashable_columns(df)
     return F.struct(F.xxhash64(*cols).alias("h64"), F.hash(*cols).alias("h32"))
 
 

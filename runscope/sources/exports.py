@@ -6,17 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runscope.functions import time as TM
+from runscope.functions.rows import hashable_columns
 from runscope.operators.runs import RUN_STATUSES, current_runs, keep_first, trigger_links
 
 ACTIVITY_STATUSES = ("InProgress", "Succeeded", "Failed", "Cancelled", "Skipped")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write a Parquet table; partitioned overwrites replace only the partitions being written."""
-    writer = df.write.mode(mode)
+                mode: str = "overwrite", files: int | None = None) -> None:
+    """Write a Parquet table; partitioned overwrites replace only the partitions being written.
+
+    Partitioned tables are first range-partitioned on the partition columns plus a row
+    hash: each task then covers a contiguous run of partition values (few files per
+    partition instead of one per task), and a partition value holding a large share of
+    the rows is still split over several tasks.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(n, *[F.col(c) for c in partition_by], F.xxhash64(*hashable_columns(df)))
+        writer = df.write.mode(mode).partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = df.write.mode(mode)
     writer.parquet(path)
 
 
