@@ -53,75 +53,92 @@ def get_artifact(spark, base_dir):
 
 
 def list_artifacts(spark, base_dir, kind="pipelines", skip=0, top=0):
+    """List one kind's artifacts by name with positions, after an offset and up to a page size (0: all)."""
     return C.list_artifacts(_t(spark, base_dir, "artifacts"), kind, skip, top) \
         .select("position", "id", "name", "etag")
 
 
 def artifacts_by_type(spark, base_dir, kind="datasets"):
+    """Every artifact of one of the four listable kinds; pipelines and other kinds are rejected."""
     return C.artifacts_by_type(_t(spark, base_dir, "artifacts"), kind)
 
 
 def search_artifacts(spark, base_dir, pattern="ledger", kinds=None):
+    """Artifacts of chosen kinds whose name matches a case-insensitive, unanchored pattern."""
     return C.search_artifacts(_t(spark, base_dir, "artifacts"), pattern, kinds)
 
 
 def artifact_counts(spark, base_dir):
+    """One row with the numbers of notebooks, SQL scripts, datasets and linked services, and their total."""
     return C.artifact_counts(_t(spark, base_dir, "artifacts"))
 
 
 def artifact_references(spark, base_dir):
+    """Every reference a definition makes to another artifact, with how often it is made."""
     return G.artifact_references(_t(spark, base_dir, "artifacts"))
 
 
 def dangling_references(spark, base_dir):
+    """References to catalog artifacts that do not exist, with a target differing only in case."""
     return G.dangling_references(_t(spark, base_dir, "artifacts"))
 
 
 def unused_artifacts(spark, base_dir):
+    """Datasets, linked services and notebooks that no definition references."""
     return G.unused_artifacts(_t(spark, base_dir, "artifacts"))
 
 
 def artifacts_by_folder(spark, base_dir):
+    """Number of artifacts per kind and folder."""
     return C.artifacts_by_folder(_t(spark, base_dir, "artifacts"))
 
 
 def notebook_cell_stats(spark, base_dir):
+    """Cell counts by type and code size for each notebook."""
     return C.notebook_cell_stats(_t(spark, base_dir, "artifacts"))
 
 
 def idle_definitions(spark, base_dir, as_of=AS_OF, days=30):
+    """Pipeline definitions with no run updated in the last days, with their last update."""
     return C.idle_definitions(_t(spark, base_dir, "artifacts"), _t(spark, base_dir, "pipeline_runs"),
                               TM.days_back(as_of, days))
 
 
 def uncataloged_run_names(spark, base_dir):
+    """Pipeline names seen in runs without a definition of exactly that name."""
     return C.uncataloged_run_names(_t(spark, base_dir, "pipeline_runs"), _t(spark, base_dir, "artifacts"))
 
 
 # --- errors ---------------------------------------------------------------------------------
 
 def extract_error_messages(spark, base_dir):
+    """One readable message from each mixed-shape error payload."""
     return E.extract_error_messages(_t(spark, base_dir, "api_errors"))
 
 
 def classify_errors(spark, base_dir):
+    """Category, caller-or-internal code and retryable flag of each client error."""
     return E.classify_errors(_t(spark, base_dir, "api_errors"))
 
 
 def error_report(spark, base_dir):
+    """The long and short descriptions of each client error shown to operators."""
     return E.error_report(_t(spark, base_dir, "api_errors"))
 
 
 def parse_json_or_default(spark, base_dir, default="{}"):
+    """Whether each error body parses as JSON or takes the default, and the resulting JSON type."""
     return E.parse_json_or_default(_t(spark, base_dir, "api_errors"), default)
 
 
 def error_summary(spark, base_dir):
+    """Daily client error counts by category, code and retryability."""
     return E.error_summary(_t(spark, base_dir, "api_errors")) \
         .select("day", "category", "code", "retryable", "errors", "contexts")
 
 
 def retryable_error_rate(spark, base_dir):
+    """Hourly error volume and retryable share per API operation."""
     return E.retryable_error_rate(_t(spark, base_dir, "api_errors"))
 
 
@@ -146,10 +163,12 @@ def validate_run_records(spark, base_dir, required=Q.REQUIRED_RUN_FIELDS):
 
 
 def truncate_messages(spark, base_dir, limit=1000):
+    """Run messages cut at a length limit, marked where they were cut."""
     return Q.truncate_messages(_current(spark, base_dir, "message"), limit)
 
 
 def mask_parameters(spark, base_dir, secret_keys=Q.SECRET_KEYS):
+    """Run parameters as a text map with secret values hidden."""
     return Q.mask_parameters(_current(spark, base_dir, "parameters"), secret_keys)
 
 
@@ -174,46 +193,56 @@ def share_run_history(spark, base_dir, secret_keys=Q.SECRET_KEYS):
 # --- diagnostics --------------------------------------------------------------------------------
 
 def failure_drilldown(spark, base_dir, as_of=AS_OF, hours=24):
+    """Recently failed runs with their failed activities and error code and message."""
     return D.failure_drilldown(_t(spark, base_dir, "pipeline_runs"), _t(spark, base_dir, "activity_runs"),
                                as_of, hours)
 
 
 def failure_streaks(spark, base_dir):
+    """Longest and current streak of consecutive failed runs per pipeline."""
     return M.failure_streaks(_current(spark, base_dir, "pipeline_name", "run_start"))
 
 
 def rerun_outcomes(spark, base_dir):
+    """Per group of attempts: attempts, first and final status, and whether a rerun recovered."""
     return M.rerun_outcomes(_current(spark, base_dir, "pipeline_name", "run_group_id", "run_start"))
 
 
 def stuck_runs(spark, base_dir, as_of=AS_OF, hours=6):
+    """Active runs without an update for more than some hours."""
     return R.stuck_runs(_current(spark, base_dir, "pipeline_name"), as_of, hours) \
         .select("run_id", "pipeline_name", "status", "last_updated", "idle_hours")
 
 
 def orphan_activity_runs(spark, base_dir):
+    """Activity runs whose pipeline run is missing from the run exports."""
     return D.orphan_activity_runs(_t(spark, base_dir, "activity_runs"), _t(spark, base_dir, "pipeline_runs"))
 
 
 def runs_without_activities(spark, base_dir):
+    """Started runs without any activity run."""
     return D.runs_without_activities(_current(spark, base_dir, "pipeline_name", "run_start"),
                                      _t(spark, base_dir, "activity_runs"))
 
 
 def trigger_run_reconciliation(spark, base_dir):
+    """Each run a trigger firing claims, matched against the runs, with outcome and delay."""
     return D.trigger_run_reconciliation(_t(spark, base_dir, "trigger_runs"),
                                         _current(spark, base_dir, "pipeline_name", "run_start"))
 
 
 def activity_error_codes(spark, base_dir):
+    """Failed activities per type, error code and failure type."""
     return D.activity_error_codes(_t(spark, base_dir, "activity_runs"))
 
 
 def skipped_after_failure(spark, base_dir):
+    """Activities skipped in the runs where each activity failed."""
     return D.skipped_after_failure(_t(spark, base_dir, "activity_runs"))
 
 
 def duration_anomalies(spark, base_dir):
+    """Succeeded runs far longer than usual for their pipeline (median and median deviation)."""
     return M.duration_anomalies(_current(spark, base_dir, "pipeline_name")) \
         .select("run_id", "pipeline_name", "duration_ms", "median_ms", "deviation_ms", "ratio")
 
@@ -221,27 +250,33 @@ def duration_anomalies(spark, base_dir):
 # --- graphs -------------------------------------------------------------------------------------
 
 def call_graph_closure(spark, base_dir):
+    """Pipelines each pipeline reaches through call activities, with the shortest chain."""
     return G.call_graph_closure(_t(spark, base_dir, "artifacts"))
 
 
 def activity_dependency_depth(spark, base_dir):
+    """Depth of each activity in its pipeline's dependency graph; NULL on or behind a cycle."""
     return G.activity_dependency_depth(_t(spark, base_dir, "artifacts")) \
         .select("pipeline_name", "activity_name", "activity_type", "dependencies", "depth")
 
 
 def downstream_activities(spark, base_dir):
+    """Per activity, how many activities depend on it directly and transitively."""
     return G.downstream_activities(_t(spark, base_dir, "artifacts"))
 
 
 def artifact_lineage(spark, base_dir):
+    """Everything each pipeline depends on transitively, with the fewest hops."""
     return G.artifact_lineage(_t(spark, base_dir, "artifacts"))
 
 
 def linked_service_impact(spark, base_dir):
+    """Per linked service, the pipelines depending on it and their failed runs."""
     return G.linked_service_impact(_t(spark, base_dir, "artifacts"), _t(spark, base_dir, "pipeline_runs"))
 
 
 def dependency_cycles(spark, base_dir):
+    """Pipelines whose activity dependencies or call chains form a cycle."""
     return G.dependency_cycles(_t(spark, base_dir, "artifacts"))
 
 
@@ -268,6 +303,7 @@ def ingest_run_exports(spark, base_dir, out=None):
 
 
 def ingest_activity_exports(spark, base_dir, out=None):
+    """Deduplicate activity exports, quarantine unknown statuses and write them by start day."""
     acts, quarantine = X.activity_exports(_t(spark, base_dir, "activity_runs"))
     out = out or S.fresh_dir(spark, "ingest_activity_exports")
     X.write_table(quarantine, f"{out}/quarantine")
@@ -279,6 +315,7 @@ def ingest_activity_exports(spark, base_dir, out=None):
 
 
 def ingest_trigger_exports(spark, base_dir, out=None):
+    """Write trigger firings and the link table of runs they started."""
     triggers, links = X.trigger_exports(_t(spark, base_dir, "trigger_runs"))
     out = out or S.fresh_dir(spark, "ingest_trigger_exports")
     X.write_table(triggers, f"{out}/triggers")
@@ -309,11 +346,13 @@ def apply_artifact_changes(spark, base_dir, out=None):
 
 
 def upsert_artifacts(spark, base_dir):
+    """The catalog after applying the valid upsert rows of the change table."""
     return C.upsert_artifacts(_t(spark, base_dir, "artifacts"), _t(spark, base_dir, "artifact_changes")) \
         .select("kind", "name", "properties", "etag")
 
 
 def delete_artifacts(spark, base_dir):
+    """The catalog after removing artifacts named by delete rows."""
     return C.delete_artifacts(_t(spark, base_dir, "artifacts"), _t(spark, base_dir, "artifact_changes")) \
         .select("id", "kind", "name", "type", "properties", "etag")
 
@@ -330,65 +369,80 @@ def import_sql_scripts(spark, base_dir):
 # --- run metrics ---------------------------------------------------------------------------------
 
 def run_metrics(spark, base_dir, as_of=AS_OF, days=7, pipeline_name=None):
+    """Run counts, mean duration and success rate over the last days, for one pipeline or all."""
     return M.run_metrics(_t(spark, base_dir, "pipeline_runs"), as_of, days, pipeline_name)
 
 
 def run_metrics_by_name(spark, base_dir, as_of=AS_OF, days=7):
+    """The run metrics of every pipeline in one pass."""
     return M.run_metrics_by_name(_t(spark, base_dir, "pipeline_runs"), as_of, days)
 
 
 def daily_run_metrics(spark, base_dir):
+    """Run metrics per pipeline and UTC day of last update."""
     return M.daily_run_metrics(_current(spark, base_dir, "pipeline_name"))
 
 
 def rolling_run_metrics(spark, base_dir, first_day=HISTORY_FIRST_DAY, last_day=HISTORY_LAST_DAY):
+    """Trailing seven-day run metrics per pipeline for each day."""
     return M.rolling_run_metrics(_current(spark, base_dir, "pipeline_name"), first_day, last_day)
 
 
 def activity_metrics_by_type(spark, base_dir):
+    """Activity executions by outcome, mean duration and failure rate per type."""
     return M.activity_metrics_by_type(_t(spark, base_dir, "activity_runs"))
 
 
 def activity_failure_hotspots(spark, base_dir, k=20):
+    """The activities that failed most often."""
     return M.activity_failure_hotspots(_t(spark, base_dir, "activity_runs"), k) \
         .select("position", "pipeline_name", "activity_name", "failures", "executions", "failure_rate")
 
 
 def linked_service_failure_rates(spark, base_dir):
+    """Activity executions, failures and pipelines per linked service."""
     return M.linked_service_failure_rates(_t(spark, base_dir, "activity_runs"))
 
 
 def hourly_run_volume(spark, base_dir):
+    """Runs started per UTC hour and current status."""
     return M.hourly_run_volume(_current(spark, base_dir, "run_start"))
 
 
 def duration_percentiles(spark, base_dir):
+    """Exact median, 90th and 99th percentile of succeeded run durations per pipeline."""
     return M.duration_percentiles(_current(spark, base_dir, "pipeline_name")) \
         .select("pipeline_name", "runs", "p50_ms", "p90_ms", "p99_ms")
 
 
 def approx_duration_percentiles(spark, base_dir):
+    """Approximate activity duration percentiles per type (exact for small types)."""
     return M.approx_duration_percentiles(_t(spark, base_dir, "activity_runs"))
 
 
 def approx_active_names_daily(spark, base_dir):
+    """Distinct runs and an estimate of distinct pipelines started per UTC day."""
     return M.approx_active_names_daily(_t(spark, base_dir, "pipeline_runs"))
 
 
 def approx_top_error_texts(spark, base_dir, k=20):
+    """The most frequent failed-activity error messages with approximate counts."""
     return M.approx_top_error_texts(_t(spark, base_dir, "activity_runs"), k)
 
 
 def sla_breaches(spark, base_dir, default_limit_ms=3_600_000):
+    """Finished runs longer than their pipeline's time limit."""
     return M.sla_breaches(_current(spark, base_dir, "pipeline_name"), None, default_limit_ms) \
         .select("run_id", "pipeline_name", "status", "duration_ms", "limit_ms", "over_ms")
 
 
 def run_concurrency_peak(spark, base_dir, as_of=AS_OF):
+    """Peak number of a pipeline's simultaneously running runs per UTC day."""
     return M.run_concurrency_peak(_current(spark, base_dir, "pipeline_name", "run_start", "run_end"), as_of)
 
 
 def trigger_start_latency(spark, base_dir):
+    """Delay from trigger firings to the start of the runs they started, per trigger."""
     return M.trigger_start_latency(_t(spark, base_dir, "trigger_runs"), _current(spark, base_dir, "run_start"))
 
 
@@ -408,11 +462,13 @@ EXAMPLE_FILTERS = (("pipeline_name", "In", ["sync_ledger_hourly"]), ("status", "
 
 
 def filter_runs(spark, base_dir, filters=EXAMPLE_FILTERS):
+    """Current runs matching field filters (Equals, NotEquals, In, NotIn)."""
     return R.filter_runs(_current(spark, base_dir, *{f[0] for f in filters}, "pipeline_name", "run_start"), filters) \
         .select("run_id", "pipeline_name", "status", "run_start", "duration_ms", "last_updated")
 
 
 def runs_in_window(spark, base_dir, after="2026-04-01 00:00:00", before="2026-04-07 23:59:59"):
+    """Current runs whose last update lies within optional inclusive bounds."""
     return R.runs_in_window(_t(spark, base_dir, "pipeline_runs"), after, before) \
         .select("run_id", "pipeline_name", "status", "last_updated")
 
@@ -421,6 +477,7 @@ EXAMPLE_ORDER = (("status", "ASC"), ("run_start", "DESC"))
 
 
 def order_runs(spark, base_dir, keys=EXAMPLE_ORDER):
+    """Every current run numbered in a multi-key sort order."""
     return R.order_runs(_current(spark, base_dir, *[k for k, _ in keys], "pipeline_name", "run_start"), keys) \
         .select("position", "run_id", "pipeline_name", "status", "run_start", "last_updated")
 
@@ -444,26 +501,31 @@ EXAMPLE_QUERY = RQ.RunQuery(filters=(RQ.RunFilter("status", "In", ("Failed", "Ca
 
 
 def query_runs(spark, base_dir, query=EXAMPLE_QUERY):
+    """A full run query: filters, update-time bounds, sort keys and optional paging."""
     return RQ.apply(_t(spark, base_dir, "pipeline_runs"), query) \
         .select("position", "run_id", "pipeline_name", "status", "last_updated")
 
 
 def active_runs(spark, base_dir):
+    """Runs currently queued, running or cancelling."""
     return R.active_runs(_current(spark, base_dir, "pipeline_name", "run_start")) \
         .select("run_id", "pipeline_name", "status", "run_start", "last_updated")
 
 
 def latest_runs(spark, base_dir, pipeline_name="sync_ledger_hourly", limit=10):
+    """The newest runs of one pipeline by run start."""
     return R.latest_runs(_current(spark, base_dir, "pipeline_name", "run_start"), pipeline_name, limit) \
         .select("position", "run_id", "status", "run_start", "duration_ms")
 
 
 def latest_runs_all(spark, base_dir, limit=10):
+    """The newest runs of every pipeline by run start, in one pass."""
     return R.latest_runs_all(_current(spark, base_dir, "pipeline_name", "run_start"), limit) \
         .select("pipeline_name", "position", "run_id", "status", "run_start")
 
 
 def recent_failed_runs(spark, base_dir, as_of=AS_OF, hours=24):
+    """Runs that failed within the last hours, newest update first."""
     return R.recent_failed_runs(_t(spark, base_dir, "pipeline_runs"), as_of, hours) \
         .select("position", "run_id", "pipeline_name", "last_updated", "message")
 
@@ -477,6 +539,7 @@ def run_activities(spark, base_dir, start="2026-04-01 00:00:00", end="2026-04-30
 
 
 def trigger_history(spark, base_dir, names=None, statuses=None, after=None, before=None):
+    """Trigger firings with the runs they started and those runs' current status."""
     return R.trigger_history(_t(spark, base_dir, "trigger_runs"), _current(spark, base_dir, "pipeline_name"),
                              names, statuses, after, before) \
         .select("trigger_run_id", "trigger_name", "trigger_type", "trigger_run_timestamp", "status",
@@ -486,20 +549,24 @@ def trigger_history(spark, base_dir, names=None, statuses=None, after=None, befo
 # --- change log ------------------------------------------------------------------------------------
 
 def current_run_state(spark, base_dir):
+    """The latest state of each run from the status change log."""
     return CL.current_run_state(_t(spark, base_dir, "run_updates")) \
         .select("run_id", "pipeline_name", "run_group_id", "status", "run_start", "run_end", "duration_ms",
                 "message", "last_updated", "seq", "is_active")
 
 
 def late_updates(spark, base_dir):
+    """Updates that arrived after a newer update of the same run, and how far behind."""
     return CL.late_updates(_t(spark, base_dir, "run_updates"))
 
 
 def status_regressions(spark, base_dir):
+    """Runs whose updates move from a final status back to another status."""
     return CL.status_regressions(_t(spark, base_dir, "run_updates"))
 
 
 def status_transitions(spark, base_dir):
+    """Counts of status transitions per pipeline in event-time order."""
     return CL.status_transitions(_t(spark, base_dir, "run_updates"))
 
 
@@ -581,10 +648,12 @@ def stream_catalog_changes(spark, base_dir, root=None):
 # --- plans ---------------------------------------------------------------------------------------
 
 def run_critical_path(spark, base_dir):
+    """Per run, the chain of activity executions that determined its duration."""
     from runscope.plans.critical_path import run_critical_path as critical_path
     return critical_path(_t(spark, base_dir, "activity_runs"), _t(spark, base_dir, "artifacts"))
 
 
 def nightly_monitoring_refresh(spark, base_dir, out_root=None):
+    """Rebuild every monitoring table; returns rows written per table."""
     from runscope.plans.refresh import nightly_monitoring_refresh as refresh
     return refresh(spark, base_dir, out_root, as_of=AS_OF)
