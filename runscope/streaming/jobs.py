@@ -63,20 +63,23 @@ def start_run_state(updates: DataFrame, tables: StreamTables, available_now: boo
     stuck_t = tables.table(spark, "stuck")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(state_t, batch_id):
-            return
-        prev = state_t.read()
-        merged = merge_state(prev, batch.dropDuplicates(["seq"]), STATE_COLUMNS)
-        state_t.commit(merged, {"batch_id": batch_id})
+        # each sink records its own progress, so a batch replayed after a crash finishes
+        # exactly the sinks it had not committed yet
+        if not _already_applied(state_t, batch_id):
+            merged = merge_state(state_t.read(), batch.dropDuplicates(["seq"]), STATE_COLUMNS)
+            state_t.commit(merged, {"batch_id": batch_id})
         current = state_t.read()
-        active_t.commit(current.where(F.col("is_active")), {"batch_id": batch_id})
-        newest = current.agg(F.max("last_updated"))
-        stuck = (current.where(F.col("status").isin(*ACTIVE_STATUSES))
-                 .withColumn("_m", newest.scalar())
-                 .where(F.col("last_updated") < F.col("_m") - F.expr(f"INTERVAL {int(stuck_hours * 3600)} SECONDS"))
-                 .select("run_id", "pipeline_name", "status", "last_updated",
-                         TM.hours_between("_m", "last_updated").alias("idle_hours")))
-        stuck_t.commit(stuck, {"batch_id": batch_id})
+        if not _already_applied(active_t, batch_id):
+            active_t.commit(current.where(F.col("is_active")), {"batch_id": batch_id})
+        if not _already_applied(stuck_t, batch_id):
+            newest = current.agg(F.max("last_updated"))
+            stuck = (current.where(F.col("status").isin(*ACTIVE_STATUSES))
+                     .withColumn("_m", newest.scalar())
+                     .where(F.col("last_updated")
+                            < F.col("_m") - F.expr(f"INTERVAL {int(stuck_hours * 3600)} SECONDS"))
+                     .select("run_id", "pipeline_name", "status", "last_updated",
+                             TM.hours_between("_m", "last_updated").alias("idle_hours")))
+            stuck_t.commit(stuck, {"batch_id": batch_id})
 
     return _start(updates, tables, handle, available_now)
 
@@ -138,14 +141,13 @@ def start_run_metrics(updates: DataFrame, tables: StreamTables, available_now: b
     closed_path = f"{tables.root}/closed_windows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(windows_t, batch_id):
-            return
-        fresh = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                             "total_runs", "successful_runs", "failed_runs", "dur_sum", "dur_n")
-        prev = windows_t.read()
-        merged = fresh if prev is None else prev.join(fresh.select("window_start"), "window_start",
-                                                      "left_anti").unionByName(fresh)
-        windows_t.commit(merged, {"batch_id": batch_id})
+        if not _already_applied(windows_t, batch_id):
+            fresh = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                 "total_runs", "successful_runs", "failed_runs", "dur_sum", "dur_n")
+            prev = windows_t.read()
+            merged = fresh if prev is None else prev.join(fresh.select("window_start"), "window_start",
+                                                          "left_anti").unionByName(fresh)
+            windows_t.commit(merged, {"batch_id": batch_id})
         # a window is final once its end is ``lateness`` behind the newest window started so far
         current = windows_t.read()
         newest = current.agg(F.max("window_start")).scalar()
