@@ -10,7 +10,8 @@ the target rank. Only per-slice counts (at most ``buckets`` rows per target) are
 ordered, so a group holding a third of all rows never lands in one task; about two
 passes settle millisecond durations of up to several days. Targets are one row per (group, percentile), joined
 by adaptive execution (broadcast when small at run time). The (group, value) input is
-checkpointed once so that passes do not recompute the plan that produced it.
+checkpointed once so that passes do not recompute the plan that produced it. Groups small
+enough to rank directly (``small_group`` values or fewer) skip the passes.
 """
 
 from __future__ import annotations
@@ -27,15 +28,14 @@ def _fraction(p) -> Fraction:
 
 def exact_percentiles(df: DataFrame, groups: list[str], value: str,
                       percentiles: dict[str, float | Fraction], count_col: str | None = None,
-                      buckets: int = 65536, max_passes: int = 16) -> DataFrame:
+                      buckets: int = 65536, max_passes: int = 16, small_group: int = 200_000) -> DataFrame:
     """One row per group: the group's count (as ``count_col`` when given) and each named percentile.
 
     ``df`` holds one row per value occurrence of an integral column; NULL values are ignored.
     """
     from runscope.session import work_root
     work_root(df.sparkSession)
-    # every pass reads the (group, value) pairs, so they are materialised once
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("long").alias("_v")).checkpoint()
+    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("long").alias("_v"))
     stats = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
                                       F.max("_v").alias("_hi"))
     names = list(percentiles)
@@ -44,12 +44,28 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str,
                             f" div {_fraction(p).denominator}, 1)").alias("_k"))
             for name, p in percentiles.items()]
     targets = (stats.select(*groups, "_n", "_lo", "_hi", F.explode(F.array(*pcts)).alias("_t"))
-               .select(*groups, "_n", F.col("_t._name").alias("_name"), F.col("_t._k").alias("_k"), "_lo", "_hi")
+               .select(*groups, "_n", F.col("_t._name").alias("_name"), F.col("_t._k").alias("_k"), "_lo", "_hi"))
+    # groups of at most ``small_group`` values are answered at once by running counts over
+    # their distinct values (a bounded window); only larger groups need radix passes
+    small = vals.join(stats.where(F.col("_n") <= small_group).select(*groups), groups, "left_semi")
+    run = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    cum = small.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_cum", F.sum("_c").over(run))
+    answered = (cum.join(targets.where(F.col("_n") <= small_group).select(*groups, "_name", "_k"), groups)
+                .where(F.col("_cum") >= F.col("_k"))
+                .groupBy(*groups, "_name").agg(F.min("_v").alias("_ans")))
+    targets = (targets.join(answered, [*groups, "_name"], "left")
+               .select(*groups, "_n", "_name", "_k", F.coalesce("_ans", "_lo").alias("_lo"),
+                       F.coalesce("_ans", "_hi").alias("_hi"))
                .checkpoint())
+    materialised = False
     for _ in range(max_passes):
         open_t = targets.where(F.col("_lo") < F.col("_hi"))
         if open_t.isEmpty():
             break
+        if not materialised:
+            # every pass reads the (group, value) pairs, so they are materialised once
+            vals = vals.checkpoint()
+            materialised = True
         width = F.expr(f"(_hi - _lo) div {buckets} + 1")
         sliced = (vals.join(open_t.select(*groups, "_name", "_lo", "_hi", width.alias("_w")), groups)
                   .where(F.col("_v").between(F.col("_lo"), F.col("_hi")))

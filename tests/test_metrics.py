@@ -82,6 +82,9 @@ def test_exact_percentiles_are_nearest_rank(spark):
             ([rnd.randrange(0, 50) for _ in range(rnd.randrange(1, 300))] if g else [5] * 10)]
     df = spark.createDataFrame(rows, "g string, v long")
     got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", {"a": 0.5, "b": 0.9, "c": 0.99}, "n").collect()}
+    radix = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", {"a": 0.5, "b": 0.9, "c": 0.99}, "n",
+                                                  small_group=0).collect()}
+    assert {g: tuple(r) for g, r in got.items()} == {g: tuple(r) for g, r in radix.items()}
     for g in {r[0] for r in rows}:
         vals = [v for k, v in rows if k == g]
         assert got[g]["n"] == len(vals)
@@ -190,7 +193,7 @@ def test_exact_percentiles_over_wide_ranges(spark):
             for _ in range(3000)] + [("cold", 5), ("cold", 10**12)]
     df = spark.createDataFrame(rows, "g string, v long")
     got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", {"a": 0.5, "b": 0.9, "c": 0.99}, "n",
-                                                buckets=16).collect()}
+                                                buckets=16, small_group=10).collect()}
     for g in ("hot", "cold"):
         vals = [v for k, v in rows if k == g]
         for col, p in (("a", 0.5), ("b", 0.9), ("c", 0.99)):
