@@ -83,7 +83,8 @@ def closure(edges: DataFrame, keys: list[str] | None = None, sources: DataFrame
     keys = keys or []
     spark = edges.sparkSession
     work_root(spark)  # makes sure checkpoints have a folder
-    e = edges.select(*keys, "src", "dst").distinct()
+    # every round joins the edges, so they are materialised once instead of re-parsed per round
+    e = edges.select(*keys, "src", "dst").distinct().checkpoint()
     start = e if sources is None else e.join(sources.select(*keys, "src").distinct(), [*keys, "src"], "left_semi")
     reach = start.withColumn("depth", F.lit(1).cast("long")).checkpoint()
     frontier = reach
@@ -97,7 +98,8 @@ def closure(edges: DataFrame, keys: list[str] | None = None, sources: DataFrame
             .withColumn("depth", F.lit(depth).cast("long")).checkpoint()
         if new.isEmpty():
             return reach
-        reach = reach.unionByName(new).checkpoint()
+        # a union of checkpointed rounds has shallow lineage; it needs no checkpoint of its own
+        reach = reach.unionByName(new)
         frontier = new
 
 
@@ -146,9 +148,9 @@ def activity_dependency_depth(artifacts: DataFrame) -> DataFrame:
     prerequisite has one.
     """
     work_root(artifacts.sparkSession)
-    acts = pipeline_activities(artifacts)
-    edges = dependency_edges(acts)
-    counts = edges.groupBy("pipeline_name", "src").agg(F.count(F.lit(1)).alias("dependencies"))
+    acts = pipeline_activities(artifacts).checkpoint()
+    edges = dependency_edges(acts).checkpoint()
+    counts = edges.groupBy("pipeline_name", "src").agg(F.count(F.lit(1)).alias("dependencies")).checkpoint()
     nodes = (acts.join(counts.withColumnRenamed("src", "activity_name"), ["pipeline_name", "activity_name"], "left")
              .select("pipeline_name", "activity_name", "activity_type",
                      F.coalesce("dependencies", F.lit(0)).cast("long").alias("dependencies")))
@@ -164,7 +166,7 @@ def activity_dependency_depth(artifacts: DataFrame) -> DataFrame:
         new = ready.join(assigned, ["pipeline_name", "activity_name"], "left_anti").checkpoint()
         if new.isEmpty():
             break
-        assigned = assigned.unionByName(new).checkpoint()
+        assigned = assigned.unionByName(new)
     return nodes.join(assigned, ["pipeline_name", "activity_name"], "left")
 
 

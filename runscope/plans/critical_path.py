@@ -34,7 +34,7 @@ def run_critical_path(activity_runs: DataFrame, artifacts: DataFrame, max_steps:
                            "activity_run_start", "activity_run_end", "duration_ms", "status"])
     execs = keep_first(execs, ["pipeline_run_id", "activity_name"], last_finish()).checkpoint()
     edges = dependency_edges(pipeline_activities(artifacts)).select(
-        "pipeline_name", F.col("src").alias("activity_name"), F.col("dst").alias("prereq"))
+        "pipeline_name", F.col("src").alias("activity_name"), F.col("dst").alias("prereq")).checkpoint()
     tail = keep_first(execs, ["pipeline_run_id"], last_finish()).withColumn("step", F.lit(1).cast("long"))
     path = tail.checkpoint()
     tail = path
@@ -53,7 +53,7 @@ def run_critical_path(activity_runs: DataFrame, artifacts: DataFrame, max_steps:
                        "left_anti").checkpoint()
         if nxt.isEmpty():
             break
-        path = path.unionByName(nxt).checkpoint()
+        path = path.unionByName(nxt)
         tail = nxt
     return path.select(F.col("pipeline_run_id").alias("run_id"), "pipeline_name", "step", "activity_name",
                        "activity_run_id", "status", "activity_run_start", "activity_run_end", "duration_ms")
