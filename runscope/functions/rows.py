@@ -73,3 +73,15 @@ def number_rows(df: DataFrame, order: list[Column], position: str = "position",
 def number_small(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
     """Number an already bounded result (a top-k or one page) in ``order``."""
     return df.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("long"))
+
+
+def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner", salts: int = 32) -> DataFrame:
+    """Join a large table to a per-group table on ``keys`` with hot groups split ``salts`` ways.
+
+    Rows of ``big`` get a salt from a hash of the row; ``small`` (one row per group or so)
+    is repeated once per salt. A group holding a large share of ``big`` is then joined by
+    ``salts`` tasks instead of one, whatever the join strategy.
+    """
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*hashable_columns(big)), F.lit(salts)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
+    return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runscope.functions import json as J
+from runscope.functions.rows import salted_join
 from runscope.session import work_root
 
 # Artifact kinds that references can point to inside the catalog; runtimes live outside it.
@@ -209,7 +210,7 @@ def linked_service_impact(artifacts: DataFrame, pipeline_runs: DataFrame) -> Dat
             .select(F.col("ref_name").alias("linked_service"), "pipeline_name").distinct())
     failed = pipeline_runs.where(F.col("status") == "Failed").select("pipeline_name", "run_id").distinct()
     per_ls = deps.groupBy("linked_service").agg(F.count(F.lit(1)).alias("pipelines"))
-    fails = deps.join(failed, "pipeline_name").groupBy("linked_service").agg(
+    fails = salted_join(failed, deps, ["pipeline_name"]).groupBy("linked_service").agg(
         F.count_distinct("run_id").alias("failed_runs"))
     services = artifacts.where(F.col("kind") == "linkedServices").select(F.col("name").alias("linked_service")).distinct()
     return (services.join(per_ls, "linked_service", "left").join(fails, "linked_service", "left")

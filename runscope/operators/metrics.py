@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from runscope.functions import json as J
 from runscope.functions import time as TM
 from runscope.functions.quantiles import exact_percentiles
-from runscope.functions.rows import distinct_rows, number_small
+from runscope.functions.rows import distinct_rows, number_small, salted_join
 from runscope.operators.runs import FINAL_STATUSES, current_runs_since, for_current
 
 
@@ -113,10 +113,10 @@ def duration_anomalies(current: DataFrame, min_runs: int = 20, spread: int = 5)
         .select("run_id", "pipeline_name", "duration_ms")
     med = exact_percentiles(ok, ["pipeline_name"], "duration_ms", {"median_ms": 0.5}, count_col="n") \
         .where(F.col("n") >= min_runs).drop("n")
-    with_med = ok.join(med, "pipeline_name")
+    with_med = salted_join(ok, med, ["pipeline_name"])
     dev = with_med.withColumn("absdev", F.abs(F.col("duration_ms") - F.col("median_ms")))
     mad = exact_percentiles(dev, ["pipeline_name"], "absdev", {"deviation_ms": 0.5})
-    return (with_med.join(mad, "pipeline_name")
+    return (salted_join(with_med, mad, ["pipeline_name"])
             .where(F.col("duration_ms") > F.col("median_ms") + spread * F.greatest(F.col("deviation_ms"), F.lit(1)))
             .withColumn("ratio", F.col("duration_ms").cast("double") / F.col("median_ms")))
 
