@@ -21,6 +21,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runscope.functions.rows import salted_join
+
 
 def _fraction(p) -> Fraction:
     return p if isinstance(p, Fraction) else Fraction(str(p)).limit_denominator(1_000_000)
@@ -47,7 +49,7 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str,
                .select(*groups, "_n", F.col("_t._name").alias("_name"), F.col("_t._k").alias("_k"), "_lo", "_hi"))
     # groups of at most ``small_group`` values are answered at once by running counts over
     # their distinct values (a bounded window); only larger groups need radix passes
-    small = vals.join(stats.where(F.col("_n") <= small_group).select(*groups), groups, "left_semi")
+    small = salted_join(vals, stats.where(F.col("_n") <= small_group).select(*groups), groups, "left_semi")
     run = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     cum = small.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_cum", F.sum("_c").over(run))
     answered = (cum.join(targets.where(F.col("_n") <= small_group).select(*groups, "_name", "_k"), groups)
@@ -67,7 +69,7 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str,
             vals = vals.checkpoint()
             materialised = True
         width = F.expr(f"(_hi - _lo) div {buckets} + 1")
-        sliced = (vals.join(open_t.select(*groups, "_name", "_lo", "_hi", width.alias("_w")), groups)
+        sliced = (salted_join(vals, open_t.select(*groups, "_name", "_lo", "_hi", width.alias("_w")), groups)
                   .where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
                   .groupBy(*groups, "_name", ((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("long").alias("_b"))
                   .agg(F.count(F.lit(1)).alias("_c")))

@@ -307,7 +307,7 @@ def approx_duration_percentiles(activity_runs: DataFrame, accuracy: int = 10_000
         F.count(F.lit(1)).alias("executions"),
         F.percentile_approx("duration_ms", [0.5, 0.9, 0.99], accuracy).alias("q"))
     small = sketch.where(F.col("executions") < exact_below).select("activity_type")
-    exact = exact_percentiles(acts.join(small, "activity_type", "left_semi"), ["activity_type"], "duration_ms",
+    exact = exact_percentiles(salted_join(acts, small, ["activity_type"], "left_semi"), ["activity_type"], "duration_ms",
                               {"e50": 0.5, "e90": 0.9, "e99": 0.99})
     out = sketch.join(exact, "activity_type", "left")
     return out.select("activity_type", "executions",
