@@ -112,3 +112,31 @@ def test_token_from_another_order_is_rejected():
     token = RQ.make_token((("status", "ASC"),), {"status": "Failed", "run_id": "x"})
     with pytest.raises(ValueError):
         RQ.read_token(token, (("status", "DESC"),))
+
+
+def test_trigger_history_filters(spark):
+    from runscope.schemas import TRIGGER_RUNS
+    triggers = spark.createDataFrame([
+        ("t1", "tr_a", "ScheduleTrigger", ts(1), "Succeeded", None, None, {"p": "a", "q": "zz"}, None, None),
+        ("t2", "tr_a", "ScheduleTrigger", None, "Inprogress", None, None, {}, None, None),
+        ("t3", "tr_b", "ScheduleTrigger", ts(9), "Failed", None, None, None, None, None),
+    ], TRIGGER_RUNS)
+    runs = spark.createDataFrame([run("a", "Succeeded", ts(2))], PIPELINE_RUNS)
+    cur = R.current_runs(runs)
+
+    def keys(**kw):
+        return sorted((r["trigger_run_id"], r["run_id"], r["run_status"])
+                      for r in R.trigger_history(triggers, cur, **kw).collect())
+    assert keys() == [("t1", "a", "Succeeded"), ("t1", "zz", None), ("t2", None, None), ("t3", None, None)]
+    assert keys(names=["tr_a"], statuses=["Inprogress"]) == [("t2", None, None)]
+    assert keys(after="2026-04-01 00:00:00", before="2026-04-01 05:00:00") == [("t1", "a", "Succeeded"),
+                                                                              ("t1", "zz", None)]
+
+
+def test_numbering_with_more_ranges_than_rows(spark):
+    from pyspark.sql import functions as F
+    from runscope.functions.rows import number_rows
+    df = spark.createDataFrame([(i % 3, f"k{i:02d}") for i in range(10)], "g int, k string")
+    got = number_rows(df, [F.col("g").desc(), F.col("k").asc()], partitions=32).orderBy("position").collect()
+    assert [r["position"] for r in got] == list(range(1, 11))
+    assert [(r["g"], r["k"]) for r in got] == sorted(((r[0], r[1]) for r in df.collect()), key=lambda x: (-x[0], x[1]))
