@@ -19,8 +19,9 @@ ACTIVE_STATUSES = ("InProgress", "Queued", "Cancelling")
 RUN_STATUSES = ("InProgress", "Succeeded", "Failed", "Cancelled", "Queued", "Cancelling")
 
 
-# Columns the choice of a run's current record reads; the rest only break ties.
-CURRENT_KEYS = ["run_id", "last_updated", "status", "duration_ms"]
+# Columns the choice of a run's current record reads, with the cheap tie-breakers; the long
+# text columns (message, parameters) only join the ordering when a caller keeps them.
+CURRENT_KEYS = ["run_id", "last_updated", "status", "duration_ms", "run_end", "run_start", "run_group_id"]
 TIE_BREAKERS = [("status", False), ("run_end", True), ("run_start", True), ("message", False),
                 ("parameters", False), ("run_group_id", False), ("pipeline_name", False)]
 
