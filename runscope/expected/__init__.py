@@ -354,6 +354,129 @@ APPROX_ACTIVE_NAMES_DAILY_EXACT = f"""SELECT {_utc_day('run_start')} AS day, cou
   count(DISTINCT pipeline_name) AS active_names
 FROM pipeline_runs WHERE run_start IS NOT NULL GROUP BY 1"""
 
+def _json_string(doc: str, path: str) -> str:
+    """A JSON string at ``path`` (NULL for other types and for text that is not JSON)."""
+    return (f"CASE WHEN json_valid({doc}) AND json_type({doc}, '{path}') = 'VARCHAR' "
+            f"THEN json_extract_string({doc}, '{path}') END")
+
+
+def _json_text(doc: str, path: str) -> str:
+    """The value at ``path`` of a JSON object as text (JSON null and non-objects give NULL)."""
+    return (f"CASE WHEN json_valid({doc}) AND json_type({doc}) = 'OBJECT' AND json_type({doc}, '{path}') <> 'NULL' "
+            f"THEN json_extract_string({doc}, '{path}') END")
+
+
+FAILURE_DRILLDOWN = f"""WITH {CURRENT_RUNS},
+failed AS (SELECT run_id, pipeline_name, last_updated, message FROM cur
+           WHERE status = 'Failed' AND last_updated >= {AS_OF} - INTERVAL 24 HOUR),
+fa AS (SELECT DISTINCT pipeline_run_id, activity_run_id, activity_name, activity_type,
+         nullif({_json_string('error', '$.errorCode')}, '') AS error_code,
+         nullif({_json_string('error', '$.message')}, '') AS act_message
+       FROM activity_runs WHERE status = 'Failed')
+SELECT f.run_id, f.pipeline_name, f.last_updated, a.activity_run_id, a.activity_name, a.activity_type, a.error_code,
+  coalesce(a.act_message, f.message) AS error_message
+FROM failed f LEFT JOIN fa a ON a.pipeline_run_id = f.run_id"""
+
+ACTIVITY_ERROR_CODES = f"""WITH f AS (SELECT DISTINCT * FROM activity_runs WHERE status = 'Failed')
+SELECT activity_type, nullif({_json_text('error', '$.errorCode')}, '') AS error_code,
+  nullif({_json_text('error', '$.failureType')}, '') AS failure_type,
+  count(*) AS failures, count(DISTINCT pipeline_name) AS pipelines
+FROM f GROUP BY 1, 2, 3"""
+
+ARTIFACTS_BY_FOLDER = f"""SELECT kind, {_json_string('properties', '$.folder.name')} AS folder, count(*) AS artifacts
+FROM artifacts GROUP BY 1, 2"""
+
+CALL_GRAPH_CLOSURE = """WITH RECURSIVE
+defs AS (SELECT name, properties FROM artifacts
+         WHERE kind = 'pipelines' AND json_valid(properties) AND json_type(properties, '$.activities') = 'ARRAY'),
+acts AS (SELECT d.name AS src, a.value AS act FROM defs d, json_each(d.properties, '$.activities') a),
+edges AS (SELECT DISTINCT src, json_extract_string(act, '$.typeProperties.pipeline.referenceName') AS dst FROM acts
+          WHERE json_type(act, '$.type') = 'VARCHAR' AND json_extract_string(act, '$.type') = 'ExecutePipeline'
+            AND json_type(act, '$.typeProperties.pipeline.referenceName') = 'VARCHAR'),
+reach(src, dst, depth) AS (
+  SELECT src, dst, 1 FROM edges
+  UNION
+  SELECT r.src, e.dst, r.depth + 1 FROM reach r JOIN edges e ON e.src = r.dst
+  WHERE r.depth < (SELECT count(*) FROM edges))
+SELECT src AS pipeline_name, dst AS callee, min(depth) AS depth FROM reach GROUP BY 1, 2"""
+
+REFERENCES = """defs AS (SELECT kind, name, properties FROM artifacts WHERE json_valid(properties)),
+acts AS (SELECT d.name, a.value AS act FROM defs d, json_each(d.properties, '$.activities') a
+         WHERE d.kind = 'pipelines' AND json_type(d.properties, '$.activities') = 'ARRAY'),
+ios AS (SELECT name, act, 'inputs' AS side FROM acts WHERE json_type(act, '$.inputs') = 'ARRAY'
+        UNION ALL SELECT name, act, 'outputs' FROM acts WHERE json_type(act, '$.outputs') = 'ARRAY'),
+raw_refs AS (
+  SELECT 'pipelines' AS kind, io.name, 'datasets' AS ref_kind, e.value AS node, '$.referenceName' AS path
+  FROM ios io, json_each(io.act, '$.' || io.side) e
+  UNION ALL SELECT 'pipelines', name, 'notebooks', act, '$.typeProperties.notebook.referenceName' FROM acts
+  UNION ALL SELECT 'pipelines', name, 'pipelines', act, '$.typeProperties.pipeline.referenceName' FROM acts
+  UNION ALL SELECT 'pipelines', name, 'linkedServices', act, '$.linkedServiceName.referenceName' FROM acts
+  UNION ALL SELECT kind, name, 'linkedServices', properties::JSON, '$.linkedServiceName.referenceName' FROM defs
+    WHERE kind = 'datasets'
+  UNION ALL SELECT kind, name, 'integrationRuntimes', properties::JSON, '$.connectVia.referenceName' FROM defs
+    WHERE kind = 'linkedServices'),
+refs AS (SELECT kind, name, ref_kind, json_extract_string(node, path) AS ref_name, count(*) AS refs
+         FROM raw_refs WHERE json_type(node, path) = 'VARCHAR' GROUP BY 1, 2, 3, 4)"""
+
+ARTIFACT_REFERENCES = f"""WITH {REFERENCES}
+SELECT kind, name, ref_kind, ref_name, refs FROM refs"""
+
+DANGLING_REFERENCES = f"""WITH {REFERENCES}
+SELECT r.kind, r.name, r.ref_kind, r.ref_name,
+  (SELECT min(a.name) FROM artifacts a WHERE a.kind = r.ref_kind AND lower(a.name) = lower(r.ref_name)) AS case_match
+FROM refs r
+WHERE r.ref_kind IN ('pipelines', 'notebooks', 'datasets', 'linkedServices')
+  AND NOT EXISTS (SELECT 1 FROM artifacts a WHERE a.kind = r.ref_kind AND a.name = r.ref_name)"""
+
+UNUSED_ARTIFACTS = f"""WITH {REFERENCES}
+SELECT kind, name, id FROM artifacts a
+WHERE kind IN ('datasets', 'linkedServices', 'notebooks')
+  AND NOT EXISTS (SELECT 1 FROM refs r WHERE r.ref_kind = a.kind AND r.ref_name = a.name)"""
+
+GET_ARTIFACT = f"""WITH {REFERENCES}
+SELECT id, kind, name, type, etag, {_json_string('properties', '$.description')} AS description,
+  {_json_string('properties', '$.folder.name')} AS folder
+FROM artifacts a
+WHERE EXISTS (SELECT 1 FROM refs r WHERE r.ref_kind = a.kind AND r.ref_name = a.name)"""
+
+LINEAGE = f"""{REFERENCES},
+lineage_paths(pipeline_name, ref_kind, ref_name, depth) AS (
+  SELECT name, ref_kind, ref_name, 1 FROM refs WHERE kind = 'pipelines'
+  UNION
+  SELECT l.pipeline_name, r.ref_kind, r.ref_name, l.depth + 1
+  FROM lineage_paths l JOIN refs r ON r.kind = l.ref_kind AND r.name = l.ref_name
+  WHERE l.depth < (SELECT count(*) FROM refs)),
+lineage AS (SELECT pipeline_name, ref_kind, ref_name, min(depth) AS depth FROM lineage_paths GROUP BY 1, 2, 3)"""
+
+ARTIFACT_LINEAGE = f"""WITH RECURSIVE {LINEAGE}
+SELECT pipeline_name, ref_kind, ref_name, depth FROM lineage"""
+
+LINKED_SERVICE_IMPACT = f"""WITH RECURSIVE {LINEAGE},
+deps AS (SELECT DISTINCT ref_name AS ls, pipeline_name FROM lineage WHERE ref_kind = 'linkedServices'),
+failed AS (SELECT DISTINCT pipeline_name, run_id FROM pipeline_runs WHERE status = 'Failed')
+SELECT a.name AS linked_service, count(DISTINCT d.pipeline_name) AS pipelines, count(DISTINCT f.run_id) AS failed_runs
+FROM (SELECT DISTINCT name FROM artifacts WHERE kind = 'linkedServices') a
+LEFT JOIN deps d ON d.ls = a.name LEFT JOIN failed f ON f.pipeline_name = d.pipeline_name
+GROUP BY a.name"""
+
+NOTEBOOK_CELL_STATS = """WITH nb AS (SELECT name, properties AS p FROM artifacts WHERE kind = 'notebooks'),
+ok AS (SELECT name, p FROM nb WHERE json_valid(p) AND json_type(p, '$.cells') = 'ARRAY'),
+cells AS (SELECT o.name, c.value AS cell,
+            CASE WHEN json_type(c.value, '$.cell_type') = 'VARCHAR' THEN json_extract_string(c.value, '$.cell_type') END
+              AS cell_type
+          FROM ok o, json_each(o.p, '$.cells') c),
+items AS (SELECT c.name, s.value AS item FROM cells c, json_each(c.cell, '$.source') s
+          WHERE c.cell_type = 'code' AND json_type(c.cell, '$.source') = 'ARRAY'),
+per_cells AS (SELECT name, count(*) AS cells, count(*) FILTER (WHERE cell_type = 'code') AS code_cells,
+                count(*) FILTER (WHERE cell_type = 'markdown') AS markdown_cells FROM cells GROUP BY name),
+per_items AS (SELECT name, count(*) AS code_items,
+                sum(CASE WHEN json_type(item) = 'VARCHAR' THEN length(json_extract_string(item, '$')) ELSE 0 END)
+                  AS code_chars FROM items GROUP BY name)
+SELECT nb.name, coalesce(c.cells, 0) AS cells, coalesce(c.code_cells, 0) AS code_cells,
+  coalesce(c.markdown_cells, 0) AS markdown_cells, coalesce(i.code_items, 0) AS code_items,
+  coalesce(i.code_chars, 0) AS code_chars
+FROM nb LEFT JOIN per_cells c ON c.name = nb.name LEFT JOIN per_items i ON i.name = nb.name"""
+
 _BY_QUERY = {
     "run_metrics": RUN_METRICS,
     "run_metrics_by_name": RUN_METRICS_BY_NAME,
@@ -404,6 +527,17 @@ _BY_QUERY = {
     "delete_artifacts": DELETE_ARTIFACTS,
     "validate_run_records": VALIDATE_RUN_RECORDS,
     "import_sql_scripts": IMPORT_SQL_SCRIPTS,
+    "failure_drilldown": FAILURE_DRILLDOWN,
+    "activity_error_codes": ACTIVITY_ERROR_CODES,
+    "artifacts_by_folder": ARTIFACTS_BY_FOLDER,
+    "call_graph_closure": CALL_GRAPH_CLOSURE,
+    "artifact_references": ARTIFACT_REFERENCES,
+    "dangling_references": DANGLING_REFERENCES,
+    "unused_artifacts": UNUSED_ARTIFACTS,
+    "get_artifact": GET_ARTIFACT,
+    "artifact_lineage": ARTIFACT_LINEAGE,
+    "linked_service_impact": LINKED_SERVICE_IMPACT,
+    "notebook_cell_stats": NOTEBOOK_CELL_STATS,
     # stream results equal their batch counterparts on the same table
     "merge_run_updates": None,
     "stream_run_state": None,
