@@ -477,6 +477,25 @@ SELECT nb.name, coalesce(c.cells, 0) AS cells, coalesce(c.code_cells, 0) AS code
   coalesce(i.code_chars, 0) AS code_chars
 FROM nb LEFT JOIN per_cells c ON c.name = nb.name LEFT JOIN per_items i ON i.name = nb.name"""
 
+STREAM_RUN_METRICS = """WITH f AS (
+  SELECT * FROM run_updates WHERE status IN ('Succeeded', 'Failed', 'Cancelled')
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY seq) = 1),
+d AS (SELECT *, CAST(CAST(timezone('UTC', last_updated) AS DATE) AS TIMESTAMP) AS window_start FROM f)
+SELECT window_start, window_start + INTERVAL 1 DAY AS window_end, count(*) AS total_runs,
+  count(*) FILTER (WHERE status = 'Succeeded') AS successful_runs,
+  count(*) FILTER (WHERE status = 'Failed') AS failed_runs,
+  coalesce(avg(nullif(duration_ms, 0)), 0.0) AS average_duration_ms,
+  count(*) FILTER (WHERE status = 'Succeeded') / count(*) * 100.0 AS success_rate
+FROM d GROUP BY window_start"""
+
+STREAM_FAILURE_ALERTS = """SELECT run_id, pipeline_name, last_updated AS failed_at, message, seq FROM run_updates
+WHERE status = 'Failed' QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY seq) = 1"""
+
+STREAM_STUCK_RUNS = f"""WITH s AS ({CURRENT_RUN_STATE})
+SELECT run_id, pipeline_name, status, last_updated,
+  (epoch_us((SELECT max(last_updated) FROM run_updates)) - epoch_us(last_updated)) / 3600000000.0 AS idle_hours
+FROM s WHERE is_active AND last_updated < (SELECT max(last_updated) FROM run_updates) - INTERVAL 6 HOUR"""
+
 _BY_QUERY = {
     "run_metrics": RUN_METRICS,
     "run_metrics_by_name": RUN_METRICS_BY_NAME,
@@ -538,6 +557,9 @@ _BY_QUERY = {
     "artifact_lineage": ARTIFACT_LINEAGE,
     "linked_service_impact": LINKED_SERVICE_IMPACT,
     "notebook_cell_stats": NOTEBOOK_CELL_STATS,
+    "stream_run_metrics": STREAM_RUN_METRICS,
+    "stream_failure_alerts": STREAM_FAILURE_ALERTS,
+    "stream_stuck_runs": STREAM_STUCK_RUNS,
     # stream results equal their batch counterparts on the same table
     "merge_run_updates": None,
     "stream_run_state": None,

@@ -117,52 +117,77 @@ def read_alerts(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 # --- windowed metrics --------------------------------------------------------------------------
 
-def start_run_metrics(updates: DataFrame, tables: StreamTables, available_now: bool = True,
-                      lateness: str = "4 days", window: str = "1 day") -> StreamingQuery:
-    """Run measures per tumbling window of final-update time, each run counted once.
+def _read_parts(spark: SparkSession, path: str, before_batch: int) -> DataFrame | None:
+    """Rows of an append-once table (partitioned by batch_id) written by earlier batches."""
+    try:
+        return spark.read.parquet(path).where(F.col("batch_id") < before_batch)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def _write_part(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's rows into its own partition; a replayed batch rewrites the same partition."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
-    Final updates more than ``lateness`` behind the newest event time seen are dropped;
-    duplicates of a run inside that horizon are dropped too. Windows are upserted into the
-    ``windows`` table each trigger; windows that can no longer change are appended once to
-    the ``closed_windows`` table.
+
+def start_run_metrics(updates: DataFrame, tables: StreamTables, available_now: bool = True,
+                      lateness_hours: float = 96) -> StreamingQuery:
+    """Run measures per UTC day of each run's final update, each run counted once, exactly once.
+
+    Per micro-batch, every run's final update with the lowest seq is kept; updates more than
+    ``lateness_hours`` behind the newest event time of earlier batches are dropped (the
+    watermark rule); runs already counted are skipped. Counted runs are appended once per
+    batch to ``counted``; windows are their aggregate, and windows whose end is behind the
+    watermark are appended once to ``closed_windows``.
     """
     spark = updates.sparkSession
-    windows_t = tables.table(spark, "windows")
-    finals = (updates.where(F.col("status").isin(*FINAL_STATUSES))
-              .withWatermark("last_updated", lateness)
-              .dropDuplicatesWithinWatermark(["run_id"]))
+    counted_path = f"{tables.root}/counted"
+    progress_path = f"{tables.root}/progress"
+    closed_path = f"{tables.root}/closed_windows"
+    late = F.expr(f"INTERVAL {int(lateness_hours * 3600)} SECONDS")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        earlier_progress = _read_parts(spark, progress_path, batch_id)
+        seen = None if earlier_progress is None else earlier_progress.agg(F.max("max_event")).scalar()
+        finals = keep_first(batch.where(F.col("status").isin(*FINAL_STATUSES)), ["run_id"], [F.col("seq").asc()])
+        if seen is not None:
+            # before any earlier batch the newest event time is NULL and nothing is late
+            finals = finals.where(seen.isNull() | (F.col("last_updated") >= seen - late))
+        earlier = _read_parts(spark, counted_path, batch_id)
+        if earlier is not None:
+            finals = finals.join(earlier.select("run_id"), "run_id", "left_anti")
+        day = TM.utc_day("last_updated")
+        counted = finals.select("run_id", "status", "duration_ms", "last_updated", "seq",
+                                TM.day_start(day).alias("window_start"),
+                                TM.day_start(F.date_add(day, 1)).alias("window_end"))
+        _write_part(counted, counted_path, batch_id)
+        newest = batch.agg(F.max("last_updated").alias("m"))
+        if seen is not None:
+            newest = newest.select(F.greatest("m", seen).alias("m"))
+        _write_part(newest.select(F.col("m").alias("max_event")), progress_path, batch_id)
+        windows = _windows(spark.read.parquet(counted_path).where(F.col("batch_id") <= batch_id))
+        watermark = (spark.read.parquet(progress_path).where(F.col("batch_id") <= batch_id)
+                     .agg(F.max("max_event")).scalar() - late)
+        closed = windows.where(F.col("window_end") <= watermark)
+        appended = _read_parts(spark, closed_path, batch_id)
+        if appended is not None:
+            closed = closed.join(appended.select("window_start"), "window_start", "left_anti")
+        _write_part(closed, closed_path, batch_id)
+
+    return _start(updates, tables, handle, available_now)
+
+
+def _windows(counted: DataFrame) -> DataFrame:
     duration = F.nullif(F.col("duration_ms"), F.lit(0))
-    agg = finals.groupBy(F.window("last_updated", window).alias("w")).agg(
+    return counted.groupBy("window_start", "window_end").agg(
         F.count(F.lit(1)).alias("total_runs"),
         F.count_if(F.col("status") == "Succeeded").alias("successful_runs"),
         F.count_if(F.col("status") == "Failed").alias("failed_runs"),
         F.sum(duration).alias("dur_sum"), F.count(duration).alias("dur_n"))
 
-    closed_path = f"{tables.root}/closed_windows"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not _already_applied(windows_t, batch_id):
-            fresh = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                                 "total_runs", "successful_runs", "failed_runs", "dur_sum", "dur_n")
-            prev = windows_t.read()
-            merged = fresh if prev is None else prev.join(fresh.select("window_start"), "window_start",
-                                                          "left_anti").unionByName(fresh)
-            windows_t.commit(merged, {"batch_id": batch_id})
-        # a window is final once its end is ``lateness`` behind the newest window started so far
-        current = windows_t.read()
-        newest = current.agg(F.max("window_start")).scalar()
-        closed = current.where(F.col("window_end") <= newest - F.expr(f"INTERVAL {lateness}"))
-        try:
-            earlier = spark.read.parquet(closed_path).where(F.col("batch_id") < batch_id).select("window_start")
-            closed = closed.join(earlier, "window_start", "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        (closed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(closed_path))
-
-    return _start(agg, tables, handle, available_now, output_mode="update")
-
 
 def _measures(w: DataFrame) -> DataFrame:
     return w.select("window_start", "window_end", "total_runs", "successful_runs", "failed_runs",
@@ -174,12 +199,12 @@ def _measures(w: DataFrame) -> DataFrame:
 
 def read_run_metrics(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Every window seen so far, with its current measures."""
-    return _measures(tables.table(spark, "windows").read())
+    return _measures(_windows(spark.read.parquet(f"{tables.root}/counted")))
 
 
 def read_closed_windows(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Windows appended as final, each exactly once."""
-    return _measures(spark.read.parquet(f"{tables.root}/closed_windows"))
+    return _measures(spark.read.parquet(f"{tables.root}/closed_windows").drop("batch_id"))
 
 
 # --- catalog -----------------------------------------------------------------------------------
