@@ -17,7 +17,7 @@ CURRENT_RUNS = """cur AS (
         (status IN ('Succeeded', 'Failed', 'Cancelled')) DESC, duration_ms DESC NULLS LAST,
         status ASC NULLS LAST, run_end DESC NULLS LAST, run_start DESC NULLS LAST,
         message ASC NULLS LAST, parameters ASC NULLS LAST, run_group_id ASC NULLS LAST,
-        pipeline_name ASC NULLS LAST) AS rn
+        pipeline_name ASC NULLS LAST, is_latest DESC NULLS LAST, annotations ASC NULLS LAST) AS rn
     FROM pipeline_runs) t
   WHERE rn = 1)"""
 
@@ -496,6 +496,108 @@ SELECT run_id, pipeline_name, status, last_updated,
   (epoch_us((SELECT max(last_updated) FROM run_updates)) - epoch_us(last_updated)) / 3600000000.0 AS idle_hours
 FROM s WHERE is_active AND last_updated < (SELECT max(last_updated) FROM run_updates) - INTERVAL 6 HOUR"""
 
+def _body_string(path: str) -> str:
+    return f"CASE WHEN json_type(body, '{path}') = 'VARCHAR' THEN nullif(json_extract_string(body, '{path}'), '') END"
+
+
+EXTRACT_ERROR_MESSAGES = f"""SELECT error_id,
+  CASE WHEN body IS NULL THEN 'Unknown error occurred'
+       WHEN NOT json_valid(body) THEN body
+       WHEN json_type(body) = 'VARCHAR' THEN json_extract_string(body, '$')
+       ELSE coalesce({_body_string('$.message')}, {_body_string('$.error.message')},
+                     {_body_string('$.response.data.error.message')}, 'Unknown error occurred') END AS message
+FROM api_errors"""
+
+PARSE_JSON_OR_DEFAULT = """SELECT error_id, NOT coalesce(json_valid(body), false) AS is_default,
+  CASE WHEN coalesce(json_valid(body), false) THEN
+         CASE json_type(body) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+              WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END
+       ELSE 'object' END AS value_type
+FROM api_errors"""
+
+ERROR_REPORT = f"""WITH {CLASSIFIED},
+j AS (SELECT *, coalesce(message, '') AS m,
+        CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN {_body_string('$.error.code')} END AS c,
+        CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.error.details') = 'ARRAY'
+             THEN list_transform(list_filter(json_extract(body, '$.error.details[*].message'),
+                                             lambda x: json_type(x) = 'VARCHAR'),
+                                 lambda x: json_extract_string(x, '$')) END AS d
+      FROM k)
+SELECT error_id,
+  CASE category
+    WHEN 'api' THEN 'API error: ' || m || coalesce(' (Code: ' || c || ')', '')
+                    || CASE WHEN len(coalesce(d, [])) > 0 THEN ' Details: ' || array_to_string(d, ', ') ELSE '' END
+                    || coalesce(' (Request ID: ' || request_id || ')', '')
+    WHEN 'auth' THEN 'Authentication failed: ' || m
+    WHEN 'config' THEN 'Configuration error: ' || m
+    WHEN 'network' THEN 'Network error: Unable to connect to the workspace. Please check your workspace URL and network connectivity.'
+    WHEN 'timeout' THEN 'Request timeout: The operation took too long to complete. Please try again.'
+    ELSE context || ': ' || CASE WHEN m = '' THEN 'Unknown error occurred' ELSE m END END AS long_text,
+  'Error in ' || context || ': ' ||
+  CASE category
+    WHEN 'api' THEN 'API error: ' || m || coalesce(' (Code: ' || c || ')', '')
+    WHEN 'auth' THEN 'Authentication error: ' || m
+    WHEN 'config' THEN 'Configuration error: ' || m
+    ELSE CASE WHEN m = '' THEN 'An error occurred' ELSE m END END AS short_text
+FROM j"""
+
+
+def _missing_key(key: str) -> str:
+    path = f"$.{key}"
+    return (f"CASE WHEN NOT obj THEN '{key}' WHEN json_type(parameters, '{path}') IS NULL THEN '{key}' "
+            f"WHEN json_type(parameters, '{path}') = 'NULL' THEN '{key}' "
+            f"WHEN json_type(parameters, '{path}') = 'VARCHAR' AND json_extract_string(parameters, '{path}') = '' "
+            f"THEN '{key}' END")
+
+
+VALIDATE_REQUIRED = f"""WITH {CURRENT_RUNS},
+v AS (SELECT run_id, parameters,
+        coalesce(CASE WHEN json_valid(parameters) THEN json_type(parameters) = 'OBJECT' END, false) AS obj FROM cur),
+m AS (SELECT run_id, list_filter([{_missing_key('windowStart')}, {_missing_key('region')}, {_missing_key('batchSize')}],
+                                 lambda x: x IS NOT NULL) AS missing FROM v)
+SELECT run_id, missing, len(missing) = 0 AS is_valid,
+  CASE WHEN len(missing) > 0 THEN 'Missing required parameters: ' || array_to_string(missing, ', ') END AS reason
+FROM m"""
+
+CHANGES = """ch AS (SELECT * FROM artifact_changes QUALIFY row_number() OVER (PARTITION BY change_seq ORDER BY change_seq) = 1),
+valid AS (SELECT * FROM ch
+          WHERE name IS NOT NULL AND name <> ''
+            AND kind IN ('pipelines', 'notebooks', 'sqlScripts', 'datasets', 'linkedServices')
+            AND (op = 'delete'
+                 OR (op = 'upsert' AND coalesce(CASE WHEN json_valid(properties)
+                                                     THEN json_type(properties) = 'OBJECT' END, false)))),
+defaults AS (SELECT kind, min(regexp_extract(id, '^(.*/)[^/]*$', 1)) AS prefix, min(type) AS dtype
+             FROM artifacts GROUP BY kind)"""
+
+
+def _applied(ops: str) -> str:
+    return f"""WITH {CHANGES},
+win AS (SELECT * FROM valid WHERE op IN ({ops})
+        QUALIFY row_number() OVER (PARTITION BY kind, name ORDER BY change_seq DESC) = 1),
+applied AS (
+  SELECT a.kind, a.name, a.id, a.type, a.properties, a.etag FROM artifacts a
+  WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.kind = a.kind AND w.name = a.name)
+  UNION ALL
+  SELECT w.kind, w.name, coalesce(a.id, d.prefix || w.name), coalesce(a.type, d.dtype), w.properties, w.etag
+  FROM win w LEFT JOIN artifacts a ON a.kind = w.kind AND a.name = w.name LEFT JOIN defaults d ON d.kind = w.kind
+  WHERE w.op = 'upsert')"""
+
+
+APPLY_ARTIFACT_CHANGES = _applied("'upsert', 'delete'") + """
+SELECT kind, name, id, type, properties, etag FROM applied"""
+
+UPSERT_ARTIFACTS = _applied("'upsert'") + """
+SELECT kind, name, properties, etag FROM applied"""
+
+STREAM_CATALOG_CHANGES = _applied("'upsert', 'delete'") + """
+SELECT kind, name, properties, etag FROM applied"""
+
+INGEST_RUN_EXPORTS = "WITH known AS (SELECT * FROM pipeline_runs WHERE status IN ('InProgress', 'Succeeded', " \
+    "'Failed', 'Cancelled', 'Queued', 'Cancelling')),\n" + CURRENT_RUNS.replace("FROM pipeline_runs) t", "FROM known) t") + f"""
+SELECT run_id, run_group_id, pipeline_name, parameters, run_start, run_end, duration_ms, status, message, last_updated,
+  annotations, run_dimension, is_latest, {_utc_day('last_updated')} AS update_date
+FROM cur"""
+
 _BY_QUERY = {
     "run_metrics": RUN_METRICS,
     "run_metrics_by_name": RUN_METRICS_BY_NAME,
@@ -560,6 +662,14 @@ _BY_QUERY = {
     "stream_run_metrics": STREAM_RUN_METRICS,
     "stream_failure_alerts": STREAM_FAILURE_ALERTS,
     "stream_stuck_runs": STREAM_STUCK_RUNS,
+    "extract_error_messages": EXTRACT_ERROR_MESSAGES,
+    "parse_json_or_default": PARSE_JSON_OR_DEFAULT,
+    "error_report": ERROR_REPORT,
+    "validate_required": VALIDATE_REQUIRED,
+    "apply_artifact_changes": APPLY_ARTIFACT_CHANGES,
+    "upsert_artifacts": UPSERT_ARTIFACTS,
+    "stream_catalog_changes": STREAM_CATALOG_CHANGES,
+    "ingest_run_exports": INGEST_RUN_EXPORTS,
     # stream results equal their batch counterparts on the same table
     "merge_run_updates": None,
     "stream_run_state": None,

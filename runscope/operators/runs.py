@@ -23,7 +23,8 @@ RUN_STATUSES = ("InProgress", "Succeeded", "Failed", "Cancelled", "Queued", "Can
 # text columns (message, parameters) only join the ordering when a caller keeps them.
 CURRENT_KEYS = ["run_id", "last_updated", "status", "duration_ms", "run_end", "run_start", "run_group_id"]
 TIE_BREAKERS = [("status", False), ("run_end", True), ("run_start", True), ("message", False),
-                ("parameters", False), ("run_group_id", False), ("pipeline_name", False)]
+                ("parameters", False), ("run_group_id", False), ("pipeline_name", False), ("is_latest", True),
+                ("annotations", False)]
 
 
 def current_order(columns=None) -> list[Column]:
