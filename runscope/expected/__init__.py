@@ -598,6 +598,17 @@ SELECT run_id, run_group_id, pipeline_name, parameters, run_start, run_end, dura
   annotations, run_dimension, is_latest, {_utc_day('last_updated')} AS update_date
 FROM cur"""
 
+MASK_PARAMETERS = f"""WITH {CURRENT_RUNS}
+SELECT run_id,
+  CASE WHEN coalesce(CASE WHEN json_valid(parameters) THEN json_type(parameters) = 'OBJECT' END, false)
+       THEN map_from_entries(list_transform(json_keys(parameters), lambda k: {{'k': k, 'v':
+              CASE WHEN k = 'sourceToken' THEN '[hidden]'
+                   WHEN json_type(parameters, '$.' || k) = 'NULL' THEN NULL
+                   WHEN json_type(parameters, '$.' || k) = 'VARCHAR' THEN json_extract_string(parameters, '$.' || k)
+                   ELSE CAST(json_extract(parameters, '$.' || k) AS VARCHAR) END}}))
+  END AS params
+FROM cur"""
+
 _BY_QUERY = {
     "run_metrics": RUN_METRICS,
     "run_metrics_by_name": RUN_METRICS_BY_NAME,
@@ -670,6 +681,7 @@ _BY_QUERY = {
     "upsert_artifacts": UPSERT_ARTIFACTS,
     "stream_catalog_changes": STREAM_CATALOG_CHANGES,
     "ingest_run_exports": INGEST_RUN_EXPORTS,
+    "mask_parameters": MASK_PARAMETERS,
     # stream results equal their batch counterparts on the same table
     "merge_run_updates": None,
     "stream_run_state": None,
