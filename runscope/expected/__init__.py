@@ -609,6 +609,68 @@ SELECT run_id,
   END AS params
 FROM cur"""
 
+ACTIVITY_GRAPH = """defs AS (SELECT name, properties FROM artifacts
+         WHERE kind = 'pipelines' AND json_valid(properties) AND json_type(properties, '$.activities') = 'ARRAY'),
+acts AS (SELECT d.name AS pipeline_name, a.value AS act FROM defs d, json_each(d.properties, '$.activities') a
+         WHERE json_type(a.value, '$.name') = 'VARCHAR'),
+nodes AS (SELECT pipeline_name, json_extract_string(act, '$.name') AS activity_name,
+            min(CASE WHEN json_type(act, '$.type') = 'VARCHAR' THEN json_extract_string(act, '$.type') END)
+              AS activity_type
+          FROM acts GROUP BY 1, 2),
+raw_deps AS (SELECT DISTINCT a.pipeline_name, json_extract_string(a.act, '$.name') AS src,
+               json_extract_string(dd.value, '$.activity') AS dst
+             FROM acts a, json_each(a.act, '$.dependsOn') dd
+             WHERE json_type(a.act, '$.dependsOn') = 'ARRAY' AND json_type(dd.value, '$.activity') = 'VARCHAR'),
+edges AS (SELECT d.* FROM raw_deps d
+          WHERE EXISTS (SELECT 1 FROM nodes n WHERE n.pipeline_name = d.pipeline_name AND n.activity_name = d.dst)),
+reach(pipeline_name, node, other) AS (
+  SELECT pipeline_name, src, dst FROM edges
+  UNION
+  SELECT r.pipeline_name, r.node, e.dst FROM reach r
+  JOIN edges e ON e.pipeline_name = r.pipeline_name AND e.src = r.other)"""
+
+DOWNSTREAM_ACTIVITIES = f"""WITH RECURSIVE {ACTIVITY_GRAPH}
+SELECT n.pipeline_name, n.activity_name,
+  (SELECT count(DISTINCT e.src) FROM edges e WHERE e.pipeline_name = n.pipeline_name AND e.dst = n.activity_name)
+    AS direct,
+  (SELECT count(DISTINCT r.node) FROM reach r
+   WHERE r.pipeline_name = n.pipeline_name AND r.other = n.activity_name AND r.node <> n.activity_name) AS downstream
+FROM nodes n"""
+
+DEPENDENCY_CYCLES = f"""WITH RECURSIVE {ACTIVITY_GRAPH},
+call_edges AS (SELECT DISTINCT pipeline_name AS src,
+                 json_extract_string(act, '$.typeProperties.pipeline.referenceName') AS dst FROM acts
+               WHERE json_type(act, '$.type') = 'VARCHAR' AND json_extract_string(act, '$.type') = 'ExecutePipeline'
+                 AND json_type(act, '$.typeProperties.pipeline.referenceName') = 'VARCHAR'),
+call_reach(src, dst) AS (
+  SELECT src, dst FROM call_edges
+  UNION
+  SELECT r.src, e.dst FROM call_reach r JOIN call_edges e ON e.src = r.dst)
+SELECT DISTINCT pipeline_name, 'activities' AS cycle_kind FROM reach WHERE node = other
+UNION ALL
+SELECT DISTINCT src, 'calls' FROM call_reach WHERE src = dst"""
+
+ACTIVITY_DEPENDENCY_DEPTH = f"""WITH RECURSIVE {ACTIVITY_GRAPH},
+blocked AS (SELECT DISTINCT r.pipeline_name, r.node FROM reach r
+            WHERE EXISTS (SELECT 1 FROM reach c WHERE c.pipeline_name = r.pipeline_name AND c.node = r.other
+                          AND c.other = r.other)
+               OR r.node = r.other),
+free_edges AS (SELECT e.* FROM edges e
+               WHERE NOT EXISTS (SELECT 1 FROM blocked b WHERE b.pipeline_name = e.pipeline_name AND b.node = e.src)),
+paths(pipeline_name, node, len) AS (
+  SELECT n.pipeline_name, n.activity_name, 0 FROM nodes n
+  WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.pipeline_name = n.pipeline_name AND e.src = n.activity_name)
+  UNION
+  SELECT e.pipeline_name, e.src, p.len + 1 FROM paths p
+  JOIN free_edges e ON e.pipeline_name = p.pipeline_name AND e.dst = p.node)
+SELECT n.pipeline_name, n.activity_name, n.activity_type,
+  (SELECT count(*) FROM edges e WHERE e.pipeline_name = n.pipeline_name AND e.src = n.activity_name) AS dependencies,
+  CASE WHEN EXISTS (SELECT 1 FROM blocked b WHERE b.pipeline_name = n.pipeline_name AND b.node = n.activity_name)
+       THEN NULL
+       ELSE (SELECT max(len) FROM paths p WHERE p.pipeline_name = n.pipeline_name AND p.node = n.activity_name) END
+    AS depth
+FROM nodes n"""
+
 _BY_QUERY = {
     "run_metrics": RUN_METRICS,
     "run_metrics_by_name": RUN_METRICS_BY_NAME,
@@ -682,6 +744,9 @@ _BY_QUERY = {
     "stream_catalog_changes": STREAM_CATALOG_CHANGES,
     "ingest_run_exports": INGEST_RUN_EXPORTS,
     "mask_parameters": MASK_PARAMETERS,
+    "downstream_activities": DOWNSTREAM_ACTIVITIES,
+    "dependency_cycles": DEPENDENCY_CYCLES,
+    "activity_dependency_depth": ACTIVITY_DEPENDENCY_DEPTH,
     # stream results equal their batch counterparts on the same table
     "merge_run_updates": None,
     "stream_run_state": None,

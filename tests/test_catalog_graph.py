@@ -231,3 +231,34 @@ def test_idle_and_uncataloged(spark, artifacts):
 def _ts(day):
     import datetime as dt
     return dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
+
+
+GRAPH_QUERIES = {
+    "artifact_references": G.artifact_references,
+    "dangling_references": G.dangling_references,
+    "unused_artifacts": G.unused_artifacts,
+    "call_graph_closure": G.call_graph_closure,
+    "artifact_lineage": G.artifact_lineage,
+    "downstream_activities": G.downstream_activities,
+    "dependency_cycles": G.dependency_cycles,
+    "activity_dependency_depth": G.activity_dependency_depth,
+    "notebook_cell_stats": C.notebook_cell_stats,
+    "artifacts_by_folder": C.artifacts_by_folder,
+}
+
+
+@pytest.mark.parametrize("name", sorted(GRAPH_QUERIES))
+def test_graph_sql_on_cyclic_catalog(name, artifacts):
+    import duckdb
+    import pandas as pd
+    from runscope import expected
+    from tests.conftest import norm_rows
+    con = duckdb.connect()
+    frame = pd.DataFrame(CATALOG, columns=["id", "kind", "name", "type", "properties", "etag"])
+    con.register("artifacts_frame", frame)
+    con.execute("CREATE VIEW artifacts AS SELECT * FROM artifacts_frame")
+    con.execute("CREATE TABLE pipeline_runs (pipeline_name VARCHAR, run_id VARCHAR, status VARCHAR)")
+    df = GRAPH_QUERIES[name](artifacts)
+    want = norm_rows(con.execute(expected.all_sql()[name]).fetchall())
+    got = norm_rows([tuple(r[c] for c in df.columns) for r in df.collect()])
+    assert got == want
