@@ -671,6 +671,37 @@ SELECT n.pipeline_name, n.activity_name, n.activity_type,
     AS depth
 FROM nodes n"""
 
+def _rec_string(field: str) -> str:
+    return f"CASE WHEN json_type(rec, '$.{field}') = 'VARCHAR' THEN json_extract_string(rec, '$.{field}') END"
+
+
+def _rec_time(field: str) -> str:
+    # ISO text with up to seven fractional digits, cut (not rounded) to microseconds
+    return (f"CASE WHEN json_type(rec, '$.{field}') = 'VARCHAR' THEN TRY_CAST(regexp_replace("
+            f"json_extract_string(rec, '$.{field}'), '([.][0-9]{{6}})[0-9]+', '\\1') AS TIMESTAMPTZ) END")
+
+
+INGEST_RUN_PAGES = f"""WITH pages AS (
+  SELECT page_id, body FROM list_pages
+  WHERE entity = 'pipelineRuns' AND json_valid(body) AND json_type(body, '$.value') = 'ARRAY'),
+recs AS (SELECT p.page_id, r.value AS rec FROM pages p, json_each(p.body, '$.value') r),
+typed AS (
+  SELECT {_rec_string('runId')} AS run_id, {_rec_string('runGroupId')} AS run_group_id,
+    {_rec_string('pipelineName')} AS pipeline_name, {_rec_time('runStart')} AS run_start,
+    {_rec_time('runEnd')} AS run_end,
+    CASE WHEN json_type(rec, '$.durationInMs') IN ('BIGINT', 'UBIGINT')
+         THEN CAST(json_extract(rec, '$.durationInMs') AS BIGINT) END AS duration_ms,
+    {_rec_string('status')} AS status, {_rec_string('message')} AS message,
+    {_rec_time('lastUpdated')} AS last_updated,
+    CASE WHEN json_type(rec, '$.isLatest') = 'BOOLEAN' THEN CAST(json_extract(rec, '$.isLatest') AS BOOLEAN) END
+      AS is_latest,
+    coalesce(json_type(rec, '$.durationInMs') IN ('NULL', 'BIGINT', 'UBIGINT'), true) AS duration_ok
+  FROM recs)
+SELECT DISTINCT run_id, run_group_id, pipeline_name, run_start, run_end, duration_ms, status, message, last_updated,
+  is_latest
+FROM typed
+WHERE coalesce(run_id, '') <> '' AND coalesce(pipeline_name, '') <> '' AND coalesce(status, '') <> '' AND duration_ok"""
+
 _BY_QUERY = {
     "run_metrics": RUN_METRICS,
     "run_metrics_by_name": RUN_METRICS_BY_NAME,
@@ -744,6 +775,7 @@ _BY_QUERY = {
     "stream_catalog_changes": STREAM_CATALOG_CHANGES,
     "ingest_run_exports": INGEST_RUN_EXPORTS,
     "mask_parameters": MASK_PARAMETERS,
+    "ingest_run_pages": INGEST_RUN_PAGES,
     "downstream_activities": DOWNSTREAM_ACTIVITIES,
     "dependency_cycles": DEPENDENCY_CYCLES,
     "activity_dependency_depth": ACTIVITY_DEPENDENCY_DEPTH,
