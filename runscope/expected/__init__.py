@@ -702,6 +702,17 @@ SELECT DISTINCT run_id, run_group_id, pipeline_name, run_start, run_end, duratio
 FROM typed
 WHERE coalesce(run_id, '') <> '' AND coalesce(pipeline_name, '') <> '' AND coalesce(status, '') <> '' AND duration_ok"""
 
+INGEST_ACTIVITY_EXPORTS = f"""SELECT activity_run_id, pipeline_name, pipeline_run_id, activity_name, activity_type,
+  linked_service_name, status, activity_run_start, activity_run_end, duration_ms, input, output, error, extra,
+  {_utc_day('activity_run_start')} AS run_date
+FROM activity_runs
+WHERE status IN ('InProgress', 'Succeeded', 'Failed', 'Cancelled', 'Skipped')
+QUALIFY row_number() OVER (PARTITION BY activity_run_id ORDER BY activity_run_end IS NOT NULL DESC,
+  activity_run_end DESC NULLS LAST, duration_ms DESC NULLS LAST, status ASC NULLS LAST,
+  activity_run_start ASC NULLS LAST, pipeline_run_id ASC NULLS LAST, pipeline_name ASC NULLS LAST,
+  activity_name ASC NULLS LAST, activity_type ASC NULLS LAST, linked_service_name ASC NULLS LAST,
+  input ASC NULLS LAST, output ASC NULLS LAST, error ASC NULLS LAST, extra ASC NULLS LAST) = 1"""
+
 _BY_QUERY = {
     "run_metrics": RUN_METRICS,
     "run_metrics_by_name": RUN_METRICS_BY_NAME,
@@ -776,6 +787,7 @@ _BY_QUERY = {
     "ingest_run_exports": INGEST_RUN_EXPORTS,
     "mask_parameters": MASK_PARAMETERS,
     "ingest_run_pages": INGEST_RUN_PAGES,
+    "ingest_activity_exports": INGEST_ACTIVITY_EXPORTS,
     "downstream_activities": DOWNSTREAM_ACTIVITIES,
     "dependency_cycles": DEPENDENCY_CYCLES,
     "activity_dependency_depth": ACTIVITY_DEPENDENCY_DEPTH,

@@ -45,9 +45,12 @@ def activity_exports(activity_runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     known = F.col("status").isin(*ACTIVITY_STATUSES)
     quarantine = activity_runs.where(~F.coalesce(known, F.lit(False))).withColumn("reason", F.lit("unknown status"))
+    # after the stated rule, the remaining columns only make ties between different rows deterministic
     order = [F.col("activity_run_end").isNotNull().desc(), F.col("activity_run_end").desc_nulls_last(),
-             F.col("duration_ms").desc_nulls_last(), F.col("status").asc(),
-             F.col("activity_run_start").desc_nulls_last(), F.xxhash64(*activity_runs.columns).asc()]
+             F.col("duration_ms").desc_nulls_last()] + \
+        [F.col(c).asc_nulls_last() for c in ("status", "activity_run_start", "pipeline_run_id", "pipeline_name",
+                                             "activity_name", "activity_type", "linked_service_name", "input",
+                                             "output", "error", "extra")]
     acts = keep_first(activity_runs.where(known), ["activity_run_id"], order) \
         .withColumn("run_date", TM.utc_day("activity_run_start"))
     return acts, quarantine
