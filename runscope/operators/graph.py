@@ -23,6 +23,11 @@ def _empty_variants() -> Column:
     return F.array().cast("array<variant>")
 
 
+def _each_activity(definition: Column) -> Column:
+    """One row per element of a pipeline definition's activities array (none when absent)."""
+    return F.explode(F.coalesce(J.array_at(definition, "$.activities"), _empty_variants()))
+
+
 def _ref(kind: str, name: Column) -> Column:
     return F.struct(F.lit(kind).alias("ref_kind"), name.alias("ref_name"))
 
@@ -43,7 +48,7 @@ def artifact_references(artifacts: DataFrame) -> DataFrame:
     """Every reference a definition makes, one row per distinct target with the number of places."""
     base = artifacts.select("kind", "name", J.parse("properties").alias("v"))
     acts = (base.where(F.col("kind") == "pipelines")
-            .select("kind", "name", F.explode(F.coalesce(J.array_at("v", "$.activities"), _empty_variants())).alias("a")))
+            .select("kind", "name", _each_activity(F.col("v")).alias("a")))
     pl = acts.select("kind", "name", F.explode(activity_references(F.col("a"))).alias("r"))
     ds = base.where(F.col("kind") == "datasets").select(
         "kind", "name", _ref("linkedServices", J.string_at("v", "$.linkedServiceName.referenceName")).alias("r"))
@@ -108,7 +113,7 @@ def call_edges(artifacts: DataFrame) -> DataFrame:
     """Pipeline P calls Q when one of P's activities is an ExecutePipeline naming Q."""
     acts = (artifacts.where(F.col("kind") == "pipelines")
             .select(F.col("name").alias("src"),
-                    F.explode(F.coalesce(J.array_at(J.parse("properties"), "$.activities"), _empty_variants())).alias("a")))
+                    _each_activity(J.parse("properties")).alias("a")))
     return (acts.where(J.string_at("a", "$.type") == "ExecutePipeline")
             .select("src", J.string_at("a", "$.typeProperties.pipeline.referenceName").alias("dst"))
             .where(F.col("dst").isNotNull()))
@@ -123,7 +128,7 @@ def pipeline_activities(artifacts: DataFrame) -> DataFrame:
     """One row per (pipeline_name, activity_name) with its type and its raw dependsOn entries."""
     acts = (artifacts.where(F.col("kind") == "pipelines")
             .select(F.col("name").alias("pipeline_name"),
-                    F.explode(F.coalesce(J.array_at(J.parse("properties"), "$.activities"), _empty_variants())).alias("a")))
+                    _each_activity(J.parse("properties")).alias("a")))
     acts = acts.select("pipeline_name", J.string_at("a", "$.name").alias("activity_name"),
                        J.string_at("a", "$.type").alias("activity_type"),
                        F.transform(F.coalesce(J.array_at("a", "$.dependsOn"), _empty_variants()),
@@ -212,7 +217,8 @@ def linked_service_impact(artifacts: DataFrame, pipeline_runs: DataFrame) -> Dat
     per_ls = deps.groupBy("linked_service").agg(F.count(F.lit(1)).alias("pipelines"))
     fails = salted_join(failed, deps, ["pipeline_name"]).groupBy("linked_service").agg(
         F.count_distinct("run_id").alias("failed_runs"))
-    services = artifacts.where(F.col("kind") == "linkedServices").select(F.col("name").alias("linked_service")).distinct()
+    services = (artifacts.where(F.col("kind") == "linkedServices")
+                .select(F.col("name").alias("linked_service")).distinct())
     return (services.join(per_ls, "linked_service", "left").join(fails, "linked_service", "left")
             .select("linked_service", F.coalesce("pipelines", F.lit(0)).cast("long").alias("pipelines"),
                     F.coalesce("failed_runs", F.lit(0)).cast("long").alias("failed_runs")))

@@ -208,12 +208,14 @@ def failure_streaks(current: DataFrame) -> DataFrame:
             .select("pipeline_name", "day", "n",
                     F.coalesce("prefix", F.lit(0)).alias("prefix"), "prefix_start",
                     F.coalesce("suffix", F.lit(0)).alias("suffix"), "suffix_start",
-                    F.coalesce(F.col("best.len"), F.lit(0)).alias("best_len"), F.col("best.start").alias("best_start")))
+                    F.coalesce(F.col("best.len"), F.lit(0)).alias("best_len"),
+                    F.col("best.start").alias("best_start")))
     days = days.withColumn("full", F.col("prefix") == F.col("n"))
     # chain days: a streak crossing midnight is the previous days' trailing streak plus this day's prefix
     wp = Window.partitionBy("pipeline_name").orderBy("day")
     days = (days.withColumn("k", F.row_number().over(wp))
-            .withColumn("brk", F.sum(F.when(~F.col("full"), 1).otherwise(0)).over(wp.rowsBetween(Window.unboundedPreceding, 0))))
+            .withColumn("brk", F.sum(F.when(~F.col("full"), 1).otherwise(0))
+                        .over(wp.rowsBetween(Window.unboundedPreceding, 0))))
     # run of full days ending at each day, and the trailing streak of the last non-full day before it
     wb = Window.partitionBy("pipeline_name", "brk").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     days = days.withColumn("full_sum", F.sum(F.when(F.col("full"), F.col("n")).otherwise(0)).over(wb))
@@ -307,7 +309,8 @@ def approx_duration_percentiles(activity_runs: DataFrame, accuracy: int = 10_000
         F.count(F.lit(1)).alias("executions"),
         F.percentile_approx("duration_ms", [0.5, 0.9, 0.99], accuracy).alias("q"))
     small = sketch.where(F.col("executions") < exact_below).select("activity_type")
-    exact = exact_percentiles(salted_join(acts, small, ["activity_type"], "left_semi"), ["activity_type"], "duration_ms",
+    small_acts = salted_join(acts, small, ["activity_type"], "left_semi")
+    exact = exact_percentiles(small_acts, ["activity_type"], "duration_ms",
                               {"e50": 0.5, "e90": 0.9, "e99": 0.99})
     out = sketch.join(exact, "activity_type", "left")
     return out.select("activity_type", "executions",

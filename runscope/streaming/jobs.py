@@ -237,8 +237,8 @@ def start_catalog_changes(changes: DataFrame, snapshot: DataFrame, tables: Strea
         if prev is None:
             prev = snapshot.select("kind", "name", "id", "type", "properties", "etag",
                                    F.lit(None).cast("long").alias("change_seq"), F.lit(False).alias("deleted"))
-        incoming = (winners.join(prev.select("kind", "name", F.col("id").alias("_id"), F.col("type").alias("_old_type")),
-                                 ["kind", "name"], "left")
+        known = prev.select("kind", "name", F.col("id").alias("_id"), F.col("type").alias("_old_type"))
+        incoming = (winners.join(known, ["kind", "name"], "left")
                     .join(defaults, "kind", "left")
                     .select("kind", "name", F.coalesce("_id", F.concat("_prefix", "name")).alias("id"),
                             F.coalesce("_old_type", "_type").alias("type"),
