@@ -73,7 +73,7 @@ def merge_state(state: DataFrame | None, updates: DataFrame, columns: list[str])
     incoming = updates.select(*columns)
     if state is None:
         return keep_first(incoming, ["run_id"], state_order()).withColumn("is_active", is_active())
-    touched = incoming.select("run_id").distinct()
+    touched = incoming.select("run_id")  # semi and anti joins need no distinct keys
     stored = state.select(*columns)
     untouched = stored.join(touched, "run_id", "left_anti")
     changed = keep_first(stored.join(touched, "run_id", "left_semi").unionByName(incoming), ["run_id"], state_order())
