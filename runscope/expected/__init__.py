@@ -713,6 +713,23 @@ QUALIFY row_number() OVER (PARTITION BY activity_run_id ORDER BY activity_run_en
   activity_name ASC NULLS LAST, activity_type ASC NULLS LAST, linked_service_name ASC NULLS LAST,
   input ASC NULLS LAST, output ASC NULLS LAST, error ASC NULLS LAST, extra ASC NULLS LAST) = 1"""
 
+RUN_CONCURRENCY_PEAK = f"""WITH {CURRENT_RUNS},
+r AS (SELECT pipeline_name, run_start AS s, coalesce(run_end, {AS_OF}) AS e FROM cur WHERE run_start IS NOT NULL),
+days AS (SELECT pipeline_name, s, e,
+           unnest(generate_series(CAST(timezone('UTC', s) AS DATE),
+                                  CAST(timezone('UTC', e - INTERVAL 1 MICROSECOND) AS DATE), INTERVAL 1 DAY)) AS g
+         FROM r WHERE e > s),
+pieces AS (SELECT pipeline_name, CAST(g AS DATE) AS day,
+             greatest(s, timezone('UTC', CAST(CAST(g AS DATE) AS TIMESTAMP))) AS ps,
+             least(e, timezone('UTC', CAST(CAST(g AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY)) AS pe
+           FROM days),
+events AS (SELECT pipeline_name, day, ps AS t, 1 AS d FROM pieces
+           UNION ALL SELECT pipeline_name, day, pe, -1 FROM pieces),
+levels AS (SELECT pipeline_name, day, sum(d) OVER (PARTITION BY pipeline_name, day ORDER BY t, d
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level
+           FROM events)
+SELECT pipeline_name, day, CAST(max(level) AS BIGINT) AS peak FROM levels GROUP BY 1, 2"""
+
 _BY_QUERY = {
     "run_metrics": RUN_METRICS,
     "run_metrics_by_name": RUN_METRICS_BY_NAME,
@@ -788,6 +805,7 @@ _BY_QUERY = {
     "mask_parameters": MASK_PARAMETERS,
     "ingest_run_pages": INGEST_RUN_PAGES,
     "ingest_activity_exports": INGEST_ACTIVITY_EXPORTS,
+    "run_concurrency_peak": RUN_CONCURRENCY_PEAK,
     "downstream_activities": DOWNSTREAM_ACTIVITIES,
     "dependency_cycles": DEPENDENCY_CYCLES,
     "activity_dependency_depth": ACTIVITY_DEPENDENCY_DEPTH,
