@@ -190,8 +190,10 @@ def failure_streaks(current: DataFrame) -> DataFrame:
             .withColumn("day", TM.utc_day("run_start")))
     order = [F.col("run_start"), F.col("run_id")]
     wd = Window.partitionBy("pipeline_name", "day").orderBy(*order)
+    # i numbers the day's runs; i minus the failures so far is constant along a streak of failures,
+    # so both come from one sort of the day's runs
     runs = (runs.withColumn("i", F.row_number().over(wd))
-            .withColumn("fi", F.row_number().over(Window.partitionBy("pipeline_name", "day", "f").orderBy(*order))))
+            .withColumn("fi", F.sum(F.col("f").cast("long")).over(wd.rowsBetween(Window.unboundedPreceding, 0))))
     # islands of failures inside a day
     isl = (runs.where("f").groupBy("pipeline_name", "day", (F.col("i") - F.col("fi")).alias("g"))
            .agg(F.count(F.lit(1)).alias("len"), F.min("i").alias("first_i"), F.max("i").alias("last_i"),
