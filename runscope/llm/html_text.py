@@ -121,8 +121,8 @@ def fit(pages: DataFrame, html: str = "html") -> dict[str, float]:
                 if any(in_article for _, _, in_article, _ in found):
                     for kind, text, in_article, _ in found:
                         (inside if in_article else outside)[kind] += len(text.split())
-        kinds = sorted(inside | outside)
-        yield pd.DataFrame({"kind": kinds, "inside": [inside[k] for k in kinds], "outside": [outside[k] for k in kinds]})
+        if kinds := sorted(inside | outside):
+            yield pd.DataFrame({"kind": kinds, "inside": [inside[k] for k in kinds], "outside": [outside[k] for k in kinds]})
 
     counts = (pages.select(html).mapInPandas(count, "kind string, inside long, outside long")
               .groupBy("kind").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect())
@@ -161,6 +161,6 @@ def extract(scores: dict[str, float], html: str = "html") -> Column:
     """The main text of each page; empty if it has none. Null pages count as empty."""
     @F.pandas_udf("string")
     def text(pages: pd.Series) -> pd.Series:
-        return pages.map(lambda page: main_text(page, scores))
+        return pd.Series([main_text(page, scores) for page in pages], dtype=object)
 
     return text(html)
