@@ -22,6 +22,9 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IN_WORD = np.ones(256, dtype=bool)
 IN_WORD[list(SPACES)] = False
+#: 1 for ASCII letters, 2 for ASCII signs but the apostrophe, 0 for all other bytes.
+LETTER_OR_SIGN = np.array([chr(b).isalpha() + 2 * (not chr(b).isalnum() and b > 32 and b not in b"'\x7f") if b < 128 else 0
+                           for b in range(256)], dtype=np.uint8)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -54,7 +57,7 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 @dataclass
 class Words:
-    data: np.ndarray     # bytes of all texts
+    data: np.ndarray     # lower-cased bytes of all texts
     offsets: np.ndarray  # where each text starts in data, and the end
     starts: np.ndarray
     ends: np.ndarray
@@ -77,7 +80,7 @@ class Words:
         return mix(out), inside
 
 
-def slices(column: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
+def slices(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """The column in runs of rows with about ``limit`` bytes of text, each with its first row's number.
 
     A text longer than that makes a run of its own, so memory follows the longest text.
@@ -100,16 +103,27 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def find_words(column: pa.Array, fold_case: bool = True) -> Words:
-    """The words of a column that ``slices`` gave; A-Z differ from a-z only without ``fold_case``."""
-    data, offsets = text_bytes(column)
-    data = LOWER[data] if fold_case else data
+def find_words(column: pa.Array, for_tokens: bool = False) -> Words:
+    """The words of a column that ``slices`` gave.
+
+    With ``for_tokens``, ASCII letters and signs side by side part words too, and capitals that a
+    combining mark follows stay, since some marks join small letters only.
+    """
+    raw, offsets = text_bytes(column)
+    data = LOWER[raw]
+    if for_tokens:
+        marked = np.flatnonzero((raw[1:] == 0xCC) | (raw[1:] == 0xCD))  # U+0300 to U+036F begin so
+        data[marked] = raw[marked]
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = IN_WORD[data]
     text_start = offsets[:-1][offsets[:-1] < offsets[1:]]  # of texts that aren't empty
     before, after = inside[:-2].copy(), inside[2:].copy()
     before[text_start] = False
     after[text_start[1:] - 1] = False
+    if for_tokens:
+        kind = LETTER_OR_SIGN[data]
+        parted = np.flatnonzero(kind[1:] ^ kind[:-1] == 3)
+        after[parted] = before[parted + 1] = False
     starts = np.flatnonzero(inside[1:-1] & ~before)
     ends = np.flatnonzero(inside[1:-1] & ~after) + 1
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets),
