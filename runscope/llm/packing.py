@@ -11,6 +11,7 @@ same way; only then are the few pieces left put together first-fit.
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -18,6 +19,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,33 +31,44 @@ from runscope.llm.words import find_words, slices
 
 CUT_COST = 8   # one more cut must save so many unused tokens
 SHORTEST = 32  # tokens that a piece has at least if it is cut off before a document's end
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
 TOKENS_PER_TASK = 1 << 18  # when the unfinished sequences of all tasks are packed again
 
 
 class WordTokenizer:
-    """Token ids of texts by a tokenizer for which white space separates words and has no tokens itself.
+    """Token ids of texts, each different word tokenized once per slice of texts, frequent ones once per task.
 
-    Each different word is tokenized once per slice of texts, and frequent ones once per task.
+    For tokenizers that fold case, drop white space and never join ASCII letters with signs other than
+    the apostrophe. A text that spells out a special token is tokenized as a whole.
     """
 
     def __init__(self, file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(file)
+        self.model = self.tokenizer.model
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[int, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each text's followed by ``end_id``, and where each text starts in them."""
-        words = find_words(texts, fold_case=False)
+        if any(pc.any(pc.match_substring(texts, special)).as_py() for special in self.special):
+            each = [[*x.ids, end_id] for x in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+            return np.concatenate(each).astype("<u4"), np.append(0, np.cumsum([len(x) for x in each]))
+        words = find_words(texts, for_tokens=True)
         hashes, at, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         ids = [self.known.get(h) for h in hashes.tolist()]
-        new = [i for i, x in enumerate(ids) if x is None]
-        data = words.data.tobytes()
-        spans = zip(words.starts[at[new]].tolist(), words.ends[at[new]].tolist())
-        encoded = self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in spans], add_special_tokens=False)
-        for i, x in zip(new, encoded):
+        new = np.array([i for i, x in enumerate(ids) if x is None], dtype=np.int64)
+        starts, ends, data = words.starts[at[new]], words.ends[at[new]], words.data.tobytes()
+        # words of small ASCII letters are as the model takes them; others are prepared for it first
+        others = np.append(0, np.cumsum((words.data < 97) | (words.data > 122)))
+        plain = others[starts] == others[ends]
+        for i, a, b in zip(new[plain].tolist(), starts[plain].tolist(), ends[plain].tolist()):
+            ids[i] = np.array([t.id for t in self.model.tokenize(data[a:b].decode())], dtype="<u4").tobytes()
+        rest = [data[a:b].decode() for a, b in zip(starts[~plain].tolist(), ends[~plain].tolist())]
+        for i, x in zip(new[~plain].tolist(), self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             ids[i] = np.array(x.ids, dtype="<u4").tobytes()
         if len(self.known) < KEPT_WORDS:
-            self.known.update((int(hashes[i]), ids[i]) for i in new)
+            self.known.update((h, ids[i]) for h, i in zip(hashes[new].tolist(), new.tolist()))
         ids.append(np.array([end_id], dtype="<u4").tobytes())
         # the end of a text is one more word
         which = np.insert(which, words.first[1:], len(hashes))

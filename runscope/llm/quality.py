@@ -128,7 +128,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
         yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(list(total))], names=["i", "sums"])
 
     def added(rows: pa.Table) -> pa.Table:
-        return pa.table({"i": rows["i"][:1], "sums": [np.sum(rows["sums"].to_pylist(), axis=0)]})
+        return pa.table({"i": rows["i"].combine_chunks()[:1], "sums": [np.sum(rows["sums"].to_pylist(), axis=0)]})
 
     # a row of the matrix per task and feature, added up by feature
     sums = (known.where(~F.col("later")).select("x", "y").mapInArrow(products, "i int, sums array<double>")
