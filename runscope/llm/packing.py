@@ -79,6 +79,11 @@ class WordTokenizer:
         return out, before[words.first + np.arange(len(words.first))]
 
 
+@cache  # a worker process keeps its words from task to task
+def word_tokenizer(file: str) -> WordTokenizer:
+    return WordTokenizer(file)
+
+
 @cache
 def piece_lengths(capacity: int) -> list[tuple[int, ...]]:
     """How to cut each number of tokens below ``capacity`` so that little of the sequences stays unused.
@@ -161,7 +166,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str = "doc_i
             yield batch_of(done, id_type)
 
     def cut_and_fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, id_type = WordTokenizer(tokenizer_file), None
+        tokenizer, id_type = word_tokenizer(tokenizer_file), None
         sequences, lengths = Sequences(capacity, TaskContext.get().partitionId() << 32), piece_lengths(capacity)
         for batch in batches:
             id_type, keys = batch.column(0).type, batch.column(0).to_pylist()
