@@ -84,7 +84,10 @@ def discounted(n: str, factors: list[float]) -> Column:
 
 
 class Katz:
-    """A model as the table ``values``: ``context``, ``word``, the logarithm ``gain``, and for words alone their count."""
+    """A model as the table ``values``: ``context``, ``word``, the logarithm ``gain``, and for words alone their count.
+
+    ``contexts`` holds the backoff weights; a context that isn't there has weight 1.
+    """
 
     def __init__(self, training: DataFrame, doc_id: str = "doc_id", text: str = "text"):
         pairs = saved(pair_counts(training, doc_id, text, alone=False).groupBy("context", "word").agg(F.sum("n").alias("n")), "pairs")
@@ -102,7 +105,7 @@ class Katz:
                     .withColumn("of", F.col("of") + F.when(F.col("of") - F.col("kept") < 1e-6, 1.0).otherwise(0.0))
                     .select("context", "of", ((1 - F.col("kept") / F.col("of"))
                                               / F.greatest(1 - F.col("seen"), F.lit(self.unseen))).alias("backoff")))
-        contexts = saved(contexts, "contexts")
+        self.contexts = contexts = saved(contexts, "contexts")
         start = contexts.where(F.col("context") == START).first()
         self.start = log10(start.backoff) if start else 0.0
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runscope.llm.store import saved
-from runscope.llm.words import BYTE_VALUES, Words, char_offsets, find_words, run_hashes, slices
+from runscope.llm.words import BYTE_VALUES, SPACES, Words, char_offsets, find_words, run_hashes, slices
 
 GEAR = (BYTE_VALUES >> np.uint64(32)).astype(np.uint32)
+GEAR[list(SPACES)] = GEAR[32]  # a line break where a copy has a blank changes nothing
 GEAR_BYTES = 32  # a byte leaves a 32-bit gear hash after 32 shifts
 
 

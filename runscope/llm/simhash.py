@@ -195,8 +195,8 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
                             shingle: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id.
 
-    Rows of equal id stay or go together. Rows without an id stay only if no row of their group has one.
+    Rows of equal id stay or go together. Rows without an id cannot be told apart and stay.
     """
     groups = near_duplicates(docs, doc_id, text, shingle, radius)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, docs[doc_id].eqNullSafe(kept["_id"]), "left_semi")
+    gone = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id")).distinct()
+    return docs.join(gone, docs[doc_id] == gone["_id"], "left_anti")
