@@ -72,7 +72,7 @@ class Benchmark:
     """What the search needs of one block of benchmark items."""
 
     def __init__(self, texts: list[str | None], shingle: int, radius: int):
-        words = find_words(next(slices(pa.array(texts, pa.large_string()), 1 << 62))[1])
+        words = find_words(pa.array([t or "" for t in texts], pa.large_string()))
         sizes, groups = np.diff(words.first), {}
         grams = {n: words.grams(n)[0] for n in range(1, shingle + 1)}
         for number, (first, size) in enumerate(zip(words.first.tolist(), sizes.tolist())):
