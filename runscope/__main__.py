@@ -1,6 +1,6 @@
 """Run one runscope job from the command line.
 
-    python -m runscope JOB BASE_DIR [--out PATH] [--show N] [--master URL]
+    python -m runscope JOB BASE_DIR [--out PATH] [--show N] [--as-of TIME] [--master URL]
 
 The job's result is written as Parquet to PATH when given, otherwise its first N rows are
 shown. ``python -m runscope --list`` prints the available jobs.
@@ -26,6 +26,7 @@ def main(argv=None) -> int:
     parser.add_argument("base_dir", nargs="?", help="folder holding <table>.parquet exports")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--as-of", help="UTC time that the report is for, e.g. '2026-05-01 00:00:00'")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; omit under spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -39,7 +40,12 @@ def main(argv=None) -> int:
         parser.error("give a job name from --list and the folder of exported tables")
     from runscope.session import build_session
     spark = build_session(args.master)
-    result = table[args.job](spark, args.base_dir)
+    options = {}
+    if args.as_of:
+        if "as_of" not in inspect.signature(table[args.job]).parameters:
+            parser.error(f"{args.job} has no --as-of")
+        options["as_of"] = args.as_of
+    result = table[args.job](spark, args.base_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -1,6 +1,6 @@
 """JSON payload access on text columns, through Spark's VARIANT type.
 
-Payloads are parsed with ``try_parse_json``: text that is not JSON becomes NULL, JSON
+Payloads are parsed with ``try_parse_json``: text that is not JSON as a whole becomes NULL, JSON
 ``null`` becomes a variant null, and repeated object keys keep the last value (the session
 must run with ``spark.sql.variant.allowDuplicateKeys``, which ``runscope.session`` sets).
 """
@@ -17,7 +17,11 @@ def _c(col) -> Column:
 
 def parse(text) -> Column:
     """Parse JSON text to a variant; NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(_c(text))
+    # the parser stops after the first value; inside brackets and braces, whatever follows it is an error
+    t = _c(text)
+    whole = (F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull())
+    return F.when(whole, F.try_parse_json(t))
 
 
 def json_type(v) -> Column:

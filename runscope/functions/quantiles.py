@@ -3,15 +3,10 @@
 The p-th percentile of n values is the smallest value v with at least ceil(p * n)
 values <= v (ranks use exact integer arithmetic, never floating point).
 
-The answer is found by a distributed radix select. Each pass splits the value range
-still open for every (group, percentile) target into ``buckets`` equal slices, counts
-the values per slice with map-side partial aggregation, and keeps the slice that holds
-the target rank. Only per-slice counts (at most ``buckets`` rows per target) are ever
-ordered, so a group holding a third of all rows never lands in one task; about two
-passes settle millisecond durations of up to several days. Targets are one row per (group, percentile), joined
-by adaptive execution (broadcast when small at run time). The (group, value) input is
-checkpointed once so that passes do not recompute the plan that produced it. Groups small
-enough to rank directly (``small_group`` values or fewer) skip the passes.
+Equal values of a group are counted first, with map-side partial aggregation. The counts are
+range-partitioned by group and value, so a group with very many values spreads over many
+partitions. A value's rank is the number of the group's values in earlier partitions plus its
+running count inside its own. Groups of every size take this one path.
 """
 
 from __future__ import annotations
@@ -21,7 +16,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runscope.functions.rows import salted_join
+from runscope.session import work_root
 
 
 def _fraction(p) -> Fraction:
@@ -29,68 +24,28 @@ def _fraction(p) -> Fraction:
 
 
 def exact_percentiles(df: DataFrame, groups: list[str], value: str,
-                      percentiles: dict[str, float | Fraction], count_col: str | None = None,
-                      buckets: int = 65536, max_passes: int = 16, small_group: int = 200_000) -> DataFrame:
+                      percentiles: dict[str, float | Fraction], count_col: str | None = None) -> DataFrame:
     """One row per group: the group's count (as ``count_col`` when given) and each named percentile.
 
-    ``df`` holds one row per value occurrence of an integral column; NULL values are ignored.
+    ``df`` holds one row per value occurrence of an integral column; NULL values and groups are ignored.
     """
-    from runscope.session import work_root
     work_root(df.sparkSession)
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("long").alias("_v"))
-    stats = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
-                                      F.max("_v").alias("_hi"))
-    names = list(percentiles)
-    pcts = [F.struct(F.lit(name).alias("_name"),
-                     F.expr(f"greatest((_n * {_fraction(p).numerator} + {_fraction(p).denominator - 1})"
-                            f" div {_fraction(p).denominator}, 1)").alias("_k"))
-            for name, p in percentiles.items()]
-    targets = (stats.select(*groups, "_n", "_lo", "_hi", F.explode(F.array(*pcts)).alias("_t"))
-               .select(*groups, "_n", F.col("_t._name").alias("_name"), F.col("_t._k").alias("_k"), "_lo", "_hi"))
-    # groups of at most ``small_group`` values are answered at once by running counts over
-    # their distinct values (a bounded window); only larger groups need radix passes
-    small = salted_join(vals, stats.where(F.col("_n") <= small_group).select(*groups), groups, "left_semi")
-    run = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = small.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_cum", F.sum("_c").over(run))
-    answered = (cum.join(targets.where(F.col("_n") <= small_group).select(*groups, "_name", "_k"), groups)
-                .where(F.col("_cum") >= F.col("_k"))
-                .groupBy(*groups, "_name").agg(F.min("_v").alias("_ans")))
-    targets = (targets.join(answered, [*groups, "_name"], "left")
-               .select(*groups, "_n", "_name", "_k", F.coalesce("_ans", "_lo").alias("_lo"),
-                       F.coalesce("_ans", "_hi").alias("_hi"))
-               .checkpoint())
-    materialised = False
-    for _ in range(max_passes):
-        open_t = targets.where(F.col("_lo") < F.col("_hi"))
-        if open_t.isEmpty():
-            break
-        if not materialised:
-            # every pass reads the (group, value) pairs, so they are materialised once
-            vals = vals.checkpoint()
-            materialised = True
-        width = F.expr(f"(_hi - _lo) div {buckets} + 1")
-        sliced = (salted_join(vals, open_t.select(*groups, "_name", "_lo", "_hi", width.alias("_w")), groups)
-                  .where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-                  .groupBy(*groups, "_name", ((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("long").alias("_b"))
-                  .agg(F.count(F.lit(1)).alias("_c")))
-        run = Window.partitionBy(*groups, "_name").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-        below = (sliced.withColumn("_cum", F.sum("_c").over(run))
-                 .join(open_t.select(*groups, "_name", "_k", "_lo", "_hi", width.alias("_w")), [*groups, "_name"])
-                 .where(F.col("_cum") >= F.col("_k"))
-                 .groupBy(*groups, "_name")
-                 .agg(F.min_by(F.struct("_b", (F.col("_cum") - F.col("_c")).alias("_before")), "_b").alias("_s"),
-                      F.first("_k").alias("_k0"), F.first("_lo").alias("_lo0"), F.first("_hi").alias("_hi0"),
-                      F.first("_w").alias("_w0")))
-        narrowed = below.select(
-            *groups, "_name",
-            (F.col("_k0") - F.col("_s._before")).alias("_k"),
-            (F.col("_lo0") + F.col("_s._b") * F.col("_w0")).alias("_lo"),
-            F.least(F.col("_hi0"), F.col("_lo0") + (F.col("_s._b") + 1) * F.col("_w0") - 1).alias("_hi"))
-        # the count of values below the slice is folded into the rank, so ranks stay relative to the range
-        settled = targets.where(F.col("_lo") >= F.col("_hi"))
-        n = targets.select(*groups, "_name", "_n")
-        targets = settled.unionByName(narrowed.join(n, [*groups, "_name"]).select(*settled.columns)).checkpoint()
-    wide = targets.groupBy(*groups).agg(F.first("_n").alias("_n"),
-                                        *[F.max(F.when(F.col("_name") == nm, F.col("_lo"))).alias(nm) for nm in names])
-    wide = wide.withColumnRenamed("_n", count_col) if count_col else wide.drop("_n")
-    return wide
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).cast("long").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_c")))
+    # both uses below must see the same partitions, whose bounds are sampled
+    ranged = counts.repartitionByRange(n, *groups, "_v").withColumn("_part", F.spark_partition_id()).checkpoint()
+    whole = Window.partitionBy(*groups)
+    parts = (ranged.groupBy(*groups, "_part").agg(F.sum("_c").alias("_size"))
+             .withColumn("_n", F.sum("_size").over(whole))
+             .withColumn("_before", F.sum("_size").over(whole.orderBy("_part")) - F.col("_size")))
+    running = Window.partitionBy(*groups, "_part").orderBy("_v")
+    ranked = (ranged.withColumn("_running", F.sum("_c").over(running)).join(parts, [*groups, "_part"])
+              .withColumn("_rank", F.col("_before") + F.col("_running")))
+    found = []
+    for name, p in percentiles.items():
+        p = _fraction(p)
+        rank = F.expr(f"greatest((_n * {p.numerator} + {p.denominator - 1}) div {p.denominator}, 1)")
+        found.append(F.min(F.when(F.col("_rank") >= rank, F.col("_v"))).alias(name))
+    count = [F.first("_n").alias(count_col)] if count_col else []
+    return ranked.groupBy(*groups).agg(*count, *found)

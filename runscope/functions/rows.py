@@ -15,6 +15,15 @@ def hashable_columns(df: DataFrame) -> list[Column]:
             for f in df.schema.fields]
 
 
+def null_flags(df: DataFrame) -> list[Column]:
+    """Which columns, array elements and map values are NULL: Spark's hashes pass over NULLs."""
+    from pyspark.sql.types import ArrayType, MapType
+    flags = [F.col(f.name).isNull() for f in df.schema.fields]
+    flags += [F.transform(f.name, lambda x: x.isNull()) for f in df.schema.fields if isinstance(f.dataType, ArrayType)]
+    return flags + [F.transform(F.array_sort(F.map_entries(f.name)), lambda e: e["value"].isNull())
+                    for f in df.schema.fields if isinstance(f.dataType, MapType)]
+
+
 def row_fingerprint(df: DataFrame) -> Column:
     """A 96-bit fingerprint of every column of a row.
 
@@ -22,7 +31,7 @@ def row_fingerprint(df: DataFrame) -> Column:
     a job drop exact repeats while shuffling only the columns it needs instead of every
     long JSON payload.
     """
-    cols = hashable_columns(df)
+    cols = hashable_columns(df) + null_flags(df)
     return F.struct(F.xxhash64(*cols).alias("h64"), F.hash(*cols).alias("h32"))
 
 

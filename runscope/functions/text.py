@@ -22,56 +22,62 @@ def is_truncated(col, limit: int = 1000) -> Column:
     return F.coalesce(F.char_length(c) > limit, F.lit(False))
 
 
+def without_secrets(text: Column, secrets: Column) -> Column:
+    """``text`` with every value in the array ``secrets`` hidden, wherever it occurs."""
+    return F.aggregate(secrets, text, lambda acc, s: F.replace(acc, s, F.lit(HIDDEN)))
+
+
 def masked_params_map(params="parameters", secret_keys=("sourceToken",)) -> Column:
     """Top-level JSON parameters as a text map with every secret key's value hidden.
 
     Strings are unquoted, numbers and booleans as written, nested values compact JSON,
-    JSON null NULL. NULL or unparsable parameters, or a non-object, give NULL.
+    JSON null NULL. Copies of a secret inside other values are hidden too. NULL or unparsable
+    parameters, or a non-object, give NULL.
     """
     m = J.object_as_map(J.parse(params))
     keys = F.array(*[F.lit(k) for k in secret_keys])
+    written = F.from_json(F.col(params), "map<string,string>")  # keeps 10.0, which a parsed number loses
     return F.transform_values(
-        m, lambda k, v: F.when(F.array_contains(keys, k), F.lit(HIDDEN)).otherwise(J.variant_text(v)))
+        m, lambda k, v: F.when(F.array_contains(keys, k), F.lit(HIDDEN)).otherwise(
+            without_secrets(F.when(J.variant_text(v).isNotNull(), F.coalesce(F.try_element_at(written, k), J.variant_text(v))),
+                            secret_values(params, secret_keys))))
 
 
 def masked_params_json(params="parameters", secret_keys=("sourceToken",)) -> Column:
     """Parameters JSON text with every top-level secret key's value replaced; other values kept typed.
 
+    Copies of a secret inside other values are hidden too, also where JSON escapes their signs.
     Unparsable parameters are dropped (NULL) rather than passed on, since they cannot be checked.
     """
     m = J.object_as_map(J.parse(params))
     keys = F.array(*[F.lit(k) for k in secret_keys])
     hidden = F.parse_json(F.lit(f'"{HIDDEN}"'))
-    return F.to_json(F.transform_values(
+    shared = F.to_json(F.transform_values(
         m, lambda k, v: F.when(F.array_contains(keys, k), hidden).otherwise(v)))
+    secrets = secret_values(params, secret_keys)
+    escaped = F.transform(secrets, lambda s: F.regexp_extract(F.to_json(F.array(s)), r'(?s)^\["(.*)"\]$', 1))
+    return without_secrets(without_secrets(shared, escaped), secrets)
 
 
 def secret_values(params="parameters", secret_keys=("sourceToken",)) -> Column:
-    """The non-empty text values of the secret keys, as an array (to check output for leaks)."""
-    v = J.parse(params)
-    vals = [J.text_at(v, f"$.{k}") for k in secret_keys]
+    """The non-empty text values of the secret keys, as an array."""
+    m = J.object_as_map(J.parse(params))
+    vals = [J.variant_text(F.try_element_at(m, F.lit(k))) for k in secret_keys]
     return F.filter(F.array(*vals), lambda x: x.isNotNull() & (x != ""))
 
 
 def missing_keys(params="parameters", required=("windowStart", "region", "batchSize")) -> Column:
     """Required keys absent from a JSON object, JSON null or ''; all of them for non-objects."""
-    v = J.parse(params)
-    obj = J.is_object(v)
+    m = J.object_as_map(J.parse(params))
     checks = []
     for key in required:
-        node = J.at(v, f"$.{_quote_key(key)}")
-        missing = (~obj) | node.isNull() | F.is_variant_null(node) | \
+        node = F.try_element_at(m, F.lit(key))
+        missing = node.isNull() | F.is_variant_null(node) | \
             ((F.schema_of_variant(node) == "STRING") & (F.try_variant_get(node, "$", "string") == ""))
         checks.append(F.when(missing, F.lit(key)))
     return F.array_compact(F.array(*checks))
 
 
-def _quote_key(key: str) -> str:
-    if key.replace("_", "").isalnum():
-        return key
-    return "['" + key.replace("'", "\\'") + "']"
-
-
 def missing_fields(fields: list[tuple[str, bool]]) -> Column:
     """Names of fields that are NULL, or the empty string for text fields, in the given order."""
     checks = []

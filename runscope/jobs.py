@@ -175,17 +175,14 @@ def mask_parameters(spark, base_dir, secret_keys=Q.SECRET_KEYS):
 def share_run_history(spark, base_dir, secret_keys=Q.SECRET_KEYS):
     """Publish current runs with secrets hidden and messages cut, partitioned by update day.
 
-    The written table is checked for any remaining secret value before it is returned.
+    The rows are checked for any remaining secret value before they are written.
     """
     shared = Q.shareable_runs(_current(spark, base_dir), secret_keys)
     out = S.fresh_dir(spark, "share_run_history")
-    staged = f"{out}/staged"
-    X.write_table(shared, staged, ["update_date"])
-    written = spark.read.parquet(staged)
-    if not Q.leaked_secrets(written).isEmpty():
+    if not Q.leaked_secrets(shared).isEmpty():
         raise RuntimeError("secret values remain in the shared run history")
     final = f"{out}/shared"
-    X.write_table(written.drop("_secrets"), final, ["update_date"])
+    X.write_table(shared.drop("_secrets"), final, ["update_date"])
     return spark.read.parquet(final).select("run_id", "pipeline_name", "status", "run_start", "run_end",
                                             "duration_ms", "last_updated", "message", "parameters")
 
@@ -292,14 +289,37 @@ def ingest_run_pages(spark, base_dir):
     return spark.read.parquet(f"{out}/runs")
 
 
+def ingest_activity_pages(spark, base_dir):
+    """Parse activity run list pages, quarantine what is broken, and write one typed row per activity run."""
+    activities, broken, invalid = P.parse_activity_pages(_t(spark, base_dir, "resource_pages"))
+    out = S.fresh_dir(spark, "ingest_activity_pages")
+    X.write_table(broken, f"{out}/quarantine_pages")
+    X.write_table(invalid, f"{out}/quarantine_records")
+    X.write_table(activities, f"{out}/activities")
+    return spark.read.parquet(f"{out}/activities").select(
+        "activity_run_id", "pipeline_run_id", "pipeline_name", "activity_name", "activity_type", "linked_service_name",
+        "status", "activity_run_start", "activity_run_end", "duration_ms", "input", "output", "error")
+
+
+def ingest_artifact_pages(spark, base_dir):
+    """Build the catalog from the list pages of all five kinds, partitioned by kind, and quarantine what is broken."""
+    artifacts, broken, invalid = P.parse_artifact_pages(_t(spark, base_dir, "resource_pages"), *C.KINDS)
+    out = S.fresh_dir(spark, "ingest_artifact_pages")
+    X.write_table(broken, f"{out}/quarantine_pages")
+    X.write_table(invalid, f"{out}/quarantine_records")
+    X.write_table(artifacts, f"{out}/catalog", ["kind"])
+    return spark.read.parquet(f"{out}/catalog").select("kind", "name", "id", "type", "properties", "etag")
+
+
 def ingest_run_exports(spark, base_dir, out=None):
-    """Reduce overlapping run exports to current records and write them partitioned by update day."""
+    """Reduce overlapping run exports to current records and write them partitioned by update day.
+
+    With the ``out`` of an earlier export, both are merged, so each run has one row.
+    """
     runs, quarantine = X.run_exports(_t(spark, base_dir, "pipeline_runs"))
     out = out or S.fresh_dir(spark, "ingest_run_exports")
     X.write_table(quarantine, f"{out}/quarantine")
-    X.write_table(runs, f"{out}/runs", ["update_date"])
-    cols = [f.name for f in runs.schema.fields]
-    return spark.read.parquet(f"{out}/runs").select(*cols)
+    return X.merge_runs(runs, f"{out}/runs").select(*runs.columns)
 
 
 def ingest_activity_exports(spark, base_dir, out=None):
@@ -469,7 +489,7 @@ def filter_runs(spark, base_dir, filters=EXAMPLE_FILTERS):
 
 def runs_in_window(spark, base_dir, after="2026-04-01 00:00:00", before="2026-04-07 23:59:59"):
     """Current runs whose last update lies within optional inclusive bounds."""
-    return R.runs_in_window(_t(spark, base_dir, "pipeline_runs"), after, before) \
+    return R.runs_in_window(R.for_current(_t(spark, base_dir, "pipeline_runs"), "pipeline_name"), after, before) \
         .select("run_id", "pipeline_name", "status", "last_updated")
 
 
@@ -490,6 +510,7 @@ def page_runs(spark, base_dir, keys=EXAMPLE_ORDER, page_size=100, pages=2):
     for _ in range(pages - 1):
         token = RQ.next_token(page, query)
         if token is None:
+            page = page.limit(0)  # the page before was the last one
             break
         query = RQ.RunQuery(order_by=tuple(keys), page_size=page_size, continuation=token)
         page = RQ.apply(runs, query)
@@ -502,7 +523,8 @@ EXAMPLE_QUERY = RQ.RunQuery(filters=(RQ.RunFilter("status", "In", ("Failed", "Ca
 
 def query_runs(spark, base_dir, query=EXAMPLE_QUERY):
     """A full run query: filters, update-time bounds, sort keys and optional paging."""
-    return RQ.apply(_t(spark, base_dir, "pipeline_runs"), query) \
+    used = {f[0] for f in query.filter_tuples()} | {c for c, _ in query.order_by} | {"pipeline_name", "run_start"}
+    return RQ.apply(R.for_current(_t(spark, base_dir, "pipeline_runs"), *sorted(used)), query) \
         .select("position", "run_id", "pipeline_name", "status", "last_updated")
 
 
@@ -653,7 +675,7 @@ def run_critical_path(spark, base_dir):
     return critical_path(_t(spark, base_dir, "activity_runs"), _t(spark, base_dir, "artifacts"))
 
 
-def nightly_monitoring_refresh(spark, base_dir, out_root=None):
-    """Rebuild every monitoring table; returns rows written per table."""
+def nightly_monitoring_refresh(spark, base_dir, out_root=None, as_of=AS_OF):
+    """Rebuild every monitoring table as of a time; returns rows written per table."""
     from runscope.plans.refresh import nightly_monitoring_refresh as refresh
-    return refresh(spark, base_dir, out_root, as_of=AS_OF)
+    return refresh(spark, base_dir, out_root, as_of=as_of)

@@ -299,26 +299,19 @@ def linked_service_failure_rates(activity_runs: DataFrame) -> DataFrame:
         F.count_distinct("pipeline_name").alias("pipelines"))
 
 
-def approx_duration_percentiles(activity_runs: DataFrame, accuracy: int = 10_000, exact_below: int = 100) -> DataFrame:
+def approx_duration_percentiles(activity_runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p90/p99 of succeeded activity durations per type.
 
-    A quantile sketch (rank error about 1/accuracy of the count) answers large types; types
-    with fewer than ``exact_below`` executions are answered exactly from their few rows.
+    The quantile sketch's rank error is about 1/accuracy of the count, so types with fewer
+    executions than ``accuracy`` are exact.
     """
     acts = unique_activities(activity_runs, ["activity_type", "status", "duration_ms"]) \
         .where((F.col("status") == "Succeeded") & F.col("duration_ms").isNotNull())
     sketch = acts.groupBy("activity_type").agg(
         F.count(F.lit(1)).alias("executions"),
         F.percentile_approx("duration_ms", [0.5, 0.9, 0.99], accuracy).alias("q"))
-    small = sketch.where(F.col("executions") < exact_below).select("activity_type")
-    small_acts = salted_join(acts, small, ["activity_type"], "left_semi")
-    exact = exact_percentiles(small_acts, ["activity_type"], "duration_ms",
-                              {"e50": 0.5, "e90": 0.9, "e99": 0.99})
-    out = sketch.join(exact, "activity_type", "left")
-    return out.select("activity_type", "executions",
-                      F.coalesce("e50", F.col("q")[0]).alias("p50_ms"),
-                      F.coalesce("e90", F.col("q")[1]).alias("p90_ms"),
-                      F.coalesce("e99", F.col("q")[2]).alias("p99_ms"))
+    return sketch.select("activity_type", "executions", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p90_ms"),
+                         F.col("q")[2].alias("p99_ms"))
 
 
 def approx_active_names_daily(pipeline_runs: DataFrame, lg_k: int = 12) -> DataFrame:

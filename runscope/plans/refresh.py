@@ -45,8 +45,9 @@ def nightly_monitoring_refresh(spark: SparkSession, base_dir: str, out_root: str
     write(page_runs, "page_runs")
     write(broken, "quarantine_pages")
     write(invalid, "quarantine_page_records")
-    runs, run_q = X.run_exports(t("pipeline_runs"))
-    write(runs, "runs", ["update_date"])
+    # runs that only list pages name are runs like any other
+    runs, run_q = X.run_exports(t("pipeline_runs").unionByName(page_runs, allowMissingColumns=True))
+    tables = {"runs": X.merge_runs(runs, f"{out}/runs")}
     write(run_q, "quarantine_runs")
     acts, act_q = X.activity_exports(t("activity_runs"))
     write(acts, "activities", ["run_date"])
@@ -56,9 +57,9 @@ def nightly_monitoring_refresh(spark: SparkSession, base_dir: str, out_root: str
     write(links, "trigger_links")
 
     state = fold_update_batches(spark, t("run_updates"), f"{out}/run_state", catch_up=True)
-    written["run_state"] = None
+    tables["run_state"] = state.read()
 
-    current = spark.read.parquet(written["runs"]).drop("update_date")
+    current = tables["runs"].drop("update_date")
     activities = spark.read.parquet(written["activities"]).drop("run_date")
     if as_of is None:
         as_of = current.agg(F.max("last_updated")).first()[0]
@@ -73,7 +74,7 @@ def nightly_monitoring_refresh(spark: SparkSession, base_dir: str, out_root: str
     write(shared.drop("_secrets"), "shared_run_history", ["update_date"])
 
     counts = []
-    for name, path in written.items():
-        df = state.read() if path is None else spark.read.parquet(path)
+    tables |= {name: spark.read.parquet(path) for name, path in written.items()}
+    for name, df in tables.items():
         counts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows"))
     return reduce(DataFrame.unionByName, counts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,6 @@ class RunQuery:
     order_by: tuple = ()  # ((column, "ASC"|"DESC"), ...)
     page_size: int | None = None
     continuation: str | None = None
-    extra: dict = field(default_factory=dict)
 
     def filter_tuples(self):
         return [(f.column, f.operator, f.values) if isinstance(f, RunFilter) else tuple(f) for f in self.filters]
@@ -77,9 +76,17 @@ def apply(pipeline_runs: DataFrame, query: RunQuery) -> DataFrame:
 
 def next_token(page: DataFrame, query: RunQuery) -> str | None:
     """Token for the page after ``page`` (None when the page is not full)."""
-    rows = page.orderBy(F.col("position").desc()).limit(1).collect()
-    if not rows or query.page_size is None:
+    if query.page_size is None:
         return None
-    if page.count() < query.page_size:
+    columns = [*dict.fromkeys([*(c for c, _ in query.order_by), "run_id"])]
+    # times leave Spark as microseconds, so the zone of this process plays no part
+    times = {c for c, t in page.dtypes if t == "timestamp" and c in columns}
+    last = F.struct(*[F.unix_micros(c).alias(c) if c in times else F.col(c) for c in columns])
+    row = page.agg(F.count(F.lit(1)).alias("rows"), F.max_by(last, "position").alias("last")).first()
+    if row.rows < query.page_size:
         return None
-    return make_token(query.order_by, rows[0].asDict())
+    point = row.last.asDict()
+    for c in times:
+        if point[c] is not None:
+            point[c] = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=point[c])
+    return make_token(query.order_by, point)

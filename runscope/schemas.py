@@ -65,5 +65,6 @@ TABLES = {
     "artifact_changes": ARTIFACT_CHANGES,
     "api_errors": API_ERRORS,
     "list_pages": LIST_PAGES,
+    "resource_pages": LIST_PAGES,
     "script_imports": SCRIPT_IMPORTS,
 }

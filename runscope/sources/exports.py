@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from runscope.functions import time as TM
 from runscope.functions.rows import hashable_columns
-from runscope.operators.runs import RUN_STATUSES, current_runs, keep_first, trigger_links
+from runscope.operators.runs import ACTIVITY_STATUSES, RUN_STATUSES, current_runs, keep_first, trigger_links
+from runscope.sources.versioned import VersionedTable
 
-ACTIVITY_STATUSES = ("InProgress", "Succeeded", "Failed", "Cancelled", "Skipped")
+def clustered(df: DataFrame, partition_by: list[str], files: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on the partition columns plus a row hash, for a partitioned write.
+
+    Each task then covers a contiguous run of partition values (few files per partition instead
+    of one per task), and a value holding a large share of the rows is split over several tasks.
+    """
+    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(c) for c in partition_by], F.xxhash64(*hashable_columns(df)))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite", files: int | None = None) -> None:
-    """Write a Parquet table; partitioned overwrites replace only the partitions being written.
-
-    Partitioned tables are first range-partitioned on the partition columns plus a row
-    hash: each task then covers a contiguous run of partition values (few files per
-    partition instead of one per task), and a partition value holding a large share of
-    the rows is still split over several tasks.
-    """
+    """Write a Parquet table; partitioned overwrites replace only the partitions being written."""
     if partition_by:
-        n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, *[F.col(c) for c in partition_by], F.xxhash64(*hashable_columns(df)))
-        writer = df.write.mode(mode).partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = clustered(df, partition_by, files).write.mode(mode).partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     else:
         writer = df.write.mode(mode)
     writer.parquet(path)
@@ -38,6 +38,20 @@ def run_exports(pipeline_runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return runs, quarantine
 
 
+def merge_runs(runs: DataFrame, path: str) -> DataFrame:
+    """Merge current runs into the run table at ``path`` and return it, one row per run.
+
+    The table keeps whole versions, so a run that moves to another update day leaves its old
+    partition, and a job that stops midway leaves the last version as it was.
+    """
+    table = VersionedTable(runs.sparkSession, path, ["update_date"])
+    earlier = table.read()
+    if earlier is not None:
+        runs = current_runs(runs.unionByName(earlier.select(*runs.columns)))
+    table.commit(clustered(runs, ["update_date"]), {})
+    return table.read()
+
+
 def activity_exports(activity_runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(one row per activity run id with ``run_date``, quarantined rows with an unknown status).
 

@@ -9,10 +9,11 @@ quarantined with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runscope.functions import json as J
+from runscope.operators.runs import ACTIVITY_STATUSES, keep_first
 
 # Declared record schema of a run list entry: camelCase field, output column, output type.
 RUN_RECORD_FIELDS = (
@@ -80,14 +81,20 @@ def read_page_files(spark, path: str, entity: str) -> DataFrame:
                         F.lit(None).cast("int").alias("page_no"), "fetched_at", "body")
 
 
-def _records_as_text(list_pages: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
+def newest() -> list[Column]:
+    """A record read again later replaces the earlier one; on one page the last one counts."""
+    return [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc(), F.col("place").desc()]
+
+
+def _records_as_text(list_pages: DataFrame, *entities: str) -> tuple[DataFrame, DataFrame]:
     """(one row per record of every good page with the record's JSON text, broken pages with reasons)."""
-    pages = list_pages.where(F.col("entity") == entity).select(
-        "page_id", F.from_json("body", "struct<value: array<string>>").alias("p"), J.parse("body").alias("v"))
+    pages = list_pages.where(F.col("entity").isin(*entities)).select(
+        "page_id", "entity", "fetched_at", F.from_json("body", "struct<value: array<string>>").alias("p"),
+        J.parse("body").alias("v"))
     good = J.array_at("v", "$.value").isNotNull()
     broken = pages.where(~F.coalesce(good, F.lit(False))).select(
         "page_id", F.when(F.col("v").isNull(), "body is not valid JSON").otherwise("no value array").alias("reason"))
-    recs = pages.where(good).select("page_id", F.explode("p.value").alias("record"))
+    recs = pages.where(good).select("page_id", "entity", "fetched_at", F.posexplode("p.value").alias("place", "record"))
     return recs, broken
 
 
@@ -95,26 +102,21 @@ def _records_as_text(list_pages: DataFrame, entity: str) -> tuple[DataFrame, Dat
 ARTIFACT_RECORD = "struct<id: string, name: string, type: string, properties: string, etag: string>"
 
 
-def parse_artifact_pages(list_pages: DataFrame, kind: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(artifacts of ``kind``, broken pages, invalid records) from list responses of that kind.
+def parse_artifact_pages(list_pages: DataFrame, *kinds: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(artifacts of ``kinds``, broken pages, invalid records) from list responses of those kinds.
 
-    A record is valid when id and name are non-empty strings and properties is a JSON object.
+    A record is valid when name is a non-empty string and properties is a JSON object. Each kind
+    and name gives one row, the record from the newest page.
     """
-    recs, broken = _records_as_text(list_pages, kind)
-    typed = recs.select("page_id", F.from_json("record", ARTIFACT_RECORD).alias("a"), J.parse("record").alias("r"))
+    recs, broken = _records_as_text(list_pages, *kinds)
+    typed = recs.withColumn("a", F.from_json("record", ARTIFACT_RECORD)).withColumn("r", J.parse("record"))
     checks = F.array_compact(F.array(
-        F.when(F.coalesce(J.string_at("r", "$.id"), F.lit("")) == "", F.lit("missing id")),
         F.when(F.coalesce(J.string_at("r", "$.name"), F.lit("")) == "", F.lit("missing name")),
         F.when(~J.is_object(J.at("r", "$.properties")), F.lit("properties are not a JSON object"))))
-    typed = typed.withColumn("problems", checks)
-    invalid = typed.where(F.size("problems") > 0).select(
-        "page_id", F.col("a.id").alias("id"), F.array_join("problems", "; ").alias("reason"))
-    artifacts = (typed.where(F.size("problems") == 0)
-                 .select(F.col("a.id").alias("id"), F.lit(kind).alias("kind"), F.col("a.name").alias("name"),
-                         F.col("a.type").alias("type"), F.col("a.properties").alias("properties"),
-                         F.col("a.etag").alias("etag"))
-                 .dropDuplicates(["id"]))
-    return artifacts, broken, invalid
+    typed = typed.select("page_id", "fetched_at", "place", F.col("entity").alias("kind"), "a.*", checks.alias("problems"))
+    invalid = typed.where(F.size("problems") > 0).select("page_id", "id", F.array_join("problems", "; ").alias("reason"))
+    artifacts = keep_first(typed.where(F.size("problems") == 0), ["kind", "name"], newest())
+    return artifacts.select("id", "kind", "name", "type", "properties", "etag"), broken, invalid
 
 
 # Declared record schema of an activity run list entry: camelCase field, output column, type.
@@ -134,15 +136,18 @@ ACTIVITY_RECORD_FIELDS = (
     ("error", "error", "json"),
 )
 
-ACTIVITY_REQUIRED = ("pipelineRunId", "activityName", "activityType", "activityRunId", "status")
+ACTIVITY_REQUIRED = ("pipelineRunId", "pipelineName", "activityName", "activityType", "activityRunId", "status")
 
 
 def parse_activity_pages(list_pages: DataFrame, entity: str = "activityRuns") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(typed activity runs, broken pages, invalid records); input, output and error stay JSON text."""
+    """(typed activity runs, broken pages, invalid records); input, output and error stay JSON text.
+
+    Each activity run gives one row, the valid record from the newest page.
+    """
     recs, broken = _records_as_text(list_pages, entity)
     text_fields = [f for f, _, t in ACTIVITY_RECORD_FIELDS if t == "json"]
     raw = F.from_json("record", "struct<" + ", ".join(f"{f}: string" for f in text_fields) + ">")
-    typed = recs.select("page_id", J.parse("record").alias("r"), raw.alias("raw"))
+    typed = recs.select("page_id", "fetched_at", "place", J.parse("record").alias("r"), raw.alias("raw"))
     cols = [(F.col(f"raw.{src}") if t == "json" else _field(F.col("r"), src, t)).alias(dst)
             for src, dst, t in ACTIVITY_RECORD_FIELDS]
     dur = J.at("r", "$.durationInMs")
@@ -150,8 +155,11 @@ def parse_activity_pages(list_pages: DataFrame, entity: str = "activityRuns") ->
               for f in ACTIVITY_REQUIRED]
     checks.append(F.when(~(dur.isNull() | F.is_variant_null(dur) | (F.schema_of_variant(dur) == "BIGINT")),
                          F.lit("durationInMs is not an integer")))
-    typed = typed.select("page_id", *cols, F.array_compact(F.array(*checks)).alias("problems"))
+    status = J.string_at("r", "$.status")
+    checks.append(F.when((status != "") & ~status.isin(*ACTIVITY_STATUSES), F.lit("unknown status")))
+    typed = typed.select("page_id", "fetched_at", "place", *cols, F.array_compact(F.array(*checks)).alias("problems"))
     invalid = typed.where(F.size("problems") > 0).select("page_id", "activity_run_id",
                                                          F.array_join("problems", "; ").alias("reason"))
-    acts = typed.where(F.size("problems") == 0).select(*[dst for _, dst, _ in ACTIVITY_RECORD_FIELDS]).distinct()
+    acts = keep_first(typed.where(F.size("problems") == 0), ["activity_run_id"], newest()) \
+        .select(*[dst for _, dst, _ in ACTIVITY_RECORD_FIELDS])
     return acts, broken, invalid

@@ -56,11 +56,14 @@ def start_run_state(updates: DataFrame, tables: StreamTables, available_now: boo
     After each batch three sinks are current: ``state`` (every run, with ``is_active``),
     ``active`` (runs queued, running or cancelling; finished runs leave it) and ``stuck``
     (active runs idle for more than ``stuck_hours`` of event time before the newest update seen).
+    The runs that a batch touched are appended to ``changed`` with their state after it.
     """
     spark = updates.sparkSession
     state_t = tables.table(spark, "state")
     active_t = tables.table(spark, "active")
     stuck_t = tables.table(spark, "stuck")
+    changed_path = f"{tables.root}/changed"
+    _create(spark, changed_path, CHANGED)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # each sink records its own progress, so a batch replayed after a crash finishes
@@ -69,6 +72,9 @@ def start_run_state(updates: DataFrame, tables: StreamTables, available_now: boo
             merged = merge_state(state_t.read(), batch.dropDuplicates(["seq"]), STATE_COLUMNS)
             state_t.commit(merged, {"batch_id": batch_id})
         current = state_t.read()
+        touched = current.join(batch.select("run_id").distinct(), "run_id", "left_semi")
+        _write_part(touched.select("run_id", "pipeline_name", "status", "last_updated", "seq", "is_active"),
+                    changed_path, batch_id)
         if not _already_applied(active_t, batch_id):
             active_t.commit(current.where(F.col("is_active")), {"batch_id": batch_id})
         if not _already_applied(stuck_t, batch_id):
@@ -84,6 +90,41 @@ def start_run_state(updates: DataFrame, tables: StreamTables, available_now: boo
     return _start(updates, tables, handle, available_now)
 
 
+def read_changed_runs(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """The runs that each micro-batch changed, with their state after it."""
+    return _read_parts(spark, f"{tables.root}/changed", CHANGED)
+
+
+# --- tables that grow by one part per micro-batch --------------------------------------------------
+
+# Declared, so that a table that no batch has written rows to yet reads as empty.
+ALERTS = "run_id string, pipeline_name string, failed_at timestamp, message string, seq long"
+CHANGED = ("run_id string, pipeline_name string, status string, last_updated timestamp, seq long, is_active boolean")
+COUNTED = ("run_id string, status string, duration_ms long, last_updated timestamp, seq long, "
+           "window_start timestamp, window_end timestamp")
+PROGRESS = "max_event timestamp"
+CLOSED = ("window_start timestamp, window_end timestamp, total_runs long, successful_runs long, failed_runs long, "
+          "dur_sum long, dur_n long")
+
+
+def _create(spark: SparkSession, path: str, schema: str) -> None:
+    """Make the table's folder if it isn't there; existing parts stay."""
+    empty = spark.createDataFrame([], f"{schema}, batch_id long")
+    empty.write.mode("append").partitionBy("batch_id").parquet(path)
+
+
+def _read_parts(spark: SparkSession, path: str, schema: str, before_batch: int | None = None) -> DataFrame:
+    """The table's rows, or those that earlier batches wrote."""
+    rows = spark.read.schema(f"{schema}, batch_id long").parquet(path)
+    return (rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)).drop("batch_id")
+
+
+def _write_part(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's rows into its own partition; a replayed batch rewrites the same partition."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
 # --- failure alerts ----------------------------------------------------------------------------
 
 def start_failure_alerts(updates: DataFrame, tables: StreamTables, available_now: bool = True) -> StreamingQuery:
@@ -94,45 +135,24 @@ def start_failure_alerts(updates: DataFrame, tables: StreamTables, available_now
     """
     spark = updates.sparkSession
     path = f"{tables.root}/alerts"
+    _create(spark, path, ALERTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         failed = batch.where(F.col("status") == "Failed")
         first = keep_first(failed, ["run_id"], [F.col("seq").asc()]).select(
             "run_id", "pipeline_name", F.col("last_updated").alias("failed_at"), "message", "seq")
-        try:
-            earlier = spark.read.parquet(path).where(F.col("batch_id") < batch_id).select("run_id")
-            first = first.join(earlier, "run_id", "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        (first.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+        earlier = _read_parts(spark, path, ALERTS, batch_id).select("run_id")
+        _write_part(first.join(earlier, "run_id", "left_anti"), path, batch_id)
 
     return _start(updates, tables, handle, available_now)
 
 
 def read_alerts(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return spark.read.parquet(f"{tables.root}/alerts").drop("batch_id")
+    return _read_parts(spark, f"{tables.root}/alerts", ALERTS)
 
 
 # --- windowed metrics --------------------------------------------------------------------------
 
-def _read_parts(spark: SparkSession, path: str, before_batch: int) -> DataFrame | None:
-    """Rows of an append-once table (partitioned by batch_id) written by earlier batches."""
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") < before_batch)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
-def _write_part(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's rows into its own partition; a replayed batch rewrites the same partition."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
-
 def start_run_metrics(updates: DataFrame, tables: StreamTables, available_now: bool = True,
                       lateness_hours: float = 96) -> StreamingQuery:
     """Run measures per UTC day of each run's final update, each run counted once, exactly once.
@@ -149,33 +169,28 @@ def start_run_metrics(updates: DataFrame, tables: StreamTables, available_now: b
     closed_path = f"{tables.root}/closed_windows"
     late = F.expr(f"INTERVAL {int(lateness_hours * 3600)} SECONDS")
 
+    for path, schema in ((counted_path, COUNTED), (progress_path, PROGRESS), (closed_path, CLOSED)):
+        _create(spark, path, schema)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier_progress = _read_parts(spark, progress_path, batch_id)
-        seen = None if earlier_progress is None else earlier_progress.agg(F.max("max_event")).scalar()
+        # before any earlier batch the newest event time is NULL and nothing is late
+        seen = _read_parts(spark, progress_path, PROGRESS, batch_id).agg(F.max("max_event")).first()[0]
         finals = keep_first(batch.where(F.col("status").isin(*FINAL_STATUSES)), ["run_id"], [F.col("seq").asc()])
         if seen is not None:
-            # before any earlier batch the newest event time is NULL and nothing is late
-            finals = finals.where(seen.isNull() | (F.col("last_updated") >= seen - late))
-        earlier = _read_parts(spark, counted_path, batch_id)
-        if earlier is not None:
-            finals = finals.join(earlier.select("run_id"), "run_id", "left_anti")
+            finals = finals.where(F.col("last_updated") >= F.lit(seen) - late)
+        finals = finals.join(_read_parts(spark, counted_path, COUNTED, batch_id).select("run_id"), "run_id", "left_anti")
         day = TM.utc_day("last_updated")
         counted = finals.select("run_id", "status", "duration_ms", "last_updated", "seq",
                                 TM.day_start(day).alias("window_start"),
                                 TM.day_start(F.date_add(day, 1)).alias("window_end"))
         _write_part(counted, counted_path, batch_id)
-        newest = batch.agg(F.max("last_updated").alias("m"))
-        if seen is not None:
-            newest = newest.select(F.greatest("m", seen).alias("m"))
-        _write_part(newest.select(F.col("m").alias("max_event")), progress_path, batch_id)
-        windows = _windows(spark.read.parquet(counted_path).where(F.col("batch_id") <= batch_id))
-        watermark = (spark.read.parquet(progress_path).where(F.col("batch_id") <= batch_id)
-                     .agg(F.max("max_event")).scalar() - late)
+        newest = batch.agg(F.greatest(F.max("last_updated"), F.lit(seen).cast("timestamp")).alias("max_event"))
+        _write_part(newest, progress_path, batch_id)
+        windows = _windows(_read_parts(spark, counted_path, COUNTED, batch_id + 1))
+        watermark = _read_parts(spark, progress_path, PROGRESS, batch_id + 1).agg(F.max("max_event")).scalar() - late
         closed = windows.where(F.col("window_end") <= watermark)
-        appended = _read_parts(spark, closed_path, batch_id)
-        if appended is not None:
-            closed = closed.join(appended.select("window_start"), "window_start", "left_anti")
-        _write_part(closed, closed_path, batch_id)
+        appended = _read_parts(spark, closed_path, CLOSED, batch_id).select("window_start")
+        _write_part(closed.join(appended, "window_start", "left_anti"), closed_path, batch_id)
 
     return _start(updates, tables, handle, available_now)
 
@@ -199,12 +214,12 @@ def _measures(w: DataFrame) -> DataFrame:
 
 def read_run_metrics(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Every window seen so far, with its current measures."""
-    return _measures(_windows(spark.read.parquet(f"{tables.root}/counted")))
+    return _measures(_windows(_read_parts(spark, f"{tables.root}/counted", COUNTED)))
 
 
 def read_closed_windows(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Windows appended as final, each exactly once."""
-    return _measures(spark.read.parquet(f"{tables.root}/closed_windows").drop("batch_id"))
+    return _measures(_read_parts(spark, f"{tables.root}/closed_windows", CLOSED))
 
 
 # --- catalog -----------------------------------------------------------------------------------
