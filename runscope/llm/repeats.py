@@ -93,13 +93,14 @@ def chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", reach: i
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                      min_words: int = 30, reach: int = 3) -> DataFrame:
+                      min_words: int = 25, reach: int = 3) -> DataFrame:
     """Passages of a document that an earlier document (by id) has as well.
 
     Returns ``doc_id``, ``text_crc32``, ``start``, ``end`` (character offsets, end exclusive),
     ``n_words`` and ``first_doc_id``, the smallest id that has a chunk of the passage. A passage is a
-    run of chunks that all occur in a document of smaller id; its partial chunks at both ends, a few
-    words each, are not counted, so ``min_words`` of 30 finds repeats of 50 words and more.
+    run of chunks that all occur in a document of smaller id. The partial chunks at its two ends, some
+    5 to 12 words each, are not counted, so ``min_words`` of 25 finds repeats of more than 50 words.
+    A stretch of one word over and over has no cuts inside and is found only as a whole.
 
     The smallest id keeps its text, repeats inside one document included. Rows of equal id count as
     one document; so do rows without an id, which come last. Null and empty texts, and an empty

@@ -54,10 +54,10 @@ def test_repeated_passages_are_found_wherever_they_lie_and_cut_out(spark):
     rows = found.collect()
     assert sorted((r.doc_id, r.first_doc_id) for r in rows) == [(9, 4), (15, 4)]
     for r in rows:
-        assert " ".join(texts[r.doc_id][r.start:r.end].split()) in passage and r.n_words >= 30
+        assert " ".join(texts[r.doc_id][r.start:r.end].split()) in passage and r.n_words >= 25
     cut = {r.doc_id: r.text for r in repeats.without_passages(docs, found).collect()}
     assert all(cut[i] == t for i, t in enumerate(texts) if i not in (9, 15))
-    assert len(cut[15].split()) < len(texts[15].split()) - 30
+    assert len(cut[15].split()) < len(texts[15].split()) - 25
 
 
 def test_repeated_passages_of_odd_rows(spark):
