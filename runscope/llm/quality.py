@@ -78,7 +78,8 @@ class Model:
         return np.hstack([waves * np.sqrt(2 / len(self.phase)), np.ones((len(stats), 1))])
 
     def raw(self, stats: np.ndarray) -> np.ndarray:
-        return self.features(stats) @ self.weights
+        parts = [self.features(stats[i:i + 1000]) @ self.weights for i in range(0, len(stats), 1000)]
+        return np.concatenate(parts) if parts else np.zeros(0)
 
     def score(self, stats: np.ndarray) -> np.ndarray:
         return np.interp(self.raw(stats), self.steps, self.levels)
