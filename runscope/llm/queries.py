@@ -71,10 +71,8 @@ def conversation_perspectives(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's log10 probability under a backoff model learned from four fifths of the ids."""
-    docs = read(spark, base_dir, "documents")
-    model = katz.Katz(docs.where(remainder() != 1))
-    return model.score(docs).select("doc_id", (remainder() == 1).alias("held_out"), "n_tokens", "n_known",
-                                    F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    scored = katz.score(read(spark, base_dir, "documents"), learn=remainder() != 1)
+    return scored.select("doc_id", (remainder() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

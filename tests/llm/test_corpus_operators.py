@@ -333,44 +333,56 @@ def test_each_participant_is_the_assistant_once(spark):
 
 # --- backoff model
 
-def test_backoff_probabilities_sum_to_one_and_scores_follow_them(spark):
-    texts = [prose(i, 60, size=12) for i in range(30)]
-    training, words = docs_of(spark, texts), sorted({w for t in texts for w in t.split()})
-    model = katz.Katz(training)
-    counts = Counter(w for t in texts for w in [*t.split(), None])
-    context = words[0]
-    texts = [None, "", context, context.upper(), *[f"{context} {w}" for w in [*words, "unseenword"]]]
-    scored = {r.doc_id: r for r in model.score(docs_of(spark, texts)).collect()}
-    backoff = {r.context: r.backoff for r in model.contexts.collect()}
-    table = {(r.context, r.word): r.gain for r in model.values.collect()}
-    alone = {w: 10 ** gain / backoff.get(w, 1) for (c, w), gain in table.items() if c == katz.ALONE}
-    for h in (hash_of(context), hash_of(words[-1]), katz.START):
-        total = sum(p * backoff[h] * 10 ** table.get((h, w), 0) for w, p in alone.items())
-        assert total + model.unseen * backoff[h] == pytest.approx(1, abs=1e-9)
-    # an unseen word and the end after it, found token by token
-    start, first = hash_of(context), alone[hash_of(context)] * backoff[katz.START] * 10 ** table.get((katz.START, hash_of(context)), 0)
-    want = math.log10(first) + math.log10(backoff[start] * model.unseen) + math.log10(alone[katz.END])
-    assert scored[len(texts) - 1].score == pytest.approx(want)
-    n, v = sum(counts.values()), len(counts)
-    for i, text in enumerate(texts):
-        tokens = [*(text or "").lower().split(), None]
-        assert (scored[i].n_tokens, scored[i].n_known) == (len(tokens), sum(t in counts for t in tokens))
-        assert scored[i].base_score == pytest.approx(sum(math.log10((counts[t] + 0.5) / (n + 0.5 * (v + 1))) for t in tokens))
-    assert scored[0].score == scored[1].score and scored[2].score == scored[3].score
-
-
-def hash_of(word: str) -> int:
-    import pyarrow as pa
-    from runscope.llm.words import find_words, slices
-    return int(find_words(next(slices(pa.array([word])))[1]).hashes.view(np.int64)[0])
+def plain_backoff(texts: list[str]):
+    """The model over pairs, stated word by word: probabilities of a word alone and after a context."""
+    lines = [["<s>", *t.lower().split(), "</s>"] for t in texts]
+    words, pairs = Counter(w for t in lines for w in t[1:]), Counter(p for t in lines for p in zip(t, t[1:]))
+    of = Counter(c for t in lines for c in t[:-1])
+
+    def shares(counts):
+        types = Counter(counts.values())
+        factors = katz.discounts([types[r] for r in range(katz.DISCOUNTED + 2)])
+        return {k: n * (factors[n] if n <= katz.DISCOUNTED else 1) for k, n in counts.items()}
+
+    p = {w: x / sum(words.values()) for w, x in shares(words).items()}
+    kept = {(c, w): x / (of[c] + katz.SPARE) for (c, w), x in shares(pairs).items()}
+    unseen = 1 - sum(p.values())
+
+    def after(context, word):
+        if (context, word) in kept:
+            return kept[context, word]
+        left = 1 - sum(x for (c, _), x in kept.items() if c == context)
+        return p.get(word, unseen) * left / (1 - sum(p[w] for c, w in kept if c == context))
+
+    return words, after
+
+
+@pytest.mark.parametrize("block", [katz.BLOCK, 100])
+def test_backoff_scores_are_those_of_a_plain_model_that_sums_to_one(spark, monkeypatch, block):
+    monkeypatch.setattr(katz, "BLOCK", block)
+    texts = [prose(i, 60, size=12) for i in range(30)] + ["rare " + prose(99, 3, size=12)]
+    words, after = plain_backoff(texts)
+    for context in ("<s>", "rare", texts[0].split()[0], "neverseen"):
+        assert sum(after(context, w) for w in [*words, "unseenword"]) == pytest.approx(1, abs=1e-9)
+    held = ["", "unseenword", f"{texts[3]} unseenword RARE {texts[4]}", prose(50, 80, size=14), "rare rare"]
+    docs = docs_of(spark, [*texts, None, *held]).coalesce(2)
+    scored = {r.doc_id: r for r in katz.score(docs, F.col("doc_id") < len(texts)).collect()}
+    n, v = sum(words.values()), len(words)
+    for i, text in enumerate([*texts, None, *held]):
+        tokens = [*(text or "").lower().split(), "</s>"]
+        row = scored[i]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(t in words for t in tokens), n)
+        assert row.base_score == pytest.approx(sum(math.log10((words[t] + 0.5) / (n + 0.5 * (v + 1))) for t in tokens))
+        assert row.score == pytest.approx(sum(math.log10(after(c, w)) for c, w in zip(["<s>", *tokens], tokens)))
 
 
 def test_backoff_scores_of_odd_rows(spark):
     docs = docs_of(spark, ODD)
-    rows = katz.Katz(docs).score(docs).collect()
+    rows = katz.score(docs, F.lit(True)).collect()
     assert Counter(r.doc_id for r in rows) == Counter(i for i, _ in ODD) and all(r.score < 0 for r in rows)
-    none = katz.Katz(docs.limit(0))
-    assert none.tokens == 0 and none.score(docs).count() == len(ODD) and none.score(docs.limit(0)).count() == 0
+    none = katz.score(docs, F.lit(None).cast("boolean")).collect()
+    assert len(none) == len(ODD) and {r.train_tokens for r in none} == {0}
+    assert katz.score(docs.limit(0), F.lit(True)).count() == 0
 
 
 # --- quality
