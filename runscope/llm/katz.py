@@ -7,7 +7,7 @@ a backoff weight that makes the probabilities of all words sum to exactly 1. Wor
 training count as one more word.
 
 Most pairs of a corpus occur once, so a row for each would outweigh the texts. Documents therefore
-travel in blocks of about two million tokens. Each block sends the hash of every distinct word and pair
+travel in blocks of about one million tokens. Each block sends the hash of every distinct word and pair
 once, sorted and packed, to the partition of the count table that holds that range of hashes, and gets
 the corpus-wide counts back in the same order. A block then evaluates its tokens one by one: the pair's
 own probability, or else the word's, to which the context's weight is added from the table of contexts.
@@ -30,7 +30,7 @@ from runscope.llm.words import STEP, find_words, mix, slices
 START, END = 1, 2          # tokens beside the hashes of words
 DISCOUNTED = 5             # counts up to this are discounted
 SPARE = 0.05               # added to each context's count, so that contexts without discounts leave room too
-BLOCK = 1 << 21            # tokens of a block, unless one slice of text has more
+BLOCK = 1 << 20            # tokens of a block, unless one slice of text has more
 RANGES = 1 << 10           # ranges of hashes in the count table, at least
 RANGE = 1 << 21            # tokens for each range in large corpora
 
