@@ -730,6 +730,65 @@ levels AS (SELECT pipeline_name, day, sum(d) OVER (PARTITION BY pipeline_name, d
            FROM events)
 SELECT pipeline_name, day, CAST(max(level) AS BIGINT) AS peak FROM levels GROUP BY 1, 2"""
 
+ACTIVITY_RETRY_EFFECT = """WITH a AS (
+  SELECT DISTINCT attempt_id, activity_run_id, pipeline_name, activity_name, status,
+    coalesce(CASE WHEN json_valid(extra) THEN TRY_CAST(extra ->> '$.retryAttempt' AS BIGINT) END, 0) AS number
+  FROM activity_attempts),
+f AS (SELECT *, EXISTS (SELECT 1 FROM a b WHERE b.activity_run_id = a.activity_run_id AND b.status = 'Succeeded'
+                        AND b.number > a.number) AS recovered
+      FROM a WHERE status = 'Failed')
+SELECT pipeline_name, activity_name, count(*) AS failed_attempts, count(*) FILTER (WHERE recovered) AS recovered_attempts,
+  count(*) FILTER (WHERE recovered) / count(*) * 100 AS recovery_rate
+FROM f GROUP BY ALL"""
+
+COPY_VOLUME_BY_DATASET = f"""WITH {UNIQUE_ACTIVITIES},
+c AS (SELECT activity_run_start, CASE WHEN json_valid(input) THEN input::JSON END AS i, CASE WHEN json_valid(output) THEN output::JSON END AS o
+      FROM acts WHERE activity_type = 'Copy' AND status = 'Succeeded')
+SELECT {_utc_day('activity_run_start')} AS day,
+  CASE WHEN json_type(i, '$.source.dataset') = 'VARCHAR' THEN i ->> '$.source.dataset' END AS source_dataset,
+  CASE WHEN json_type(i, '$.sink.dataset') = 'VARCHAR' THEN i ->> '$.sink.dataset' END AS sink_dataset,
+  count(*) AS copies,
+  CAST(sum(CASE WHEN json_type(o, '$.rowsCopied') IN ('UBIGINT', 'BIGINT') THEN CAST(o ->> '$.rowsCopied' AS BIGINT) ELSE 0 END) AS BIGINT) AS rows_copied,
+  CAST(sum(CASE WHEN json_type(o, '$.dataRead') IN ('UBIGINT', 'BIGINT') THEN CAST(o ->> '$.dataRead' AS BIGINT) ELSE 0 END) AS BIGINT) AS bytes_read
+FROM c GROUP BY 1, 2, 3"""
+
+LINKED_SERVICE_INCIDENTS = f"""WITH {UNIQUE_ACTIVITIES},
+f AS (SELECT *, activity_run_end - lag(activity_run_end) OVER w > INTERVAL 1 HOUR AS apart FROM acts
+      WHERE status = 'Failed' AND linked_service_name IS NOT NULL AND activity_run_end IS NOT NULL
+      WINDOW w AS (PARTITION BY linked_service_name ORDER BY activity_run_end, activity_run_id)),
+g AS (SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY linked_service_name ORDER BY activity_run_end) AS incident FROM f)
+SELECT linked_service_name, min(activity_run_end) AS incident_start, max(activity_run_end) AS incident_end, count(*) AS failures,
+  count(DISTINCT pipeline_run_id) AS runs, count(DISTINCT pipeline_name) AS pipelines
+FROM g GROUP BY linked_service_name, incident"""
+
+FAILURE_STREAKS_BY_DAY = f"""WITH {CURRENT_RUNS},
+r AS (SELECT *, count(*) FILTER (WHERE status <> 'Failed') OVER (PARTITION BY pipeline_name ORDER BY run_start, run_id) AS island
+      FROM cur WHERE run_start IS NOT NULL),
+s AS (SELECT *, count(*) FILTER (WHERE status = 'Failed') OVER (PARTITION BY pipeline_name, island ORDER BY run_start, run_id) AS streak FROM r)
+SELECT pipeline_name, {_utc_day('run_start')} AS day, max(CASE WHEN status = 'Failed' THEN streak ELSE 0 END) AS longest_streak
+FROM s GROUP BY 1, 2"""
+
+DEFINITION_CHANGE_IMPACT = f"""WITH {CURRENT_RUNS},
+v AS (SELECT DISTINCT version_id, name, saved_at, deleted FROM artifact_versions WHERE kind = 'pipelines'),
+m AS (SELECT run_id, status, arg_max(v, (saved_at, version_id)) AS v
+      FROM cur JOIN v ON v.name = cur.pipeline_name AND v.saved_at <= cur.run_start GROUP BY run_id, status),
+r AS (SELECT v.version_id AS version_id, v.name AS pipeline_name, v.saved_at AS saved_at, count(*) AS total_runs,
+        count(*) FILTER (WHERE status = 'Failed') AS failed_runs, count(*) FILTER (WHERE status = 'Succeeded') / count(*) * 100 AS success_rate
+      FROM m WHERE NOT v.deleted GROUP BY 1, 2, 3)
+SELECT *, lag(success_rate) OVER (PARTITION BY pipeline_name ORDER BY saved_at, version_id) AS previous_success_rate FROM r"""
+
+SHARE_ACTIVITY_HISTORY = """WITH d AS (
+  SELECT name, unnest(CAST(properties::JSON -> '$.activities' AS JSON[])) AS a
+  FROM artifact_versions WHERE kind = 'pipelines' AND json_valid(properties)),
+s AS (SELECT name, a ->> '$.name' AS activity, bool_or((a -> '$.policy.secureInput')::VARCHAR = 'true') AS hide_input,
+        bool_or((a -> '$.policy.secureOutput')::VARCHAR = 'true') AS hide_output FROM d GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY activity_run_id ORDER BY activity_run_end DESC NULLS LAST, duration_ms DESC NULLS LAST) AS rn
+      FROM activity_runs)
+SELECT activity_run_id, pipeline_run_id, pipeline_name, activity_name, activity_type, status, activity_run_start, activity_run_end, duration_ms,
+  CASE WHEN hide_input THEN '[hidden]' ELSE input END AS input, CASE WHEN hide_output THEN '[hidden]' ELSE output END AS output
+FROM r LEFT JOIN s ON s.name = pipeline_name AND s.activity = activity_name WHERE rn = 1"""
+
+
 _BY_QUERY = {
     "run_metrics": RUN_METRICS,
     "run_metrics_by_name": RUN_METRICS_BY_NAME,
@@ -809,6 +868,12 @@ _BY_QUERY = {
     "downstream_activities": DOWNSTREAM_ACTIVITIES,
     "dependency_cycles": DEPENDENCY_CYCLES,
     "activity_dependency_depth": ACTIVITY_DEPENDENCY_DEPTH,
+    "activity_retry_effect": ACTIVITY_RETRY_EFFECT,
+    "copy_volume_by_dataset": COPY_VOLUME_BY_DATASET,
+    "linked_service_incidents": LINKED_SERVICE_INCIDENTS,
+    "failure_streaks_by_day": FAILURE_STREAKS_BY_DAY,
+    "definition_change_impact": DEFINITION_CHANGE_IMPACT,
+    "share_activity_history": SHARE_ACTIVITY_HISTORY,
     # stream results equal their batch counterparts on the same table
     "merge_run_updates": None,
     "stream_run_state": None,

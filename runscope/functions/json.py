@@ -55,6 +55,18 @@ def nonempty_string_at(v, path: str) -> Column:
     return F.nullif(string_at(v, path), F.lit(""))
 
 
+def integer_at(v, path: str) -> Column:
+    """The value at ``path`` when it is a JSON integer, else NULL."""
+    node = at(v, path)
+    return F.when(F.schema_of_variant(node) == "BIGINT", F.try_variant_get(node, "$", "bigint"))
+
+
+def is_true_at(v, path: str) -> Column:
+    """Whether the value at ``path`` is the JSON value true; false when absent."""
+    node = at(v, path)
+    return F.coalesce(F.when(F.schema_of_variant(node) == "BOOLEAN", F.try_variant_get(node, "$", "boolean")), F.lit(False))
+
+
 def text_at(v, path: str) -> Column:
     """The value at ``path`` as text: strings unquoted, other values as compact JSON; JSON null is NULL."""
     node = at(v, path)

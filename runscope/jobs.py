@@ -19,9 +19,11 @@ from runscope.operators import changelog as CL
 from runscope.operators import diagnostics as D
 from runscope.operators import errors as E
 from runscope.operators import graph as G
+from runscope.operators import incidents as I
 from runscope.operators import metrics as M
 from runscope.operators import quality as Q
 from runscope.operators import runs as R
+from runscope.operators import versions as V
 from runscope.plans import run_query as RQ
 from runscope.sources import exports as X
 from runscope.sources import pages as P
@@ -187,6 +189,47 @@ def share_run_history(spark, base_dir, secret_keys=Q.SECRET_KEYS):
                                             "duration_ms", "last_updated", "message", "parameters")
 
 
+def share_activity_history(spark, base_dir):
+    """Publish activity runs without the inputs and outputs that pipeline definitions declare secure."""
+    shared = V.shareable_activities(_t(spark, base_dir, "activity_runs"), _t(spark, base_dir, "artifact_versions"))
+    out = S.fresh_dir(spark, "share_activity_history")
+    X.write_table(shared, out)
+    return spark.read.schema(shared.schema).parquet(out)
+
+
+# --- saved versions and incidents ---------------------------------------------------------------
+
+def catalog_diff(spark, base_dir, before="2026-04-01 00:00:00", after=AS_OF):
+    """Artifacts added, removed and changed between two times."""
+    return V.catalog_diff(_t(spark, base_dir, "artifact_versions"), before, after)
+
+
+def definition_change_impact(spark, base_dir):
+    """Success rate of each pipeline version's runs, next to that of the version before it."""
+    return V.definition_change_impact(_t(spark, base_dir, "artifact_versions"), _t(spark, base_dir, "pipeline_runs"),
+                                      _current(spark, base_dir, "pipeline_name", "run_start"))
+
+
+def linked_service_incidents(spark, base_dir, gap_hours=1):
+    """Failures that follow each other closely on one linked service, grouped into incidents."""
+    return I.linked_service_incidents(_t(spark, base_dir, "activity_runs"), gap_hours)
+
+
+def activity_retry_effect(spark, base_dir):
+    """Failed attempts per activity and how many of them a retry made good."""
+    return I.activity_retry_effect(_t(spark, base_dir, "activity_attempts"))
+
+
+def copy_volume_by_dataset(spark, base_dir):
+    """Rows and bytes copied per UTC day, source and sink dataset."""
+    return I.copy_volume_by_dataset(_t(spark, base_dir, "activity_runs"))
+
+
+def failure_streaks_by_day(spark, base_dir):
+    """Longest streak of consecutive failed runs per pipeline and UTC day."""
+    return M.failure_streaks_by_day(_current(spark, base_dir, "pipeline_name", "run_start"))
+
+
 # --- diagnostics --------------------------------------------------------------------------------
 
 def failure_drilldown(spark, base_dir, as_of=AS_OF, hours=24):
@@ -289,6 +332,17 @@ def ingest_run_pages(spark, base_dir):
     return spark.read.parquet(f"{out}/runs")
 
 
+def unify_run_history(spark, base_dir):
+    """Write one current record per run from exports, the change log and list pages; quarantine what is broken."""
+    runs, broken, invalid = P.parse_run_pages(_t(spark, base_dir, "list_pages"))
+    unified = CL.unify_run_history(_t(spark, base_dir, "pipeline_runs"), _t(spark, base_dir, "run_updates"), runs)
+    out = S.fresh_dir(spark, "unify_run_history")
+    X.write_table(broken, f"{out}/quarantine_pages")
+    X.write_table(invalid, f"{out}/quarantine_records")
+    X.write_table(unified, f"{out}/runs")
+    return spark.read.schema(unified.schema).parquet(f"{out}/runs")
+
+
 def ingest_activity_pages(spark, base_dir):
     """Parse activity run list pages, quarantine what is broken, and write one typed row per activity run."""
     activities, broken, invalid = P.parse_activity_pages(_t(spark, base_dir, "resource_pages"))

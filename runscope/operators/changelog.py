@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runscope.functions import time as TM
-from runscope.operators.runs import ACTIVE_STATUSES, FINAL_STATUSES, is_active, keep_first
+from runscope.operators.runs import FINAL_STATUSES, is_active, keep_first
 
 
 def unique_updates(run_updates: DataFrame) -> DataFrame:
@@ -80,4 +80,22 @@ def merge_state(state: DataFrame | None, updates: DataFrame, columns: list[str])
     return untouched.unionByName(changed).withColumn("is_active", is_active())
 
 
-ACTIVE = ACTIVE_STATUSES
+UNIFIED = ["run_id", "pipeline_name", "status", "run_start", "run_end", "duration_ms", "last_updated"]
+
+
+def unify_run_history(exports: DataFrame, updates: DataFrame, pages: DataFrame) -> DataFrame:
+    """One current record per run over three sources, with the sources that hold it and whether they agree.
+
+    The newest record wins, whichever source it is from; among equally new ones a final status,
+    then the longest duration.
+    """
+    order = [F.col("last_updated").desc_nulls_last(), F.col("status").isin(*FINAL_STATUSES).desc_nulls_last(),
+             *[F.col(c).desc_nulls_last() for c in ("duration_ms", "run_start", "run_end")], F.col("status"), F.col("pipeline_name")]
+    sources = {"in_exports": exports, "in_updates": updates, "in_pages": pages}
+    rows = [df.select(*UNIFIED, F.lit(name).alias("source")) for name, df in sources.items()]
+    each = keep_first(rows[0].unionByName(rows[1]).unionByName(rows[2]), ["run_id", "source"], order)
+    run = Window.partitionBy("run_id")
+    return (each.withColumns({name: F.max(F.col("source") == name).over(run) for name in sources}
+                             | {"agreed": F.min("status").over(run) == F.max("status").over(run),
+                                "_first": F.row_number().over(run.orderBy(*order))})
+            .where("_first = 1").select(*UNIFIED, *sources, "agreed"))

@@ -178,8 +178,8 @@ def run_concurrency_peak(current: DataFrame, as_of) -> DataFrame:
             .groupBy("pipeline_name", "day").agg(F.max("level").cast("long").alias("peak")))
 
 
-def failure_streaks(current: DataFrame) -> DataFrame:
-    """Longest and current run of consecutive failed runs per pipeline, in run start order.
+def streak_days(current: DataFrame) -> DataFrame:
+    """Per pipeline and UTC day with runs, the streaks of failed runs in, into and out of that day.
 
     Runs are grouped per (pipeline, UTC day) to find streaks inside each day in parallel;
     only one summary row per pipeline-day is then chained in day order, so a pipeline with
@@ -234,8 +234,19 @@ def failure_streaks(current: DataFrame) -> DataFrame:
         F.when(F.col("full"), F.when(F.coalesce(F.col("anchor_suffix"), F.lit(0)) > 0, F.col("anchor_start"))
                .otherwise(F.col("first_full_start")))
         .otherwise(F.col("suffix_start")))
-    prev_carry = F.coalesce(F.lag("carry").over(wp), F.lit(0))
-    prev_start = F.lag("carry_start").over(wp)
+    return (days.withColumn("prev_carry", F.coalesce(F.lag("carry").over(wp), F.lit(0)))
+            .withColumn("prev_start", F.lag("carry_start").over(wp)))
+
+
+def failure_streaks_by_day(current: DataFrame) -> DataFrame:
+    """The longest streak of failed runs that any run of a pipeline's UTC day ends, counted across midnight."""
+    into = F.when(F.col("prefix") > 0, F.col("prev_carry") + F.col("prefix")).otherwise(0)
+    return streak_days(current).select("pipeline_name", "day", F.greatest("best_len", into).cast("long").alias("longest_streak"))
+
+
+def failure_streaks(current: DataFrame) -> DataFrame:
+    """Longest and current run of consecutive failed runs per pipeline, in run start order."""
+    days, prev_carry, prev_start = streak_days(current), F.col("prev_carry"), F.col("prev_start")
     # candidate streaks: best inside a non-full day, the prefix of a day joined with the carry
     cand = days.select(
         "pipeline_name", "k", "day", "carry", "full",

@@ -56,6 +56,13 @@ SCRIPT_IMPORTS = _schema(
     ("name", S), ("query", S), ("description", S), ("pool_name", S), ("database_name", S),
     ("submitted_at", T))
 
+ARTIFACT_VERSIONS = _schema(
+    ("version_id", L), ("kind", S), ("name", S), ("saved_at", T), ("deleted", B), ("properties", S), ("etag", S))
+
+ACTIVITY_ATTEMPTS = _schema(
+    ("attempt_id", L), ("activity_run_id", S), ("pipeline_run_id", S), ("pipeline_name", S), ("activity_name", S),
+    ("status", S), ("attempt_start", T), ("attempt_end", T), ("error", S), ("extra", S))
+
 TABLES = {
     "pipeline_runs": PIPELINE_RUNS,
     "run_updates": RUN_UPDATES,
@@ -67,4 +74,6 @@ TABLES = {
     "list_pages": LIST_PAGES,
     "resource_pages": LIST_PAGES,
     "script_imports": SCRIPT_IMPORTS,
+    "artifact_versions": ARTIFACT_VERSIONS,
+    "activity_attempts": ACTIVITY_ATTEMPTS,
 }
