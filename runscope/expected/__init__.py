@@ -782,7 +782,9 @@ SHARE_ACTIVITY_HISTORY = """WITH d AS (
   FROM artifact_versions WHERE kind = 'pipelines' AND json_valid(properties)),
 s AS (SELECT name, a ->> '$.name' AS activity, bool_or((a -> '$.policy.secureInput')::VARCHAR = 'true') AS hide_input,
         bool_or((a -> '$.policy.secureOutput')::VARCHAR = 'true') AS hide_output FROM d GROUP BY 1, 2),
-r AS (SELECT *, row_number() OVER (PARTITION BY activity_run_id ORDER BY activity_run_end DESC NULLS LAST, duration_ms DESC NULLS LAST) AS rn
+r AS (SELECT *, row_number() OVER (PARTITION BY activity_run_id ORDER BY activity_run_end DESC NULLS LAST, duration_ms DESC NULLS LAST,
+        pipeline_run_id NULLS FIRST, pipeline_name NULLS FIRST, activity_name NULLS FIRST, activity_type NULLS FIRST, status NULLS FIRST,
+        activity_run_start NULLS FIRST, input NULLS FIRST, output NULLS FIRST) AS rn
       FROM activity_runs)
 SELECT activity_run_id, pipeline_run_id, pipeline_name, activity_name, activity_type, status, activity_run_start, activity_run_end, duration_ms,
   CASE WHEN hide_input THEN '[hidden]' ELSE input END AS input, CASE WHEN hide_output THEN '[hidden]' ELSE output END AS output

@@ -24,6 +24,7 @@ from runscope.operators import metrics as M
 from runscope.operators import quality as Q
 from runscope.operators import runs as R
 from runscope.operators import versions as V
+from runscope.plans import run_pages as RP
 from runscope.plans import run_query as RQ
 from runscope.sources import exports as X
 from runscope.sources import pages as P
@@ -575,6 +576,14 @@ EXAMPLE_QUERY = RQ.RunQuery(filters=(RQ.RunFilter("status", "In", ("Failed", "Ca
                             after="2026-04-24 00:00:00", order_by=(("last_updated", "DESC"),))
 
 
+def publish_run_pages(spark, base_dir, page_size=100, token=None):
+    """Write the run history as JSON pages for callers, from a token's page on if one is given."""
+    pages = RP.run_pages(_current(spark, base_dir, "pipeline_name", "run_start", "run_end"), page_size, token)
+    out = S.fresh_dir(spark, "publish_run_pages")
+    pages.write.json(out)
+    return spark.read.schema(pages.schema).json(out).select("page_no", F.col("runs.run_id").alias("run_ids"), "token", "next_token")
+
+
 def query_runs(spark, base_dir, query=EXAMPLE_QUERY):
     """A full run query: filters, update-time bounds, sort keys and optional paging."""
     used = {f[0] for f in query.filter_tuples()} | {c for c, _ in query.order_by} | {"pipeline_name", "run_start"}

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
+
+from runscope import jobs
 from runscope.operators import changelog, incidents, versions
 from runscope.schemas import ACTIVITY_ATTEMPTS, ACTIVITY_RUNS, ARTIFACT_VERSIONS, PIPELINE_RUNS
 
@@ -61,3 +64,14 @@ def test_newest_record_of_all_sources_wins(spark):
            for r in changelog.unify_run_history(exports, updates, pages).collect()}
     assert got == {"a": ("Failed", True, True, False, False), "b": ("Succeeded", True, True, False, True),
                    "c": ("Cancelled", False, False, True, True)}
+
+
+def test_pages_hold_every_run_once_and_follow_their_tokens(spark, duck, sample_dir):
+    pages = jobs.publish_run_pages(spark, sample_dir, page_size=300).orderBy("page_no").collect()
+    want = duck.execute("SELECT run_id FROM pipeline_runs GROUP BY run_id ORDER BY max(last_updated) DESC NULLS LAST, run_id").fetchall()
+    assert [r for p in pages for r in p.run_ids] == [r for r, in want]
+    assert [p.page_no for p in pages] == list(range(1, len(pages) + 1)) and {len(p.run_ids) for p in pages[:-1]} == {300}
+    assert [p.token for p in pages] == [None, *[p.next_token for p in pages[:-1]]] and pages[-1].next_token is None
+    assert jobs.publish_run_pages(spark, sample_dir, 300, pages[2].token).orderBy("page_no").collect() == pages[2:]
+    with pytest.raises(ValueError):
+        jobs.publish_run_pages(spark, sample_dir, 300, "unknown")
