@@ -681,9 +681,8 @@ def stream_run_state(spark, base_dir, root=None):
     """Keep each run's current status from the change log read as a stream."""
     from runscope.streaming import jobs as SJ
     tables = _stream_tables(spark, "stream_run_state", root)
-    SJ.start_run_state(_updates_stream(spark, base_dir), tables).awaitTermination()
-    return tables.table(spark, "state").read().select("run_id", "pipeline_name", "status", "last_updated", "seq",
-                                                      "is_active")
+    SJ.start_run_state(_updates_stream(spark, base_dir), tables, active=False).awaitTermination()
+    return SJ.read_run_state(spark, tables).select("run_id", "pipeline_name", "status", "last_updated", "seq", "is_active")
 
 
 def stream_active_runs(spark, base_dir, root=None):
@@ -691,16 +690,15 @@ def stream_active_runs(spark, base_dir, root=None):
     from runscope.streaming import jobs as SJ
     tables = _stream_tables(spark, "stream_active_runs", root)
     SJ.start_run_state(_updates_stream(spark, base_dir), tables).awaitTermination()
-    return tables.table(spark, "active").read().select("run_id", "pipeline_name", "status", "run_start",
-                                                       "last_updated")
+    return SJ.read_active_runs(spark, tables)
 
 
 def stream_stuck_runs(spark, base_dir, root=None, hours=6):
     """Flag runs active without any update for more than ``hours`` of event time, from the stream."""
     from runscope.streaming import jobs as SJ
     tables = _stream_tables(spark, "stream_stuck_runs", root)
-    SJ.start_run_state(_updates_stream(spark, base_dir), tables, stuck_hours=hours).awaitTermination()
-    return tables.table(spark, "stuck").read()
+    SJ.start_run_state(_updates_stream(spark, base_dir), tables).awaitTermination()
+    return SJ.read_stuck_runs(spark, tables, hours)
 
 
 def stream_failure_alerts(spark, base_dir, root=None):

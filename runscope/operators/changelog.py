@@ -63,23 +63,6 @@ def status_transitions(run_updates: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("transitions")))
 
 
-def merge_state(state: DataFrame | None, updates: DataFrame, columns: list[str]) -> DataFrame:
-    """Fold ``updates`` into a stored state table keyed by run_id (greatest (last_updated, seq) wins).
-
-    Stored rows of runs the batch does not touch pass through unchanged (an anti-join with
-    the batch's run ids, which adaptive execution broadcasts when small), so only the
-    touched runs are shuffled. Folding the same updates again changes nothing.
-    """
-    incoming = updates.select(*columns)
-    if state is None:
-        return keep_first(incoming, ["run_id"], state_order()).withColumn("is_active", is_active())
-    touched = incoming.select("run_id")  # semi and anti joins need no distinct keys
-    stored = state.select(*columns)
-    untouched = stored.join(touched, "run_id", "left_anti")
-    changed = keep_first(stored.join(touched, "run_id", "left_semi").unionByName(incoming), ["run_id"], state_order())
-    return untouched.unionByName(changed).withColumn("is_active", is_active())
-
-
 UNIFIED = ["run_id", "pipeline_name", "status", "run_start", "run_end", "duration_ms", "last_updated"]
 
 

@@ -11,46 +11,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from runscope.functions import time as TM
-from runscope.operators.changelog import merge_state
-from runscope.sources.versioned import VersionedTable
+from runscope.operators.changelog import current_run_state
+from runscope.schemas import RUN_UPDATES
+from runscope.sources.versioned import MergedTable
 
 MERGED_COLUMNS = ["run_id", "pipeline_name", "status", "run_start", "run_end", "duration_ms", "last_updated", "seq"]
 
 
-def pending_batches(run_updates: DataFrame, after_seq: int | None) -> list[tuple]:
-    """(delivery day, highest seq of that day) still to merge, oldest first: one small row per day."""
+def run_state_table(spark: SparkSession, root: str, columns: list[str]) -> MergedTable:
+    """The stored state of runs, with ``columns`` of their newest update and an active flag."""
+    return MergedTable(spark, root, "run_id", T.StructType([RUN_UPDATES[c] for c in columns]), current_run_state)
+
+
+def pending_batches(run_updates: DataFrame, after_seq: int | None) -> list[int]:
+    """The highest seq of each delivery day still to merge, oldest first: one small row per day."""
     pending = run_updates if after_seq is None else run_updates.where(F.col("seq") > after_seq)
-    rows = (pending.groupBy(TM.utc_day("ingested_at").alias("d")).agg(F.max("seq").alias("m"))
-            .orderBy("d").collect())
-    return [(r["d"], r["m"]) for r in rows]
+    days = pending.groupBy(TM.utc_day("ingested_at").alias("day")).agg(F.max("seq").alias("last"))
+    return [r["last"] for r in days.orderBy("last").collect()]
 
 
 def fold_update_batches(spark: SparkSession, run_updates: DataFrame, state_root: str,
-                        stop_after: int | None = None, catch_up: bool = False) -> VersionedTable:
+                        stop_after: int | None = None, catch_up: bool = False) -> MergedTable:
     """Merge pending daily batches into the state table at ``state_root``; returns the table.
 
     ``stop_after`` merges at most that many batches; the next call continues where this
     one stopped. ``catch_up`` folds every pending batch in one merge (the result is the
     same, since merging is associative) and records the highest seq once, for backfills.
-    Copies of an update share its seq and day, so each batch's keep-first drops them.
+    A batch is a range of ``seq``, which reaches the scan; copies of an update share its seq.
     """
-    table = VersionedTable(spark, state_root)
+    table = run_state_table(spark, state_root, MERGED_COLUMNS)
     head = table.latest()
-    last_seq = head[1].get("max_seq") if head else None
-    batches = pending_batches(run_updates, last_seq)
-    if stop_after is not None:
-        batches = batches[:stop_after]
-    if catch_up and batches:
-        batches = [(batches[-1][0], max(m for _, m in batches), [d for d, _ in batches])]
-    for entry in batches:
-        day, batch_max = entry[0], entry[1]
-        days = entry[2] if len(entry) > 2 else [day]
-        batch = run_updates.where(TM.utc_day("ingested_at").isin(*[F.lit(d) for d in days]))
-        if last_seq is not None:
-            batch = batch.where(F.col("seq") > last_seq)
-        merged = merge_state(table.read(), batch, MERGED_COLUMNS)
-        last_seq = batch_max if last_seq is None else max(last_seq, batch_max)
-        table.commit(merged, {"max_seq": last_seq, "day": str(day)})
+    merged = head[1]["max_seq"] if head else None
+    batches = pending_batches(run_updates, merged)[:stop_after]
+    for last in batches[-1:] if catch_up else batches:
+        batch = run_updates.where(F.col("seq") <= last)
+        table.add(batch if merged is None else batch.where(F.col("seq") > merged), {"max_seq": last})
+        merged = last
     return table

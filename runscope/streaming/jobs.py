@@ -6,16 +6,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from runscope.functions import time as TM
 from runscope.operators import catalog as C
-from runscope.operators.changelog import merge_state
-from runscope.operators.runs import ACTIVE_STATUSES, FINAL_STATUSES, keep_first
-from runscope.sources.versioned import VersionedTable
+from runscope.operators.runs import FINAL_STATUSES, keep_first
+from runscope.plans.state import run_state_table
+from runscope.schemas import RUN_UPDATES
+from runscope.sources.versioned import CommittedTable, MergedTable, VersionedTable
 
 STATE_COLUMNS = ["run_id", "pipeline_name", "run_group_id", "status", "run_start", "run_end", "duration_ms",
                  "message", "last_updated", "seq"]
+ACTIVE_COLUMNS = ["run_id", "pipeline_name", "status", "run_start", "last_updated"]
 
 
 @dataclass
@@ -27,8 +30,14 @@ class StreamTables:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def table(self, spark: SparkSession, name: str, partition_by=None) -> VersionedTable:
-        return VersionedTable(spark, f"{self.root}/{name}", partition_by)
+    def table(self, spark: SparkSession, name: str, schema: T.StructType | None = None) -> VersionedTable:
+        return VersionedTable(spark, f"{self.root}/{name}", schema=schema)
+
+    def run_state(self, spark: SparkSession) -> MergedTable:
+        return run_state_table(spark, f"{self.root}/state", STATE_COLUMNS)
+
+    def active_runs(self, spark: SparkSession) -> VersionedTable:
+        return self.table(spark, "active", T.StructType([RUN_UPDATES[c] for c in ACTIVE_COLUMNS]))
 
 
 def _start(df: DataFrame, tables: StreamTables, handler, available_now: bool, output_mode: str = "append",
@@ -42,7 +51,7 @@ def _start(df: DataFrame, tables: StreamTables, handler, available_now: bool, ou
     return writer.start()
 
 
-def _already_applied(table: VersionedTable, batch_id: int) -> bool:
+def _already_applied(table: CommittedTable, batch_id: int) -> bool:
     head = table.latest()
     return head is not None and head[1].get("batch_id", -1) >= batch_id
 
@@ -50,18 +59,15 @@ def _already_applied(table: VersionedTable, batch_id: int) -> bool:
 # --- run state ---------------------------------------------------------------------------------
 
 def start_run_state(updates: DataFrame, tables: StreamTables, available_now: bool = True,
-                    stuck_hours: float = 6) -> StreamingQuery:
+                    active: bool = True) -> StreamingQuery:
     """Fold every micro-batch of status updates into the stored run state.
 
-    After each batch three sinks are current: ``state`` (every run, with ``is_active``),
-    ``active`` (runs queued, running or cancelling; finished runs leave it) and ``stuck``
-    (active runs idle for more than ``stuck_hours`` of event time before the newest update seen).
-    The runs that a batch touched are appended to ``changed`` with their state after it.
+    The runs that a batch touched are appended to ``changed`` with their state after it. With
+    ``active``, the table of runs queued, running or cancelling follows; finished runs leave it.
+    What a batch writes depends on the runs it touches and those active, not on all runs so far.
     """
     spark = updates.sparkSession
-    state_t = tables.table(spark, "state")
-    active_t = tables.table(spark, "active")
-    stuck_t = tables.table(spark, "stuck")
+    state_t, active_t = tables.run_state(spark), tables.active_runs(spark)
     changed_path = f"{tables.root}/changed"
     _create(spark, changed_path, CHANGED)
 
@@ -69,27 +75,40 @@ def start_run_state(updates: DataFrame, tables: StreamTables, available_now: boo
         # each sink records its own progress, so a batch replayed after a crash finishes
         # exactly the sinks it had not committed yet
         if not _already_applied(state_t, batch_id):
-            merged = merge_state(state_t.read(), batch.dropDuplicates(["seq"]), STATE_COLUMNS)
-            state_t.commit(merged, {"batch_id": batch_id})
-        current = state_t.read()
-        touched = current.join(batch.select("run_id").distinct(), "run_id", "left_semi")
-        _write_part(touched.select("run_id", "pipeline_name", "status", "last_updated", "seq", "is_active"),
-                    changed_path, batch_id)
-        if not _already_applied(active_t, batch_id):
-            active_t.commit(current.where(F.col("is_active")), {"batch_id": batch_id})
-        if not _already_applied(stuck_t, batch_id):
-            newest = current.agg(F.max("last_updated"))
-            stuck = (current.where(F.col("status").isin(*ACTIVE_STATUSES))
-                     .withColumn("_m", newest.scalar())
-                     .where(F.col("last_updated")
-                            < F.col("_m") - F.expr(f"INTERVAL {int(stuck_hours * 3600)} SECONDS"))
-                     .select("run_id", "pipeline_name", "status", "last_updated",
-                             TM.hours_between("_m", "last_updated").alias("idle_hours")))
-            stuck_t.commit(stuck, {"batch_id": batch_id})
+            state_t.add(batch, {"batch_id": batch_id})
+        _write_part(state_t.read(batch).select(*ACTIVE_COLUMNS, "seq", "is_active"), changed_path, batch_id)
+        if active and not _already_applied(active_t, batch_id):
+            changed = _read_parts(spark, changed_path, CHANGED, batch_id + 1, batch_id)
+            now_active = changed.where("is_active").select(*ACTIVE_COLUMNS)
+            newest, earlier = batch.agg(F.max(F.unix_micros("last_updated"))).first()[0], active_t.latest()
+            if earlier:
+                now_active = now_active.unionByName(active_t.read().join(changed, "run_id", "left_anti"))
+                newest = max((x for x in (newest, earlier[1]["newest"]) if x is not None), default=None)
+            active_t.commit(now_active, {"batch_id": batch_id, "newest": newest})
 
     return _start(updates, tables, handle, available_now)
 
 
+def read_run_state(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """Every run with its newest update and an active flag."""
+    return tables.run_state(spark).read()
+
+
+def read_active_runs(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """Runs queued, running or cancelling."""
+    return tables.active_runs(spark).read()
+
+
+def read_stuck_runs(spark: SparkSession, tables: StreamTables, hours: float = 6) -> DataFrame:
+    """Active runs without an update for more than ``hours`` of event time before the newest update seen."""
+    table = tables.active_runs(spark)
+    head = table.latest()
+    newest = F.timestamp_micros(F.lit(head and head[1]["newest"]).cast("long"))
+    return (table.read().where(F.col("last_updated") < newest - F.expr(f"INTERVAL {int(hours * 3600)} SECONDS"))
+            .select("run_id", "pipeline_name", "status", "last_updated",
+                    TM.hours_between(newest, "last_updated").alias("idle_hours")))
+
+
 def read_changed_runs(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """The runs that each micro-batch changed, with their state after it."""
     return _read_parts(spark, f"{tables.root}/changed", CHANGED)
@@ -99,7 +118,8 @@ def read_changed_runs(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 # Declared, so that a table that no batch has written rows to yet reads as empty.
 ALERTS = "run_id string, pipeline_name string, failed_at timestamp, message string, seq long"
-CHANGED = ("run_id string, pipeline_name string, status string, last_updated timestamp, seq long, is_active boolean")
+CHANGED = ("run_id string, pipeline_name string, status string, run_start timestamp, last_updated timestamp, seq long, "
+           "is_active boolean")
 COUNTED = ("run_id string, status string, duration_ms long, last_updated timestamp, seq long, "
            "window_start timestamp, window_end timestamp")
 PROGRESS = "max_event timestamp"
@@ -113,9 +133,9 @@ def _create(spark: SparkSession, path: str, schema: str) -> None:
     empty.write.mode("append").partitionBy("batch_id").parquet(path)
 
 
-def _read_parts(spark: SparkSession, path: str, schema: str, before_batch: int | None = None) -> DataFrame:
-    """The table's rows, or those that earlier batches wrote."""
-    rows = spark.read.schema(f"{schema}, batch_id long").parquet(path)
+def _read_parts(spark: SparkSession, path: str, schema: str, before_batch: int | None = None, from_batch: int = 0) -> DataFrame:
+    """The table's rows, or those of batches from ``from_batch`` to before ``before_batch``."""
+    rows = spark.read.schema(f"{schema}, batch_id long").parquet(path).where(F.col("batch_id") >= from_batch)
     return (rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)).drop("batch_id")
 
 

@@ -14,11 +14,13 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from runscope.operators import catalog as C
 from runscope.operators import changelog as CL
-from runscope.plans.state import fold_update_batches
+from runscope.plans.state import fold_update_batches, run_state_table
 from runscope.sources.tables import read_table, read_table_stream
+from runscope.sources.versioned import MergedTable
 from runscope.streaming import jobs as SJ
 
 STATE_COLS = ["run_id", "pipeline_name", "status", "last_updated", "seq", "is_active"]
@@ -94,16 +96,16 @@ def test_run_state_stream_with_restart(spark, sample_dir, updates):
     SJ.start_run_state(read_table_stream(spark, feed, "run_updates", 1), tables).awaitTermination()
     deliver(files[2:])
     SJ.start_run_state(read_table_stream(spark, feed, "run_updates", 1), tables).awaitTermination()
-    state = tables.table(spark, "state").read()
+    state = SJ.read_run_state(spark, tables)
     want = CL.current_run_state(updates)
     assert rows_of(state, STATE_COLS) == rows_of(want, STATE_COLS)
-    active = tables.table(spark, "active").read()
+    active = SJ.read_active_runs(spark, tables)
     assert rows_of(active, ["run_id"]) == rows_of(want.where("is_active"), ["run_id"])
     newest = want.agg(F.max("last_updated")).first()[0]
     import datetime as dt
     stuck_want = sorted(r["run_id"] for r in want.where("is_active").collect()
                         if r["last_updated"] < newest - dt.timedelta(hours=6))
-    assert sorted(r["run_id"] for r in tables.table(spark, "stuck").read().collect()) == stuck_want
+    assert sorted(r["run_id"] for r in SJ.read_stuck_runs(spark, tables).collect()) == stuck_want
 
 
 def test_failure_alerts_stream_once(spark, sample_dir, updates):
@@ -168,9 +170,40 @@ def test_closed_windows_are_appended_once(spark, sample_dir):
 def test_state_is_independent_of_arrival_order(spark, updates, seed, batches):
     """Folding updates in any order and any batch split gives the batch current state."""
     shuffled = updates.withColumn("_slot", F.pmod(F.xxhash64("seq", F.lit(seed)), F.lit(batches)))
-    state = None
+    table = run_state_table(spark, tempfile.mkdtemp(prefix="state-"), ["run_id", "pipeline_name", "status", "last_updated", "seq"])
     for b in range(batches):
-        state = CL.merge_state(state, shuffled.where(F.col("_slot") == b),
-                               ["run_id", "pipeline_name", "status", "last_updated", "seq"]).checkpoint()
+        table.add(shuffled.where(F.col("_slot") == b), {"batch": b})
     want = CL.current_run_state(updates)
-    assert rows_of(state, STATE_COLS) == rows_of(want, STATE_COLS)
+    assert rows_of(table.read(), STATE_COLS) == rows_of(want, STATE_COLS)
+
+
+def test_each_batch_writes_its_own_changes_and_few_parts_stay(spark):
+    root, n, written = tempfile.mkdtemp(prefix="parts-"), 13, 0
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+
+    def table(**options):
+        return MergedTable(spark, root, "k", schema, lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")),
+                           fan_in=3, **options)
+
+    def parts():
+        return {p: pq.read_table(f"{root}/{p}").num_rows for p in os.listdir(root) if p.startswith("level-")}
+
+    kept = table(readable_for=0)
+    assert kept.read().count() == 0
+    for batch in range(n):
+        before = parts()
+        # one key of its own for each batch, and one that all batches change
+        kept.add(spark.createDataFrame([(batch, batch), (-1, batch)], schema), {"batch": batch})
+        written += sum(rows for part, rows in parts().items() if part not in before)
+    assert written <= 3 * 2 * n  # 13 batches reach level 2
+    assert len(parts()) == 3  # 13 = 9 + 3 + 1; merged parts are gone
+    again = table()  # as after a restart
+    assert again.latest() == (n, {"batch": n - 1})
+    assert sorted(map(tuple, again.read().collect())) == [(-1, n - 1), *((b, b) for b in range(n))]
+    some = spark.createDataFrame([(3,), (-1,), (500,)], "k long")
+    assert sorted(map(tuple, again.read(some).collect())) == [(-1, n - 1), (3, 3)]
+
+
+def test_streams_over_an_empty_feed_give_empty_tables(spark):
+    tables = SJ.StreamTables(tempfile.mkdtemp(prefix="empty-"))
+    assert [f(spark, tables).count() for f in (SJ.read_run_state, SJ.read_active_runs, SJ.read_stuck_runs)] == [0, 0, 0]
