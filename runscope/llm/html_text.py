@@ -36,9 +36,12 @@ ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog",
 ARTICLE = {"article", "main"}
 #: Words in class, id and role names that mark what isn't the article.
 ASIDE_NAMES = {"ad", "ads", "adbox", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
-               "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal",
-               "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "search",
-               "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+               "comments", "consent", "contentinfo", "cookie", "cookies", "copyright", "disqus", "footer", "masthead", "menu",
+               "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo",
+               "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
+               "subscribe", "toolbar", "topbar", "widget"}
+#: Outside an article, names made of these words alone mark the page's header if one of them is "header".
+PAGE_HEADER = {"header", "site", "page", "main", "top", "global"}
 BLOCKS = {"address", "article", "aside", "blockquote", "div", "dl", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5",
           "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
 #: Elements that end by themselves where one of these starts.
@@ -57,8 +60,11 @@ def is_aside(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or name in ARTICLE or name in ("html", "body"):
         return False
-    names = " ".join("".join(m) for m in NAMED.findall(attributes)).lower()
-    return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    names = " ".join("".join(m) for m in NAMED.findall(attributes))
+    words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower()))  # siteHeader has two
+    if not in_article and "header" in words and words <= PAGE_HEADER:
+        return True
+    return not ASIDE_NAMES.isdisjoint(words.union(re.findall("[a-z]+", names.lower())))
 
 
 def tokens(html: str) -> Iterator[tuple[str, str, bool, bool]]:

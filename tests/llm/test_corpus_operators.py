@@ -307,6 +307,13 @@ def test_main_text_of_pages(spark):
     assert empty.select(html_text.extract(html_text.fit(empty))).count() == 0
 
 
+@pytest.mark.parametrize("names", ["siteHeader", "header", "page-header", "sideBar", "adBox top", "cookie_notice", "Copyright"])
+def test_named_elements_beside_the_text_are_left_out(names):
+    scores = {k: -0.5 for k in html_text.COMMON_TAGS | {html_text.OTHER_TAG}} | {html_text.WORD: 3.0, html_text.LINKED: -3.0}
+    page = f'<div class="{names}">Words that are not the text</div><div class="post-header">Title</div><p>The text of this page</p>'
+    assert html_text.main_text(page, scores) == "Title The text of this page"
+
+
 def test_many_unclosed_tags_and_quotes_take_linear_time():
     scores = {k: -0.5 for k in html_text.COMMON_TAGS | {html_text.OTHER_TAG}} | {html_text.WORD: 1.0, html_text.LINKED: -1.0}
     assert len(html_text.main_text("<p>word <b>two " * 20000, scores).split()) == 40000
