@@ -3,8 +3,8 @@
 Each text is cut into chunks of whole words. A gear hash rolls over the bytes and is looked at where
 words end; the text is cut where it is the smallest within ``reach`` words on both sides. A cut so
 depends on the words near it alone: text inserted before a passage moves its chunks but does not
-change them, and equal passages have equal chunks but for their two ends. Chunks are matched by a
-64-bit digest of their words.
+change them, and equal passages have equal chunks but for their two ends. Runs of chunks that are long
+enough for a passage are matched by a 64-bit digest of their words.
 """
 
 from __future__ import annotations
@@ -55,35 +55,44 @@ def cuts(words: Words, reach: int) -> np.ndarray:
     return smallest
 
 
-def chunk_texts(column: pa.Array, reach: int) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
-    """Row numbers and chunks of a column of texts; ``start`` and ``end`` are character offsets."""
+def window_texts(column: pa.Array, min_words: int, reach: int) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
+    """Row numbers and windows of a column of texts; ``start`` and ``end`` are character offsets.
+
+    A window is a run of whole chunks with at least ``min_words`` words: the shortest from each chunk on,
+    and the shortest up to each chunk. Together they cover every longer run to both of its ends.
+    """
     for row, part in slices(column):
         words = find_words(part)
         if not len(words.starts):
             continue
         last = np.flatnonzero(cuts(words, reach))
         first = np.concatenate([[0], last[:-1] + 1])
-        texts = words.texts()[last]
+        texts, numbers = words.texts()[last], np.arange(len(last))
+        until = np.searchsorted(last, first + min_words - 1)
+        since = np.searchsorted(first, last - min_words + 1, side="right") - 1
+        onward = (until < len(last)) & (texts[np.minimum(until, len(last) - 1)] == texts)
+        back = (since >= 0) & (texts[since] == texts) & (until[since] != numbers)  # the others are there already
+        a, b = np.concatenate([numbers[onward], since[back]]), np.concatenate([until[onward], numbers[back]])
+        texts, first, last = texts[a], first[a], last[b]
         chars = char_offsets(words.data)
         base = chars[words.offsets[texts]]
-        number = np.arange(len(last)) - np.searchsorted(texts, texts)
         yield row + texts, {
-            "chunk": number.astype(np.int32), "n_words": (last - first + 1).astype(np.int32),
+            "word": (first - words.first[texts]).astype(np.int32), "n_words": (last - first + 1).astype(np.int32),
             "start": (chars[words.starts[first]] - base).astype(np.int32),
             "end": (chars[words.ends[last]] - base).astype(np.int32),
             "digest": run_hashes(words.hashes, first, last + 1).view(np.int64)}
 
 
-def chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", reach: int = 3) -> DataFrame:
-    """One row per chunk: the document's id, a checksum of its text, and the chunk's number, size, place, digest."""
+def windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 25, reach: int = 3) -> DataFrame:
+    """One row per window: the document's id, a checksum of its text, and the window's first word, size, place, digest."""
     id_type = docs.schema[doc_id].dataType
     schema = T.StructType([T.StructField("id", id_type), T.StructField("crc", T.LongType())]
-                          + [T.StructField(c, T.IntegerType()) for c in ("chunk", "n_words", "start", "end")]
+                          + [T.StructField(c, T.IntegerType()) for c in ("word", "n_words", "start", "end")]
                           + [T.StructField("digest", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, found in chunk_texts(batch.column(2), reach):
+            for rows, found in window_texts(batch.column(2), min_words, reach):
                 take = pa.array(rows)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(take), batch.column(1).take(take), *map(pa.array, found.values())],
@@ -97,33 +106,32 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """Passages of a document that an earlier document (by id) has as well.
 
     Returns ``doc_id``, ``text_crc32``, ``start``, ``end`` (character offsets, end exclusive),
-    ``n_words`` and ``first_doc_id``, the smallest id that has a chunk of the passage. A passage is a
-    run of chunks that all occur in a document of smaller id. The partial chunks at its two ends, some
-    5 to 12 words each, are not counted, so ``min_words`` of 25 finds repeats of more than 50 words.
-    A stretch of one word over and over has no cuts inside and is found only as a whole.
+    ``n_words`` and ``first_doc_id``, the smallest id that has a window of the passage. Each word of a
+    passage lies in a run of at least ``min_words`` words that stand in the same order in one document
+    of smaller id; stock phrases from here and there make no passage. The partial chunks at its two
+    ends, some 5 to 12 words each, are not counted, so ``min_words`` of 25 finds repeats of more than
+    50 words. A stretch of one word over and over has no cuts inside and is found only as a whole.
 
     The smallest id keeps its text, repeats inside one document included. Rows of equal id count as
     one document; so do rows without an id, which come last. Null and empty texts, and an empty
     table, have no passages. Equal rows yield equal passages, once. Other columns are ignored.
     """
-    parts = saved(chunks(docs, doc_id, text, reach), "chunks")
+    parts = saved(windows(docs, doc_id, text, min_words, reach), "windows")
     owners = (parts.groupBy("digest")
               .agg(F.min("id").alias("owner"), F.max("id").alias("last"), F.count("id").alias("named"),
                    F.count(F.lit(1)).alias("n"))
               .where((F.col("owner") < F.col("last")) | ((F.col("named") > 0) & (F.col("named") < F.col("n"))))
               .select("digest", "owner"))
     repeats = (parts.join(owners, "digest").where(~F.col("id").eqNullSafe(F.col("owner")))
-               .select("id", "crc", "chunk", "n_words", "start", "end", "owner"))
-    # chunks in a row: their number grows as their rank does; equal rows share a rank
-    rank = F.dense_rank().over(Window.partitionBy("id", "crc").orderBy("chunk"))
-    return (repeats.withColumn("island", F.col("chunk") - rank)
-            .groupBy("id", "crc", "island", "chunk")
-            .agg(F.first("n_words").alias("n_words"), F.first("start").alias("start"), F.first("end").alias("end"),
-                 F.first("owner").alias("owner"))
-            .groupBy("id", "crc", "island")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"),
-                 F.min("owner").alias("first_doc_id"))
-            .where(F.col("n_words") >= min_words)
+               .select("id", "crc", "word", (F.col("word") + F.col("n_words")).alias("until"), "start", "end", "owner"))
+    # windows that overlap or touch are one passage
+    order = Window.partitionBy("id", "crc").orderBy("word", "until")
+    before = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (repeats.withColumn("apart", F.coalesce(F.col("word") > before, F.lit(True)).cast("int"))
+            .withColumn("passage", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("id", "crc", "passage")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                 (F.max("until") - F.min("word")).cast("long").alias("n_words"), F.min("owner").alias("first_doc_id"))
             .select(F.col("id").alias("doc_id"), F.col("crc").alias("text_crc32"), "start", "end", "n_words",
                     "first_doc_id"))
 

@@ -71,6 +71,24 @@ def test_repeated_passages_of_odd_rows(spark):
     assert repeats.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_phrases_of_several_documents_are_no_repeated_passage(spark):
+    words = prose(3, 120, size=4000).split()
+    # each earlier document has 24 words in a row; together they have all phrases of the last one
+    texts = [f"{prose(100 + i, 20)} {' '.join(words[i:i + 24])} {prose(300 + i, 20)}" for i in range(0, 97, 3)]
+    docs = docs_of(spark, [*texts, " ".join(words)])
+    assert repeats.repeated_passages(docs).where(F.col("doc_id") == len(texts)).count() == 0
+
+
+def test_a_repeat_is_found_up_to_its_outermost_chunks(spark):
+    passage = prose(4, 70, size=4000)
+    texts = [f"{prose(20 + i, 40)} {passage} {prose(60 + i, 40)}" for i in range(12)] + ["again " * 60, "again " * 60]
+    rows = {r.doc_id: r for r in repeats.repeated_passages(docs_of(spark, texts)).collect()}
+    assert sorted(rows) == [*range(1, 12), 13] and rows[13].n_words == 60
+    for i in range(1, 12):
+        cut = texts[i][rows[i].start:rows[i].end]
+        assert cut in passage and len(cut.split()) == rows[i].n_words >= 70 - 2 * 13
+
+
 # --- near duplicates by SimHash
 
 def test_near_duplicate_groups_match_all_pairs(spark):
