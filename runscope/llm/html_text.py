@@ -67,13 +67,14 @@ def is_aside(name: str, attributes: str, in_article: bool) -> bool:
     return not ASIDE_NAMES.isdisjoint(words.union(re.findall("[a-z]+", names.lower())))
 
 
-def tokens(html: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """Each run of text and each tag: its kind, the text or tag name, whether in an article, whether aside.
+def tokens(html: str) -> Iterator[tuple[str, str, int, bool]]:
+    """Each run of text and each tag: its kind, the text or tag name, the article it is in, whether aside.
 
-    An element that isn't closed ends with the element around it.
+    Articles are numbered from 1, those inside another one as that; 0 is outside. An element that isn't
+    closed ends with the element around it.
     """
     open_: list[tuple[str, bool]] = []  # each open element and whether it is an aside
-    asides = articles = links = at = 0
+    asides = articles = links = at = number = 0
 
     def close(depth: int) -> None:
         nonlocal asides, articles, links
@@ -87,7 +88,7 @@ def tokens(html: str) -> Iterator[tuple[str, str, bool, bool]]:
         found = MARKUP.search(html, at)
         until = found.start() if found else len(html)
         if until > at:
-            yield LINKED if links else WORD, html[at:until], articles > 0, asides > 0
+            yield LINKED if links else WORD, html[at:until], number if articles else 0, asides > 0
         if not found:
             return
         at, ends, name = found.end(), found[1], (found[2] or "").lower()
@@ -107,9 +108,23 @@ def tokens(html: str) -> Iterator[tuple[str, str, bool, bool]]:
                 aside = is_aside(name, found[3], articles > 0)
                 open_.append((name, aside))
                 asides += aside
+                number += name in ARTICLE and not articles
                 articles += name in ARTICLE
                 links += name == "a"
-        yield name if name in COMMON_TAGS else OTHER_TAG, name, articles > 0, asides > 0
+        yield name if name in COMMON_TAGS else OTHER_TAG, name, number if articles else 0, asides > 0
+
+
+def marked_article(found: list[tuple[str, str, int, bool]]) -> int:
+    """The number of the article that holds most of the page's plain words, asides left out; 0 if none does.
+
+    Comments and teasers are often marked as articles too, beside a main text that isn't.
+    """
+    words = Counter()
+    for kind, text, article, aside in found:
+        if kind == WORD and not aside:
+            words[article] += len(text.split())
+    article, most = max(words.items(), key=lambda x: x[1], default=(0, 0))
+    return article if 2 * most > words.total() else 0
 
 
 def fit(pages: DataFrame, html: str = "html") -> dict[str, float]:
@@ -124,9 +139,9 @@ def fit(pages: DataFrame, html: str = "html") -> dict[str, float]:
         for batch in batches:
             for page in batch[html].dropna():
                 found = [*tokens(page)]
-                if any(in_article for _, _, in_article, _ in found):
-                    for kind, text, in_article, _ in found:
-                        (inside if in_article else outside)[kind] += len(text.split())
+                if marked := marked_article(found):
+                    for kind, text, article, _ in found:
+                        (inside if article == marked else outside)[kind] += len(text.split())
         if kinds := sorted(inside | outside):
             yield pd.DataFrame({"kind": kinds, "inside": [inside[k] for k in kinds], "outside": [outside[k] for k in kinds]})
 
@@ -141,15 +156,15 @@ def fit(pages: DataFrame, html: str = "html") -> dict[str, float]:
 def main_text(html: str | None, scores: dict[str, float]) -> str:
     """The text of the page's best region: white space in a block as one space, blocks joined by one."""
     found = [*tokens(html or "")]
-    marked = any(in_article and kind in (WORD, LINKED) for kind, _, in_article, _ in found)
+    marked = marked_article(found)
     best = total = 0.0
     start = first = last = 0
-    for i, (kind, text, in_article, aside) in enumerate(found):
+    for i, (kind, text, article, aside) in enumerate(found):
         if total <= 0:
             total, start = 0.0, i
-        if not aside and marked and kind in (WORD, LINKED):
-            # the page says itself which words are its article
-            total += scores[WORD] * len(text.split()) * (1 if in_article else -1)
+        if not aside and marked and article == marked and kind in (WORD, LINKED):
+            # the page says itself that these words are its article, links included
+            total += scores[WORD] * len(text.split())
         elif not aside:
             total += scores[kind] * len(text.split())
         if total > best:

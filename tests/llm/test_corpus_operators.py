@@ -332,6 +332,16 @@ def test_named_elements_beside_the_text_are_left_out(names):
     assert html_text.main_text(page, scores) == "Title The text of this page"
 
 
+# Made-up pages whose main text lies outside their <article> elements.
+@pytest.mark.parametrize("others", [
+    '<ol class="comment-list"><li><article><p>Great read, thank you</p></article></li></ol>',
+    '<hr><ul><li><a href=x>More</a></li><li><a href=y>And more</a></li></ul><article><h3><a href=z>Next story</a></h3></article>'])
+def test_a_main_text_beside_small_articles_is_kept(others):
+    scores = {k: -0.5 for k in html_text.COMMON_TAGS | {html_text.OTHER_TAG}} | {html_text.WORD: 1.0, html_text.LINKED: -1.0}
+    text = prose(1, 80)
+    assert html_text.main_text(f"<body><div><p>{text}</p></div>{others}</body>", scores) == text
+
+
 def test_many_unclosed_tags_and_quotes_take_linear_time():
     scores = {k: -0.5 for k in html_text.COMMON_TAGS | {html_text.OTHER_TAG}} | {html_text.WORD: 1.0, html_text.LINKED: -1.0}
     assert len(html_text.main_text("<p>word <b>two " * 20000, scores).split()) == 40000
