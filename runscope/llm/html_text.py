@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 #: A comment, a declaration, or a tag with its name and attributes, in which > may be quoted.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
-NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that don't interrupt a line of text.
@@ -40,6 +40,12 @@ ASIDE_NAMES = {"ad", "ads", "adbox", "advert", "adverts", "advertisement", "bann
                "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo",
                "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
                "subscribe", "toolbar", "topbar", "widget"}
+#: Words that stand beside those in names of whole elements, as in share-buttons or comment-list.
+PART_NAMES = {"area", "article", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content",
+              "entry", "form", "icons", "inline", "inner", "item", "items", "link", "links", "list", "page", "post", "posts",
+              "section", "site", "slot", "thread", "top", "unit", "wrap", "wrapper"}
+#: Elements whose ids are often made from a title in the text.
+TITLED = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}
 #: Outside an article, names made of these words alone mark the page's header if one of them is "header".
 PAGE_HEADER = {"header", "site", "page", "main", "top", "global"}
 BLOCKS = {"address", "article", "aside", "blockquote", "div", "dl", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5",
@@ -54,15 +60,29 @@ COMMON_TAGS = {"a", "b", "blockquote", "br", "div", "em", "h1", "h2", "h3", "h4"
                "span", "strong", "table", "td", "tr", "ul"}
 
 
+def is_aside_name(name: str) -> bool:
+    """Whether a name as a whole says that its element is an aside."""
+    forms = (re.findall("[a-z]+", x.lower()) for x in (name, re.sub("([a-z])([A-Z])", r"\1 \2", name)))
+    return any(not ASIDE_NAMES.isdisjoint(words) and ASIDE_NAMES.union(PART_NAMES).issuperset(words) for words in forms)
+
+
 def is_aside(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds no article text. A header is part of an article only inside it."""
+    """Whether an element holds no article text. A header is part of an article only inside it.
+
+    Inside an article, a name counts only as a whole: social-history may be the id of a part of the text,
+    share-buttons isn't. Ids of headings and sections don't count there, but for a section of comments.
+    """
     if name in ASIDE or name == "header" and not in_article:
         return True
     if not attributes or name in ARTICLE or name in ("html", "body"):
         return False
-    names = " ".join("".join(m) for m in NAMED.findall(attributes))
+    named = [(kind.lower(), "".join(values)) for kind, *values in NAMED.findall(attributes)]
+    if in_article:
+        return any(is_aside_name(x) for kind, value in named for x in value.split()
+                   if kind != "id" or name not in TITLED or name == "section" and x.lower() == "comments")
+    names = " ".join(value for _, value in named)
     words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower()))  # siteHeader has two
-    if not in_article and "header" in words and words <= PAGE_HEADER:
+    if "header" in words and words <= PAGE_HEADER:
         return True
     return not ASIDE_NAMES.isdisjoint(words.union(re.findall("[a-z]+", names.lower())))
 

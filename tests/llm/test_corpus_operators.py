@@ -342,6 +342,18 @@ def test_a_main_text_beside_small_articles_is_kept(others):
     assert html_text.main_text(f"<body><div><p>{text}</p></div>{others}</body>", scores) == text
 
 
+# Made-up parts of an article.
+@pytest.mark.parametrize("part, kept", [
+    ('<section id="related-work">', True), ('<h2 id="search-index">', True), ('<div id="social-history">', True),
+    ('<section id="search">', True), ('<h3 id="notices">', True), ('<div id="comments">', False),
+    ('<div class="share-buttons">', False), ('<div class="wide commentList">', False), ('<section class="related-posts">', False),
+    ('<section id="comments">', False), ('<div role="navigation">', False)])
+def test_parts_of_an_article_are_left_out_by_whole_names_only(part, kept):
+    scores = {k: -0.5 for k in html_text.COMMON_TAGS | {html_text.OTHER_TAG}} | {html_text.WORD: 3.0, html_text.LINKED: -3.0}
+    page = f"<article><p>The text begins</p>{part}Some words of it</{part[1:].split()[0]}><p>and ends here</p></article>"
+    assert html_text.main_text(page, scores) == f"The text begins {'Some words of it ' * kept}and ends here"
+
+
 def test_many_unclosed_tags_and_quotes_take_linear_time():
     scores = {k: -0.5 for k in html_text.COMMON_TAGS | {html_text.OTHER_TAG}} | {html_text.WORD: 1.0, html_text.LINKED: -1.0}
     assert len(html_text.main_text("<p>word <b>two " * 20000, scores).split()) == 40000
