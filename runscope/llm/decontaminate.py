@@ -1,6 +1,6 @@
 """Documents that contain benchmark items, found by SimHash over windows of each item's size.
 
-A window has as many words as an item. Its SimHash is looked up in a multi-index of the items'
+A window has as many words as an item; a text with fewer words is one window as a whole. Its SimHash is looked up in a multi-index of the items'
 SimHashes: 64 bits in 8 blocks, and by the pigeonhole principle two fingerprints at most ``radius``
 bits apart have a block in which they differ by at most ``radius // 8`` bits. The items found this
 way are then compared with the window exactly, by their weighted shingles.
@@ -51,9 +51,9 @@ class Items:
         apart = np.bitwise_count(np.arange(256, dtype=np.uint8)[None, :, None] ^ self.prints.T[:, None, :])
         self.near = apart <= radius // BLOCKS
 
-    def matches(self, shingles: np.ndarray, starts: np.ndarray, least: float) -> Iterator[tuple[float, int, int]]:
-        """(similarity, start, item number) of each window that is similar enough to an item."""
-        n = self.size - self.shingle + 1
+    def matches(self, shingles: np.ndarray, starts: np.ndarray, n: int, least: float) -> Iterator[tuple[float, int, int]]:
+        """(similarity, start, item number) of each window of ``n`` shingles that is similar enough to an item."""
+        both = n + self.size - self.shingle + 1
         prints = simhashes(shingles, starts, n)
         for k in range(0, len(starts), 1024):
             part = prints[k:k + 1024]
@@ -64,8 +64,8 @@ class Items:
                 start = int(starts[k + w])
                 own, other = Counter(shingles[start:start + n].tolist()), self.weights[i]
                 shared = sum((own & other).values())
-                if shared >= least * (2 * n - shared):
-                    yield shared / (2 * n - shared), start, int(self.numbers[i])
+                if shared >= least * (both - shared):
+                    yield shared / (both - shared), start, int(self.numbers[i])
 
 
 class Benchmark:
@@ -100,17 +100,22 @@ class Benchmark:
                 if not hit.any():
                     continue
                 sums, text_of = np.append(0, np.cumsum(hit)), words.texts()
+                sizes, hits = np.diff(words.first), np.diff(sums[words.first])
                 for items in self.groups:
-                    if items.shingle != n or items.size > len(text_of):
+                    if items.shingle != n:
                         continue
                     # windows with enough shingles of the benchmark, inside one text
                     n_shingles = items.size - n + 1
                     enough = sums[n_shingles:] - sums[:-n_shingles] >= least * n_shingles
-                    starts = np.flatnonzero(enough[:len(text_of) - items.size + 1])
+                    starts = np.flatnonzero(enough[:max(0, len(text_of) - items.size + 1)])
                     starts = starts[text_of[starts] == text_of[starts + items.size - 1]]
-                    for similarity, start, item in items.matches(hashes, starts, least):
-                        key, found = (int(text_of[start]), item), (similarity, -start, start + items.size - 1)
-                        best[key] = max(best.get(key, found), found)
+                    # whole texts shorter than that; a similar one has at least as many of the benchmark's shingles
+                    short = np.flatnonzero((sizes < items.size) & (hits > 0) & (hits >= least * n_shingles))
+                    windows = [(items.size, starts)] + [(k, words.first[short[sizes[short] == k]]) for k in np.unique(sizes[short]).tolist()]
+                    for size, starts in windows:
+                        for similarity, start, item in items.matches(hashes, starts, size - n + 1, least):
+                            key, found = (int(text_of[start]), item), (similarity, -start, start + size - 1)
+                            best[key] = max(best.get(key, found), found)
             if best:
                 chars = char_offsets(words.data)
                 for (text, item), (similarity, start, last) in best.items():
@@ -138,6 +143,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 
     Returns ``doc_id``, ``item_id``, ``similarity`` and the passage's character offsets ``start`` and
     ``end`` (exclusive), for the most similar window of the item's size in words; of equals the first.
+    A document with fewer words than the item is compared as a whole.
     Similarity is the weighted Jaccard of the shingles of ``shingle`` words, repeats counted, and at
     least ``least``. A radius of 23 bits is the most that blocks differing by two bits guarantee.
 

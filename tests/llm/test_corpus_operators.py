@@ -237,6 +237,7 @@ def test_contaminated_documents_match_brute_force(spark):
     texts[3] = f"{texts[3]} {' '.join(edited)} {texts[4]}"
     texts[5] += " " + " ".join(items[0].split()[:15])  # half an item is not enough
     texts[6] += " " + items[5]
+    texts += [" ".join(items[2].split()[:n]) for n in (44, 38, 37, 20)]  # shorter than the item
     benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, ""), (92, items[1])], "item_id long, text string")
     docs = docs_of(spark, [*texts, *((i and i + 1000, t) for i, t in ODD)])
 
@@ -250,11 +251,12 @@ def test_contaminated_documents_match_brute_force(spark):
         words = text.lower().split()
         for i, item in [*enumerate(items), (92, items[1])]:
             item = item.split()
-            best = max(similarity(words[k:k + len(item)], item) for k in range(len(words) - len(item) + 1))
+            best = max(similarity(words[k:k + len(item)], item) for k in range(max(1, len(words) - len(item) + 1)))
             if best >= 0.8:
                 want.add((d, i, round(best, 9)))
     rows = decontaminate.contaminated(docs, benchmark).collect()
     assert {(r.doc_id, r.item_id, round(r.similarity, 9)) for r in rows} == want and len(want) >= 5
+    assert {(30, 2), (31, 2)} <= {(d, i) for d, i, _ in want}
     row = next(r for r in rows if r.doc_id == 1 and r.item_id == 0)
     assert texts[1][row.start:row.end] == items[0].upper()
     kept = decontaminate.without_contaminated(docs, benchmark)
