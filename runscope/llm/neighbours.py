@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_CELL = 20_000
+EPSILON = np.finfo(np.float64).eps
 HELD = 1 << 20  # candidates that a task holds before it drops all but the best of each search
 
 
@@ -67,6 +68,11 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The inner product of each row of ``a`` with the same row of ``b``, rounded alike however many rows there are."""
+    return np.add.reduce(np.ascontiguousarray(a * b), axis=1)
+
+
 class Best:
     """The ``k`` best candidates of each search among those added."""
 
@@ -74,13 +80,16 @@ class Best:
         self.k, self.parts, self.held = k, [], 0
 
     def add(self, search: np.ndarray, vectors: np.ndarray, ids: np.ndarray, others: np.ndarray) -> None:
+        longest = np.linalg.norm(others, axis=1).max()
         for at in range(0, len(search), 512):
             scores = vectors[at:at + 512] @ others.T
             k = min(self.k, scores.shape[1])
-            # ties at the border stay, since the smaller id has to win
+            # ties at the border stay, since the smaller id has to win; how a matrix product is rounded
+            # depends on its shape, so it only chooses the pairs, with room for its errors
             border = np.partition(scores, -k, axis=1)[:, -k, None]
-            query, other = np.nonzero(scores >= border)
-            self.parts.append((search[at + query], ids[other], scores[query, other]))
+            room = 2 * EPSILON * others.shape[1] * np.linalg.norm(vectors[at:at + 512], axis=1, keepdims=True) * longest
+            query, other = np.nonzero(scores >= border - room)
+            self.parts.append((search[at + query], ids[other], products(vectors[at + query], others[other])))
             self.held += len(query)
         if self.held > HELD:
             self.parts = [self.result()]
@@ -167,7 +176,8 @@ def nearest(rows: DataFrame, searches: Column, k: int = 20, vec_id: str = "vec_i
             yield pa.RecordBatch.from_arrays([*map(pa.array, best.result())], names=["search", "at", "score"])
 
     found = (cells.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "indexed")
-             .mapInArrow(compare, "search long, at long, score double").distinct())
+             .mapInArrow(compare, "search long, at long, score double")
+             .groupBy("search", "at").agg(F.max("score").alias("score")))
     order = Window.partitionBy("search").orderBy(F.desc("score"), "at")
     found = found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

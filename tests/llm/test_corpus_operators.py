@@ -192,6 +192,16 @@ def test_nearest_with_odd_vectors(spark):
     assert neighbours.nearest(rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_pair_compared_twice_counts_once():
+    x = np.random.default_rng(6).normal(size=(200, 64))
+    ids, best = np.arange(200), neighbours.Best(20)
+    best.add(ids, x, ids, x)
+    for i in range(200):
+        best.add(ids[i:i + 1], x[i:i + 1], ids, x)
+    search, found, _ = best.result()
+    assert len(set(zip(search.tolist(), found.tolist()))) == len(search) == 200 * 20
+
+
 # --- packing
 
 def test_packing_is_exact_and_nearly_full(spark, tokenizer_file):
