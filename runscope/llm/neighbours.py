@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runscope.llm.store import saved
+
 ROWS_PER_CELL = 20_000
 EPSILON = np.finfo(np.float64).eps
 HELD = 1 << 20  # candidates that a task holds before it drops all but the best of each search
@@ -116,8 +118,8 @@ def nearest(rows: DataFrame, searches: Column, k: int = 20, vec_id: str = "vec_i
     """The ``k`` rows with the largest inner product found for each row that ``searches`` selects.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; of equal scores the smaller id is
-    first. A row is no neighbour of itself; if there are no more than ``k`` others, those found are
-    returned. Rows without an id, or whose vector is null, zero, holds null or non-finite components or
+    first. A row is no neighbour of itself; if there are no more than ``k`` others, all are returned. A
+    search whose buckets hold fewer than that is compared with all rows. Rows without an id, or whose vector is null, zero, holds null or non-finite components or
     differs in length from most, take no part. Repeated rows count once. An empty table gives no rows.
 
     Equal vectors are searched and indexed once. Only the k + 1 smallest ids of such a group can be
@@ -175,11 +177,28 @@ def nearest(rows: DataFrame, searches: Column, k: int = 20, vec_id: str = "vec_i
         if best.parts:
             yield pa.RecordBatch.from_arrays([*map(pa.array, best.result())], names=["search", "at", "score"])
 
-    found = (cells.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "indexed")
-             .mapInArrow(compare, "search long, at long, score double")
-             .groupBy("search", "at").agg(F.max("score").alias("score")))
     order = Window.partitionBy("search").orderBy(F.desc("score"), "at")
-    found = found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
+
+    def best_of(cells: DataFrame) -> DataFrame:
+        found = (cells.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "indexed")
+                 .mapInArrow(compare, "search long, at long, score double")
+                 .groupBy("search", "at").agg(F.max("score").alias("score")))
+        return found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1).drop("n")
+
+    found = saved(best_of(cells), "neighbours")
+    # searches that found too few are compared with all rows, dealt over cells of their own
+    n_groups, n_ids = groups.agg(F.count("at"), F.sum(F.size("ids"))).first()
+    others = F.sum(F.size("ids")) - F.max((F.col("search") == F.col("at")).cast("int"))
+    full = (found.join(groups.select("at", "ids"), "at").groupBy("search").agg(others.alias("others"))
+            .where(F.col("others") >= min(k, (n_ids or 0) - 1)))
+    few = saved(queries.select("at", "v").dropDuplicates(["at"]).join(full, F.col("at") == F.col("search"), "left_anti"), "searches")
+    if not few.isEmpty():
+        n_parts = -(-n_groups // ROWS_PER_CELL)
+        part = F.pmod(F.xxhash64("at"), F.lit(n_parts)).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+        blocks = (groups.select(F.lit(0).alias("bucket"), part.alias("part"), F.lit(True).alias("indexed"), "at", "v")
+                  .unionByName(few.select(F.lit(0).alias("bucket"), every.alias("part"), F.lit(False).alias("indexed"), "at", "v")))
+        found = found.join(few.select(F.col("at").alias("search")), "search", "left_anti").unionByName(best_of(blocks))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (queries.select(F.col("id").alias("query_id"), F.col("at").alias("search"))
             .join(found.join(groups.select("at", "ids"), "at").select("search", "score", F.explode("ids").alias("vec_id")), "search")

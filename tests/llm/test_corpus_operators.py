@@ -192,6 +192,17 @@ def test_nearest_with_odd_vectors(spark):
     assert neighbours.nearest(rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_each_search_gets_all_neighbours_it_can_have(spark):
+    random_ = np.random.default_rng(5)
+    few = vectors_of(spark, random_.normal(size=(15, 64)).tolist())
+    assert Counter(r.query_id for r in neighbours.nearest(few, F.lit(True)).collect()) == {i: 14 for i in range(15)}
+    dense = random_.normal(size=64) + 0.01 * random_.normal(size=(60, 64))
+    far = vectors_of(spark, [(-dense[0]).tolist(), *dense.tolist()])
+    found = neighbours.nearest(far, F.col("vec_id") == 0).orderBy("rank").collect()
+    x = np.array([-dense[0], *dense], dtype=np.float32).astype(float)
+    assert [r.vec_id for r in found] == (np.argsort(-(x[1:] @ x[0]))[:20] + 1).tolist()
+
+
 def test_a_pair_compared_twice_counts_once():
     x = np.random.default_rng(6).normal(size=(200, 64))
     ids, best = np.arange(200), neighbours.Best(20)
