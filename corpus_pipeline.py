@@ -33,7 +33,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -
     A document that has nothing else goes; ``n_chars`` follows the text.
     """
     cut = repeats.without_passages(docs.withColumn("n_chars", F.length("text").cast("long")), repeats.repeated_passages(docs))
-    return cut.where((F.length("text") > 0) | (F.col("n_chars") == 0)).withColumn("n_chars", F.length("text").cast("long"))
+    return cut.where((F.length("text") > 0) | (F.col("n_chars") == 0) | F.col("text").isNull()).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runscope.llm.store import row_key
 from runscope.llm.words import char_offsets, find_words, slices
 
 #: Benchmark text that the driver and each task hold at once; more is handled in blocks of about this size.
@@ -168,7 +169,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     return out
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item. Rows of equal id go together."""
-    found = contaminated(docs, benchmark, doc_id, **options).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, docs[doc_id].eqNullSafe(found["_id"]), "left_anti")
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """``docs`` without the rows that contain a benchmark item, whether or not they have an id of their own."""
+    keyed = docs.select(row_key(doc_id, text).alias("key"), F.col(text).alias("text"))
+    found = contaminated(keyed, benchmark, "key", "text", **options).select(F.col("doc_id").alias("key")).distinct()
+    whole = docs.select(F.struct("*").alias("doc"), row_key(doc_id, text).alias("key"))
+    return whole.join(found, "key", "left_anti").select("doc.*")

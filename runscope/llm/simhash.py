@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runscope.llm.components import connected_components
-from runscope.llm.store import saved
+from runscope.llm.store import row_key, saved
 from runscope.llm.words import SPACES
 
 BITS = 64
@@ -193,10 +193,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                             shingle: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id.
 
-    Rows of equal id stay or go together. Rows without an id cannot be told apart and stay.
+    Rows without an id come last. Of those and of rows of equal id, the smallest hash of the text decides.
     """
-    groups = near_duplicates(docs, doc_id, text, shingle, radius)
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(gone, docs[doc_id] == gone["_id"], "left_anti")
+    keyed = docs.select(row_key(doc_id, text).alias("key"), F.col(text).alias("text"))
+    groups = near_duplicates(keyed, "key", "text", shingle, radius)
+    gone = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("key")).distinct()
+    whole = docs.select(F.struct("*").alias("doc"), row_key(doc_id, text).alias("key"))
+    return whole.join(gone, "key", "left_anti").dropDuplicates(["key"]).select("doc.*")

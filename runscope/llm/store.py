@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runscope.session import fresh_dir
 from runscope.sources.tables import table_path
@@ -12,6 +13,11 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def row_key(doc_id: str, text: str) -> Column:
+    """What tells documents apart, also those without an id, which come last in its order: id and a hash of the text."""
+    return F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df``, written as Parquet to a new shared folder and read from there.
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from runscope.llm import (decontaminate, html_text, katz, neighbours, packing, perspectives, quality, repeats, sharding,
                           simhash)
 
@@ -294,6 +295,23 @@ def test_a_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(12)}
 
 
+def test_documents_without_an_id_are_kept_or_dropped_one_by_one(spark):
+    item, texts = prose(1, 30), [prose(i, 100) for i in range(10, 14)]
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    docs = docs_of(spark, [(None, f"{texts[0]} {item}"), (None, texts[1]), (None, None), (7, texts[2]), (7, item)])
+    kept = decontaminate.without_contaminated(docs, benchmark)
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(None, texts[1]), (None, None), (7, texts[2])])
+    docs = docs_of(spark, [(None, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (5, texts[2]), (5, texts[3])])
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3])])
+
+
+def test_cutting_passages_keeps_documents_without_text(spark):
+    docs = docs_of(spark, [None, "", prose(1, 80), prose(2, 80)])
+    assert {r.doc_id for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()} == {0, 1, 2, 3}
+
+
 # --- sharding
 
 def test_one_more_shard_takes_rows_only_into_itself(spark):
