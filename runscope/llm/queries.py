@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.llm import decontaminate, html_text, katz, neighbours, packing, perspectives, quality, repeats, sharding, simhash
+from runscope.llm import bpe, decontaminate, html_text, katz, neighbours, packing, perspectives, quality, repeats, sharding, simhash
 from runscope.llm.store import read
 
 SHARDS = 16
@@ -81,3 +81,12 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     model = quality.fit(docs, labels.where(remainder() != 0))
     scored = docs.select("doc_id", (remainder() == 0).alias("held_out"), quality.quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that these decode to."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coded = bpe.decode(bpe.encode(read(spark, base_dir, "documents"), file), file)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
