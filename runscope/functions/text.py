@@ -9,6 +9,8 @@ from runscope.functions import json as J
 
 TRUNCATION_SUFFIX = "... (truncated)"
 HIDDEN = "[hidden]"
+#: What stands before a number in JSON text, strings as a whole, and the number.
+NUMBER_OUTSIDE_STRINGS = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
 
 def truncate(col, limit: int = 1000, suffix: str = TRUNCATION_SUFFIX) -> Column:
@@ -36,11 +38,12 @@ def masked_params_map(params="parameters", secret_keys=("sourceToken",)) -> Colu
     """
     m = J.object_as_map(J.parse(params))
     keys = F.array(*[F.lit(k) for k in secret_keys])
-    written = F.from_json(F.col(params), "map<string,string>")  # keeps 10.0, which a parsed number loses
+    # a parsed number loses how it was written (1.50, 1e3), one in quotes doesn't
+    written = F.from_json(F.regexp_replace(params, NUMBER_OUTSIDE_STRINGS, '$1"$2"'), "map<string,string>")
     return F.transform_values(
         m, lambda k, v: F.when(F.array_contains(keys, k), F.lit(HIDDEN)).otherwise(
-            without_secrets(F.when(J.variant_text(v).isNotNull(), F.coalesce(F.try_element_at(written, k), J.variant_text(v))),
-                            secret_values(params, secret_keys))))
+            without_secrets(F.when(J.json_type(v) == "number", F.coalesce(F.try_element_at(written, k), J.variant_text(v)))
+                            .otherwise(J.variant_text(v)), secret_values(params, secret_keys))))
 
 
 def masked_params_json(params="parameters", secret_keys=("sourceToken",)) -> Column:

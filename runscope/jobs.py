@@ -378,12 +378,14 @@ def ingest_run_exports(spark, base_dir, out=None):
 
 
 def ingest_activity_exports(spark, base_dir, out=None):
-    """Deduplicate activity exports, quarantine unknown statuses and write them by start day."""
+    """Deduplicate activity exports, quarantine unknown statuses and write them by start day.
+
+    With the ``out`` of an earlier export, both are merged, so each activity run has one row.
+    """
     acts, quarantine = X.activity_exports(_t(spark, base_dir, "activity_runs"))
     out = out or S.fresh_dir(spark, "ingest_activity_exports")
     X.write_table(quarantine, f"{out}/quarantine")
-    X.write_table(acts, f"{out}/activities", ["run_date"])
-    return spark.read.parquet(f"{out}/activities").select(
+    return X.merge_activities(acts, f"{out}/activities").select(
         "activity_run_id", "pipeline_name", "pipeline_run_id", "activity_name", "activity_type",
         "linked_service_name", "status", "activity_run_start", "activity_run_end", "duration_ms", "input",
         "output", "error", "extra", "run_date")
@@ -557,18 +559,25 @@ def order_runs(spark, base_dir, keys=EXAMPLE_ORDER):
         .select("position", "run_id", "pipeline_name", "status", "run_start", "last_updated")
 
 
+def run_page(spark, base_dir, token=None, keys=EXAMPLE_ORDER, page_size=100):
+    """The page of current runs that ``token`` continues with, the first without one, and the next page's token.
+
+    The token is None where no page follows. One from another sort order is an error.
+    """
+    query = RQ.RunQuery(order_by=tuple(keys), page_size=page_size, continuation=token)
+    page = RQ.apply(R.for_current(_t(spark, base_dir, "pipeline_runs"), *[k for k, _ in keys], "pipeline_name", "run_start"), query)
+    return page.select("position", "run_id", "pipeline_name", "status", "run_start", *[
+        k for k, _ in keys if k not in ("run_id", "pipeline_name", "status", "run_start")]), RQ.next_token(page, query)
+
+
 def page_runs(spark, base_dir, keys=EXAMPLE_ORDER, page_size=100, pages=2):
     """Page ``pages`` of the current runs in ``keys`` order, reached through continuation tokens."""
-    query = RQ.RunQuery(order_by=tuple(keys), page_size=page_size)
-    runs = _t(spark, base_dir, "pipeline_runs")
-    page = RQ.apply(runs, query)
+    page, token = run_page(spark, base_dir, None, keys, page_size)
     for _ in range(pages - 1):
-        token = RQ.next_token(page, query)
         if token is None:
             page = page.limit(0)  # the page before was the last one
             break
-        query = RQ.RunQuery(order_by=tuple(keys), page_size=page_size, continuation=token)
-        page = RQ.apply(runs, query)
+        page, token = run_page(spark, base_dir, token, keys, page_size)
     return page.select("position", "run_id", "pipeline_name", "status", "run_start")
 
 
@@ -618,9 +627,9 @@ def recent_failed_runs(spark, base_dir, as_of=AS_OF, hours=24):
 def run_activities(spark, base_dir, start="2026-04-01 00:00:00", end="2026-04-30 23:59:59"):
     """Activities of every failed run that started within the range."""
     failed = _current(spark, base_dir, "status").where(F.col("status") == "Failed").select("run_id")
-    return R.run_activities(_t(spark, base_dir, "activity_runs"), failed, start, end) \
-        .select("activity_run_id", "pipeline_run_id", "activity_name", "activity_type", "status",
-                "activity_run_start", "duration_ms")
+    return R.run_activities(_t(spark, base_dir, "activity_runs"), failed, start, end,
+                            keep=["activity_run_id", "pipeline_run_id", "activity_name", "activity_type", "status",
+                                  "activity_run_start", "duration_ms"])
 
 
 def trigger_history(spark, base_dir, names=None, statuses=None, after=None, before=None):
@@ -661,9 +670,8 @@ def merge_run_updates(spark, base_dir, state_root=None):
     """Fold the daily update batches into a stored run state table (restartable)."""
     from runscope.plans.state import fold_update_batches
     root = state_root or S.fresh_dir(spark, "merge_run_updates")
-    table = fold_update_batches(spark, _t(spark, base_dir, "run_updates"), root)
-    return table.read().select("run_id", "pipeline_name", "status", "run_start", "run_end", "duration_ms",
-                               "last_updated", "seq", "is_active")
+    return fold_update_batches(spark, _t(spark, base_dir, "run_updates"), root).select(
+        "run_id", "pipeline_name", "status", "run_start", "run_end", "duration_ms", "last_updated", "seq", "is_active")
 
 
 def _stream_tables(spark, name, root=None):

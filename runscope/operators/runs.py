@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runscope.functions import time as TM
-from runscope.functions.rows import number_rows, number_small, sort_key
+from runscope.functions.rows import distinct_rows, number_rows, number_small, sort_key
 
 FINAL_STATUSES = ("Succeeded", "Failed", "Cancelled")
 ACTIVE_STATUSES = ("InProgress", "Queued", "Cancelling")
@@ -94,8 +94,8 @@ FILTER_OPERATORS = ("Equals", "NotEquals", "In", "NotIn")
 def filter_predicate(df: DataFrame, filters) -> Column:
     """All filters ANDed. Each filter is ``(column, operator, values)``.
 
-    Comparison is exact on the text value; a NULL field matches no filter; an empty In
-    list matches nothing and an empty NotIn list everything that is not NULL.
+    Comparison is exact on the text value. An empty In list matches nothing, an empty NotIn list
+    everything; a NULL field matches no other filter.
     """
     pred = F.lit(True)
     for column, operator, values in filters:
@@ -115,7 +115,7 @@ def filter_predicate(df: DataFrame, filters) -> Column:
         elif operator == "In":
             cond = text.isin(*vals) if vals else F.lit(False)
         else:
-            cond = ~text.isin(*vals) if vals else text.isNotNull()
+            cond = ~text.isin(*vals) if vals else F.lit(True)
         pred = pred & F.coalesce(cond, F.lit(False))
     return pred
 
@@ -262,15 +262,17 @@ def recent_failed_runs(pipeline_runs: DataFrame, as_of, hours: float = 24) -> Da
 
 # --- activities and triggers -------------------------------------------------------------
 
-def run_activities(activity_runs: DataFrame, run_ids: DataFrame, start, end,
-                   pipeline_name: str | None = None) -> DataFrame:
+def run_activities(activity_runs: DataFrame, run_ids: DataFrame, start, end, pipeline_name: str | None = None,
+                   keep: list[str] | None = None) -> DataFrame:
     """Distinct activity rows of the requested runs that started within ``[start, end]``.
 
+    Only the columns to ``keep``, all by default, are shuffled, though repeats are judged by the whole row.
+
     ``pipeline_name`` is accepted for symmetry with the service call and filters nothing.
     """
     wanted = run_ids.select(F.col("run_id").alias("pipeline_run_id")).distinct()
     in_range = activity_runs.where(window_predicate(start, end, "activity_run_start"))
-    return in_range.join(wanted, "pipeline_run_id", "left_semi").distinct()
+    return distinct_rows(in_range.join(wanted, "pipeline_run_id", "left_semi"), keep or in_range.columns)
 
 
 def trigger_links(trigger_runs: DataFrame) -> DataFrame:

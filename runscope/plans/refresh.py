@@ -37,11 +37,11 @@ def nightly_monitoring_refresh(spark: SparkSession, base_dir: str, out_root: str
         return read_table(spark, base_dir, name)
     written = {}
 
-    def write(df, name, parts=None):
-        X.write_table(df, f"{out}/{name}", parts)
+    def write(df, name):
+        X.write_table(df, f"{out}/{name}")
         written[name] = f"{out}/{name}"
 
-    page_runs, broken, invalid = P.parse_run_pages(t("list_pages"))
+    page_runs, broken, invalid = P.parse_run_pages(t("list_pages"), details=True)
     write(page_runs, "page_runs")
     write(broken, "quarantine_pages")
     write(invalid, "quarantine_page_records")
@@ -50,17 +50,16 @@ def nightly_monitoring_refresh(spark: SparkSession, base_dir: str, out_root: str
     tables = {"runs": X.merge_runs(runs, f"{out}/runs")}
     write(run_q, "quarantine_runs")
     acts, act_q = X.activity_exports(t("activity_runs"))
-    write(acts, "activities", ["run_date"])
+    tables["activities"] = X.merge_activities(acts, f"{out}/activities")
     write(act_q, "quarantine_activities")
     triggers, links = X.trigger_exports(t("trigger_runs"))
     write(triggers, "triggers")
     write(links, "trigger_links")
 
-    state = fold_update_batches(spark, t("run_updates"), f"{out}/run_state", catch_up=True)
-    tables["run_state"] = state.read()
+    tables["run_state"] = fold_update_batches(spark, t("run_updates"), f"{out}/run_state")
 
     current = tables["runs"].drop("update_date")
-    activities = spark.read.parquet(written["activities"]).drop("run_date")
+    activities = tables["activities"].drop("run_date")
     if as_of is None:
         as_of = current.agg(F.max("last_updated")).first()[0]
     write(M.run_metrics_by_name(current, as_of, days), "run_metrics_by_name")
@@ -71,7 +70,10 @@ def nightly_monitoring_refresh(spark: SparkSession, base_dir: str, out_root: str
     shared = Q.shareable_runs(current)
     if not Q.leaked_secrets(shared).isEmpty():
         raise RuntimeError("secret values remain in the shared run history")
-    write(shared.drop("_secrets"), "shared_run_history", ["update_date"])
+    # all of it each time: a run's day changes with its update
+    X.clustered(shared.drop("_secrets"), ["update_date"]).write.mode("overwrite").partitionBy("update_date").option(
+        "partitionOverwriteMode", "static").parquet(f"{out}/shared_run_history")
+    written["shared_run_history"] = f"{out}/shared_run_history"
 
     counts = []
     tables |= {name: spark.read.parquet(path) for name, path in written.items()}

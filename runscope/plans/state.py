@@ -1,29 +1,22 @@
 """Folding delivered batches of run updates into a stored current-state table.
 
-Updates arrive in batches (one per UTC day of ``ingested_at``), in ascending ``seq``.
-Each batch is merged into the stored table and committed together with the highest
-``seq`` merged so far; a restarted job reads that mark and resumes with the next batch,
-so no batch is lost or applied twice. Re-merging a batch would change nothing anyway,
-since the greatest (last_updated, seq) per run always wins.
+Updates arrive in batches (one per UTC day of ``ingested_at``), in ascending ``seq``. They are merged into
+a Parquet table partitioned by the day of the runs' last update, and then the highest ``seq`` merged so far is
+recorded; a restarted job resumes after it. A batch that was merged but not recorded is merged again, which
+changes nothing, since the greatest (last_updated, seq) per run always wins.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from runscope.functions import time as TM
 from runscope.operators.changelog import current_run_state
-from runscope.schemas import RUN_UPDATES
-from runscope.sources.versioned import MergedTable
+from runscope.operators.runs import is_active
+from runscope.sources.exports import merge_by_day, stored_rows
 
-MERGED_COLUMNS = ["run_id", "pipeline_name", "status", "run_start", "run_end", "duration_ms", "last_updated", "seq"]
-
-
-def run_state_table(spark: SparkSession, root: str, columns: list[str]) -> MergedTable:
-    """The stored state of runs, with ``columns`` of their newest update and an active flag."""
-    return MergedTable(spark, root, "run_id", T.StructType([RUN_UPDATES[c] for c in columns]), current_run_state)
+STATE_COLUMNS = ["run_id", "pipeline_name", "status", "run_start", "run_end", "duration_ms", "last_updated", "seq"]
 
 
 def pending_batches(run_updates: DataFrame, after_seq: int | None) -> list[int]:
@@ -33,21 +26,25 @@ def pending_batches(run_updates: DataFrame, after_seq: int | None) -> list[int]:
     return [r["last"] for r in days.orderBy("last").collect()]
 
 
-def fold_update_batches(spark: SparkSession, run_updates: DataFrame, state_root: str,
-                        stop_after: int | None = None, catch_up: bool = False) -> MergedTable:
-    """Merge pending daily batches into the state table at ``state_root``; returns the table.
+def newest_updates(run_updates: DataFrame) -> DataFrame:
+    return current_run_state(run_updates).drop("is_active")
+
+
+def fold_update_batches(spark: SparkSession, run_updates: DataFrame, state_root: str, stop_after: int | None = None) -> DataFrame:
+    """Merge the batches that wait into the state table under ``state_root``; returns each run's state.
 
-    ``stop_after`` merges at most that many batches; the next call continues where this
-    one stopped. ``catch_up`` folds every pending batch in one merge (the result is the
-    same, since merging is associative) and records the highest seq once, for backfills.
-    A batch is a range of ``seq``, which reaches the scan; copies of an update share its seq.
+    A job that runs once a day finds one batch. Several that wait, as in a first load, are merged in one pass:
+    the result is the same as one by one, and no day is written more than once. ``stop_after`` merges at most
+    that many; the next call continues there. Batches are a range of ``seq``, which reaches the scan; copies
+    of an update share its seq.
     """
-    table = run_state_table(spark, state_root, MERGED_COLUMNS)
-    head = table.latest()
-    merged = head[1]["max_seq"] if head else None
+    runs, progress = f"{state_root}/runs", f"{state_root}/progress"
+    updates = run_updates.select(*STATE_COLUMNS, TM.utc_day("last_updated").alias("update_date"))
+    merged = stored_rows(spark, progress, "max_seq long", "json").agg(F.max("max_seq")).first()[0]
     batches = pending_batches(run_updates, merged)[:stop_after]
-    for last in batches[-1:] if catch_up else batches:
-        batch = run_updates.where(F.col("seq") <= last)
-        table.add(batch if merged is None else batch.where(F.col("seq") > merged), {"max_seq": last})
-        merged = last
-    return table
+    if batches:
+        waiting = updates.where(F.col("seq") <= batches[-1])
+        merge_by_day(newest_updates(waiting if merged is None else waiting.where(F.col("seq") > merged)),
+                     runs, "run_id", "update_date", newest_updates)
+        spark.range(1).select(F.lit(batches[-1]).cast("long").alias("max_seq")).write.mode("append").json(progress)
+    return stored_rows(spark, runs, updates.schema).drop("update_date").withColumn("is_active", is_active())

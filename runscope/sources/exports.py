@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from runscope.functions import time as TM
 from runscope.functions.rows import hashable_columns
 from runscope.operators.runs import ACTIVITY_STATUSES, RUN_STATUSES, current_runs, keep_first, trigger_links
-from runscope.sources.versioned import VersionedTable
+
 
 def clustered(df: DataFrame, partition_by: list[str], files: int | None = None) -> DataFrame:
     """``df`` range-partitioned on the partition columns plus a row hash, for a partitioned write.
@@ -30,6 +34,47 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType | str, format: str = "parquet") -> DataFrame:
+    """The table at ``path``; no rows before anything was written there."""
+    try:
+        return spark.read.schema(schema).format(format).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _on_days(day: str, days: set) -> Column:
+    known = F.col(day).isin([d for d in days if d is not None])
+    return F.coalesce(known, F.lit(False)) | F.col(day).isNull() if None in days else known
+
+
+def merge_by_day(rows: DataFrame, path: str, key: str, day: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``rows`` into the table at ``path``, partitioned by ``day``, and return the whole table.
+
+    ``choose`` keeps one row per key, whatever rows it is given at once. Only days are read and written again
+    that ``rows`` fall on or that hold an earlier row of one of their keys; a row may move to another day.
+    The driver sees one value per such day. Merging the same rows again changes nothing, so a delivery whose
+    merge was interrupted is simply merged again.
+    """
+    spark = rows.sparkSession
+    stored = stored_rows(spark, path, rows.schema)
+    keys = rows.select(key).distinct().withColumn("_new", F.lit(1))
+    found = (stored.select(key, day).join(keys, key, "left").groupBy(day)
+             .agg(F.count(F.lit(1)).alias("rows"), F.count("_new").alias("replaced")).where("replaced > 0")
+             .unionByName(rows.groupBy(day).agg(F.lit(0).alias("rows"), F.lit(1).alias("replaced"))).collect())
+    merged = choose(stored.where(_on_days(day, {r[day] for r in found})).unionByName(rows))
+    # a day all of whose rows are replaced may have none left, and would keep its old ones
+    may_be_empty = {r[day] for r in found if r["rows"] == r["replaced"]}
+    if may_be_empty:
+        may_be_empty -= {r[day] for r in merged.select(day).where(_on_days(day, may_be_empty)).distinct().collect()}
+    (clustered(merged, [day]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path))
+    for value in may_be_empty:
+        folder = f"{path}/{day}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        spark.createDataFrame([], rows.drop(day).schema).write.mode("overwrite").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_exports(pipeline_runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(current record per run with ``update_date``, quarantined rows with an unknown status)."""
     known = F.col("status").isin(*RUN_STATUSES)
@@ -39,35 +84,31 @@ def run_exports(pipeline_runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def merge_runs(runs: DataFrame, path: str) -> DataFrame:
-    """Merge current runs into the run table at ``path`` and return it, one row per run.
-
-    The table keeps whole versions, so a run that moves to another update day leaves its old
-    partition, and a job that stops midway leaves the last version as it was.
-    """
-    table = VersionedTable(runs.sparkSession, path, ["update_date"])
-    earlier = table.read()
-    if earlier is not None:
-        runs = current_runs(runs.unionByName(earlier.select(*runs.columns)))
-    table.commit(clustered(runs, ["update_date"]), {})
-    return table.read()
+    """Merge current runs into the run table at ``path`` and return it, one row per run."""
+    return merge_by_day(runs, path, "run_id", "update_date", current_runs)
 
 
-def activity_exports(activity_runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(one row per activity run id with ``run_date``, quarantined rows with an unknown status).
-
-    Among rows of one id: a known end first, then the latest end, then the longest duration.
-    """
-    known = F.col("status").isin(*ACTIVITY_STATUSES)
-    quarantine = activity_runs.where(~F.coalesce(known, F.lit(False))).withColumn("reason", F.lit("unknown status"))
+def current_activities(activity_runs: DataFrame) -> DataFrame:
+    """One row per activity run id: a known end first, then the latest end, then the longest duration."""
     # after the stated rule, the remaining columns only make ties between different rows deterministic
     order = [F.col("activity_run_end").isNotNull().desc(), F.col("activity_run_end").desc_nulls_last(),
              F.col("duration_ms").desc_nulls_last()] + \
         [F.col(c).asc_nulls_last() for c in ("status", "activity_run_start", "pipeline_run_id", "pipeline_name",
                                              "activity_name", "activity_type", "linked_service_name", "input",
                                              "output", "error", "extra")]
-    acts = keep_first(activity_runs.where(known), ["activity_run_id"], order) \
-        .withColumn("run_date", TM.utc_day("activity_run_start"))
-    return acts, quarantine
+    return keep_first(activity_runs, ["activity_run_id"], order)
+
+
+def activity_exports(activity_runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(current row per activity run id with ``run_date``, quarantined rows with an unknown status)."""
+    known = F.col("status").isin(*ACTIVITY_STATUSES)
+    quarantine = activity_runs.where(~F.coalesce(known, F.lit(False))).withColumn("reason", F.lit("unknown status"))
+    return current_activities(activity_runs.where(known)).withColumn("run_date", TM.utc_day("activity_run_start")), quarantine
+
+
+def merge_activities(activities: DataFrame, path: str) -> DataFrame:
+    """Merge current activity runs into the table at ``path`` and return it, one row per activity run."""
+    return merge_by_day(activities, path, "activity_run_id", "run_date", current_activities)
 
 
 def trigger_exports(trigger_runs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -28,6 +28,11 @@ RUN_RECORD_FIELDS = (
     ("lastUpdated", "last_updated", "timestamp"),
     ("isLatest", "is_latest", "boolean"),
 )
+RUN_DETAIL_FIELDS = (
+    ("parameters", "parameters", "json"),
+    ("annotations", "annotations", "array<string>"),
+    ("runDimension", "run_dimension", "map<string,string>"),
+)
 
 REQUIRED_TEXT = ("runId", "pipelineName", "status")
 
@@ -38,16 +43,22 @@ def _field(r, name: str, dtype: str):
         return J.string_at(r, f"$.{name}")
     if dtype == "timestamp":
         return F.try_to_timestamp(J.string_at(r, f"$.{name}"))
+    if dtype == "json":
+        return F.when(J.is_object(node), F.to_json(node))
+    if "<" in dtype:
+        return F.try_variant_get(node, "$", dtype)
     if dtype == "boolean":
         return F.when(F.schema_of_variant(node) == "BOOLEAN", F.try_variant_get(node, "$", "boolean"))
     return F.when(F.schema_of_variant(node) == "BIGINT", F.try_variant_get(node, "$", "bigint"))
 
 
-def parse_run_pages(list_pages: DataFrame, entity: str = "pipelineRuns") -> tuple[DataFrame, DataFrame, DataFrame]:
+def parse_run_pages(list_pages: DataFrame, entity: str = "pipelineRuns",
+                    details: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(typed runs, broken pages, invalid records).
 
     Typed runs are distinct over all output columns, so records repeated across
-    re-fetched or overlapping pages appear once.
+    re-fetched or overlapping pages appear once. With ``details``, parameters, annotations and dimensions
+    come too, and repeated records stay.
     """
     pages = list_pages.where(F.col("entity") == entity).select("page_id", "body", J.parse("body").alias("v"))
     pages = pages.withColumn("records", J.array_at("v", "$.value"))
@@ -55,7 +66,8 @@ def parse_run_pages(list_pages: DataFrame, entity: str = "pipelineRuns") -> tupl
               .select("page_id", F.when(F.col("v").isNull(), "body is not valid JSON")
                       .otherwise("no value array").alias("reason")))
     recs = pages.where(F.col("records").isNotNull()).select("page_id", F.explode("records").alias("r"))
-    cols = [_field(F.col("r"), src, t).alias(dst) for src, dst, t in RUN_RECORD_FIELDS]
+    fields = RUN_RECORD_FIELDS + (RUN_DETAIL_FIELDS if details else ())
+    cols = [_field(F.col("r"), src, t).alias(dst) for src, dst, t in fields]
     dur = J.at("r", "$.durationInMs")
     dur_ok = dur.isNull() | F.is_variant_null(dur) | (F.schema_of_variant(dur) == "BIGINT")
     checks = [F.when(F.coalesce(J.string_at("r", f"$.{f}"), F.lit("")) == "", F.lit(f"missing {f}"))
@@ -64,8 +76,8 @@ def parse_run_pages(list_pages: DataFrame, entity: str = "pipelineRuns") -> tupl
     typed = recs.select("page_id", *cols, F.array_compact(F.array(*checks)).alias("problems"))
     invalid = (typed.where(F.size("problems") > 0)
                .select("page_id", "run_id", F.array_join("problems", "; ").alias("reason")))
-    runs = typed.where(F.size("problems") == 0).select(*[dst for _, dst, _ in RUN_RECORD_FIELDS]).distinct()
-    return runs, broken, invalid
+    runs = typed.where(F.size("problems") == 0).select(*[dst for _, dst, _ in fields])
+    return runs if details else runs.distinct(), broken, invalid
 
 
 def read_page_files(spark, path: str, entity: str) -> DataFrame:

@@ -1,137 +1,42 @@
-"""Stored tables with a commit log, for jobs that must survive restarts.
+"""A small stored table that each change replaces as a whole, such as the catalog.
 
-Parquet has no in-place MERGE, so a change writes a new folder and then appends one commit record, which
-names the folders that make up the table and holds the job's progress (the last merged batch or sequence
-number). A job that stops between the two writes leaves a folder that no commit names; readers only
-see committed ones.
+A change writes a new folder and then appends one commit record with the folder's name and the job's progress
+(such as the last batch applied). A job that stops between the two leaves a folder that no record names;
+readers only see committed ones.
 """
 
 from __future__ import annotations
 
 import json
-import time
 import uuid
-from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-COMMIT_SCHEMA = "version long, folders array<string>, progress string"
+from runscope.sources.exports import stored_rows
 
 
-class CommittedTable:
-    """The commit log at ``root``; ``schema`` lets tables without rows be read."""
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, partition_by: list[str] | None = None):
+        self.spark, self.root, self.partition_by = spark, root.rstrip("/"), partition_by or []
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-        self._head = None  # (version, folders, progress) of the last commit seen or made by this process
-
-    def _last_commit(self) -> tuple[int, list[str], dict] | None:
-        if self._head is None:
-            try:
-                commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
-            except AnalysisException as error:
-                if error.getCondition() == "PATH_NOT_FOUND":  # before the first commit
-                    return None
-                raise
-            row = commits.orderBy(F.desc("version")).first()
-            self._head = row and (row.version, row.folders, json.loads(row.progress))
-        return self._head
+    def _newest(self):
+        commits = stored_rows(self.spark, f"{self.root}/_commits", "version long, folder string, progress string", "json")
+        return commits.orderBy(F.desc("version")).first()
 
     def latest(self) -> tuple[int, dict] | None:
         """The newest commit's number and progress record, or None before the first commit."""
-        head = self._last_commit()
-        return head and (head[0], head[2])
-
-    def _stored(self) -> DataFrame | None:
-        """The rows of the last commit; before the first, no rows, or None if their schema isn't known."""
-        head = self._last_commit()
-        if head is None:
-            return None if self.schema is None else self.spark.createDataFrame([], self.schema)
-        return self._rows(head[1])
-
-    def _rows(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*[f"{self.root}/{folder}" for folder in folders])
-
-    def _record(self, folders: list[str], progress: dict) -> int:
-        head = self._last_commit()
-        version = 1 if head is None else head[0] + 1
-        record = self.spark.range(1).select(F.lit(version).cast("long").alias("version"),
-                                            F.array(*map(F.lit, folders)).alias("folders"),
-                                            F.lit(json.dumps(progress)).alias("progress"))
-        record.write.mode("append").json(f"{self.root}/_commits")
-        self._head = (version, folders, dict(progress))
-        return version
-
-
-class VersionedTable(CommittedTable):
-    """A table that each commit replaces as a whole."""
-
-    def __init__(self, spark: SparkSession, root: str, partition_by: list[str] | None = None,
-                 schema: T.StructType | None = None):
-        super().__init__(spark, root, schema)
-        self.partition_by = partition_by or []
+        head = self._newest()
+        return head and (head.version, json.loads(head.progress))
 
     def read(self) -> DataFrame | None:
-        return self._stored()
+        """The table as the newest commit left it."""
+        head = self._newest()
+        return head and self.spark.read.parquet(f"{self.root}/{head.folder}")
 
-    def commit(self, df: DataFrame, progress: dict) -> int:
+    def commit(self, df: DataFrame, progress: dict) -> None:
         """Write ``df`` as the next version and record ``progress`` with it."""
-        folder = f"version-{uuid.uuid4().hex}"
+        folder, head = f"version-{uuid.uuid4().hex}", self._newest()
         df.write.partitionBy(*self.partition_by).parquet(f"{self.root}/{folder}")
-        self.schema = df.schema
-        return self._record([folder], progress)
-
-
-class MergedTable(CommittedTable):
-    """A table of one row per key that stores what each batch changes, not all rows again.
-
-    ``merge`` reduces rows to one per key; it must give the same result however rows are grouped into
-    batches. The table is the merge of all its parts, one per batch. When ``fan_in`` parts of one level
-    come together they become one part of the next, so that after n batches a row has been written
-    log(n) times at most, and a read opens few parts.
-
-    Parts that were merged into others are removed ``readable_for`` seconds later, for readers that still
-    use them, and only by the process that wrote them. Parts that a stopped process leaves behind stay.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType,
-                 merge: Callable[[DataFrame], DataFrame], readable_for: float = 3600, fan_in: int = 8):
-        super().__init__(spark, root, schema)
-        self.key, self.merge, self.readable_for, self.fan_in = key, merge, readable_for, fan_in
-        self._written: set[str] = set()
-        self._replaced: list[tuple[float, str]] = []
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """All rows, or those whose key is in ``keys``."""
-        rows = self._stored()
-        return self.merge(rows if keys is None else rows.join(keys.select(self.key), self.key, "left_semi"))
-
-    def add(self, changes: DataFrame, progress: dict) -> int:
-        """Merge ``changes`` into the table and record ``progress`` with them."""
-        head = self._last_commit()
-        folders, replaced, level = [] if head is None else list(head[1]), [], 0
-        # like carrying in addition: a full level goes up together with the new part
-        while sum(f.startswith(f"level-{level}-") for f in folders) >= self.fan_in - 1:
-            replaced += [f for f in folders if f.startswith(f"level-{level}-")]
-            folders = [f for f in folders if f not in replaced]
-            level += 1
-        rows = changes.select(*self.schema.names)
-        if replaced:
-            rows = rows.unionByName(self._rows(replaced))
-        folder = f"level-{level}-{uuid.uuid4().hex}"
-        self.merge(rows).select(*self.schema.names).write.parquet(f"{self.root}/{folder}")
-        version = self._record([*folders, folder], progress)
-        self._written.add(folder)
-        self._replaced += [(time.monotonic(), f) for f in replaced if f in self._written]
-        self._remove_replaced()
-        return version
-
-    def _remove_replaced(self) -> None:
-        path_of, conf = self.spark._jvm.org.apache.hadoop.fs.Path, self.spark._jsc.hadoopConfiguration()
-        while self._replaced and time.monotonic() - self._replaced[0][0] >= self.readable_for:
-            path = path_of(f"{self.root}/{self._replaced.pop(0)[1]}")
-            path.getFileSystem(conf).delete(path, True)
+        record = {"version": head.version + 1 if head else 1, "folder": folder, "progress": json.dumps(progress)}
+        self.spark.range(1).select(*[F.lit(value).alias(name) for name, value in record.items()]).write.mode("append").json(f"{self.root}/_commits")

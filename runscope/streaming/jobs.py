@@ -6,19 +6,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from runscope.functions import time as TM
 from runscope.operators import catalog as C
-from runscope.operators.runs import FINAL_STATUSES, keep_first
-from runscope.plans.state import run_state_table
-from runscope.schemas import RUN_UPDATES
-from runscope.sources.versioned import CommittedTable, MergedTable, VersionedTable
+from runscope.operators.changelog import current_run_state
+from runscope.operators.runs import FINAL_STATUSES, is_active, keep_first
+from runscope.sources.exports import stored_rows
+from runscope.sources.versioned import VersionedTable
 
-STATE_COLUMNS = ["run_id", "pipeline_name", "run_group_id", "status", "run_start", "run_end", "duration_ms",
-                 "message", "last_updated", "seq"]
-ACTIVE_COLUMNS = ["run_id", "pipeline_name", "status", "run_start", "last_updated"]
+STATE = "run_id string, pipeline_name string, status string, run_start timestamp, last_updated timestamp, seq long"
+STATE_COLUMNS = [c.split()[0] for c in STATE.split(", ")]
+ACTIVE_COLUMNS = STATE_COLUMNS[:-1]
 
 
 @dataclass
@@ -30,14 +29,8 @@ class StreamTables:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def table(self, spark: SparkSession, name: str, schema: T.StructType | None = None) -> VersionedTable:
-        return VersionedTable(spark, f"{self.root}/{name}", schema=schema)
-
-    def run_state(self, spark: SparkSession) -> MergedTable:
-        return run_state_table(spark, f"{self.root}/state", STATE_COLUMNS)
-
-    def active_runs(self, spark: SparkSession) -> VersionedTable:
-        return self.table(spark, "active", T.StructType([RUN_UPDATES[c] for c in ACTIVE_COLUMNS]))
+    def table(self, spark: SparkSession, name: str) -> VersionedTable:
+        return VersionedTable(spark, f"{self.root}/{name}")
 
 
 def _start(df: DataFrame, tables: StreamTables, handler, available_now: bool, output_mode: str = "append",
@@ -51,66 +44,64 @@ def _start(df: DataFrame, tables: StreamTables, handler, available_now: bool, ou
     return writer.start()
 
 
-def _already_applied(table: CommittedTable, batch_id: int) -> bool:
-    head = table.latest()
-    return head is not None and head[1].get("batch_id", -1) >= batch_id
-
-
 # --- run state ---------------------------------------------------------------------------------
 
 def start_run_state(updates: DataFrame, tables: StreamTables, available_now: bool = True,
                     active: bool = True) -> StreamingQuery:
-    """Fold every micro-batch of status updates into the stored run state.
+    """Keep each run's newest update in the stream's state, and append the runs that a trigger changed to ``changed``.
 
-    The runs that a batch touched are appended to ``changed`` with their state after it. With
-    ``active``, the table of runs queued, running or cancelling follows; finished runs leave it.
-    What a batch writes depends on the runs it touches and those active, not on all runs so far.
+    With ``active``, the table of runs queued, running or cancelling follows; finished runs leave it. What a
+    trigger writes depends on the runs it touches and those active, not on all runs so far.
     """
     spark = updates.sparkSession
-    state_t, active_t = tables.run_state(spark), tables.active_runs(spark)
-    changed_path = f"{tables.root}/changed"
+    changed_path, active_path = f"{tables.root}/changed", f"{tables.root}/active"
     _create(spark, changed_path, CHANGED)
+    _create(spark, active_path, ACTIVE, "slot")
+    newest = F.max_by(F.struct(*STATE_COLUMNS), F.struct("last_updated", "seq"))
+    states = updates.groupBy("run_id").agg(newest.alias("run")).select("run.*", is_active("run.status").alias("is_active"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # each sink records its own progress, so a batch replayed after a crash finishes
-        # exactly the sinks it had not committed yet
-        if not _already_applied(state_t, batch_id):
-            state_t.add(batch, {"batch_id": batch_id})
-        _write_part(state_t.read(batch).select(*ACTIVE_COLUMNS, "seq", "is_active"), changed_path, batch_id)
-        if active and not _already_applied(active_t, batch_id):
+        _write_part(batch, changed_path, batch_id)
+        if active:
+            # two slots take turns, so a trigger that is run again still finds the set before it
+            before = stored_rows(spark, active_path, f"{ACTIVE}, slot long").where(
+                (F.col("slot") == (batch_id + 1) % 2) & (F.col("after_batch") == batch_id - 1)).drop("slot", "after_batch")
             changed = _read_parts(spark, changed_path, CHANGED, batch_id + 1, batch_id)
-            now_active = changed.where("is_active").select(*ACTIVE_COLUMNS)
-            newest, earlier = batch.agg(F.max(F.unix_micros("last_updated"))).first()[0], active_t.latest()
-            if earlier:
-                now_active = now_active.unionByName(active_t.read().join(changed, "run_id", "left_anti"))
-                newest = max((x for x in (newest, earlier[1]["newest"]) if x is not None), default=None)
-            active_t.commit(now_active, {"batch_id": batch_id, "newest": newest})
+            # a row without a run holds the newest event time
+            clock = before.where("run_id is null").select("last_updated").unionByName(changed.select("last_updated"))
+            clock = clock.agg(F.max("last_updated").alias("last_updated"))
+            now = (before.where("run_id is not null").join(changed, "run_id", "left_anti")
+                   .unionByName(changed.where("is_active").select(*ACTIVE_COLUMNS)).unionByName(clock, allowMissingColumns=True))
+            _write_part(now.withColumn("after_batch", F.lit(batch_id).cast("long")), active_path, batch_id % 2, "slot")
 
-    return _start(updates, tables, handle, available_now)
+    return _start(states, tables, handle, available_now, "update")
 
 
 def read_run_state(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Every run with its newest update and an active flag."""
-    return tables.run_state(spark).read()
+    return current_run_state(read_changed_runs(spark, tables))
+
+
+def _newest_active(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    rows = stored_rows(spark, f"{tables.root}/active", f"{ACTIVE}, slot long")
+    return rows.where(F.col("after_batch") == rows.agg(F.max("after_batch")).scalar())
 
 
 def read_active_runs(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Runs queued, running or cancelling."""
-    return tables.active_runs(spark).read()
+    return _newest_active(spark, tables).where("run_id is not null").select(*ACTIVE_COLUMNS)
 
 
 def read_stuck_runs(spark: SparkSession, tables: StreamTables, hours: float = 6) -> DataFrame:
     """Active runs without an update for more than ``hours`` of event time before the newest update seen."""
-    table = tables.active_runs(spark)
-    head = table.latest()
-    newest = F.timestamp_micros(F.lit(head and head[1]["newest"]).cast("long"))
-    return (table.read().where(F.col("last_updated") < newest - F.expr(f"INTERVAL {int(hours * 3600)} SECONDS"))
+    newest = _newest_active(spark, tables).where("run_id is null").agg(F.max("last_updated")).scalar()
+    return (read_active_runs(spark, tables).where(F.col("last_updated") < newest - F.expr(f"INTERVAL {int(hours * 3600)} SECONDS"))
             .select("run_id", "pipeline_name", "status", "last_updated",
                     TM.hours_between(newest, "last_updated").alias("idle_hours")))
 
 
 def read_changed_runs(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    """The runs that each micro-batch changed, with their state after it."""
+    """The runs that each trigger changed, with their state after it."""
     return _read_parts(spark, f"{tables.root}/changed", CHANGED)
 
 
@@ -118,31 +109,29 @@ def read_changed_runs(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 # Declared, so that a table that no batch has written rows to yet reads as empty.
 ALERTS = "run_id string, pipeline_name string, failed_at timestamp, message string, seq long"
-CHANGED = ("run_id string, pipeline_name string, status string, run_start timestamp, last_updated timestamp, seq long, "
-           "is_active boolean")
-COUNTED = ("run_id string, status string, duration_ms long, last_updated timestamp, seq long, "
-           "window_start timestamp, window_end timestamp")
+CHANGED = f"{STATE}, is_active boolean"
+ACTIVE = f"{STATE.removesuffix(', seq long')}, after_batch long"
+COUNTED = "run_id string, status string, duration_ms long, seq long, window_start timestamp, window_end timestamp, newest timestamp"
 PROGRESS = "max_event timestamp"
 CLOSED = ("window_start timestamp, window_end timestamp, total_runs long, successful_runs long, failed_runs long, "
           "dur_sum long, dur_n long")
 
 
-def _create(spark: SparkSession, path: str, schema: str) -> None:
+def _create(spark: SparkSession, path: str, schema: str, part: str = "batch_id") -> None:
     """Make the table's folder if it isn't there; existing parts stay."""
-    empty = spark.createDataFrame([], f"{schema}, batch_id long")
-    empty.write.mode("append").partitionBy("batch_id").parquet(path)
+    spark.createDataFrame([], f"{schema}, {part} long").write.mode("append").partitionBy(part).parquet(path)
 
 
 def _read_parts(spark: SparkSession, path: str, schema: str, before_batch: int | None = None, from_batch: int = 0) -> DataFrame:
     """The table's rows, or those of batches from ``from_batch`` to before ``before_batch``."""
-    rows = spark.read.schema(f"{schema}, batch_id long").parquet(path).where(F.col("batch_id") >= from_batch)
+    rows = stored_rows(spark, path, f"{schema}, batch_id long").where(F.col("batch_id") >= from_batch)
     return (rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)).drop("batch_id")
 
 
-def _write_part(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_part(df: DataFrame, path: str, number: int, part: str = "batch_id") -> None:
     """Write one batch's rows into its own partition; a replayed batch rewrites the same partition."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    (df.withColumn(part, F.lit(number).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
 
 
 # --- failure alerts ----------------------------------------------------------------------------
@@ -175,49 +164,45 @@ def read_alerts(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 def start_run_metrics(updates: DataFrame, tables: StreamTables, available_now: bool = True,
                       lateness_hours: float = 96) -> StreamingQuery:
-    """Run measures per UTC day of each run's final update, each run counted once, exactly once.
+    """Run measures per UTC day of each run's final update, each run counted once, by its final update of lowest seq.
 
-    Per micro-batch, every run's final update with the lowest seq is kept; updates more than
-    ``lateness_hours`` behind the newest event time of earlier batches are dropped (the
-    watermark rule); runs already counted are skipped. Counted runs are appended once per
-    batch to ``counted``; windows are their aggregate, and windows whose end is behind the
-    watermark are appended once to ``closed_windows``.
+    The stream's state holds the runs of days that the watermark hasn't passed, ``lateness_hours`` behind the
+    newest final update; updates of earlier days are left out. Each trigger appends the runs it has counted
+    to ``counted``, and the windows that can't change any more to ``closed_windows``, each once.
     """
     spark = updates.sparkSession
-    counted_path = f"{tables.root}/counted"
-    progress_path = f"{tables.root}/progress"
-    closed_path = f"{tables.root}/closed_windows"
+    counted_path, progress_path, closed_path = (f"{tables.root}/{name}" for name in ("counted", "progress", "closed_windows"))
     late = F.expr(f"INTERVAL {int(lateness_hours * 3600)} SECONDS")
-
     for path, schema in ((counted_path, COUNTED), (progress_path, PROGRESS), (closed_path, CLOSED)):
         _create(spark, path, schema)
+    first = F.min_by(F.struct("status", "duration_ms", "seq"), "seq").alias("first")
+    counted = (updates.where(F.col("status").isin(*FINAL_STATUSES)).withWatermark("last_updated", f"{int(lateness_hours * 3600)} seconds")
+               .groupBy("run_id", F.window("last_updated", "1 day").alias("w")).agg(first, F.max("last_updated").alias("newest"))
+               .select("run_id", "first.*", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "newest"))
+
+    def watermark(before_batch: int):
+        # as Spark has it, in whole milliseconds; NULL before the first batch
+        seen = _read_parts(spark, progress_path, PROGRESS, before_batch).agg(F.max("max_event")).first()[0]
+        return F.date_trunc("millisecond", F.lit(seen).cast("timestamp")) - late
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # before any earlier batch the newest event time is NULL and nothing is late
-        seen = _read_parts(spark, progress_path, PROGRESS, batch_id).agg(F.max("max_event")).first()[0]
-        finals = keep_first(batch.where(F.col("status").isin(*FINAL_STATUSES)), ["run_id"], [F.col("seq").asc()])
-        if seen is not None:
-            finals = finals.where(F.col("last_updated") >= F.lit(seen) - late)
-        finals = finals.join(_read_parts(spark, counted_path, COUNTED, batch_id).select("run_id"), "run_id", "left_anti")
-        day = TM.utc_day("last_updated")
-        counted = finals.select("run_id", "status", "duration_ms", "last_updated", "seq",
-                                TM.day_start(day).alias("window_start"),
-                                TM.day_start(F.date_add(day, 1)).alias("window_end"))
-        _write_part(counted, counted_path, batch_id)
-        newest = batch.agg(F.greatest(F.max("last_updated"), F.lit(seen).cast("timestamp")).alias("max_event"))
+        _write_part(batch, counted_path, batch_id)
+        newest = _read_parts(spark, counted_path, COUNTED, batch_id + 1, batch_id).agg(F.max("newest").alias("max_event"))
         _write_part(newest, progress_path, batch_id)
-        windows = _windows(_read_parts(spark, counted_path, COUNTED, batch_id + 1))
-        watermark = _read_parts(spark, progress_path, PROGRESS, batch_id + 1).agg(F.max("max_event")).scalar() - late
-        closed = windows.where(F.col("window_end") <= watermark)
-        appended = _read_parts(spark, closed_path, CLOSED, batch_id).select("window_start")
-        _write_part(closed.join(appended, "window_start", "left_anti"), closed_path, batch_id)
+        # later batches leave out updates of windows that end before the watermark of this one
+        passed, before = watermark(batch_id), watermark(batch_id - 1)
+        closing = (F.col("window_end") <= passed) & F.coalesce(F.col("window_end") > before, F.lit(True))
+        # a run that was final on two days counts on one, so the days around are read too, but no others
+        near = (F.col("window_end") <= passed + 2 * late) & F.coalesce(F.col("window_end") > before - late, F.lit(True))
+        runs = _read_parts(spark, counted_path, COUNTED, batch_id + 1).where(near)
+        _write_part(_windows(runs).where(closing), closed_path, batch_id)
 
-    return _start(updates, tables, handle, available_now)
+    return _start(counted, tables, handle, available_now, "update")
 
 
 def _windows(counted: DataFrame) -> DataFrame:
     duration = F.nullif(F.col("duration_ms"), F.lit(0))
-    return counted.groupBy("window_start", "window_end").agg(
+    return keep_first(counted, ["run_id"], [F.col("seq").asc()]).groupBy("window_start", "window_end").agg(
         F.count(F.lit(1)).alias("total_runs"),
         F.count_if(F.col("status") == "Succeeded").alias("successful_runs"),
         F.count_if(F.col("status") == "Failed").alias("failed_runs"),
@@ -261,7 +246,8 @@ def start_catalog_changes(changes: DataFrame, snapshot: DataFrame, tables: Strea
     defaults = C.kind_defaults(snapshot)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(catalog_t, batch_id):
+        head = catalog_t.latest()
+        if head and head[1]["batch_id"] >= batch_id:
             return
         checked = C.change_validity(batch)
         (checked.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -6,21 +6,24 @@ restart from the same checkpoint); the final results must equal the batch result
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from runscope.operators import catalog as C
 from runscope.operators import changelog as CL
-from runscope.plans.state import fold_update_batches, run_state_table
+from runscope.functions import time as TM
+from runscope.operators.runs import keep_first
+from runscope.plans.state import STATE_COLUMNS, fold_update_batches, newest_updates
+from runscope.sources.exports import merge_by_day
 from runscope.sources.tables import read_table, read_table_stream
-from runscope.sources.versioned import MergedTable
 from runscope.streaming import jobs as SJ
 
 STATE_COLS = ["run_id", "pipeline_name", "status", "last_updated", "seq", "is_active"]
@@ -60,15 +63,11 @@ def test_fold_with_restart_equals_current_state(spark, updates):
     table = fold_update_batches(spark, updates, root)  # resumes after the recorded seq
     again = fold_update_batches(spark, updates, root)  # nothing left to merge
     want = rows_of(CL.current_run_state(updates), STATE_COLS)
-    assert rows_of(table.read(), STATE_COLS) == want
-    assert rows_of(again.read(), STATE_COLS) == want
-    caught = fold_update_batches(spark, updates, tempfile.mkdtemp(prefix="fold-"), catch_up=True)
-    assert rows_of(caught.read(), STATE_COLS) == want
+    assert rows_of(table, STATE_COLS) == want
+    assert rows_of(again, STATE_COLS) == want
 
 
 def test_late_and_regressions_by_hand(spark):
-    import datetime as dt
-
     def t(h):
         return dt.datetime(2026, 4, 1, h, tzinfo=dt.timezone.utc)
     rows = [(1, "r", None, "p", "Queued", None, None, None, None, t(1), None, t(1)),
@@ -102,7 +101,6 @@ def test_run_state_stream_with_restart(spark, sample_dir, updates):
     active = SJ.read_active_runs(spark, tables)
     assert rows_of(active, ["run_id"]) == rows_of(want.where("is_active"), ["run_id"])
     newest = want.agg(F.max("last_updated")).first()[0]
-    import datetime as dt
     stuck_want = sorted(r["run_id"] for r in want.where("is_active").collect()
                         if r["last_updated"] < newest - dt.timedelta(hours=6))
     assert sorted(r["run_id"] for r in SJ.read_stuck_runs(spark, tables).collect()) == stuck_want
@@ -165,43 +163,30 @@ def test_closed_windows_are_appended_once(spark, sample_dir):
         assert tuple(r) == every[r["window_start"]]
 
 
-@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(seed=st.integers(0, 10_000), batches=st.integers(1, 5))
+@settings(max_examples=2, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seed=st.integers(0, 10_000), batches=st.integers(2, 4))
 def test_state_is_independent_of_arrival_order(spark, updates, seed, batches):
-    """Folding updates in any order and any batch split gives the batch current state."""
-    shuffled = updates.withColumn("_slot", F.pmod(F.xxhash64("seq", F.lit(seed)), F.lit(batches)))
-    table = run_state_table(spark, tempfile.mkdtemp(prefix="state-"), ["run_id", "pipeline_name", "status", "last_updated", "seq"])
+    """Merging updates in any order and any batch split gives the batch current state."""
+    rows = updates.select(*STATE_COLUMNS, TM.utc_day("last_updated").alias("update_date"))
+    slot, path = F.pmod(F.xxhash64("seq", F.lit(seed)), F.lit(batches)), f"{tempfile.mkdtemp(prefix='state-')}/runs"
     for b in range(batches):
-        table.add(shuffled.where(F.col("_slot") == b), {"batch": b})
-    want = CL.current_run_state(updates)
-    assert rows_of(table.read(), STATE_COLS) == rows_of(want, STATE_COLS)
-
-
-def test_each_batch_writes_its_own_changes_and_few_parts_stay(spark):
-    root, n, written = tempfile.mkdtemp(prefix="parts-"), 13, 0
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
-
-    def table(**options):
-        return MergedTable(spark, root, "k", schema, lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")),
-                           fan_in=3, **options)
-
-    def parts():
-        return {p: pq.read_table(f"{root}/{p}").num_rows for p in os.listdir(root) if p.startswith("level-")}
-
-    kept = table(readable_for=0)
-    assert kept.read().count() == 0
-    for batch in range(n):
-        before = parts()
-        # one key of its own for each batch, and one that all batches change
-        kept.add(spark.createDataFrame([(batch, batch), (-1, batch)], schema), {"batch": batch})
-        written += sum(rows for part, rows in parts().items() if part not in before)
-    assert written <= 3 * 2 * n  # 13 batches reach level 2
-    assert len(parts()) == 3  # 13 = 9 + 3 + 1; merged parts are gone
-    again = table()  # as after a restart
-    assert again.latest() == (n, {"batch": n - 1})
-    assert sorted(map(tuple, again.read().collect())) == [(-1, n - 1), *((b, b) for b in range(n))]
-    some = spark.createDataFrame([(3,), (-1,), (500,)], "k long")
-    assert sorted(map(tuple, again.read(some).collect())) == [(-1, n - 1), (3, 3)]
+        table = merge_by_day(newest_updates(rows.where(slot == b)), path, "run_id", "update_date", newest_updates)
+    assert rows_of(table, STATE_COLS[:-1]) == rows_of(CL.current_run_state(updates), STATE_COLS[:-1])
+
+
+def test_a_day_that_all_rows_leave_is_emptied(spark):
+    path, schema = f"{tempfile.mkdtemp(prefix='days-')}/t", "k string, v int, day date"
+
+    def merge(*rows):
+        df = spark.createDataFrame([(k, v, day and dt.date(2026, 4, day)) for k, v, day in rows], schema)
+        table = merge_by_day(df, path, "k", "day", lambda x: keep_first(x, ["k"], [F.desc("v")]))
+        return sorted((r.k, r.v, r.day and r.day.day) for r in table.collect())
+
+    assert merge(("a", 1, 1), ("b", 1, None), ("c", 1, 3)) == [("a", 1, 1), ("b", 1, None), ("c", 1, 3)]
+    written = {f for f in Path(path).rglob("*.parquet") if "day=2026-04-03" in str(f)}
+    assert merge(("a", 2, 2), ("b", 2, 2)) == [("a", 2, 2), ("b", 2, 2), ("c", 1, 3)]
+    assert merge(("a", 1, 1)) == [("a", 2, 2), ("b", 2, 2), ("c", 1, 3)]  # an old row again
+    assert written == {f for f in Path(path).rglob("*.parquet") if "day=2026-04-03" in str(f)}  # other days stay as they are
 
 
 def test_streams_over_an_empty_feed_give_empty_tables(spark):

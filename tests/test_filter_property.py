@@ -18,7 +18,7 @@ filters = st.lists(st.tuples(st.sampled_from(["pipeline_name", "status"]),
 
 def holds(value, operator, values):
     if value is None:
-        return False
+        return operator == "NotIn" and not values
     if operator == "Equals":
         return value == values[0]
     if operator == "NotEquals":

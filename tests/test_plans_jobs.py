@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tempfile
+
+from pyspark.sql import functions as F
 
 from runscope import jobs
 from runscope.operators.graph import linked_service_impact
 from runscope.plans.critical_path import run_critical_path
 from runscope.schemas import ACTIVITY_RUNS, ARTIFACTS, PIPELINE_RUNS
+from runscope.sources.tables import read_table
 
 UTC = dt.timezone.utc
 
@@ -75,3 +79,29 @@ def test_nightly_refresh_writes_every_table(spark, sample_dir):
     assert summary["run_metrics_by_name"] == jobs.run_metrics_by_name(spark, sample_dir).count()
     assert summary["failure_drilldown"] == jobs.failure_drilldown(spark, sample_dir).count()
     assert all(v >= 0 for v in summary.values())
+
+
+def test_a_second_night_leaves_each_run_and_activity_once(spark, sample_dir):
+    base, out = tempfile.mkdtemp(prefix="night-"), tempfile.mkdtemp(prefix="night-")
+    for name in ("trigger_runs", "api_errors", "run_updates"):
+        read_table(spark, sample_dir, name).limit(50).write.parquet(f"{base}/{name}.parquet")
+    runs, activities, pages = (read_table(spark, sample_dir, n) for n in ("pipeline_runs", "activity_runs", "list_pages"))
+    # made-up response: a run that only pages know
+    body = ('{"value": [{"runId": "only", "pipelineName": "p", "status": "Failed", "lastUpdated": "2026-04-02T00:00:00Z", '
+            '"parameters": {"region": "eu"}, "annotations": ["x"], "runDimension": {"k": "v"}}]}')
+    page = pages.limit(1).withColumn("entity", F.lit("pipelineRuns")).withColumn("body", F.lit(body))
+    night = F.timestamp_add("DAY", F.lit(1), F.lit("2026-04-01").cast("timestamp"))
+    some = runs.where("last_updated >= '2026-04-01' and last_updated < '2026-04-05'")
+    for second in (False, True):
+        # all but one of the first night's runs are updated on another day
+        export = some.withColumn("last_updated", F.timestamp_add("DAY", F.lit(20 * second), "last_updated"))
+        export.where(F.lit(second) | (F.col("last_updated") >= night)).write.mode("overwrite").parquet(f"{base}/pipeline_runs.parquet")
+        activities.where(F.pmod(F.hash("activity_run_id"), F.lit(2)) == int(second)).write.mode("overwrite").parquet(f"{base}/activity_runs.parquet")
+        (page if not second else page.limit(0)).write.mode("overwrite").parquet(f"{base}/list_pages.parquet")
+        jobs.nightly_monitoring_refresh(spark, base, out)
+    shared = spark.read.parquet(f"{out}/shared_run_history")
+    assert shared.count() == shared.select("run_id").distinct().count() == some.select("run_id").distinct().count() + 1
+    stored = spark.read.parquet(f"{out}/activities")
+    assert stored.count() == activities.select("activity_run_id").distinct().count()
+    only = spark.read.parquet(f"{out}/runs").where("run_id = 'only'").first()
+    assert (only.parameters, only.annotations, only.run_dimension) == ('{"region":"eu"}', ["x"], {"k": "v"})

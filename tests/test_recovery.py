@@ -18,7 +18,7 @@ from runscope.functions import text as X
 from runscope.functions.rows import distinct_rows
 from runscope.operators.runs import current_runs
 from runscope.plans import run_query as RQ
-from runscope.schemas import PIPELINE_RUNS, RUN_UPDATES
+from runscope.schemas import ACTIVITY_RUNS, PIPELINE_RUNS, RUN_UPDATES
 from runscope.sources.exports import merge_runs, run_exports
 from runscope.sources.tables import read_table_stream
 from runscope.streaming import jobs as SJ
@@ -67,6 +67,23 @@ def test_a_second_export_into_the_same_table_leaves_one_row_per_run(spark):
     assert sorted((r.run_id, r.status) for r in merged.collect()) == [("a", "Succeeded"), ("b", "Succeeded"), ("c", "Queued")]
 
 
+def test_a_second_activity_export_keeps_the_first_ones_rows(spark):
+    out = tempfile.mkdtemp(prefix="exports-")
+
+    def export(*rows):
+        base = tempfile.mkdtemp(prefix="base-")
+        data = [tuple(({f.name: None for f in ACTIVITY_RUNS.fields} | {"activity_run_id": i, "status": status, "duration_ms": ms,
+                       "activity_run_start": start and T0 + dt.timedelta(hours=start)}).values()) for i, status, start, ms in rows]
+        spark.createDataFrame(data, ACTIVITY_RUNS).write.parquet(f"{base}/activity_runs.parquet")
+        return sorted((r.activity_run_id, r.status, r.run_date and r.run_date.day)
+                      for r in jobs.ingest_activity_exports(spark, base, out).collect())
+
+    assert export(("a", "Succeeded", 1, 5), ("q", "InProgress", None, None)) == [("a", "Succeeded", 1), ("q", "InProgress", None)]
+    both = [("a", "Succeeded", 1), ("b", "Failed", 1), ("q", "Succeeded", 2)]
+    assert export(("b", "Failed", 2, 5), ("q", "Succeeded", 30, 5)) == both
+    assert export(("b", "Failed", 2, 5)) == both
+
+
 @pytest.mark.parametrize("zone", ["Etc/GMT-2", "Etc/GMT+5"])
 def test_pages_follow_each_other_in_any_process_time_zone(spark, zone, monkeypatch):
     runs = spark.createDataFrame([run(f"r{i:02d}", "Failed", i, run_start=T0 + dt.timedelta(minutes=i // 3)) for i in range(50)],
@@ -92,6 +109,11 @@ def test_the_page_after_a_short_one_is_empty(spark):
     base = tempfile.mkdtemp(prefix="short-")
     spark.createDataFrame([run(f"r{i}", "Failed", i) for i in range(50)], PIPELINE_RUNS).write.parquet(f"{base}/pipeline_runs.parquet")
     assert jobs.page_runs(spark, base, pages=1).count() == 50
+    seen, token = [], None
+    while not seen or token:
+        page, token = jobs.run_page(spark, base, token, page_size=20)
+        seen += [r.position for r in page.orderBy("position").collect()]
+    assert seen == list(range(1, 51))
     assert jobs.page_runs(spark, base, pages=2).count() == 0
 
 
@@ -112,11 +134,12 @@ def test_no_secret_is_left_in_parameters(spark):
     # Made-up secrets.
     secret, keys = 'tok"en/é1', ("sourceToken", "a.b")
     params = {"sourceToken": secret, "a.b": "dotted", "url": f"http://x?t={secret}&u=dotted", "deep": {"x": [secret]}, "n": None}
-    text = json.dumps(params)[:-1] + ', "rate": 10.0, "on": true}'
+    text = json.dumps(params)[:-1] + ', "rate": 10.0, "on": true, "a": 1.50, "b": -1e3, "c": 1234567890123456789012, "d": "x 1.50"}'
     row = spark.createDataFrame([(text,)], "parameters string").select(
         X.masked_params_map("parameters", keys).alias("m"), X.masked_params_json("parameters", keys).alias("j")).first()
     assert row.m["sourceToken"] == row.m["a.b"] == "[hidden]" and row.m["n"] is None
     assert row.m["url"] == "http://x?t=[hidden]&u=[hidden]" and (row.m["rate"], row.m["on"]) == ("10.0", "true")
+    assert [row.m[k] for k in "abcd"] == ["1.50", "-1e3", "1234567890123456789012", "x 1.50"]
     for shared in (json.dumps(row.m, ensure_ascii=False), row.j):
         assert secret not in shared and json.dumps(secret, ensure_ascii=False)[1:-1] not in shared and "dotted" not in shared
     assert json.loads(row.j)["deep"] == {"x": ["[hidden]"]}

@@ -51,7 +51,7 @@ def test_filters(odd_runs):
         return sorted(r["run_id"] for r in R.filter_runs(cur, filters).collect())
     assert ids([("pipeline_name", "In", ["p"]), ("status", "NotEquals", "Succeeded")]) == ["b", "c", "d"]
     assert ids([("pipeline_name", "In", [])]) == []
-    assert ids([("pipeline_name", "NotIn", [])]) == ["a", "b", "c", "d", "e"]  # NULL never matches
+    assert ids([("pipeline_name", "NotIn", [])]) == ["a", "b", "c", "d", "e", "f"]  # also a NULL field
     assert ids([("pipeline_name", "NotIn", ["p"])]) == ["e"]
     assert ids([("pipeline_name", "Equals", "P")]) == ["e"]
     assert ids([("duration_ms", "Equals", "9")]) == ["b"]
