@@ -54,6 +54,7 @@ BLOCKS = {"address", "article", "aside", "blockquote", "div", "dl", "figure", "f
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body"}}
 
+TITLES = {"h1", "h2", "h3"}
 WORD, LINKED, OTHER_TAG = "word", "linked word", "other tag"
 #: Tags with a score of their own; all others share one.
 COMMON_TAGS = {"a", "b", "blockquote", "br", "div", "em", "h1", "h2", "h3", "h4", "i", "img", "li", "ol", "p", "section",
@@ -174,17 +175,23 @@ def fit(pages: DataFrame, html: str = "html") -> dict[str, float]:
 
 
 def main_text(html: str | None, scores: dict[str, float]) -> str:
-    """The text of the page's best region: white space in a block as one space, blocks joined by one."""
+    """The text of the page's best region: white space in a block as one space, blocks joined by one.
+
+    On a page that marks its article, other words count against a region, but for headings before the article.
+    """
     found = [*tokens(html or "")]
     marked = marked_article(found)
     best = total = 0.0
     start = first = last = 0
+    titled = passed = False
     for i, (kind, text, article, aside) in enumerate(found):
         if total <= 0:
             total, start = 0.0, i
-        if not aside and marked and article == marked and kind in (WORD, LINKED):
-            # the page says itself that these words are its article, links included
-            total += scores[WORD] * len(text.split())
+        titled ^= kind in TITLES  # a heading's start and end
+        passed |= article > 0 and article == marked
+        if not aside and marked and kind in (WORD, LINKED):
+            # the page says itself which words are its article, links included
+            total += scores[WORD] * len(text.split()) * (1 if article == marked or titled and not passed else -1)
         elif not aside:
             total += scores[kind] * len(text.split())
         if total > best:

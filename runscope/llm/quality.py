@@ -47,7 +47,8 @@ def statistics(column: pa.Array) -> np.ndarray:
             stats.append(share(table[data], offsets, size))
             if kind is KINDS[3]:  # words that end with two signs or are one sign
                 sign = table[data]
-                stats.append(share(sign[words.ends - 1] & sign[np.maximum(words.ends - 2, 0)], words.first, n))
+                # a word of one byte has the end of another word or text before it
+                stats.append(share(sign[words.ends - 1] & sign[words.ends - 2] & (words.ends - words.starts > 1), words.first, n))
                 stats.append(share(sign[words.ends - 1] & (words.ends - words.starts == 1), words.first, n))
         same = np.append(False, (words.hashes[1:] == words.hashes[:-1]) & (of[1:] == of[:-1]))[:len(of)]
         stats.append(share(same, words.first, n))

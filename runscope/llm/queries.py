@@ -54,7 +54,8 @@ def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = sharding.assign_shards(docs, sharding.grown_tree(SHARDS + 1), shard="grown_shard")
     return sharding.number_rows_in_shards(docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("key").alias("law"), "shard", "grown_shard"))
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("key").alias("law"), "shard", "grown_shard")).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -113,16 +113,18 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     50 words. A stretch of one word over and over has no cuts inside and is found only as a whole.
 
     The smallest id keeps its text, repeats inside one document included. Rows of equal id count as
-    one document; so do rows without an id, which come last. Null and empty texts, and an empty
+    one document. Rows without an id come last, in the order of their texts' checksums, and are documents of
+    their own unless their texts are equal; ``first_doc_id`` is null where only such have the passage. Null and empty texts, and an empty
     table, have no passages. Equal rows yield equal passages, once. Other columns are ignored.
     """
     parts = saved(windows(docs, doc_id, text, min_words, reach), "windows")
+    unnamed = F.when(F.col("id").isNull(), F.col("crc"))
     owners = (parts.groupBy("digest")
-              .agg(F.min("id").alias("owner"), F.max("id").alias("last"), F.count("id").alias("named"),
-                   F.count(F.lit(1)).alias("n"))
-              .where((F.col("owner") < F.col("last")) | ((F.col("named") > 0) & (F.col("named") < F.col("n"))))
-              .select("digest", "owner"))
-    repeats = (parts.join(owners, "digest").where(~F.col("id").eqNullSafe(F.col("owner")))
+              .agg(F.min("id").alias("owner"), F.max("id").alias("last"), F.min(unnamed).alias("owner_crc"), F.max(unnamed).alias("last_crc"))
+              .where("owner < last or owner_crc < last_crc or (owner is not null and owner_crc is not null)")
+              .select("digest", "owner", "owner_crc"))
+    first = F.col("id").eqNullSafe(F.col("owner")) & (F.col("id").isNotNull() | (F.col("crc") == F.col("owner_crc")))
+    repeats = (parts.join(owners, "digest").where(~first)
                .select("id", "crc", "word", (F.col("word") + F.col("n_words")).alias("until"), "start", "end", "owner"))
     # windows that overlap or touch are one passage
     order = Window.partitionBy("id", "crc").orderBy("word", "until")

@@ -85,7 +85,8 @@ def number_rows_in_shards(rows: DataFrame, shard: str = "shard", key: str = "doc
     before = Window.partitionBy(shard).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (dealt.groupBy(shard, "_bucket").count()
               .select(shard, "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
-    numbered = dealt.withColumn("_n", F.row_number().over(Window.partitionBy(shard, "_bucket").orderBy(key)))
+    others = [c for c in rows.columns if c not in (shard, key)]  # rows of equal ids keep their places too
+    numbered = dealt.withColumn("_n", F.row_number().over(Window.partitionBy(shard, "_bucket").orderBy(key, *others)))
     return (numbered.join(F.broadcast(starts), [shard, "_bucket"])
             .withColumn(slot, F.col("_start") + F.col("_n") - 1).drop("_bucket", "_start", "_n"))
 
