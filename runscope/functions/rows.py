@@ -94,3 +94,16 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*hashable_columns(big)), F.lit(salts)))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
     return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")
+
+
+def in_chunks(df: DataFrame, order: list[Column], reach: int, chunk: str = "chunk", size: int = 100_000) -> DataFrame:
+    """The rows of ``df`` in a total ``order``, cut into chunks, for windows that see up to ``reach`` rows around.
+
+    Each chunk also holds the ``reach`` rows before and after its own; ``own`` tells them apart. A window
+    partitioned by ``chunk`` then sorts a bounded number of rows, however many belong to one key.
+    """
+    place = number_rows(df, order, "_place").withColumn("_chunk", F.floor((F.col("_place") - 1) / size))
+    chunks = F.array_distinct(F.transform(F.array(F.lit(-reach), F.lit(0), F.lit(reach)),
+                                          lambda d: F.floor((F.col("_place") - 1 + d) / size)))
+    return (place.withColumn(chunk, F.explode(chunks)).withColumn("own", F.col(chunk) == F.col("_chunk"))
+            .drop("_place", "_chunk"))

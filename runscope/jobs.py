@@ -16,13 +16,17 @@ from runscope import session as S
 from runscope.functions import time as TM
 from runscope.operators import catalog as C
 from runscope.operators import changelog as CL
+from runscope.operators import code_search as CS
 from runscope.operators import diagnostics as D
 from runscope.operators import errors as E
+from runscope.operators import failures as FL
 from runscope.operators import graph as G
 from runscope.operators import incidents as I
 from runscope.operators import metrics as M
 from runscope.operators import quality as Q
 from runscope.operators import runs as R
+from runscope.operators import trends as TD
+from runscope.operators import triggers as TR
 from runscope.operators import versions as V
 from runscope.plans import run_pages as RP
 from runscope.plans import run_query as RQ
@@ -71,6 +75,15 @@ def search_artifacts(spark, base_dir, pattern="ledger", kinds=None):
     return C.search_artifacts(_t(spark, base_dir, "artifacts"), pattern, kinds)
 
 
+def search_code(spark, base_dir, text="region dim_calendar"):
+    """SQL scripts and notebooks ranked by how well they match search words, through a stored index."""
+    sizes, postings = CS.code_index(_t(spark, base_dir, "artifacts"))
+    out = S.fresh_dir(spark, "code_index")
+    X.write_table(sizes, f"{out}/sizes")
+    postings.repartitionByRange("word").sortWithinPartitions("word").write.parquet(f"{out}/postings")  # a word lies in few files
+    return CS.search_code(*[spark.read.schema(df.schema).parquet(f"{out}/{name}") for df, name in ((sizes, "sizes"), (postings, "postings"))], text)
+
+
 def artifact_counts(spark, base_dir):
     """One row with the numbers of notebooks, SQL scripts, datasets and linked services, and their total."""
     return C.artifact_counts(_t(spark, base_dir, "artifacts"))
@@ -288,6 +301,37 @@ def duration_anomalies(spark, base_dir):
         .select("run_id", "pipeline_name", "duration_ms", "median_ms", "deviation_ms", "ratio")
 
 
+def missed_trigger_firings(spark, base_dir):
+    """Times at which scheduled triggers should have fired by their own rhythm and didn't."""
+    return TR.missed_firings(_t(spark, base_dir, "trigger_runs"))
+
+
+def activities_failing_together(spark, base_dir, share=0.005):
+    """Sets of activities that often fail in the same hour."""
+    return FL.activities_failing_together(_t(spark, base_dir, "activity_runs"), share)
+
+
+def failure_message_groups(spark, base_dir):
+    """Failure messages that differ only in names and numbers, with how often and since when they occur."""
+    return FL.failure_message_groups(_current(spark, base_dir, "pipeline_name", "message"))
+
+
+def metric_shifts(spark, base_dir):
+    """Days on which a pipeline's success rate or mean duration moved to a new level."""
+    return TD.metric_shifts(M.daily_run_metrics(_current(spark, base_dir, "pipeline_name")))
+
+
+PERIODS = (("2026-03-01", "2026-03-31"), ("2026-04-01", "2026-04-30"), ("2026-04-24", "2026-04-30"))
+
+
+def period_duration_percentiles(spark, base_dir, periods=PERIODS):
+    """Store a duration summary per pipeline and day, and answer any periods from these."""
+    summaries = TD.duration_summaries(_current(spark, base_dir, "pipeline_name"))
+    out = S.fresh_dir(spark, "duration_summaries")
+    X.write_table(summaries, out, ["day"])
+    return TD.period_percentiles(spark.read.schema(summaries.schema).parquet(out), periods)
+
+
 # --- graphs -------------------------------------------------------------------------------------
 
 def call_graph_closure(spark, base_dir):
@@ -323,6 +367,12 @@ def dependency_cycles(spark, base_dir):
 
 # --- ingestion ------------------------------------------------------------------------------------
 
+def listing_gaps(spark, base_dir):
+    """The pages that each fetched listing lacks or that can't be read."""
+    pages = [_t(spark, base_dir, name).select("entity", "page_no", "body") for name in ("list_pages", "resource_pages")]
+    return P.listing_gaps(pages[0].unionByName(pages[1]))
+
+
 def ingest_run_pages(spark, base_dir):
     """Parse run list pages, quarantine broken pages and invalid records, and write the typed runs."""
     runs, broken, invalid = P.parse_run_pages(_t(spark, base_dir, "list_pages"))
@@ -544,8 +594,13 @@ def filter_runs(spark, base_dir, filters=EXAMPLE_FILTERS):
         .select("run_id", "pipeline_name", "status", "run_start", "duration_ms", "last_updated")
 
 
-def runs_in_window(spark, base_dir, after="2026-04-01 00:00:00", before="2026-04-07 23:59:59"):
-    """Current runs whose last update lies within optional inclusive bounds."""
+def runs_in_window(spark, base_dir, after="2026-04-01 00:00:00", before="2026-04-07 23:59:59", run_table=None):
+    """Current runs whose last update lies within optional inclusive bounds.
+
+    With the path of an ingested ``run_table``, they come from there and only the days asked for are read.
+    """
+    if run_table:
+        return R.stored_runs_in_window(spark.read.parquet(run_table), after, before).select("run_id", "pipeline_name", "status", "last_updated")
     return R.runs_in_window(R.for_current(_t(spark, base_dir, "pipeline_runs"), "pipeline_name"), after, before) \
         .select("run_id", "pipeline_name", "status", "last_updated")
 

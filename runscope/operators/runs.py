@@ -146,6 +146,18 @@ def runs_in_window(pipeline_runs: DataFrame, after=None, before=None) -> DataFra
     return current_runs(base).where(window_predicate(after, before))
 
 
+def stored_runs_in_window(runs: DataFrame, after=None, before=None) -> DataFrame:
+    """``runs_in_window`` over the ingested run table, which has one row per run and is partitioned by ``update_date``.
+
+    Only the partitions of the days asked for are read.
+    """
+    for bound, limit in ((after, ">="), (before, "<=")):
+        if bound is not None:
+            day = TM.utc_day(TM.ts_literal(bound))
+            runs = runs.where(F.col("update_date") >= day if limit == ">=" else F.col("update_date") <= day)
+    return runs.where(window_predicate(after, before))
+
+
 def active_runs(current: DataFrame) -> DataFrame:
     return current.where(F.col("status").isin(*ACTIVE_STATUSES))
 

@@ -80,6 +80,36 @@ def parse_run_pages(list_pages: DataFrame, entity: str = "pipelineRuns",
     return runs if details else runs.distinct(), broken, invalid
 
 
+def listing_gaps(pages: DataFrame, block: int = 10_000) -> DataFrame:
+    """Per listing (``entity``), the pages that it lacks and those that can't be read, found by following its links.
+
+    Pages are numbered from 0. A page that can be read and names a next page or a continuation token leads to the
+    page after it, fetched or not. A page fetched again counts once, and can be read if any of its copies can.
+    Numbers are compared in blocks, so a long listing isn't held in one place.
+    """
+    v = J.parse("body")
+    readable = J.is_object(v) & J.array_at(v, "$.value").isNotNull()
+    leads_on = readable & F.coalesce(J.nonempty_string_at(v, "$.nextLink"), J.nonempty_string_at(v, "$.continuationToken")).isNotNull()
+    found = (pages.select("entity", F.col("page_no").cast("long").alias("page"), readable.alias("readable"), leads_on.alias("leads_on"))
+             .groupBy("entity", "page").agg(F.max("readable").alias("readable"), F.max("leads_on").alias("leads_on")))
+    last = found.groupBy("entity").agg(F.max(F.col("page") + F.col("leads_on").cast("int")).alias("last"))
+    fetched = found.groupBy("entity", F.expr(f"page div {block}").alias("block")).agg(
+        F.collect_list("page").alias("fetched"), F.sort_array(F.collect_list(F.when(~F.col("readable"), F.col("page")))).alias("unreadable"))
+    expected = F.sequence(F.col("block") * block, F.least(F.col("last"), F.col("block") * block + block - 1))
+    none = F.array().cast("array<bigint>")
+    blocks = (last.select("entity", "last", F.explode(F.expr(f"sequence(0L, last div {block})")).alias("block"))
+              .join(fetched, ["entity", "block"], "left")
+              .select("entity", "last", "block", F.array_except(expected, F.coalesce("fetched", none)).alias("missing"),
+                      F.coalesce("unreadable", none).alias("unreadable")))
+
+    def joined(name):  # the blocks' arrays one after another
+        return F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("block", name))), lambda x: x[name]))
+
+    return (blocks.groupBy("entity", "last").agg(joined("missing").alias("missing_pages"), joined("unreadable").alias("unreadable_pages"))
+            .select("entity", (F.col("last") + 1).alias("pages"), "missing_pages", "unreadable_pages",
+                    (F.size("missing_pages") + F.size("unreadable_pages") == 0).alias("complete")))
+
+
 def read_page_files(spark, path: str, entity: str) -> DataFrame:
     """Saved list responses, one JSON document per file, as list page rows of ``entity``.
 
