@@ -31,6 +31,9 @@ def get_artifacts(artifacts: DataFrame, requests: DataFrame) -> DataFrame:
     return with_description_and_folder(found).select("id", "kind", "name", "type", "etag", "description", "folder")
 
 
+TOP_K = 10_000  # rows that one task may sort for a page; deeper pages are numbered by all tasks
+
+
 def list_artifacts(artifacts: DataFrame, kind: str, skip: int = 0, top: int = 0) -> DataFrame:
     """One kind's artifacts by name (binary order, ties by id), after ``skip`` rows, at most ``top`` (0: all)."""
     if skip is None:
@@ -41,10 +44,11 @@ def list_artifacts(artifacts: DataFrame, kind: str, skip: int = 0, top: int = 0)
         raise ValueError("skip and top must not be negative")
     order = [F.col("name").asc(), F.col("id").asc()]
     rows = artifacts.where(F.col("kind") == kind).select("id", "name", "etag")
-    if top > 0:
+    if 0 < top and skip + top <= TOP_K:
         page = rows.orderBy(*order).limit(skip + top)
         return number_small(page, order).where(F.col("position") > skip)
-    return number_rows(rows, order).where(F.col("position") > skip)
+    listed = number_rows(rows, order).where(F.col("position") > skip)
+    return listed.where(F.col("position") <= skip + top) if top else listed
 
 
 def artifacts_by_type(artifacts: DataFrame, kind: str) -> DataFrame:

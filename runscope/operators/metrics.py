@@ -15,6 +15,7 @@ from runscope.functions import time as TM
 from runscope.functions.quantiles import exact_percentiles
 from runscope.functions.rows import distinct_rows, number_small, salted_join
 from runscope.operators.runs import FINAL_STATUSES, current_runs_since, for_current
+from runscope.session import work_root
 
 
 def _pct(part: Column, whole: Column) -> Column:
@@ -109,8 +110,10 @@ def duration_anomalies(current: DataFrame, min_runs: int = 20, spread: int = 5)
 
     Medians are lower medians, computed exactly and skew-safely (see ``exact_percentiles``).
     """
+    work_root(current.sparkSession)
+    # used three times below, so the exports are reduced once and saved
     ok = current.where((F.col("status") == "Succeeded") & (F.col("duration_ms") > 0)) \
-        .select("run_id", "pipeline_name", "duration_ms")
+        .select("run_id", "pipeline_name", "duration_ms").checkpoint()
     med = exact_percentiles(ok, ["pipeline_name"], "duration_ms", {"median_ms": 0.5}, count_col="n") \
         .where(F.col("n") >= min_runs).drop("n")
     with_med = salted_join(ok, med, ["pipeline_name"])
@@ -333,9 +336,10 @@ def approx_active_names_daily(pipeline_runs: DataFrame, lg_k: int = 12) -> DataF
     merged into longer periods with ``hll_union_agg``.
     """
     runs = pipeline_runs.where(F.col("run_start").isNotNull())
-    return (runs.groupBy(TM.utc_day("run_start").alias("day"))
-            .agg(F.count_distinct("run_id").alias("runs"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("pipeline_name", lg_k)).alias("active_names")))
+    day = TM.utc_day("run_start").alias("day")
+    # apart, since a distinct count beside a sketch would build one sketch per run
+    names = runs.groupBy(day).agg(F.hll_sketch_estimate(F.hll_sketch_agg("pipeline_name", lg_k)).alias("active_names"))
+    return runs.groupBy(day).agg(F.count_distinct("run_id").alias("runs")).join(names, "day")
 
 
 def approx_top_error_texts(activity_runs: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:

@@ -62,17 +62,3 @@ def leaked_secrets(shared: DataFrame) -> DataFrame:
                                                         for c in texts]) if len(texts) > 1
                      else F.coalesce(F.col(texts[0]).contains(s), F.lit(False)))
     return shared.where(found)
-
-
-def mask_columns(df: DataFrame, columns, flag: str | None = None) -> DataFrame:
-    """Replace whole column values with the placeholder, on every row or where ``flag`` is true.
-
-    Use it for payload columns declared secure (inputs or outputs of secure activities)
-    before history is shared; NULL values stay NULL.
-    """
-    hide = F.lit(True) if flag is None else F.coalesce(F.col(flag), F.lit(False))
-    for name in columns:
-        if name not in df.columns:
-            raise ValueError(f"Unknown column: {name}")
-        df = df.withColumn(name, F.when(hide & F.col(name).isNotNull(), F.lit(X.HIDDEN)).otherwise(F.col(name)))
-    return df

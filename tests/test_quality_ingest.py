@@ -121,14 +121,3 @@ def test_activity_exports_choice(spark):
     got = acts.collect()
     assert len(got) == 1 and got[0]["duration_ms"] == 3 and got[0]["run_date"] == dt.date(2026, 4, 1)
     assert quarantine.count() == 1
-
-
-def test_mask_columns(spark):
-    # payloads made up for the test
-    df = spark.createDataFrame([("a", '{"password": "x"}', True), ("b", '{"q": 1}', False), ("c", None, True)],
-                               "id string, input string, secure boolean")
-    got = {r["id"]: r["input"] for r in Q.mask_columns(df, ["input"], "secure").collect()}
-    assert got == {"a": "[hidden]", "b": '{"q": 1}', "c": None}
-    assert {r["input"] for r in Q.mask_columns(df, ["input"]).collect()} == {"[hidden]", None}
-    with pytest.raises(ValueError):
-        Q.mask_columns(df, ["nope"])

@@ -75,3 +75,51 @@ def test_pages_hold_every_run_once_and_follow_their_tokens(spark, duck, sample_d
     assert jobs.publish_run_pages(spark, sample_dir, 300, pages[2].token).orderBy("page_no").collect() == pages[2:]
     with pytest.raises(ValueError):
         jobs.publish_run_pages(spark, sample_dir, 300, "unknown")
+
+
+def test_shared_activities_hide_what_any_version_declares_secure(spark):
+    import json
+
+    def defined(**policies):
+        return json.dumps({"activities": [{"name": n, "policy": p} for n, p in policies.items()]})
+    saved = [version(1, "p", 0, defined(once={"secureInput": True}, text={"secureInput": "true"}, out={"secureOutput": True})),
+             version(2, "p", 5, defined(once={"secureInput": False}, none=None)), version(3, "p", 6, '{"activities": [{"name": "broken"'),
+             version(4, "p", 7, None, True), version(5, "P", 0, defined(none={"secureInput": True, "secureOutput": True}))]
+    # payloads made up for the test
+    names = ["once", "text", "out", "none", "broken"]
+    runs = [dict(activity_run_id=n, pipeline_name="p", activity_name=n, input=f"in {n}", output=f"out {n}", error="in once") for n in names]
+    runs += [dict(activity_run_id="null", pipeline_name="p", activity_name="once"), dict(activity_run_id="other", pipeline_name="q", activity_name="once", input="x")]
+    runs += [dict(runs[0], duration_ms=5, input="newer", activity_run_end=T0), runs[1]]
+    shared = versions.shareable_activities(table(spark, ACTIVITY_RUNS, runs), table(spark, ARTIFACT_VERSIONS, saved))
+    assert "error" not in shared.columns
+    assert {r.activity_run_id: (r.input, r.output) for r in shared.collect()} == {
+        "once": ("[hidden]", "out once"), "text": ("in text", "out text"), "out": ("in out", "[hidden]"), "none": ("in none", "out none"),
+        "broken": ("in broken", "out broken"), "null": ("[hidden]", None), "other": ("x", None)}
+
+
+def test_change_impact_compares_versions_that_have_runs(spark):
+    saved = [version(1, "p", 0, "{}"), version(2, "p", 10, "{}"), version(3, "p", 11, "{}"), version(4, "p", 40, None, True), version(4, "p", 40, None, True)]
+    runs = [dict(run_id=f"{h}", pipeline_name="p", run_start=T0 + timedelta(hours=h), status=s)
+            for h, s in ((-1, "Failed"), (0, "Succeeded"), (9, "Failed"), (11, "Succeeded"), (30, "Succeeded"), (41, "Failed"))]
+    runs = table(spark, PIPELINE_RUNS, runs)
+    found = versions.definition_change_impact(table(spark, ARTIFACT_VERSIONS, saved), runs, runs).collect()
+    assert sorted((r.version_id, r.total_runs, r.failed_runs, r.success_rate, r.previous_success_rate) for r in found) == [
+        (1, 2, 1, 50.0, None), (3, 2, 0, 100.0, 50.0)]
+
+
+def test_copy_volume_and_daily_streaks(spark):
+    from runscope.operators import metrics
+
+    def copied(i, read, hours=0, **more):
+        body = {"source": {"dataset": "a"}, "sink": {"dataset": "b"}}
+        return dict(activity_run_id=i, activity_type="Copy", status="Succeeded", input=str(body).replace("'", '"'),
+                    output=f'{{"rowsCopied": {read}, "dataRead": 10, "dataWritten": 7}}', activity_run_start=T0 + timedelta(hours=hours),
+                    activity_run_end=T0 + timedelta(hours=hours)) | more
+    rows = [copied("1", 5), copied("1", 5), copied("2", 6), copied("3", 1, 13), copied("4", 9, status="Failed"), copied("5", 9, activity_type="Lookup")]
+    found = incidents.copy_volume_by_dataset(table(spark, ACTIVITY_RUNS, rows)).orderBy("day").collect()
+    assert [(r.day.day, r.source_dataset, r.sink_dataset, r.rows_copied) for r in found] == [(1, "a", "b", 11), (2, "a", "b", 1)]
+
+    runs = [dict(run_id=f"{h:02d}", pipeline_name="p", run_start=T0 + timedelta(hours=h), status=s) for h, s in
+            ((0, "Failed"), (1, "Succeeded"), (2, "Failed"), (3, "Failed"), (12, "Failed"), (13, "Succeeded"), (40, "Succeeded"))]
+    streaks = metrics.failure_streaks_by_day(table(spark, PIPELINE_RUNS, runs)).collect()
+    assert {r.day.day: r.longest_streak for r in streaks if r.longest_streak} == {1: 2, 2: 3}  # it goes on after midnight
