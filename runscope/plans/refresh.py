@@ -56,7 +56,7 @@ def nightly_monitoring_refresh(spark: SparkSession, base_dir: str, out_root: str
     write(triggers, "triggers")
     write(links, "trigger_links")
 
-    tables["run_state"] = fold_update_batches(spark, t("run_updates"), f"{out}/run_state")
+    tables["run_state"] = fold_update_batches(spark, t("run_updates"), f"{out}/run_state", catch_up=True)
 
     current = tables["runs"].drop("update_date")
     activities = tables["activities"].drop("run_date")

@@ -30,21 +30,23 @@ def newest_updates(run_updates: DataFrame) -> DataFrame:
     return current_run_state(run_updates).drop("is_active")
 
 
-def fold_update_batches(spark: SparkSession, run_updates: DataFrame, state_root: str, stop_after: int | None = None) -> DataFrame:
-    """Merge the batches that wait into the state table under ``state_root``; returns each run's state.
-
-    A job that runs once a day finds one batch. Several that wait, as in a first load, are merged in one pass:
-    the result is the same as one by one, and no day is written more than once. ``stop_after`` merges at most
-    that many; the next call continues there. Batches are a range of ``seq``, which reaches the scan; copies
-    of an update share its seq.
+def fold_update_batches(spark: SparkSession, run_updates: DataFrame, state_root: str,
+                        stop_after: int | None = None, catch_up: bool = False) -> DataFrame:
+    """Merge the batches that wait into the state table under ``state_root``, one by one; returns each run's state.
+
+    The highest seq is recorded after each batch. ``stop_after`` merges at most that many; the next call
+    continues there. ``catch_up`` merges all that wait in one pass and records once, for first loads: the result
+    is the same, and no day is written more than once. Batches are a range of ``seq``, which reaches the scan;
+    copies of an update share its seq.
     """
     runs, progress = f"{state_root}/runs", f"{state_root}/progress"
     updates = run_updates.select(*STATE_COLUMNS, TM.utc_day("last_updated").alias("update_date"))
     merged = stored_rows(spark, progress, "max_seq long", "json").agg(F.max("max_seq")).first()[0]
     batches = pending_batches(run_updates, merged)[:stop_after]
-    if batches:
-        waiting = updates.where(F.col("seq") <= batches[-1])
-        merge_by_day(newest_updates(waiting if merged is None else waiting.where(F.col("seq") > merged)),
+    for last in batches[-1:] if catch_up else batches:
+        batch = updates.where(F.col("seq") <= last)
+        merge_by_day(newest_updates(batch if merged is None else batch.where(F.col("seq") > merged)),
                      runs, "run_id", "update_date", newest_updates)
-        spark.range(1).select(F.lit(batches[-1]).cast("long").alias("max_seq")).write.mode("append").json(progress)
+        spark.range(1, numPartitions=1).select(F.lit(last).cast("long").alias("max_seq")).write.mode("append").json(progress)
+        merged = last
     return stored_rows(spark, runs, updates.schema).drop("update_date").withColumn("is_active", is_active())

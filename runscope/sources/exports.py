@@ -50,7 +50,7 @@ def _on_days(day: str, days: set) -> Column:
 
 
 def merge_by_day(rows: DataFrame, path: str, key: str, day: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge ``rows`` into the table at ``path``, partitioned by ``day``, and return the whole table.
+    """Merge ``rows``, one per key, into the table at ``path``, partitioned by ``day``, and return the whole table.
 
     ``choose`` keeps one row per key, whatever rows it is given at once. Only days are read and written again
     that ``rows`` fall on or that hold an earlier row of one of their keys; a row may move to another day.
@@ -59,7 +59,7 @@ def merge_by_day(rows: DataFrame, path: str, key: str, day: str, choose: Callabl
     """
     spark = rows.sparkSession
     stored = stored_rows(spark, path, rows.schema)
-    keys = rows.select(key).distinct().withColumn("_new", F.lit(1))
+    keys = rows.select(key).withColumn("_new", F.lit(1))
     found = (stored.select(key, day).join(keys, key, "left").groupBy(day)
              .agg(F.count(F.lit(1)).alias("rows"), F.count("_new").alias("replaced")).where("replaced > 0")
              .unionByName(rows.groupBy(day).agg(F.lit(0).alias("rows"), F.lit(1).alias("replaced"))).collect())
@@ -68,7 +68,8 @@ def merge_by_day(rows: DataFrame, path: str, key: str, day: str, choose: Callabl
     may_be_empty = {r[day] for r in found if r["rows"] == r["replaced"]}
     if may_be_empty:
         may_be_empty -= {r[day] for r in merged.select(day).where(_on_days(day, may_be_empty)).distinct().collect()}
-    (clustered(merged, [day]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path))
+    # adaptive execution writes a large day in several tasks and small ones together
+    merged.hint("rebalance", F.col(day)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
     for value in may_be_empty:
         folder = f"{path}/{day}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
         spark.createDataFrame([], rows.drop(day).schema).write.mode("overwrite").parquet(folder)

@@ -62,9 +62,14 @@ def test_fold_with_restart_equals_current_state(spark, updates):
     fold_update_batches(spark, updates, root, stop_after=3)
     table = fold_update_batches(spark, updates, root)  # resumes after the recorded seq
     again = fold_update_batches(spark, updates, root)  # nothing left to merge
+    recorded = [r.max_seq for r in spark.read.json(f"{root}/progress").collect()]
+    days = updates.groupBy(TM.utc_day("ingested_at")).agg(F.max("seq").alias("last")).collect()
+    assert sorted(recorded) == sorted(r.last for r in days)  # one record per batch
     want = rows_of(CL.current_run_state(updates), STATE_COLS)
     assert rows_of(table, STATE_COLS) == want
     assert rows_of(again, STATE_COLS) == want
+    caught = fold_update_batches(spark, updates, tempfile.mkdtemp(prefix="fold-"), catch_up=True)
+    assert rows_of(caught, STATE_COLS) == want
 
 
 def test_late_and_regressions_by_hand(spark):
