@@ -360,6 +360,11 @@ def linked_service_impact(spark, base_dir):
     return G.linked_service_impact(_t(spark, base_dir, "artifacts"), _t(spark, base_dir, "pipeline_runs"))
 
 
+def deployment_plan(spark, base_dir):
+    """The order in which to create the catalog in an empty workspace, and what can't be created."""
+    return G.deployment_plan(_t(spark, base_dir, "artifacts"))
+
+
 def dependency_cycles(spark, base_dir):
     """Pipelines whose activity dependencies or call chains form a cycle."""
     return G.dependency_cycles(_t(spark, base_dir, "artifacts"))

@@ -232,3 +232,35 @@ def dependency_cycles(artifacts: DataFrame) -> DataFrame:
     call_cycles = (closure(call_edges(artifacts)).where(F.col("src") == F.col("dst"))
                    .select(F.col("src").alias("pipeline_name")).distinct().withColumn("cycle_kind", F.lit("calls")))
     return act_cycles.unionByName(call_cycles)
+
+
+# --- deployment ----------------------------------------------------------------------------------
+
+def deployment_plan(artifacts: DataFrame) -> DataFrame:
+    """The stage at which each artifact can be created, so that all it refers to exists by then, or why it can't be.
+
+    ``stage`` starts at 1. It is NULL for an artifact that refers, directly or through others, to one that the
+    catalog lacks (``problem`` 'missing') or else to a cycle ('cycle'). Integration runtimes exist already. Each round
+    places what waits for nothing any more, so there are as many as the longest chain has links.
+    """
+    work_root(artifacts.sparkSession)
+    node, target = ["kind", "name"], ["ref_kind", "ref_name"]
+    waiting = artifacts.select(*node).distinct().checkpoint()
+    refs = artifact_references(artifacts).where("ref_kind <> 'integrationRuntimes'").select(*node, *target).checkpoint()
+    lacking = refs.join(waiting.toDF(*target), target, "left_anti").select(*node).distinct().checkpoint()
+    planned, stage = waiting.limit(0).withColumn("stage", F.lit(0).cast("long")), 0
+    while True:
+        stage += 1
+        ready = waiting.join(refs, node, "left_anti").checkpoint()
+        if ready.isEmpty():
+            break
+        planned = planned.unionByName(ready.withColumn("stage", F.lit(stage).cast("long")))
+        waiting = waiting.join(ready, node, "left_anti").checkpoint()
+        refs = refs.join(ready.toDF(*target), target, "left_anti").checkpoint()
+    newest = lacking
+    while not newest.isEmpty():
+        newest = refs.join(newest.toDF(*target), target, "left_semi").select(*node).distinct().join(lacking, node, "left_anti").checkpoint()
+        lacking = lacking.unionByName(newest)
+    blocked = waiting.join(lacking.withColumn("problem", F.lit("missing")), node, "left").select(
+        *node, F.lit(None).cast("long").alias("stage"), F.coalesce("problem", F.lit("cycle")).alias("problem"))
+    return planned.withColumn("problem", F.lit(None).cast("string")).unionByName(blocked)

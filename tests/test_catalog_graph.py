@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import deque
 
 import pytest
@@ -262,3 +263,35 @@ def test_graph_sql_on_cyclic_catalog(name, artifacts):
     want = norm_rows(con.execute(expected.all_sql()[name]).fetchall())
     got = norm_rows([tuple(r[c] for c in df.columns) for r in df.collect()])
     assert got == want
+
+
+def test_deployment_plan_equals_a_plain_order(spark):
+    r = random.Random(11)
+    names = [f"p{i:02d}" for i in range(40)]
+    # made-up pipelines that mostly call later ones; some call back, themselves or one that doesn't exist
+    calls = {n: {r.choice(names[i + 1:] or names[-1:]) for _ in range(r.randrange(3))} for i, n in enumerate(names[:-1])} | {"p39": set()}
+    calls["p30"], calls["p38"], calls["p37"], calls["p36"] = {"p29"}, {"p38"}, {"nowhere"}, {"P39"}
+    calls["p29"] |= {"p30"}
+    rows = [(n, "pipelines", n, "t", json.dumps({"activities": [{"typeProperties": {"pipeline": {"referenceName": c}}} for c in some]}), None)
+            for n, some in calls.items()]
+    rows += [("x", "notebooks", "p39", "t", "{", None), ("l", "linkedServices", "l", "t", '{"connectVia": {"referenceName": "runtime"}}', None), rows[0]]
+    found = {(x.kind, x["name"]): (x.stage, x.problem) for x in G.deployment_plan(spark.createDataFrame(rows, ARTIFACTS)).collect()}
+
+    def reached(name, seen):
+        for c in calls.get(name, ()):
+            if c not in seen:
+                seen.add(c)
+                reached(c, seen)
+        return seen
+
+    def plain(name):
+        below = reached(name, set())
+        if not below <= set(names):
+            return None, "missing"
+        if any(n in reached(n, set()) for n in below | {name}):
+            return None, "cycle"
+        return 1 + max((plain(c)[0] for c in calls[name]), default=0), None
+
+    want = {("pipelines", n): plain(n) for n in names}
+    assert {p for _, p in want.values()} == {None, "missing", "cycle"} and max(s or 0 for s, _ in want.values()) > 2
+    assert found == want | {("notebooks", "p39"): (1, None), ("linkedServices", "l"): (1, None)}
