@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from runscope import session as S
 from runscope.functions import time as TM
+from runscope.operators import backfill as B
 from runscope.operators import catalog as C
 from runscope.operators import changelog as CL
 from runscope.operators import code_search as CS
@@ -306,6 +307,11 @@ def missed_trigger_firings(spark, base_dir):
     return TR.missed_firings(_t(spark, base_dir, "trigger_runs"))
 
 
+def backfill_plan(spark, base_dir, first="2026-04-10 00:00:00", last="2026-04-13 00:00:00"):
+    """Copies to repeat after a period of bad data, with what read from them, in an order that works."""
+    return B.backfill_plan(_t(spark, base_dir, "activity_runs"), first, last)
+
+
 def activities_failing_together(spark, base_dir, share=0.005):
     """Sets of activities that often fail in the same hour."""
     return FL.activities_failing_together(_t(spark, base_dir, "activity_runs"), share)
