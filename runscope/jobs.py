@@ -9,6 +9,8 @@ checkpoint folder (``spark.checkpoint.dir``) and return what they wrote, read ba
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -783,6 +785,27 @@ def stream_failure_alerts(spark, base_dir, root=None):
     return SJ.read_alerts(spark, tables)
 
 
+def stream_unstarted_firings(spark, base_dir, root=None, limit_hours=1):
+    """Alerts on firings whose pipeline runs haven't reported in time, from firings and run updates read as streams.
+
+    The exports end here, so once they are read, a mark a day after the last firing lets every limit pass.
+    """
+    from runscope.sources.tables import read_table_stream
+    from runscope.streaming import jobs as SJ
+    tables = _stream_tables(spark, "stream_unstarted_firings", root)
+
+    def read():
+        SJ.start_unstarted_firings(read_table_stream(spark, base_dir, "trigger_runs"), _updates_stream(spark, base_dir), tables,
+                                   limit_hours=limit_hours).awaitTermination()
+
+    read()
+    last = _t(spark, base_dir, "trigger_runs").agg(F.unix_micros(F.max("trigger_run_timestamp"))).first()[0]
+    if last is not None:
+        SJ.mark_time(spark, tables, dt.datetime.fromtimestamp(last // 1_000_000, dt.timezone.utc) + dt.timedelta(hours=limit_hours + 24))
+        read()
+    return SJ.read_unstarted_firings(spark, tables)
+
+
 def stream_run_metrics(spark, base_dir, root=None):
     """Daily tumbling-window measures of finished runs from the change log read as a stream."""
     from runscope.streaming import jobs as SJ

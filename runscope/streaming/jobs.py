@@ -1,12 +1,16 @@
-"""Streaming jobs: run state, active runs, stuck runs, failure alerts, windowed metrics, catalog."""
+"""Streaming jobs: run state, active runs, stuck runs, failure alerts, unstarted firings, windowed metrics, catalog."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from runscope.functions import time as TM
 from runscope.operators import catalog as C
@@ -160,6 +164,78 @@ def read_alerts(spark: SparkSession, tables: StreamTables) -> DataFrame:
     return _read_parts(spark, f"{tables.root}/alerts", ALERTS)
 
 
+# --- firings whose runs don't report ---------------------------------------------------------------
+
+UNSTARTED = "trigger_run_id string, trigger_name string, pipeline_name string, run_id string, fired_at timestamp"
+
+
+def start_unstarted_firings(firings: DataFrame, updates: DataFrame, tables: StreamTables, available_now: bool = True,
+                            limit_hours: float = 1, lateness_hours: float = 1) -> StreamingQuery:
+    """Append an alert for each run that a trigger firing names and that no update reports within ``limit_hours``.
+
+    The stream's state holds, per run, when it first reported and the firings that wait for it. A firing's limit has
+    passed when both streams are ``lateness_hours`` beyond it, so neither may run ahead and cause false alerts. Rows
+    that arrive later than that are left out. If a stream is quiet, or has been since a restart, ``mark_time`` lets limits pass.
+    """
+    spark = firings.sparkSession
+    path, marks_path = f"{tables.root}/unstarted", f"{tables.root}/marks"
+    _create(spark, path, UNSTARTED)
+    spark.createDataFrame([], "at timestamp").write.mode("append").parquet(marks_path)
+    limit = int(limit_hours * TM.MICROS_PER_HOUR)
+
+    def timed(rows: DataFrame) -> DataFrame:
+        marks = spark.readStream.schema("at timestamp").parquet(marks_path)
+        return rows.unionByName(marks, allowMissingColumns=True).withWatermark("at", f"{int(lateness_hours * 3600)} seconds")
+
+    named = firings.where("trigger_run_timestamp is not null").select(
+        "trigger_run_id", "trigger_name", F.col("trigger_run_timestamp").alias("at"), F.explode("triggered_pipelines").alias("pipeline_name", "run_id"))
+    reports = updates.where("run_id is not null").select("run_id", F.col("ingested_at").alias("at"))
+    # firings without a run id wait alone, so they don't meet in one task
+    alone = F.to_json(F.array("trigger_run_id", "pipeline_name"))
+    events = (timed(named).unionByName(timed(reports), allowMissingColumns=True)
+              .withColumns({"key": F.coalesce(F.concat(F.lit("run "), "run_id"), F.concat(F.lit("firing "), alone), F.lit("mark")),
+                            "micros": F.unix_micros("at")}))
+
+    def wait(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        reported, waiting = state.get if state.exists else (None, "[]")
+        waiting = json.loads(waiting)
+        if not state.hasTimedOut:
+            for part in parts:
+                fired = part["trigger_run_id"].notna()
+                times = part.loc[~fired & part["run_id"].notna(), "micros"].tolist()
+                reported = min(times if reported is None else [*times, reported], default=None)
+                named = part.loc[fired, ["trigger_run_id", "trigger_name", "pipeline_name", "run_id", "micros"]].astype(object)
+                waiting += named.where(named.notna(), None).values.tolist()
+        passed = state.getCurrentWatermarkMs() * 1000
+        unreported = [w for w in waiting if reported is None or reported > w[-1] + limit]
+        late = [w for w in unreported if w[-1] + limit <= passed]
+        waiting = [w for w in unreported if w[-1] + limit > passed]
+        if waiting or reported is not None:
+            state.update((reported, json.dumps(waiting)))
+            if waiting:
+                state.setTimeoutTimestamp((min(w[-1] for w in waiting) + limit) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        if late:
+            yield pd.DataFrame(late, columns=["trigger_run_id", "trigger_name", "pipeline_name", "run_id", "micros"])
+
+    alerts = events.groupBy("key").applyInPandasWithState(
+        wait, "trigger_run_id string, trigger_name string, pipeline_name string, run_id string, micros long", "reported long, waiting string",
+        "append", GroupStateTimeout.EventTimeTimeout)
+    alerts = alerts.withColumn("fired_at", F.timestamp_micros("micros")).drop("micros")
+    return _start(alerts, tables, lambda batch, batch_id: _write_part(batch, path, batch_id), available_now)
+
+
+def mark_time(spark: SparkSession, tables: StreamTables, at) -> None:
+    """Tell the stream of unstarted firings that everything up to ``at`` (a timestamp) has arrived, less the lateness allowed."""
+    spark.range(1).select(TM.ts_literal(at).alias("at")).write.mode("append").parquet(f"{tables.root}/marks")
+
+
+def read_unstarted_firings(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """Every alert so far: a run that a firing names and that didn't report in time."""
+    return _read_parts(spark, f"{tables.root}/unstarted", UNSTARTED)
+
+
 # --- windowed metrics --------------------------------------------------------------------------
 
 def start_run_metrics(updates: DataFrame, tables: StreamTables, available_now: bool = True,
