@@ -27,6 +27,8 @@ from runscope.llm.words import char_offsets, find_words, slices
 #: Benchmark text that the driver and each task hold at once; more is handled in blocks of about this size.
 BLOCK_BYTES = 16 << 20
 BLOCKS = 8
+#: Windows times items that are looked up together.
+PAIRS_AT_ONCE = 1 << 20
 
 
 def simhashes(shingles: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -40,30 +42,49 @@ def simhashes(shingles: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray
     return out
 
 
+def postings(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a column of bytes in order of their value, and where each value begins."""
+    return np.argsort(blocks, kind="stable").astype(np.int32), np.searchsorted(np.sort(blocks), np.arange(257)).astype(np.int32)
+
+
 class Items:
     """Benchmark items of one size and shingle length, with the multi-index over their SimHashes."""
 
     def __init__(self, size: int, shingle: int, members: list[tuple[int, np.ndarray]], radius: int):
         self.size, self.shingle, self.radius = size, shingle, radius
-        self.numbers = np.array([number for number, _ in members])
-        self.weights = [Counter(hashes.tolist()) for _, hashes in members]
-        self.prints = np.concatenate([simhashes(h, np.array([0]), len(h)) for _, h in members])
-        # near[block, value]: the items whose block differs from the value in few enough bits
-        apart = np.bitwise_count(np.arange(256, dtype=np.uint8)[None, :, None] ^ self.prints.T[:, None, :])
-        self.near = apart <= radius // BLOCKS
+        self.numbers = np.array([number for number, _ in members], dtype=np.int32)
+        self.hashes = np.stack([hashes for _, hashes in members])
+        prints = simhashes(self.hashes.ravel(), np.arange(len(members)) * self.hashes.shape[1], self.hashes.shape[1])
+        self.prints = prints.view(np.uint64).ravel()
+        self.index = [postings(block) for block in prints.T]
+
+    def within_radius(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place in ``prints``, place of the item) of all pairs of fingerprints at most ``radius`` bits apart."""
+        values = np.arange(256, dtype=np.uint8)
+        flips = values[np.bitwise_count(values) <= self.radius // BLOCKS]
+        whole, pairs = prints.view(np.uint64).ravel(), []
+        for block, (order, begins) in zip(prints.T, self.index):
+            near = (block[:, None] ^ flips).ravel().astype(np.int64)
+            count = begins[near + 1] - begins[near]
+            place = np.arange(count.sum()) + np.repeat(begins[near] - np.cumsum(count) + count, count)
+            window, item = np.repeat(np.arange(len(near)) // len(flips), count), order[place]
+            close = np.bitwise_count(whole[window] ^ self.prints[item]) <= self.radius
+            pairs.append(window[close] * len(self.prints) + item[close])
+        return np.divmod(np.unique(np.concatenate(pairs)), len(self.prints))
 
     def matches(self, shingles: np.ndarray, starts: np.ndarray, n: int, least: float) -> Iterator[tuple[float, int, int]]:
         """(similarity, start, item number) of each window of ``n`` shingles that is similar enough to an item."""
-        both = n + self.size - self.shingle + 1
+        both = n + self.hashes.shape[1]
         prints = simhashes(shingles, starts, n)
-        for k in range(0, len(starts), 1024):
-            part = prints[k:k + 1024]
-            found = self.near[np.arange(BLOCKS)[:, None], part.T].any(axis=0)
-            window, item = np.nonzero(found)
-            close = np.bitwise_count(part[window] ^ self.prints[item]).sum(axis=1) <= self.radius
-            for w, i in zip(window[close].tolist(), item[close].tolist()):
-                start = int(starts[k + w])
-                own, other = Counter(shingles[start:start + n].tolist()), self.weights[i]
+        step = max(1, PAIRS_AT_ONCE // len(self.prints))
+        for k in range(0, len(starts), step):
+            windows, items = self.within_radius(prints[k:k + step])
+            last = None
+            for w, i in zip(windows.tolist(), items.tolist()):
+                if w != last:
+                    last, start = w, int(starts[k + w])
+                    own = Counter(shingles[start:start + n].tolist())
+                other = Counter(self.hashes[i].tolist())
                 shared = sum((own & other).values())
                 if shared >= least * (both - shared):
                     yield shared / (both - shared), start, int(self.numbers[i])
@@ -73,13 +94,14 @@ class Benchmark:
     """What the search needs of one block of benchmark items."""
 
     def __init__(self, texts: list[str | None], shingle: int, radius: int):
-        words = find_words(pa.array([t or "" for t in texts], pa.large_string()))
-        sizes, groups = np.diff(words.first), {}
-        grams = {n: words.grams(n)[0] for n in range(1, shingle + 1)}
-        for number, (first, size) in enumerate(zip(words.first.tolist(), sizes.tolist())):
-            if size:
-                n = min(shingle, size)
-                groups.setdefault((size, n), []).append((number, grams[n][first:first + size - n + 1]))
+        groups: dict[tuple[int, int], list[tuple[int, np.ndarray]]] = {}
+        for row, part in slices(pa.array([t or "" for t in texts], pa.large_string())):
+            words = find_words(part)
+            grams = {n: words.grams(n)[0] for n in range(1, shingle + 1)}
+            for number, (first, size) in enumerate(zip(words.first.tolist(), np.diff(words.first).tolist()), row):
+                if size:
+                    n = min(shingle, size)
+                    groups.setdefault((size, n), []).append((number, grams[n][first:first + size - n + 1].copy()))
         self.groups = [Items(size, n, members, radius) for (size, n), members in groups.items()]
         self.known = {n: np.unique(np.concatenate([h for g, m in groups.items() if g[1] == n for _, h in m]))
                       for n in {n for _, n in groups}}
