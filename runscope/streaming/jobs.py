@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from runscope.functions import time as TM
 from runscope.operators import catalog as C
@@ -22,6 +20,7 @@ from runscope.sources.versioned import VersionedTable
 STATE = "run_id string, pipeline_name string, status string, run_start timestamp, last_updated timestamp, seq long"
 STATE_COLUMNS = [c.split()[0] for c in STATE.split(", ")]
 ACTIVE_COLUMNS = STATE_COLUMNS[:-1]
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass
@@ -48,6 +47,19 @@ def _start(df: DataFrame, tables: StreamTables, handler, available_now: bool, ou
     return writer.start()
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for a query started inside; it keeps them, while the session gets its own back."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 # --- run state ---------------------------------------------------------------------------------
 
 def start_run_state(updates: DataFrame, tables: StreamTables, available_now: bool = True,
@@ -173,7 +185,7 @@ def start_unstarted_firings(firings: DataFrame, updates: DataFrame, tables: Stre
                             limit_hours: float = 1, lateness_hours: float = 1) -> StreamingQuery:
     """Append an alert for each run that a trigger firing names and that no update reports within ``limit_hours``.
 
-    The stream's state holds, per run, when it first reported and the firings that wait for it. A firing's limit has
+    The stream's state holds the firings that wait and the times at which runs reported. A firing's limit has
     passed when both streams are ``lateness_hours`` beyond it, so neither may run ahead and cause false alerts. Rows
     that arrive later than that are left out. If a stream is quiet, or has been since a restart, ``mark_time`` lets limits pass.
     """
@@ -181,49 +193,31 @@ def start_unstarted_firings(firings: DataFrame, updates: DataFrame, tables: Stre
     path, marks_path = f"{tables.root}/unstarted", f"{tables.root}/marks"
     _create(spark, path, UNSTARTED)
     spark.createDataFrame([], "at timestamp").write.mode("append").parquet(marks_path)
-    limit = int(limit_hours * TM.MICROS_PER_HOUR)
 
-    def timed(rows: DataFrame) -> DataFrame:
+    def timed(rows: DataFrame, at: str) -> DataFrame:
         marks = spark.readStream.schema("at timestamp").parquet(marks_path)
-        return rows.unionByName(marks, allowMissingColumns=True).withWatermark("at", f"{int(lateness_hours * 3600)} seconds")
+        # no constant as key: if a trigger brings marks alone on one side, Spark would look for that key only on the other
+        marks = marks.select(F.concat(F.lit("mark "), F.col("at").cast("string")).alias("key"), F.col("at").alias(at))
+        return rows.unionByName(marks, allowMissingColumns=True).withWatermark(at, f"{int(lateness_hours * 3600)} seconds")
 
     named = firings.where("trigger_run_timestamp is not null").select(
-        "trigger_run_id", "trigger_name", F.col("trigger_run_timestamp").alias("at"), F.explode("triggered_pipelines").alias("pipeline_name", "run_id"))
-    reports = updates.where("run_id is not null").select("run_id", F.col("ingested_at").alias("at"))
+        "trigger_run_id", "trigger_name", F.col("trigger_run_timestamp").alias("fired_at"), F.explode("triggered_pipelines").alias("pipeline_name", "run_id"))
+    run = F.concat(F.lit("run "), "run_id")
     # firings without a run id wait alone, so they don't meet in one task
-    alone = F.to_json(F.array("trigger_run_id", "pipeline_name"))
-    events = (timed(named).unionByName(timed(reports), allowMissingColumns=True)
-              .withColumns({"key": F.coalesce(F.concat(F.lit("run "), "run_id"), F.concat(F.lit("firing "), alone), F.lit("mark")),
-                            "micros": F.unix_micros("at")}))
-
-    def wait(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        reported, waiting = state.get if state.exists else (None, "[]")
-        waiting = json.loads(waiting)
-        if not state.hasTimedOut:
-            for part in parts:
-                fired = part["trigger_run_id"].notna()
-                times = part.loc[~fired & part["run_id"].notna(), "micros"].tolist()
-                reported = min(times if reported is None else [*times, reported], default=None)
-                named = part.loc[fired, ["trigger_run_id", "trigger_name", "pipeline_name", "run_id", "micros"]].astype(object)
-                waiting += named.where(named.notna(), None).values.tolist()
-        passed = state.getCurrentWatermarkMs() * 1000
-        unreported = [w for w in waiting if reported is None or reported > w[-1] + limit]
-        late = [w for w in unreported if w[-1] + limit <= passed]
-        waiting = [w for w in unreported if w[-1] + limit > passed]
-        if waiting or reported is not None:
-            state.update((reported, json.dumps(waiting)))
-            if waiting:
-                state.setTimeoutTimestamp((min(w[-1] for w in waiting) + limit) // 1000 + 1)
-        elif state.exists:
-            state.remove()
-        if late:
-            yield pd.DataFrame(late, columns=["trigger_run_id", "trigger_name", "pipeline_name", "run_id", "micros"])
-
-    alerts = events.groupBy("key").applyInPandasWithState(
-        wait, "trigger_run_id string, trigger_name string, pipeline_name string, run_id string, micros long", "reported long, waiting string",
-        "append", GroupStateTimeout.EventTimeTimeout)
-    alerts = alerts.withColumn("fired_at", F.timestamp_micros("micros")).drop("micros")
-    return _start(alerts, tables, lambda batch, batch_id: _write_part(batch, path, batch_id), available_now)
+    alone = F.concat(F.lit("firing "), F.to_json(F.array("trigger_run_id", "pipeline_name")))
+    waiting = timed(named.withColumn("key", F.coalesce(run, alone)), "fired_at")
+    reports = timed(updates.where("run_id is not null").select(run.alias("key"), F.col("ingested_at").alias("reported_at")), "reported_at")
+    in_time = F.col("reported_at") <= F.col("fired_at") + F.expr(f"INTERVAL '{limit_hours * 3600:.6f}' SECOND")
+    unreported = (waiting.join(reports.withColumnRenamed("key", "reported"), (F.col("key") == F.col("reported")) & in_time, "left")
+                  .where("reported is null").select("trigger_run_id", "trigger_name", "pipeline_name", "run_id", "fired_at"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # marks are left out only here, since a filter before the join would keep them from moving the watermark
+        _write_part(batch.where("trigger_run_id is not null"), path, batch_id)
+
+    # the times of all runs stay in the state, so it is kept on disk
+    with _settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
+        return _start(unreported, tables, handle, available_now)
 
 
 def mark_time(spark: SparkSession, tables: StreamTables, at) -> None:

@@ -7,6 +7,7 @@ import tempfile
 
 from runscope import jobs
 from runscope.schemas import TABLES
+from runscope.sources.tables import read_table_stream
 from runscope.streaming import jobs as SJ
 from tests.conftest import norm_rows, spark_rows
 
@@ -67,3 +68,12 @@ def test_batches_restarts_and_a_stream_ahead(spark):
     assert run() == early
     SJ.mark_time(spark, tables, T0 + dt.timedelta(days=3))
     assert run() == [*early, ("f6", "p", "last")]
+
+
+def test_runs_are_matched_by_a_join(spark, sample_dir):
+    """Not by a call of Python for each run, whose time grows by milliseconds a run."""
+    firings, updates = (read_table_stream(spark, sample_dir, n) for n in ("trigger_runs", "run_updates"))
+    query = SJ.start_unstarted_firings(firings, updates, SJ.StreamTables(tempfile.mkdtemp(prefix="runscope-test-")))
+    query.awaitTermination()
+    assert {o["operatorName"] for o in query.lastProgress["stateOperators"]} == {"symmetricHashJoin"}
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") != SJ.ROCKSDB  # other streams keep their store
