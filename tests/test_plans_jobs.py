@@ -48,6 +48,12 @@ def test_critical_path_follows_the_latest_prerequisite(spark):
     assert retry == ["r2-transform-retry"]
 
 
+def test_critical_path_moves_each_execution_once(spark, sample_dir):
+    """However long the paths are, executions aren't joined step by step."""
+    plan = jobs.run_critical_path(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and plan.count("activity_run_end") > 0 and "LogicalRDD" not in plan
+
+
 def test_linked_service_impact(spark):
     def pipe(name, acts):
         return (f"/ws/pipelines/{name}", "pipelines", name, "T", json.dumps({"activities": acts}), None)
