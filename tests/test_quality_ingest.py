@@ -6,8 +6,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from runscope.operators import quality as Q
+from runscope.operators import runs as R
 from runscope.operators.runs import current_runs
 from runscope.schemas import ACTIVITY_RUNS, LIST_PAGES, PIPELINE_RUNS
 from runscope.sources import exports as X
@@ -121,3 +123,18 @@ def test_activity_exports_choice(spark):
     got = acts.collect()
     assert len(got) == 1 and got[0]["duration_ms"] == 3 and got[0]["run_date"] == dt.date(2026, 4, 1)
     assert quarantine.count() == 1
+
+
+def test_activity_exports_sort_only_rows_whose_id_repeats(spark, monkeypatch):
+    ends = [(f"a{i}", 1) for i in range(200)] + [("a7", 5), ("a7", 5), ("a9", None), (None, 2), (None, 3)]
+    rows = [tuple({"activity_run_id": key, "status": "Succeeded", "duration_ms": end}.get(c) for c in ACTIVITY_RUNS.names) for key, end in ends]
+    sorted_rows, keep_first = [], R.keep_first
+    monkeypatch.setattr(R, "keep_first", lambda df, *how: sorted_rows.append(df.count()) or keep_first(df, *how))
+    acts, _ = X.activity_exports(spark.createDataFrame(rows, ACTIVITY_RUNS))
+    best = {r.activity_run_id: r.duration_ms for r in acts.collect()}
+    assert acts.count() == 201 and best == {**{f"a{i}": 1 for i in range(200)}, "a7": 5, None: 3}
+    assert sorted_rows == [7]
+    monkeypatch.setattr(R, "MARK_WORDS", 1)  # most keys now share a bit with a repeated one
+    assert {r.activity_run_id: r.duration_ms for r in R.keep_first_of_long(
+        spark.createDataFrame(ends, "activity_run_id string, duration_ms long"), "activity_run_id",
+        [F.col("duration_ms").desc_nulls_last()]).collect()} == best
