@@ -45,7 +45,8 @@ def nightly_monitoring_refresh(spark: SparkSession, base_dir: str, out_root: str
     write(page_runs, "page_runs")
     write(broken, "quarantine_pages")
     write(invalid, "quarantine_page_records")
-    # runs that only list pages name are runs like any other
+    # runs that only list pages name are runs like any other; pages are parsed once
+    page_runs = spark.read.schema(page_runs.schema).parquet(written["page_runs"])
     runs, run_q = X.run_exports(t("pipeline_runs").unionByName(page_runs, allowMissingColumns=True))
     tables = {"runs": X.merge_runs(runs, f"{out}/runs")}
     write(run_q, "quarantine_runs")
