@@ -105,9 +105,9 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     Without labels of both kinds there is nothing to learn: every text then scores the share of good
     labels, or 0.5 if there are none. An id with several labels or texts counts once for each pair.
     """
-    @F.pandas_udf("array<double>")
-    def measured(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(statistics(pa.array(texts, pa.large_string()))))
+    @F.arrow_udf("array<double>")
+    def measured(texts: pa.Array) -> pa.Array:
+        return pa.array(list(statistics(texts)), pa.list_(pa.float64()))
 
     marks = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("_id"), F.col(label).cast("double").alias("y"))
     known = saved(docs.select(F.col(doc_id).alias("_id"), measured(text).alias("x")).join(marks, "_id")
@@ -153,8 +153,8 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 
 def quality_score(model: Model, text: str = "text") -> Column:
     """The chance that a text is good, from 0 to 1. Null texts count as empty and get a score too."""
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(statistics(pa.array(texts, pa.large_string()))))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(statistics(texts)))
 
     return score(text)

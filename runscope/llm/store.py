@@ -9,7 +9,12 @@ from runscope.session import fresh_dir
 from runscope.sources.tables import table_path
 
 
+BATCH = "8m"  # of texts that go to Python at once: a task holds several copies of a batch, in the JVM and in Python
+
+
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A table of a folder. From then on, the session sends rows to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH)
     return spark.read.parquet(table_path(base_dir, name))
 
 

@@ -85,7 +85,7 @@ def slices(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, pa.Arr
 
     A text longer than that makes a run of its own, so memory follows the longest text.
     """
-    column = pa.concat_arrays([column.cast(pa.large_string()).fill_null("")])
+    column = column.cast(pa.large_string()).fill_null("")  # shares the texts' bytes if none is null
     if not len(column):
         return
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]

@@ -500,3 +500,13 @@ def test_quality_without_labels_of_both_kinds(spark):
 def test_checksums_of_pieces_are_those_of_their_ids(spark, tokenizer_file):
     piece = packing.pack(docs_of(spark, ["hello"]), tokenizer_file, end_id=1).withColumn("crc", F.crc32("ids")).first()
     assert piece.crc == zlib.crc32(bytes(piece.ids))
+
+
+def test_slices_share_the_bytes_of_their_column():
+    import pyarrow as pa
+
+    from runscope.llm.words import slices
+    column = pa.array(["one text", "", "another"] * 5)[1:]
+    parts = [part for _, part in slices(column, limit=20)]
+    assert len(parts) > 1 and {part.buffers()[2].address for part in parts} == {column.buffers()[2].address}
+    assert [text for part in parts for text in part.to_pylist()] == column.to_pylist()
